@@ -3,42 +3,62 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure
+from helpside.workspace import stage
+
+# How often a node's leader is replaced by that leader's own, which saves whole passes.
+_SHORTCUTS = 2
 
 
 def connected_components(links: DataFrame, group: str) -> DataFrame:
     """A ``component`` label for every ``node`` of the undirected ``links`` from ``a`` to ``b``.
 
-    Each pass merges every node into a pseudo-random member of its neighbourhood. The graph shrinks
-    by a constant factor each time, so even a long chain takes only logarithmically many passes.
+    Each pass merges every node into a pseudo-random node nearby. The graph shrinks by a constant
+    factor each time, so even a long chain takes only logarithmically many passes. A label is one
+    of the component's nodes.
     """
     merges: list[Measured] = []
     remaining = measure(links.select(group, "a", "b"))
-    while remaining.n_rows:
-        merges.append(measure(_choose_leaders(remaining.rows, group, seed=len(merges))))
-        remaining = measure(_contract(remaining.rows, merges[-1], group))
-    if not merges:
-        return _choose_leaders(remaining.rows, group, seed=0)
-
-    labels = merges[-1].rows
-    for merge in reversed(merges[:-1]):
-        later = labels.toDF(group, "component", "final")
-        labels = lookup(merge.rows, later, [group, "component"], "left").select(
-            group, "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    while remaining.n_rows or not merges:
+        merges.append(_choose_leaders(remaining.rows, group, seed=len(merges)))
+        # A checkpoint would inherit the size estimate of its joins, whose digits then multiply
+        # with every pass until planning stalls. A written table starts again from its real size.
+        remaining = measure(_contract(remaining.rows, merges[-1], group), keep=stage)
+
+    # Going backwards, each step joins only as many rows as its pass had nodes.
+    labels = merges.pop()
+    for merge in reversed(merges):
+        labels = replace(merge, rows=_follow(merge.rows, labels, group, merge.rows))
+    return labels.rows
 
 
-def _choose_leaders(links: DataFrame, group: str, seed: int) -> DataFrame:
-    def draw(node: str):
+def _choose_leaders(links: DataFrame, group: str, seed: int) -> Measured:
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(group, winner.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy(group, "node").agg(F.min_by("offer", draw("offer")).alias("component"))
+    nearest = measure(
+        offers.groupBy(group, "node").agg(F.min_by("offer", draw("offer")).alias("component"))
+    )
+    leaders = nearest.rows
+    for _ in range(_SHORTCUTS):
+        leaders = _follow(leaders, nearest, group, nearest.rows)
+    return measure(leaders)
+
+
+def _follow(labels: DataFrame, leaders: Measured, group: str, key_source: DataFrame) -> DataFrame:
+    """Replace each label by its leader, if it has one."""
+    onward = leaders.select(
+        group, F.col("node").alias("component"), F.col("component").alias("leader")
+    )
+    followed = lookup(labels, onward, [group, "component"], "left", key_source)
+    return followed.select(group, "node", F.coalesce("leader", "component").alias("component"))
 
 
 def _contract(links: DataFrame, leaders: Measured, group: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins of a large table, whose keys may be badly skewed, with a smaller one."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +37,9 @@ class Measured:
         return replace(self, rows=self.rows.where(condition))
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Pin ``rows`` and count them and the bytes they take in memory."""
-    pinned = pin(rows)
+def measure(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin) -> Measured:
+    """Pin or stage ``rows``, and count them and the bytes they take in memory."""
+    pinned = keep(rows)
     variable = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema

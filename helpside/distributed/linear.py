@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import broadcast_limit, hot_keys, shuffle_partitions
@@ -81,22 +81,39 @@ def fixed_point(
     state = constant.select(
         "node", "importance", F.lit(0.0).alias("value"), F.col("value").alias("r0")
     )
-    residuals = [F.col(f"r{step}") for step in range(steps_per_cycle + 1)]
-    drops = [before - after for before, after in zip(residuals, residuals[1:])]
+    worst, n_steps = _worst_residual(state), steps_per_cycle
     for _ in range(max_cycles):
-        steps = _take_steps(state, operator, steps_per_cycle)
-        mix = _best_mix(_gram_matrix(steps, [residuals[0], *drops]))
-        progress = add_all(share * residual for share, residual in zip(mix, residuals))
-        left = residuals[0] - add_all(share * drop for share, drop in zip(mix, drops))
-        state = steps.select(
-            "node", "importance", (F.col("value") + progress).alias("value"), left.alias("r0")
-        )
-        [(worst,)] = state.agg(F.max(F.abs("r0") / (1 + F.abs("value")))).collect()
-        if worst is None or worst <= tolerance:
+        if worst <= tolerance:
             return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
+        state = _cycle(state, operator, n_steps)
+        before, worst = worst, _worst_residual(state)
+        n_steps = _steps_needed(before, worst, n_steps, tolerance, steps_per_cycle)
     raise NotConverged(f"A residual of {worst} is left after {max_cycles} cycles.")
 
 
+def _worst_residual(state: DataFrame) -> float:
+    return state.agg(F.max(F.abs("r0") / (1 + F.abs("value")))).first()[0] or 0.0
+
+
+def _steps_needed(before: float, after: float, taken: int, tolerance: float, most: int) -> int:
+    """One step more than it takes to reach ``tolerance`` at the pace of the last cycle."""
+    pace = (after / before) ** (1 / taken)
+    return next((steps + 1 for steps in range(1, most) if after * pace**steps <= tolerance), most)
+
+
+def _cycle(state: DataFrame, operator: Callable[[DataFrame], DataFrame], n_steps: int) -> DataFrame:
+    """The next ``value`` of every node and its residual ``r0``."""
+    steps = _take_steps(state, operator, n_steps)
+    residuals = [F.col(f"r{step}") for step in range(n_steps + 1)]
+    drops = [before - after for before, after in pairwise(residuals)]
+    mix = _best_mix(_gram_matrix(steps, [residuals[0], *drops]))
+    progress = add_all(share * residual for share, residual in zip(mix, residuals))
+    left = residuals[0] - add_all(share * drop for share, drop in zip(mix, drops))
+    return steps.select(
+        "node", "importance", (F.col("value") + progress).alias("value"), left.alias("r0")
+    )
+
+
 def _take_steps(
     state: DataFrame, operator: Callable[[DataFrame], DataFrame], n_steps: int
 ) -> DataFrame:
@@ -110,7 +127,7 @@ def _take_steps(
     return pin(stacked.groupBy("node").agg(*sums))
 
 
-def _gram_matrix(rows: DataFrame, vectors: list) -> np.ndarray:
+def _gram_matrix(rows: DataFrame, vectors: list[Column]) -> np.ndarray:
     cells = list(combinations_with_replacement(range(len(vectors)), 2))
     products = [total(F.col("importance") * vectors[i] * vectors[j]) for i, j in cells]
     gram = np.zeros((len(vectors), len(vectors)))

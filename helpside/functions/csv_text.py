@@ -7,12 +7,13 @@ in column order and must each be checked against their own header, so they are s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def csv_lines(text: Column) -> Column:
     """All lines of a file, empty ones too, without line ends or a byte-order mark."""
-    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a number of each type may look like; the group is the part that is cast. Spark's own
-# casts would also take exponents and "NaN", and would round away digits that don't fit.
-_WHOLE = r"([+-]?[0-9]+)(?:\.0*)?"
+# What a number of each type may look like. Spark's own casts would also take exponents and
+# "NaN", and would round away digits that don't fit.
+_WHOLE = r"[0-9]+(?:\.0*)?"
 _NUMBER_FORMS = {
     "int": _WHOLE,
     "bigint": _WHOLE,
-    "decimal(12,1)": r"([+-]?(?:[0-9]+\.?|[0-9]*\.[0-9]0*))",
-    "double": r"([+-]?(?:[0-9]{1,308}\.?|[0-9]{0,308}\.[0-9]+))",
+    "decimal(12,1)": r"[0-9]*\.[0-9]0*|[0-9]+\.?",
+    "double": r"[0-9]{0,308}\.[0-9]+|[0-9]{1,308}\.?",
 }
 
 
@@ -18,7 +18,9 @@ def typed(text: Column, dtype: str) -> Column:
     """``text`` as ``dtype``. A number must be written plainly and fit the type without loss."""
     if dtype == "string":
         return text
-    return F.regexp_extract(text, rf"\A *{_NUMBER_FORMS[dtype]} *\z", 1).try_cast(dtype)
+    form = _NUMBER_FORMS[dtype]
+    number = F.substring_index(text, ".", 1) if form == _WHOLE else text
+    return F.when(text.rlike(rf"\A *[+-]?(?:{form}) *\z"), number.try_cast(dtype))
 
 
 def digits(text: Column, at_most: int, dtype: str = "int") -> Column:
@@ -26,22 +28,31 @@ def digits(text: Column, at_most: int, dtype: str = "int") -> Column:
     return F.when(text.rlike(rf"\A *[0-9]{{1,{at_most}}} *\z"), text.try_cast(dtype))
 
 
-def _two_units(text: Column, separator: str, factor: int, at_most: int, dtype: str) -> Column:
-    """``factor`` times the first field plus the second; later fields are ignored."""
+def _starts_with_two_numbers(text: Column, separator: str, at_most: int) -> Column:
     number = rf" *[0-9]{{1,{at_most}}} *"
-    large, small = (F.split_part(text, F.lit(separator), F.lit(n)).try_cast(dtype) for n in (1, 2))
-    well_formed = text.rlike(rf"\A{number}{separator}{number}(?:{separator}|\z)")
-    return F.when(well_formed, factor * large + small)
+    return text.rlike(rf"\A{number}{separator}{number}(?:{separator}|\z)")
+
+
+def _in_smaller_unit(text: Column, separator: str, factor: int, dtype: str) -> Column:
+    first = F.substring_index(text, separator, 1)
+    second = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    return factor * first.try_cast(dtype) + second.try_cast(dtype)
+
+
+def is_clock(clock: Column) -> Column:
+    """Whether ``clock`` starts with minutes and seconds; false for null."""
+    return clock.isNotNull() & _starts_with_two_numbers(clock, ":", at_most=9)
 
 
 def clock_to_seconds(clock: Column) -> Column:
-    """``'1:34'`` as 94."""
-    return _two_units(clock, ":", 60, at_most=9, dtype="bigint")
+    """``'1:34'`` as 94. Fields after the second are ignored."""
+    return F.when(is_clock(clock), _in_smaller_unit(clock, ":", 60, "bigint"))
 
 
 def height_to_inches(height: Column) -> Column:
     """``'6-7'`` as 79."""
-    return _two_units(height, "-", 12, at_most=6, dtype="int")
+    well_formed = _starts_with_two_numbers(height, "-", at_most=6)
+    return F.when(well_formed, _in_smaller_unit(height, "-", 12, "int"))
 
 
 def path_piece(path: Column, from_end: int) -> Column:

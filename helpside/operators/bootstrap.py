@@ -2,23 +2,24 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure, shuffle_partitions
-from helpside.distributed.ordering import percentile_ranks
+from helpside.distributed.replicates import rank_quantiles
 from helpside.functions.measures import height_band, qualifies, tenths
 from helpside.operators.league import League
-from helpside.operators.profiles import matched_rows, with_height_mix
-from helpside.rules import BAND_NAMES, BAND_POSS
+from helpside.operators.profiles import matched_rows
+from helpside.rules import BAND_NAMES, SCORE_DECIMALS, Rules
 from helpside.schemas import DEFENDER_KEY, PLAYER_KEY
+from helpside.workspace import pin
 
 # A defender gets one chunk of rows for this many possessions. A row has at least a tenth of one,
 # which bounds the size of a chunk.
 _POSS_PER_CHUNK = 20_000
-_REPLICATE_SUMS = ("poss_matched", "usage_faced", *BAND_POSS)
-# With a group per replicate, far fewer buckets per group keep all tasks busy.
-_RANK_RESOLUTION = 64
+_SCORES = {"usage": "adj_usg_rank", "versatility": "versatility_score_rank"}
 
 
 def rank_intervals(
@@ -30,94 +31,83 @@ def rank_intervals(
     Attackers' usage and the set of ranked defenders stay as they are. The draws depend on the data
     and ``seed`` only, so a retried task repeats them.
     """
-    ranked = measure(
-        league.ranked_defenders.where(qualifies(league.rules)).select(
-            *DEFENDER_KEY,
-            "adj_usg_rank",
-            "versatility_score_rank",
-            F.monotonically_increasing_id().alias("defender"),
-            F.ceil(F.col("poss_matched") / _POSS_PER_CHUNK).alias("n_chunks"),
-        )
-    )
-    scores = with_height_mix(_redraw(league, ranked, replicates, seed), league.rules).select(
-        "season",
-        "replicate",
-        "defender",
-        (F.col("usage_faced") / F.col("poss_matched")).alias("opp_usage"),
-        "entropy",
-    )
-    reranked = percentile_ranks(
-        scores,
-        ["replicate", "season"],
-        {"usage": F.col("opp_usage"), "versatility": F.col("entropy")},
-        _RANK_RESOLUTION,
-    )
+    n_chunks = F.ceil(F.col("poss_matched") / _POSS_PER_CHUNK).alias("n_chunks")
+    qualified = league.ranked_defenders.where(qualifies(league.rules))
+    ranked = measure(qualified.select(*DEFENDER_KEY, *_SCORES.values(), n_chunks))
+    sums = _redrawn_sums(_chunks(league, ranked, seed), replicates)
+    both = F.posexplode(_scores(league.rules)).alias("score", "values")
+    scores = sums.select(*DEFENDER_KEY, both)
+    grouped = pin(scores.withColumn("group", F.concat_ws("/", "season", "score")))
+
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-    intervals = reranked.groupBy("defender").agg(
-        *[
-            F.percentile(rank, tails)[index].alias(f"{rank}_{end}")
-            for rank in ("usage", "versatility")
-            for index, end in enumerate(("low", "high"))
-        ]
-    )
-    return league.rostered(ranked.rows.join(intervals, "defender")).select(
-        *PLAYER_KEY,
-        "adj_usg_rank",
-        "usage_low",
-        "usage_high",
-        "versatility_score_rank",
-        "versatility_low",
-        "versatility_high",
-    )
+    bounds = [
+        F.max(F.when(F.col("score") == number, F.col("quantiles")[tail])).alias(f"{score}_{end}")
+        for number, score in enumerate(_SCORES)
+        for tail, end in enumerate(("low", "high"))
+    ]
+    intervals = rank_quantiles(grouped, "defense_player", tails).groupBy(DEFENDER_KEY).agg(*bounds)
+    columns = [name for s, rank in _SCORES.items() for name in (rank, f"{s}_low", f"{s}_high")]
+    return league.rostered(ranked.rows.join(intervals, DEFENDER_KEY)).select(*PLAYER_KEY, *columns)
 
 
-def _redraw(league: League, ranked: Measured, replicates: int, seed: int) -> DataFrame:
-    """Per defender and replicate, the sums of the redrawn rows.
+def _chunks(league: League, ranked: Measured, seed: int) -> DataFrame:
+    """The matched rows of ranked defenders as sorted arrays, each with a ``seed`` of its own.
 
-    Any real defender fits in one chunk. A larger one is split at random and each chunk redraws
-    its own number of rows, which at that size gives the same spread.
+    Any real defender fits in one chunk. A larger one is split at random and each chunk redraws its
+    own number of rows, which at that size gives practically the same spread.
     """
     matched = matched_rows(league.raw_matchups, league.attackers, "adj_usg", "height_in")
     band = F.zeroifnull(F.array_position(F.lit(list(BAND_NAMES)), height_band("height_in")))
-    row = F.struct(tenths("poss").alias("poss"), "adj_usg", band.alias("band"))
-    defenders = ranked.select(*DEFENDER_KEY, "defender", "n_chunks")
-    chunk = F.pmod(F.xxhash64("row"), F.col("n_chunks"))
-    chunks = (
-        lookup(matched, defenders, DEFENDER_KEY, key_source=league.raw_matchups)
-        .withColumn("row", row)
+    row = ["tenths", "adj_usg", "band"]
+    counted = matched.groupBy(
+        *DEFENDER_KEY, tenths("poss").alias("tenths"), "adj_usg", band.alias("band")
+    ).count()
+    defenders = ranked.select(*DEFENDER_KEY, "n_chunks")
+    chunk = F.pmod(F.xxhash64(*row), F.col("n_chunks"))
+    return (
+        lookup(counted, defenders, DEFENDER_KEY, key_source=league.raw_matchups)
         .withColumn("seed", F.xxhash64(F.lit(seed), *DEFENDER_KEY, chunk))
-        .groupBy("season", "defender", "seed", "row")
-        .agg(F.count("*").alias("copies"))
+        # Redrawing is far more work than the size of the rows suggests, so keep every task.
         .repartition(shuffle_partitions(matched.sparkSession), "seed")
-        .groupBy("season", "defender", "seed")
-        .agg(F.sort_array(F.collect_list(F.struct("row.*", "copies"))).alias("rows"))
-    )
-    drawn = chunks.select(
-        "season", "defender", F.posexplode(_replicate_sums(replicates)).alias("replicate", "sums")
-    )
-    return drawn.groupBy("season", "defender", "replicate").agg(
-        *[F.sum(F.col("sums")[index]).alias(name) for index, name in enumerate(_REPLICATE_SUMS)]
+        .groupBy("seed", *DEFENDER_KEY, "n_chunks")
+        .agg(F.sort_array(F.collect_list(F.struct(*row, "count"))).alias("rows"))
     )
 
 
-def _replicate_sums(replicates: int) -> Column:
-    """For a chunk's ``rows``: one list of ``_REPLICATE_SUMS`` per replicate."""
-    n_bands, n_sums = len(BAND_NAMES), len(_REPLICATE_SUMS)
+def _redrawn_sums(chunks: DataFrame, replicates: int) -> DataFrame:
+    """Per defender, ``sums``: possessions, usage faced and band possessions of each replicate."""
+    n_bands = len(BAND_NAMES)
 
-    @F.arrow_udf("array<array<double>>")
-    def draw(seeds: pa.Array, chunks: pa.Array) -> pa.Array:
-        poss, usage, band, copies = (field.to_numpy() for field in chunks.flatten().flatten())
+    @F.arrow_udf("array<double>")
+    def redraw(seeds: pa.Array, rows: pa.Array) -> pa.Array:
+        poss, usage, band, copies = (field.to_numpy() for field in rows.flatten().flatten())
         in_band = band[:, None] == np.arange(1, n_bands + 1)
         figures = poss[:, None] * np.column_stack([np.ones_like(poss), usage, in_band])
-        bounds = chunks.offsets.to_numpy() - chunks.offsets[0].as_py()
-        sums = np.empty((len(chunks), replicates, n_sums))
-        for index, chunk_seed in enumerate(seeds.to_numpy().view(np.uint64)):
-            part = slice(bounds[index], bounds[index + 1])
+        bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
+        sums = []
+        for seed, part in zip(seeds.to_numpy().view(np.uint64), map(slice, bounds, bounds[1:])):
             n_rows = copies[part].sum()
-            generator = np.random.default_rng(chunk_seed)
-            counts = generator.multinomial(n_rows, copies[part] / n_rows, replicates)
-            sums[index] = counts @ figures[part]
-        inner = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, n_sums), sums.ravel())
-        return pa.ListArray.from_arrays(np.arange(0, len(inner) + 1, replicates), inner)
+            random = np.random.default_rng(seed)
+            drawn = random.multinomial(n_rows, copies[part] / n_rows, replicates)
+            sums.append((drawn.astype(float) @ figures[part]).ravel())
+        return pa.array(sums, pa.list_(pa.float64()))
+
+    drawn = chunks.select(*DEFENDER_KEY, "n_chunks", redraw("seed", "rows").alias("sums"))
+    added_up = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    split = drawn.where(F.col("n_chunks") > 1).groupBy(DEFENDER_KEY).agg(added_up)
+    return drawn.where(F.col("n_chunks") == 1).drop("n_chunks").union(split)
+
+
+def _scores(rules: Rules) -> Column:
+    """From ``sums``, opponent usage and entropy in every replicate, rounded for ranking."""
+    n_sums, smoothing = 2 + len(BAND_NAMES), rules.entropy_smoothing
+
+    @F.arrow_udf("array<array<double>>")
+    def scores(defenders: pa.Array) -> pa.Array:
+        sums = defenders.flatten().to_numpy().reshape(len(defenders), -1, n_sums)
+        means = sums[..., 1:] / sums[..., :1]
+        usage, shares = means[..., 0], means[..., 1:]
+        entropy = -(shares * np.log(shares + smoothing)).sum(axis=-1)
+        return pa.array(zip(usage.round(SCORE_DECIMALS), entropy.round(SCORE_DECIMALS)))
 
-    return draw("seed", "rows")
+    return scores("sums")

@@ -7,7 +7,7 @@ from helpside.distributed.joins import lookup
 from helpside.distributed.ordering import first_per_group
 from helpside.functions.urls import defender_url, roster_url
 from helpside.operators.pages import count_body_rows, defender_pages, shows_table
-from helpside.rules import MAX_ATTEMPTS
+from helpside.rules import MAX_ATTEMPTS, MIN_FILE_ROWS
 from helpside.schemas import FILE_KEY, ROSTER_KEY, ROSTER_STORE
 from helpside.workspace import pin
 
@@ -130,6 +130,25 @@ def work_list(
     )
 
 
+def _stored_sizes(raw_matchups: DataFrame) -> DataFrame:
+    return raw_matchups.groupBy(FILE_KEY).count().toDF(*PAGE_KEY, "n_rows")
+
+
+def refetch_list(
+    captures: DataFrame, raw_matchups: DataFrame, base_url: str, min_rows: int = MIN_FILE_ROWS
+) -> DataFrame:
+    """The addresses of stored files that look incomplete, which a resumed run would skip.
+
+    ``reason`` is ``longer_copy`` if a saved page has shown more rows, and otherwise ``short``.
+    """
+    seen = defender_pages(captures).groupBy(PAGE_KEY).agg(F.max(count_body_rows()).alias("seen"))
+    n_rows = F.col("n_rows")
+    reason = F.when(n_rows < F.col("seen"), "longer_copy").when(n_rows < min_rows, "short")
+    url = defender_url(base_url, *PAGE_KEY)
+    files = _stored_sizes(raw_matchups).join(seen, PAGE_KEY, "left").where(reason.isNotNull())
+    return files.select(*PAGE_KEY, "n_rows", reason.alias("reason"), url.alias("url"))
+
+
 def partial_captures(captures: DataFrame, raw_matchups: DataFrame) -> DataFrame:
     """Captures whose table is shorter than another copy of the page, saved or stored."""
     tables = defender_pages(captures).where(shows_table())
@@ -140,9 +159,8 @@ def partial_captures(captures: DataFrame, raw_matchups: DataFrame) -> DataFrame:
         F.max("n_rows").alias("longest"),
         F.max(F.struct("fetched_at", "capture_id"))["capture_id"].alias("latest"),
     )
-    stored = raw_matchups.groupBy("season", F.col("defender_slug").alias("slug")).count()
-    best = saved.join(stored, PAGE_KEY, "left").select(
-        *PAGE_KEY, F.greatest("longest", "count").alias("best_rows"), "latest"
+    best = saved.join(_stored_sizes(raw_matchups), PAGE_KEY, "left").select(
+        *PAGE_KEY, F.greatest("longest", "n_rows").alias("best_rows"), "latest"
     )
     short = lookup(sizes, best, PAGE_KEY).where(F.col("n_rows") < F.col("best_rows"))
     is_latest = (F.col("capture_id") == F.col("latest")).alias("is_latest")

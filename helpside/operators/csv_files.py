@@ -1,5 +1,6 @@
 """Typed rows from the CSV files of raw season folders, and an account of what was left out."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +50,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     return files.withColumns({"season": season, "kind": kind, "defender_slug": slug})
 
 
-def _per_kind(build) -> Column:
+def _per_kind(build: Callable[[list[str]], Column]) -> Column:
     """``build(headers)`` for the headers that the row's kind of file must have."""
     return F.coalesce(
         *[

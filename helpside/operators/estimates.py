@@ -1,6 +1,6 @@
 """Figures from mergeable sketches, for when the exact ones would need a large shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.ordering import approx_percentile_ranks
@@ -26,7 +26,7 @@ _QUANTILE_ACCURACY = 1000
 def distinct_counts(raw_matchups: DataFrame) -> DataFrame:
     """Rows and estimated distinct attackers, defenders and pairs, per season and for ``all``."""
 
-    def sketch(names: tuple[str, ...]):
+    def sketch(names: tuple[str, ...]) -> Column:
         named = F.concat(*names).isNotNull()
         return F.theta_sketch_agg(F.when(named, F.xxhash64(*names)), _SKETCH_LOG_SIZE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helpside.distributed.joins import lookup
 from helpside.distributed.ordering import first_per_group
 from helpside.functions.names import edit_signatures, fold_name
-from helpside.schemas import PLAYER_KEY
+from helpside.schemas import ATTACKER_KEY, PLAYER_KEY
 from helpside.workspace import pin
 
 
@@ -33,6 +33,16 @@ def repair_attacker_names(raw_roster: DataFrame, raw_matchups: DataFrame) -> Dat
     )
 
 
+def with_repaired_names(raw_roster: DataFrame, raw_matchups: DataFrame) -> DataFrame:
+    """``raw_matchups`` with the roster's spelling wherever an attacker has exactly one match."""
+    repairs = repair_attacker_names(raw_roster, raw_matchups)
+    spellings = repairs.select(*ATTACKER_KEY, "matched_player").dropna()
+    repaired = lookup(raw_matchups, spellings, ATTACKER_KEY, "left").withColumn(
+        "offense_player", F.coalesce("matched_player", "offense_player")
+    )
+    return repaired.select(raw_matchups.columns)
+
+
 def _closest_spellings(unlisted: DataFrame, listed: DataFrame) -> DataFrame:
     """Per season and folded unlisted name: the least distance, and the roster names at it."""
     wanted = unlisted.select("season", "folded").distinct()

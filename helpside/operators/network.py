@@ -1,6 +1,6 @@
 """Each season as a graph in which defenders point to the attackers they guarded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.components import connected_components
@@ -32,7 +32,9 @@ def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> Mea
     return measure(edges.drop("season", "defense_player", "offense_player"))
 
 
-def _matrix(edges: Measured, source: str, target: str, weight, n_nodes: int) -> SparseMatrix:
+def _matrix(
+    edges: Measured, source: str, target: str, weight: Column, n_nodes: int
+) -> SparseMatrix:
     entries = edges.rows.select(
         F.col(f"{source}_node").alias("source"),
         F.col(f"{target}_node").alias("target"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.functions.measures import total, total_poss
-from helpside.functions.parsing import clock_to_seconds
+from helpside.functions.parsing import is_clock
 from helpside.operators.tables import by_role
 from helpside.rules import MIN_FILE_ROWS
 from helpside.schemas import FILE_KEY, PLAYER_KEY
@@ -14,7 +14,7 @@ _REQUIRED_MEASURES = ("poss", "pts", "ast", "tov", "fgm", "fga", "fg3m", "fg3a",
 
 def has_bad_clock() -> Column:
     """Whether a row's time guarded is missing or malformed."""
-    return clock_to_seconds(F.col("matchup_min")).isNull()
+    return ~is_clock(F.col("matchup_min"))
 
 
 def _box_score_violations() -> dict[str, Column]:

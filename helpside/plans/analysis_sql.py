@@ -19,7 +19,8 @@ TOUGHEST_ASSIGNMENTS = f"""
 WITH {LEAGUE}
 SELECT season, {band("height_in")} AS height_band,
        row_number() OVER (
-           PARTITION BY season, height_band ORDER BY round(opp_usage, 9) DESC, player)::INT AS place,
+           PARTITION BY season, height_band ORDER BY round(opp_usage, 9) DESC, player)::INT
+           AS place,
        player, team, opp_usage, poss_matched
 FROM profiles WHERE poss_matched >= 100 AND height_in IS NOT NULL QUALIFY place <= 10"""
 

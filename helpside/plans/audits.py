@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpside.jobs.validate import validate_matchups
 from helpside.operators import quality
-from helpside.operators.name_repair import repair_attacker_names
+from helpside.operators.league import League
+from helpside.operators.name_repair import repair_attacker_names, with_repaired_names
 from helpside.sources.inputs import read_table
 from helpside.sources.warehouse import Warehouse
 
@@ -47,3 +48,9 @@ def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def attacker_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelled attacker names, matched to the roster."""
     return repair_attacker_names(*_raw_tables(spark, data_dir))
+
+
+def repaired_defender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stats table as it would be if misspelled attackers counted under their roster names."""
+    raw_roster, raw_matchups = _raw_tables(spark, data_dir)
+    return League(raw_roster, with_repaired_names(raw_roster, raw_matchups)).stats

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from helpside.functions.measures import total_poss
 from helpside.jobs.ingest import ingest, ingest_rosters, pages_to_tables, replay, write_work_list
 from helpside.operators import pages
-from helpside.operators.captures import fetch_outcomes, newest_rosters, partial_captures
+from helpside.operators.captures import (
+    fetch_outcomes,
+    newest_rosters,
+    partial_captures,
+    refetch_list,
+)
 from helpside.operators.changes import roster_changes
 from helpside.operators.logs import log_events, run_summary
 from helpside.schemas import DEFENDER_LINE, FILE_KEY
@@ -64,6 +69,12 @@ def fetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_work_list(Warehouse.scratch(spark), raw_roster, raw_matchups, BASE_URL).read()
 
 
+def refetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses of stored files that are short, or shorter than a saved copy of their page."""
+    raw_matchups = read_table(spark, data_dir, "raw_matchups")
+    return refetch_list(_captures(spark, data_dir), raw_matchups, BASE_URL)
+
+
 def roster_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whom ingesting the saved roster pages would add, drop or change."""
     records = pin(pages.roster_records(_captures(spark, data_dir), "fetched_at"))

@@ -67,6 +67,19 @@ SELECT * FROM ({ALL_ADDRESSES}) a
 WHERE kind = 'roster' OR NOT EXISTS (
     SELECT 1 FROM raw_matchups r WHERE r.season = a.season AND r.defender_slug = a.page_id)"""
 
+REFETCH_WORK_LIST = f"""
+WITH {SAVED_PAGES},
+sizes AS (SELECT capture_id, count(*) AS n_shown FROM table_rows WHERE len(cells) > 0 GROUP BY ALL),
+longest AS (
+    SELECT season, slug, max(n_shown) AS n_shown FROM sizes JOIN captures USING (capture_id)
+    GROUP BY season, slug),
+files AS (SELECT season, defender_slug AS slug, count(*) AS n_rows FROM raw_matchups GROUP BY ALL)
+SELECT season, slug, n_rows,
+       CASE WHEN n_rows < n_shown THEN 'longer_copy' ELSE 'short' END AS reason,
+       'https://stats.example/stats/player/' || slug || '/head-to-head/?Season=' || season
+       || '&SeasonType=Regular%20Season' AS url
+FROM files LEFT JOIN longest USING (season, slug) WHERE n_rows < n_shown OR n_rows < 50"""
+
 ROSTER_CHANGE_FEED = f"""
 WITH {SAVED_PAGES},
 sides AS (

@@ -8,14 +8,12 @@ from helpside.schemas import (
     DEFENDER_FILE_FIELDS,
     DEFENDER_LINE,
     MATCHUPS,
-    PAGE,
     PAGE_FIELDS,
     ROSTER_FILE_FIELDS,
     STATS,
     Field,
 )
 
-PAGE_COLUMNS = ", ".join(PAGE)
 LINE_COLUMNS = ", ".join(DEFENDER_LINE)
 MATCHUP_COLUMNS = ", ".join(MATCHUPS)
 PLAYER_COLUMNS = (
@@ -126,7 +124,8 @@ def _csv_kind(kind: str, fields: tuple[Field, ...]) -> str:
            {", ".join(f"{_typed(texts[f], f.dtype)} AS {f.name}" for f in fields)},
            len(fields) = len(header)
            {" ".join(f"AND ({texts[f]} IS NULL OR {f.name} IS NOT NULL)" for f in fields)} AS good
-    FROM (SELECT * EXCLUDE (lines), unnest(lines[2:]) AS fields FROM {kind}_files WHERE accepted))"""
+    FROM (SELECT * EXCLUDE (lines), unnest(lines[2:]) AS fields
+          FROM {kind}_files WHERE accepted))"""
 
 
 CSV_FOLDERS = rf"""
@@ -157,7 +156,8 @@ def _digits(text: str, at_most: int, dtype: str = "INT") -> str:
 
 def _page_column(field: Field) -> str:
     header = "MATCHUP" if field.name == "offense_player" else field.header.replace(" ", "")
-    return f"""{_typed(f"cells[list_position(headers, '{header}')]", field.dtype)} AS {field.name}"""
+    cell = f"cells[list_position(headers, '{header}')]"
+    return f"{_typed(cell, field.dtype)} AS {field.name}"
 
 
 _SPACE = r"[\pZ\t-\r\x{85}]"

@@ -70,7 +70,8 @@ def tag_defender(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = stage(pages.parse_defender_pages(saved))
     judged = captures.judge_pages(parsed, stage(pages.roster_records(saved, "run_id")))
     usable = judged.where(F.col("status") == "usable")
-    return lookup(pages.page_rows(parsed), usable, ["capture_id"]).select(*_PAGE_ROW, *DEFENDER_LINE)
+    tagged = lookup(pages.page_rows(parsed), usable, ["capture_id"])
+    return tagged.select(*_PAGE_ROW, *DEFENDER_LINE)
 
 
 def pending_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ WITH {LEAGUE} SELECT season, player, height_in, {band("height_in")} AS height_ba
 
 ADJUSTED_USAGE = f"""
 WITH {LEAGUE}
-SELECT *, (fg2a + fg3a + tov + 0.44::DOUBLE * fta) / sqrt(nullif(poss, 0)) AS adj_usg FROM offense"""
+SELECT *, (fg2a + fg3a + tov + 0.44::DOUBLE * fta) / sqrt(nullif(poss, 0)) AS adj_usg
+FROM offense"""
 
 JOIN_ROSTER_OFFENSE = f"""
 WITH {LEAGUE}

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over everything that the input tables hold so far."""
+"""The streaming jobs, run over everything that the input tables hold so far.
+
+Given the same ``output_dir`` again, a job handles only the files that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,66 +11,91 @@ from helpside.sources.warehouse import Warehouse
 from helpside.streaming import files, monitoring, pages, totals
 
 
-def incremental_matchup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    return Warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark)
+
+
+def incremental_matchup_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The matchups table that results from converting each arriving defender CSV once."""
     arriving = stream_table(spark, data_dir, "csv_files")
-    return files.append_csv_files(Warehouse.scratch(spark), arriving)
+    return files.append_csv_files(_warehouse(spark, output_dir), arriving)
 
 
-def stream_replace_defender_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replace_defender_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The newest version of every defender file that has been delivered."""
     batches = stream_table(spark, data_dir, "matchup_batches")
-    store = files.maintain_defender_files(Warehouse.scratch(spark), batches)
+    store = files.maintain_defender_files(_warehouse(spark, output_dir), batches)
     return store.select(*DEFENDER_LINE, "entry_no", "batch_id")
 
 
-def stream_defender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_defender_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stats table, kept current while refreshed defender files stream in."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.import_defender_files(read_table(spark, data_dir, "raw_matchups"))
+    warehouse = _warehouse(spark, output_dir)
+    if not warehouse.defender_files.commits():
+        warehouse.import_defender_files(read_table(spark, data_dir, "raw_matchups"))
     batches = stream_table(spark, data_dir, "matchup_batches")
     return files.maintain_stats(warehouse, batches, read_table(spark, data_dir, "raw_roster"))
 
 
-def stream_attacker_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attacker_usage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Attackers' adjusted usage over the current version of every delivered file."""
     batches = stream_table(spark, data_dir, "matchup_batches")
-    return totals.maintain_attacker_usage(Warehouse.scratch(spark), batches)
+    return totals.maintain_attacker_usage(_warehouse(spark, output_dir), batches)
 
 
-def stream_band_possessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_band_possessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each defender's running possessions per height band."""
     rows = stream_table(spark, data_dir, "raw_matchups")
     raw_roster = read_table(spark, data_dir, "raw_roster")
-    return totals.maintain_band_possessions(Warehouse.scratch(spark), rows, raw_roster)
+    return totals.maintain_band_possessions(_warehouse(spark, output_dir), rows, raw_roster)
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The current good copy of each defender page, and how often the page was tried."""
     captures = stream_table(spark, data_dir, "captures")
-    return pages.maintain_pages(Warehouse.scratch(spark), captures).drop("entries")
+    return pages.maintain_pages(_warehouse(spark, output_dir), captures).drop("entries")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fetch volume and failure rate in sliding one-hour windows."""
     captures = stream_table(spark, data_dir, "captures")
-    return monitoring.watch_fetch_health(Warehouse.scratch(spark), captures)
+    return monitoring.watch_fetch_health(_warehouse(spark, output_dir), captures)
 
 
-def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stretches in which a scraper run kept failing."""
     captures = stream_table(spark, data_dir, "captures")
-    return monitoring.watch_failure_bursts(Warehouse.scratch(spark), captures)
+    return monitoring.watch_failure_bursts(_warehouse(spark, output_dir), captures)
 
 
-def stream_unconfirmed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unconfirmed_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The pages that showed a table but were never logged as saved."""
     captures = stream_table(spark, data_dir, "captures")
     logs = stream_table(spark, data_dir, "scrape_logs")
-    return monitoring.watch_unconfirmed_pages(Warehouse.scratch(spark), captures, logs)
+    return monitoring.watch_unconfirmed_pages(_warehouse(spark, output_dir), captures, logs)
 
 
-def stream_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_lag(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per season and day, how many files were delivered and how late."""
     batches = stream_table(spark, data_dir, "matchup_batches")
-    return monitoring.watch_delivery_lag(Warehouse.scratch(spark), batches)
+    return monitoring.watch_delivery_lag(_warehouse(spark, output_dir), batches)

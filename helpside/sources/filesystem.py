@@ -1,6 +1,7 @@
-"""Listing and marker files on whatever file system a path names. Nothing here removes data."""
+"""Listings and small files on whatever file system a path names. Nothing here removes data."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its parent folders, unless it exists."""
     filesystem, location = _locate(spark, path)
     filesystem.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file that holds ``text``."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -19,6 +19,9 @@ INPUT_TABLES = {
     "scrape_logs": schemas.SCRAPE_LOGS,
 }
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # Tables of whole documents, with their unique column.
 _DOCUMENT_IDS = {"captures": "capture_id", "csv_files": "file_path"}
 
@@ -37,7 +40,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The input table ``name`` as a stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(schemas.ddl(INPUT_TABLES[name]))
+    reader = spark.readStream.schema(schemas.ddl(INPUT_TABLES[name])).options(**_ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only as a pattern, hence the braces.
@@ -63,7 +66,7 @@ def read_raw_folders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_raw_folders(spark: SparkSession, input_dir: str) -> DataFrame:
     """``read_raw_folders`` as a stream in which each path appears once, however old its file."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**_ANY_FILE_AGE)
     return _as_csv_files(reader.text(input_dir, wholetext=True, recursiveFileLookup=True))
 
 

@@ -6,6 +6,7 @@ so an update costs what it changes, and a running query keeps seeing the state i
 Each table takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from helpside.schemas import Schema, conform, ddl
 from helpside.sources import filesystem
 from helpside.sources.inputs import Seasons, in_seasons
 
+_SCHEMA_FILE = "_SCHEMA.json"
 _MARKER = re.compile(r"(?P<folder>.*/commit=(?P<number>\d+))/_DONE\.(?P<kind>\w+)\.(?P<label>.*)")
 
 
@@ -36,6 +38,8 @@ class Table:
     """Parquet rows, divided by season if they have one, that are replaced as a whole."""
 
     folder_key = "season"
+    # A table that has to be pieced together from this many commits is compacted before the next.
+    max_live_commits = 100
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
@@ -101,11 +105,14 @@ class Table:
 
     def _commit(self, rows: DataFrame, label: str, full: bool, seasons: Seasons = None) -> Commit:
         """Write ``rows`` to a new folder, in which ``seasons`` are present even without rows."""
+        if not full and len(self._live()) >= self.max_live_commits:
+            self.compact()
         number, folder = filesystem.next_numbered(self.spark, f"{self.path}/commit=")
         self._write(conform(rows, self.schema), folder)
         for season in seasons or ():
             name = f"{self.folder_key}={quote(season, safe='')}"
             filesystem.make_folder(self.spark, f"{folder}/{name}")
+        filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", json.dumps(self.schema))
         filesystem.touch(self.spark, f"{folder}/_DONE.{'full' if full else 'part'}.{label}")
         return Commit(number, folder, full, label)
 
@@ -183,3 +190,11 @@ class SeasonTable(Table):
         for commit in commits:
             newest |= self.season_folders(commit)
         return dict(sorted(newest.items()))
+
+
+def stored_schema(spark: SparkSession, path: str) -> Schema:
+    """The columns of the table at ``path`` as last written, which is known even without rows."""
+    commits = Table(spark, path, schema={}).commits()
+    if not commits:
+        raise FileNotFoundError(f"Nothing has been written to {path}.")
+    return json.loads(filesystem.read_text(spark, f"{commits[-1].folder}/{_SCHEMA_FILE}"))

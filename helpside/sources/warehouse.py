@@ -7,7 +7,7 @@ from helpside.schemas import with_origin
 from helpside.sources import filesystem
 from helpside.sources.csv_export import CsvExport
 from helpside.sources.inputs import Seasons
-from helpside.sources.tables import KeyedTable, SeasonTable, Table
+from helpside.sources.tables import KeyedTable, SeasonTable, Table, stored_schema
 from helpside.workspace import fresh_dir
 
 
@@ -71,11 +71,17 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame, seasons: Seasons = None) -> Table:
         """Store a report or a side table at ``name``, replacing ``seasons`` or all of it."""
-        path, schema = f"{self.root}/{name}", dict(rows.dtypes)
-        if "season" not in schema:
-            table = Table(self.spark, path, schema)
+        table = self._side_table(name, dict(rows.dtypes))
+        if seasons is None:
             table.replace_all(rows)
         else:
-            table = SeasonTable(self.spark, path, schema)
             table.replace(rows, seasons)
         return table
+
+    def load(self, name: str) -> DataFrame:
+        """The current rows of what was saved at ``name``."""
+        return self._side_table(name, stored_schema(self.spark, f"{self.root}/{name}")).read()
+
+    def _side_table(self, name: str, schema: schemas.Schema) -> Table:
+        kind = SeasonTable if "season" in schema else Table
+        return kind(self.spark, f"{self.root}/{name}", schema)

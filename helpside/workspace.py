@@ -29,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def _temporary_dir(master: str) -> str:
-    if master.partition("[")[0] != "local":
+    if not master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="helpside-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
