@@ -9,68 +9,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure
-from helpside.workspace import stage
+from helpside.workspace import pin, stage
 
 # How often a node's leader is replaced by that leader's own, which saves whole passes.
 _SHORTCUTS = 2
 
 
-def connected_components(links: DataFrame, group: str) -> DataFrame:
-    """A ``component`` label for every ``node`` of the undirected ``links`` from ``a`` to ``b``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """A ``component`` label for every ``node`` of undirected links between numbers ``a`` and ``b``.
 
     Each pass merges every node into a pseudo-random node nearby. The graph shrinks by a constant
     factor each time, so even a long chain takes only logarithmically many passes. A label is one
     of the component's nodes.
     """
     merges: list[Measured] = []
-    remaining = measure(links.select(group, "a", "b"))
-    while remaining.n_rows or not merges:
-        merges.append(_choose_leaders(remaining.rows, group, seed=len(merges)))
+    remaining = pin(links.select("a", "b"))
+    while not merges or not remaining.isEmpty():
+        merges.append(_choose_leaders(remaining, seed=len(merges)))
         # A checkpoint would inherit the size estimate of its joins, whose digits then multiply
         # with every pass until planning stalls. A written table starts again from its real size.
-        remaining = measure(_contract(remaining.rows, merges[-1], group), keep=stage)
+        remaining = stage(_contract(remaining, merges[-1]))
 
     # Going backwards, each step joins only as many rows as its pass had nodes.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = replace(merge, rows=_follow(merge.rows, labels, group, merge.rows))
+        labels = replace(merge, rows=_follow(merge.rows, labels, merge.rows))
     return labels.rows
 
 
-def _choose_leaders(links: DataFrame, group: str, seed: int) -> Measured:
+def _choose_leaders(links: DataFrame, seed: int) -> Measured:
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(group, winner.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    nearest = measure(
-        offers.groupBy(group, "node").agg(F.min_by("offer", draw("offer")).alias("component"))
-    )
+    offers = links.select(winner.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+    best_offer = F.min_by("offer", draw("offer")).alias("component")
+    nearest = measure(offers.groupBy("node").agg(best_offer))
     leaders = nearest.rows
     for _ in range(_SHORTCUTS):
-        leaders = _follow(leaders, nearest, group, nearest.rows)
-    return measure(leaders)
+        leaders = _follow(leaders, nearest, nearest.rows)
+    return replace(nearest, rows=pin(leaders))
 
 
-def _follow(labels: DataFrame, leaders: Measured, group: str, key_source: DataFrame) -> DataFrame:
-    """Replace each label by its leader, if it has one."""
-    onward = leaders.select(
-        group, F.col("node").alias("component"), F.col("component").alias("leader")
-    )
-    followed = lookup(labels, onward, [group, "component"], "left", key_source)
-    return followed.select(group, "node", F.coalesce("leader", "component").alias("component"))
+def _follow(labels: DataFrame, leaders: Measured, key_source: DataFrame) -> DataFrame:
+    """Replace each label by its leader, if it has one. The size of the rows stays the same."""
+    onward = leaders.select(F.col("node").alias("component"), F.col("component").alias("leader"))
+    followed = lookup(labels, onward, ["component"], "left", key_source)
+    return followed.select("node", F.coalesce("leader", "component").alias("component"))
 
 
-def _contract(links: DataFrame, leaders: Measured, group: str) -> DataFrame:
+def _contract(links: DataFrame, leaders: Measured) -> DataFrame:
     merged = links
     for end in "ab":
-        table = leaders.select(
-            group, F.col("node").alias(end), F.col("component").alias(f"leader_{end}")
-        )
-        merged = lookup(merged, table, [group, end], key_source=links)
+        table = leaders.select(F.col("node").alias(end), F.col("component").alias(f"leader_{end}"))
+        merged = lookup(merged, table, [end], key_source=links)
     ends = ("leader_a", "leader_b")
     return (
         merged.where(F.col("leader_a") != F.col("leader_b"))
-        .select(group, F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )

@@ -2,11 +2,12 @@
 
 A row holds its value in every replicate as an array. Ranking each replicate exactly would shuffle
 hundreds of times as many rows as there are. Here every task counts its values into bins, the
-counts are added up, and a value's rank is read off them. What reaches the Spark application
+counts are added up, and a value's rank is read off them. What is collected and broadcast
 depends on the numbers of groups, replicates and bins only.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.ordering import top_per_group
-
-# Rows per group that suggest where the bins' edges go; all rows are then counted.
+# About this many rows per group suggest where the bins' edges go; all rows are then counted.
 _EDGE_ROWS = 256
 # Values between the same two edges count as tied, which moves a rank by about 0.002.
 _EDGES = 256
@@ -46,21 +45,21 @@ def rank_quantiles(rows: DataFrame, name: str, levels: Sequence[float]) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group, _, bins in binned(*batch.columns):
-                n_bins, replicates = 2 * len(edges.value[group]) + 1, bins.shape[1]
-                cells = (bins + n_bins * np.arange(replicates)).ravel()
-                counts = np.bincount(cells, minlength=n_bins * replicates).astype(float)
-                yield pa.record_batch({"group": [group], "counts": [counts]})
+                n_bins = 2 * len(edges.value[group]) + 1
+                counts = [np.bincount(column, minlength=n_bins).astype(float) for column in bins.T]
+                columns = [[group] * len(counts), np.arange(len(counts)), counts]
+                yield pa.record_batch(columns, ["group", "replicate", "counts"])
 
     histograms = (
         rows.select("group", "values")
-        .mapInArrow(count, "group string, counts array<double>")
-        .groupBy("group")
-        .agg(Summarizer.sum(array_to_vector(F.col("counts"))))
+        .mapInArrow(count, "group string, replicate bigint, counts array<double>")
+        .groupBy("group", "replicate")
+        .agg(Summarizer.sum(array_to_vector(F.col("counts"))).alias("counts"))
     )
     ranks = context.broadcast(
         {
-            group: _mean_ranks(counts.toArray().reshape(-1, 2 * len(edges.value[group]) + 1))
-            for group, counts in histograms.collect()
+            group: _mean_ranks(np.array([row.counts.toArray() for row in replicates]))
+            for group, replicates in groupby(sorted(histograms.collect()), lambda row: row.group)
         }
     )
 
@@ -77,7 +76,8 @@ def rank_quantiles(rows: DataFrame, name: str, levels: Sequence[float]) -> DataF
 
 def _bin_edges(rows: DataFrame, name: str) -> dict[str, np.ndarray]:
     """Edges that split each group about evenly, and are the same however the rows are laid out."""
-    chosen = top_per_group(rows, ["group"], [F.xxhash64(name)], _EDGE_ROWS)
+    sized = rows.join(F.broadcast(rows.groupBy("group").count()), "group")
+    chosen = sized.where(F.pmod(F.xxhash64(name), F.col("count")) < _EDGE_ROWS)
     pooled = chosen.groupBy("group").agg(F.sort_array(F.flatten(F.collect_list("values"))))
     spacing = (F.size("values") - 1) / (_EDGES - 1)
     edges = F.transform(

@@ -31,7 +31,7 @@ def similar_sets(
     owners = measure(
         sizes.where(F.col("size") >= min_size).withColumn("id", F.monotonically_increasing_id())
     )
-    items = lookup(distinct, owners, ["season", "owner"]).select("id", "size", "item")
+    items = pin(lookup(distinct, owners, ["season", "owner"]).select("id", "size", "item"))
 
     is_huge = F.col("size") > max_array_items
     overlaps = _overlaps_by_prefix(items.where(~is_huge), min_jaccard)

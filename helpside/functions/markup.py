@@ -21,11 +21,21 @@ _NAMED_ENTITIES = {
 _NUMERIC_ENTITY = r"&#(?:0*([0-9]{1,7})|[xX]0*([0-9a-fA-F]{1,6}));"
 _REPLACEMENT_CHARACTER = 0xFFFD
 
+_TRIMMED_TEXT = rf"(?!{WHITE_SPACE})[^<&]++(?<!{WHITE_SPACE})"
+_WRAPPING = r"(?:<[^>]*+>|\s|&nbsp;)*+"
+_BARE_TEXT = rf"\A{_TRIMMED_TEXT}\z"
+_WRAPPED_TEXT = rf"\A{_WRAPPING}({_TRIMMED_TEXT}){_WRAPPING}\z"
+
 
 def _opening(tag: str) -> str:
     return rf"(?is)<{tag}(?:\s[^>]*)?>"
 
 
+def _element(tag: str) -> str:
+    """Its group is everything up to the closing tag, matched without backtracking."""
+    return rf"{_opening(tag)}([^<]*+(?:<(?!/{tag}[\s>])[^<]*+)*+)"
+
+
 def has_element(html: Column, tag: str) -> Column:
     """Whether ``html`` holds a ``tag`` element; false for null."""
     return F.coalesce(html.rlike(_opening(tag)), F.lit(False))
@@ -33,12 +43,12 @@ def has_element(html: Column, tag: str) -> Column:
 
 def first_table(html: Column) -> Column:
     """The content of the first table, or empty text if there is none."""
-    return F.regexp_extract(html, rf"{_opening('table')}(.*?)</table\s*>", 1)
+    return F.regexp_extract(html, _element("table"), 1)
 
 
 def elements(html: Column, tag: str) -> Column:
     """The content of every ``tag`` element, in page order."""
-    return F.regexp_extract_all(html, F.lit(rf"{_opening(tag)}(.*?)</{tag}\s*>"), 1)
+    return F.regexp_extract_all(html, F.lit(_element(tag)), 1)
 
 
 def _character(code_point: Column) -> Column:
@@ -79,9 +89,12 @@ def cell_text(cell: Column) -> Column:
         F.lit(None).cast("string"),
         lambda text, piece: F.when(piece != "", F.concat_ws(" ", text, piece)).otherwise(text),
     )
-    # Most cells are a bare number or name, which needs none of that work.
-    plain = cell.rlike(rf"\A(?!{WHITE_SPACE})[^<&]++(?<!{WHITE_SPACE})\z")
-    return F.when(plain, cell).otherwise(joined)
+    # Nearly all cells hold one number or name, bare or wrapped, and need none of that work.
+    return (
+        F.when(cell.rlike(_BARE_TEXT), cell)
+        .when(cell.rlike(_WRAPPED_TEXT), F.regexp_extract(cell, _WRAPPED_TEXT, 1))
+        .otherwise(joined)
+    )
 
 
 def cell_texts(row: Column, tag: str = "td") -> Column:

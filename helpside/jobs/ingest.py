@@ -32,18 +32,14 @@ def write_work_list(
     return warehouse.save("work_list", in_seasons(addresses, seasons))
 
 
-def ingest_rosters(warehouse: Warehouse, captures: DataFrame, seasons: Seasons = None) -> DataFrame:
-    """Replace each roster that has a good page, quarantine malformed rows, and return all rows."""
-    records = pin(roster_records(in_seasons(captures, seasons), "run_id", "fetched_at"))
-    malformed = records.where(F.col("status") != "ok").select(
-        "season", "division_id", "capture_id", "row_no", "status", "bad_values"
-    )
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.rosters.upsert(newest_rosters(records)),
-        lambda: warehouse.save("quarantine/roster_rows", malformed, seasons),
-    )
-    return records
+def parse_rosters(captures: DataFrame) -> DataFrame:
+    """The rows of all roster pages, parsed once."""
+    return pin(roster_records(captures, "run_id", "fetched_at"))
+
+
+def ingest_rosters(warehouse: Warehouse, captures: DataFrame, seasons: Seasons = None) -> None:
+    """Replace each roster that has a good page, and quarantine the malformed rows."""
+    _store_rosters(warehouse, parse_rosters(in_seasons(captures, seasons)), seasons)
 
 
 def ingest(
@@ -79,13 +75,37 @@ def _ingest(
     seasons: Seasons,
     with_mode: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    store = warehouse.defender_files
+    captures = in_seasons(captures, seasons)
     records, pages = concurrently(
         warehouse.spark,
-        lambda: ingest_rosters(warehouse, captures, seasons),
-        lambda: stage(parse_defender_pages(in_seasons(captures, seasons))),
+        lambda: parse_rosters(captures),
+        lambda: stage(parse_defender_pages(captures)),
+    )
+    _, plan = concurrently(
+        warehouse.spark,
+        lambda: _store_rosters(warehouse, records, seasons),
+        lambda: _store_files(warehouse, records, pages, seasons, with_mode),
+    )
+    return plan
+
+
+def _store_rosters(warehouse: Warehouse, records: DataFrame, seasons: Seasons) -> None:
+    malformed = records.where(F.col("status") != "ok").select(
+        "season", "division_id", "capture_id", "row_no", "status", "bad_values"
     )
-    # Pages are chosen by their few small columns; only the winners' rows are read again.
+    warehouse.rosters.upsert(newest_rosters(records))
+    warehouse.save("quarantine/roster_rows", malformed, seasons)
+
+
+def _store_files(
+    warehouse: Warehouse,
+    records: DataFrame,
+    pages: DataFrame,
+    seasons: Seasons,
+    with_mode: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    store = warehouse.defender_files
+    # Pages are chosen by their few small columns, so their rows are moved only once.
     judged = pin(judge_pages(pages, records))
     usable = F.col("status") == "usable"
     plan = pin(plan_writes(with_mode(judged.where(usable)), store.stored_keys(seasons)))

@@ -9,7 +9,7 @@ from helpside.schemas import FILE_KEY, PAGE, RAW_MATCHUPS
 from helpside.workspace import pin
 
 # A file's history is put in order one stretch of this many seconds at a time.
-_HISTORY_BUCKET_SECS = 3600
+_HISTORY_BUCKET_SECS = 60
 
 
 def with_entries(batches: DataFrame) -> DataFrame:

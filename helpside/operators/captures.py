@@ -1,6 +1,6 @@
 """Which of the saved pages count, and which pages still have to be fetched."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import lookup
@@ -51,10 +51,9 @@ def fetch_outcomes(
 
 def newest_rosters(records: DataFrame) -> DataFrame:
     """Per season and division, the good records of the latest page that has any."""
-    good = records.where(F.col("status") == "ok")
-    pages = good.select(*ROSTER_KEY, "fetched_at", "capture_id").distinct()
-    newest = first_per_group(pages, ROSTER_KEY, latest_first()).select("capture_id")
-    return lookup(good, newest, ["capture_id"], "left_semi").select(*ROSTER_STORE)
+    page = F.rank().over(Window.partitionBy(ROSTER_KEY).orderBy(latest_first()))
+    good = records.where(F.col("status") == "ok").withColumn("page", page)
+    return good.where(F.col("page") == 1).select(*ROSTER_STORE)
 
 
 def judge_pages(

@@ -81,6 +81,17 @@ def _check_headers(classified: DataFrame) -> DataFrame:
     )
 
 
+def _typed_line(kind: str) -> Column:
+    """The typed fields of a line, if its file is of that kind."""
+
+    def parse(texts: Column) -> Column:
+        values = [typed(texts[n], f.dtype).alias(f.name) for n, f in enumerate(_FIELDS[kind])]
+        return F.struct(*values)
+
+    # Inside a lambda, these checks stay out of one generated method too long for the JIT compiler.
+    return F.when(F.col("kind") == kind, F.transform(F.array("texts"), parse)[0])
+
+
 def parse_files(classified: DataFrame) -> DataFrame:
     """One row per data line, and one with a null ``line_no`` for a file that yields no line.
 
@@ -94,31 +105,31 @@ def parse_files(classified: DataFrame) -> DataFrame:
         "positions",
         F.posexplode_outer("lines").alias("index", "line"),
     )
-    texts = {
-        field: F.when(F.col("kind") == kind, F.get("fields", F.get("positions", position)))
-        for kind, fields in _FIELDS.items()
-        for position, field in enumerate(fields)
-    }
-    numbers = [field for field in texts if field.dtype != "string"]
+    in_order = F.transform("positions", lambda at: F.nullif(F.get("fields", at), F.lit("")))
     parsed = (
         lines.withColumn("fields", csv_fields(F.col("line")))
-        .withColumns({f"_{field.name}": F.nullif(text, F.lit("")) for field, text in texts.items()})
-        .withColumns({field.name: typed(F.col(f"_{field.name}"), field.dtype) for field in texts})
-    )
-    defect = F.coalesce(
-        F.when(F.array_size("fields") != F.col("n_fields"), "field_count"),
-        *[
-            F.when(F.isnotnull(f"_{field.name}") & F.isnull(field.name), f"bad_{field.name}")
-            for field in numbers
-        ],
+        .withColumn("texts", in_order)
+        .withColumns({kind: _typed_line(kind) for kind in _FIELDS})
     )
-    return parsed.withColumn("defect", defect).select(
+    bad_numbers = [
+        F.when(
+            (F.col("kind") == kind)
+            & F.col(kind)[field.name].isNull()
+            & F.get("texts", position).isNotNull(),
+            f"bad_{field.name}",
+        )
+        for kind, fields in _FIELDS.items()
+        for position, field in enumerate(fields)
+        if field.dtype != "string"
+    ]
+    miscounted = F.when(F.array_size("fields") != F.col("n_fields"), "field_count")
+    return parsed.withColumn("defect", F.coalesce(miscounted, *bad_numbers)).select(
         *_FILE_COLUMNS,
         "defender_slug",
         (F.col("index") + 1).alias("line_no"),
         "defect",
         F.when(F.col("defect").isNotNull(), F.col("line")).alias("bad_line"),
-        *[field.name for field in texts],
+        *[f"{kind}.*" for kind in _FIELDS],
     )
 
 

@@ -7,11 +7,13 @@ from helpside.distributed.ordering import approx_percentile_ranks
 from helpside.functions.measures import height_band, total
 from helpside.operators.league import League
 from helpside.operators.profiles import RANKED_SCORES, masked_scores
-from helpside.operators.tables import attach_roster, has_possessions
-from helpside.schemas import DEFENDER_KEY, PLAYER_KEY
+from helpside.operators.tables import attach_player, has_possessions
+from helpside.schemas import DEFENDER_KEY, PAIR_KEY, PLAYER_KEY
 
-# A distinct-count sketch keeps 2**15 hashes: exact below that, 0.6% standard error above.
-_SKETCH_LOG_SIZE = 15
+# A distinct-count sketch has 2**14 registers, for a standard error of 0.8%.
+_SKETCH_LOG_SIZE = 14
+# The sketches of all scan tasks are first merged in this many groups per season.
+_MERGE_GROUPS = 64
 _COUNTED = {
     "n_attackers": ("offense_player",),
     "n_defenders": ("defense_player",),
@@ -28,18 +30,21 @@ def distinct_counts(raw_matchups: DataFrame) -> DataFrame:
 
     def sketch(names: tuple[str, ...]) -> Column:
         named = F.concat(*names).isNotNull()
-        return F.theta_sketch_agg(F.when(named, F.xxhash64(*names)), _SKETCH_LOG_SIZE)
+        return F.hll_sketch_agg(F.when(named, F.xxhash64(*names)), _SKETCH_LOG_SIZE)
 
-    seasons = raw_matchups.groupBy("season").agg(
-        F.count("*").alias("n_rows"), *[sketch(_COUNTED[name]).alias(name) for name in _COUNTED]
-    )
-    overall = seasons.agg(
-        F.lit("all").alias("season"),
-        total("n_rows").alias("n_rows"),
-        *[F.theta_union_agg(name, _SKETCH_LOG_SIZE).alias(name) for name in _COUNTED],
+    merged = [total("n_rows").alias("n_rows"), *[F.hll_union_agg(n).alias(n) for n in _COUNTED]]
+    seasons = (
+        raw_matchups.select(PAIR_KEY)
+        .withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("season", "part")
+        .agg(F.count("*").alias("n_rows"), *[sketch(_COUNTED[n]).alias(n) for n in _COUNTED])
+        .groupBy("season")
+        .agg(*merged)
     )
+    overall = seasons.agg(F.lit("all").alias("season"), *merged)
+    # A sketch that has been through a union no longer depends on the order of its input.
     return seasons.union(overall).withColumns(
-        {name: F.theta_sketch_estimate(name) for name in _COUNTED}
+        {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in _COUNTED}
     )
 
 
@@ -51,7 +56,7 @@ def possession_quantiles(league: League) -> DataFrame:
         F.col("poss").cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY
     )
     return (
-        attach_roster(played, measured, "offense_player", {"height_in": "height_in"})
+        attach_player(played, measured, "offense_player", {"height_in": "height_in"})
         .groupBy("season", height_band("height_in").alias("height_band"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.functions.measures import total
+from helpside.functions.parsing import typed
 from helpside.functions.times import seconds_between
 
 _LINE = r"(?s)\A(INFO|ERROR) : (\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) : (.*)\z"
+_LEVEL, _TIME, _MESSAGE = 1, 2, 3
 _NUMBER = r"(\d{1,18})"
 _SHAPE = rf"\({_NUMBER}, \d{{1,18}}\)"
 
@@ -25,13 +27,18 @@ class _Message(NamedTuple):
     def whole(self) -> str:
         return rf"(?s)\A{self.pattern}\z"
 
+    def field(self, message: Column, name: str) -> Column:
+        """The text of one field; empty if ``message`` lacks it or has another form."""
+        return F.regexp_extract(message, self.whole, self.fields.index(name) + 1)
+
 
 # The messages that the scraper writes. A line is of the first kind that fits.
+_SAVED = _Message(
+    "saved", rf"SUCCESS : (.+) = {_SHAPE}(?: = {_NUMBER}\.csv)?", ("player", "n_rows", "slug")
+)
 _MESSAGES = (
     _Message("roster", f"Bio = {_SHAPE}", ("n_rows",)),
-    _Message(
-        "saved", rf"SUCCESS : (.+) = {_SHAPE}(?: = {_NUMBER}\.csv)?", ("player", "n_rows", "slug")
-    ),
+    _SAVED,
     _Message("skipped", rf"SUCCESS : (.+) - {_NUMBER}\.csv already exists", ("player", "slug")),
     _Message("retry", r"Trying again\.\.\."),
     _Message("gave_up", "Unable to parse (.+)", ("player",)),
@@ -58,37 +65,42 @@ def _kind() -> Column:
 
 def _field(name: str) -> Column:
     texts = [
-        F.when(
-            F.col("kind") == message.kind,
-            F.regexp_extract("message", message.whole, message.fields.index(name) + 1),
-        )
+        F.when(F.col("kind") == message.kind, message.field(F.col("message"), name))
         for message in _MESSAGES
         if name in message.fields
     ]
-    return F.coalesce(*texts).try_cast(_FIELD_TYPES[name]).alias(name)
+    return F.coalesce(*texts)
+
+
+def _part(group: int) -> Column:
+    return F.regexp_extract("log_line", _LINE, group)
 
 
-def parse_lines(logs: DataFrame) -> DataFrame:
-    """One event per line, repeats included. Needs no shuffle, so it also works on a stream."""
+def _logged_at() -> Column:
+    utc_time = F.concat(F.translate(_part(_TIME), ",", "."), F.lit("Z"))
+    return utc_time.try_cast("timestamp").alias("logged_at")
 
-    def part(group: int) -> Column:
-        return F.regexp_extract("log_line", _LINE, group)
 
-    logged_at = F.concat(F.translate(part(2), ",", "."), F.lit("Z")).try_cast("timestamp")
+def log_events(logs: DataFrame) -> DataFrame:
+    """One event per line; a line that was shipped twice counts once."""
     timed = F.col("logged_at").isNotNull()
     events = (
-        logs.withColumn("logged_at", logged_at)
-        .withColumns({"level": F.when(timed, part(1)), "message": F.when(timed, part(3))})
+        logs.distinct()
+        .withColumn("logged_at", _logged_at())
+        .withColumn("level", F.when(timed, _part(_LEVEL)))
+        .withColumn("message", F.when(timed, _part(_MESSAGE)))
         .withColumn("kind", _kind())
+        .withColumns({name: _field(name) for name in _FIELD_TYPES})
     )
-    return events.select(
-        "run_id", "line_no", "level", "logged_at", "kind", *map(_field, _FIELD_TYPES)
-    )
+    fields = [typed(F.col(name), dtype).alias(name) for name, dtype in _FIELD_TYPES.items()]
+    return events.select("run_id", "line_no", "level", "logged_at", "kind", *fields)
 
 
-def log_events(logs: DataFrame) -> DataFrame:
-    """One event per line; a line that was shipped twice counts once."""
-    return parse_lines(logs.distinct())
+def saved_files(logs: DataFrame) -> DataFrame:
+    """Run, slug and time of the ``saved`` events that name their file. Works on a stream too."""
+    slug = _SAVED.field(_part(_MESSAGE), "slug").try_cast("bigint").alias("slug")
+    naming_a_file = logs.where(F.col("log_line").endswith(".csv"))
+    return naming_a_file.select("run_id", slug, _logged_at()).dropna()
 
 
 def run_summary(runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -8,9 +8,15 @@ from helpside.distributed.joins import Measured, lookup, measure
 from helpside.distributed.linear import SparseMatrix, fixed_point
 from helpside.distributed.set_similarity import similar_sets
 from helpside.functions.measures import per_100, total, total_poss
-from helpside.operators.tables import between_two_players, by_role, has_possessions, pair_totals
+from helpside.operators.tables import (
+    attach_player,
+    between_two_players,
+    by_role,
+    has_possessions,
+    pair_totals,
+)
 from helpside.schemas import PLAYER_KEY
-from helpside.workspace import pin
+from helpside.workspace import concurrently, pin
 
 
 def _meetings(raw_matchups: DataFrame) -> DataFrame:
@@ -26,9 +32,8 @@ def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> Mea
     """Each pair's ``poss``, with the ``node`` and ``load`` of its defender and its attacker."""
     edges = pair_totals(meetings)
     for side, nodes in (("defense", defenders), ("offense", attackers)):
-        renamed = [F.col(name).alias(f"{side}_{name}") for name in ("player", "node", "load")]
-        keys = ["season", f"{side}_player"]
-        edges = lookup(edges, nodes.select("season", *renamed), keys, key_source=meetings)
+        columns = {f"{side}_{name}": name for name in ("node", "load")}
+        edges = attach_player(edges, nodes, f"{side}_player", columns, meetings)
     return measure(edges.drop("season", "defense_player", "offense_player"))
 
 
@@ -124,22 +129,23 @@ def comparison_pools(raw_matchups: DataFrame, min_link_poss: float = 20.0) -> Da
     """The groups of players that chains of substantial matchups connect, named by their first."""
     meetings = _meetings(raw_matchups)
     names = ("offense_player", "defense_player")
-    links = (
-        meetings.groupBy("season", F.least(*names).alias("a"), F.greatest(*names).alias("b"))
-        .agg(total_poss().alias("poss"))
-        .where(F.col("poss") >= min_link_poss)
+    pairs = meetings.groupBy(
+        "season", F.least(*names).alias("player_a"), F.greatest(*names).alias("player_b")
+    ).agg(total_poss().alias("poss"))
+    players, named_links = concurrently(
+        meetings.sparkSession,
+        lambda: _numbered(by_role(meetings).select(PLAYER_KEY).distinct()),
+        lambda: pin(pairs.where(F.col("poss") >= min_link_poss)),
     )
-    labels = connected_components(links, "season").withColumnRenamed("node", "player")
-    players = by_role(meetings).select(PLAYER_KEY).distinct()
-    members = pin(
-        players.join(labels, PLAYER_KEY, "left").withColumn(
-            "component", F.coalesce("component", "player")
-        )
-    )
-    pools = members.groupBy("season", "component").agg(
+    links = named_links
+    for end in "ab":
+        links = attach_player(links, players, f"player_{end}", {end: "node"}, named_links)
+    labelled = players.rows.join(connected_components(links), "node", "left")
+    members = pin(labelled.select(*PLAYER_KEY, F.coalesce("component", "node").alias("component")))
+    pools = members.groupBy("component").agg(
         F.min("player").alias("pool"), F.count("*").alias("pool_size")
     )
-    return lookup(members, pools, ["season", "component"]).select(*PLAYER_KEY, "pool", "pool_size")
+    return lookup(members, pools, ["component"]).select(*PLAYER_KEY, "pool", "pool_size")
 
 
 def shared_opponent_pairs(

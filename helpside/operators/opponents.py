@@ -10,7 +10,7 @@ from helpside.distributed.ordering import percentile_ranks
 from helpside.functions.measures import qualifies, tenths, total, total_poss, weighted_mean
 from helpside.operators.league import League
 from helpside.operators.profiles import attacker_profiles, matched_rows
-from helpside.operators.tables import has_possessions, pair_totals
+from helpside.operators.tables import attach_player, has_possessions, pair_totals
 from helpside.rules import DEFAULT_RULES, Rules
 from helpside.schemas import ATTACKER_KEY, DEFENDER_KEY, PAIR_KEY, PLAYER_KEY
 
@@ -22,10 +22,9 @@ MINIMUM_SAMPLES = (50, 100, 200)
 def possession_coverage(league: League) -> DataFrame:
     """How much of each defender's play is matched, and why a player has no stats or no rank."""
     named = league.raw_matchups.where(F.col("defense_player").isNotNull())
-    attackers = league.roster.select("season", F.col("player").alias("offense_player"), "slug")
     matched = F.when(has_possessions() & F.col("slug").isNotNull(), F.col("poss"))
     defenders = (
-        lookup(named, attackers, ATTACKER_KEY, "left")
+        attach_player(named, league.roster, "offense_player", {"slug": "slug"}, how="left")
         .groupBy("season", F.col("defense_player").alias("player"))
         .agg(total_poss().alias("poss_total"), total_poss(matched).alias("poss_matched"))
     )

@@ -7,7 +7,7 @@ are sums over matched rows, so a single aggregation yields them together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import Measured, lookup
+from helpside.distributed.joins import Measured
 from helpside.distributed.ordering import percentile_ranks
 from helpside.functions.measures import (
     adjusted_usage,
@@ -21,7 +21,7 @@ from helpside.functions.measures import (
     versatility_entropy,
     weighted_mean,
 )
-from helpside.operators.tables import attach_roster, has_possessions
+from helpside.operators.tables import attach_player, has_possessions
 from helpside.rules import DEFAULT_RULES, Rules
 from helpside.schemas import ATTACKER_KEY, DEFENDER_KEY, MATCHUPS, PAIR_KEY, PLAYER_KEY
 
@@ -65,10 +65,8 @@ def attacker_profiles(
 
 def attach_attackers(matchups: DataFrame, attackers: Measured, how: str = "inner") -> DataFrame:
     """Add the attacker's season usage and size to each row."""
-    profile = attackers.select(
-        "season", F.col("player").alias("offense_player"), "adj_usg", "height_in", "weight_lb"
-    )
-    return lookup(matchups, profile, ATTACKER_KEY, how)
+    profile = {name: name for name in ("adj_usg", "height_in", "weight_lb")}
+    return attach_player(matchups, attackers, "offense_player", profile, how=how)
 
 
 def enriched_matchups(matchups: DataFrame, attackers: Measured) -> DataFrame:
@@ -81,7 +79,7 @@ def enriched_matchups(matchups: DataFrame, attackers: Measured) -> DataFrame:
 def matched_rows(rows: DataFrame, attackers: Measured, *columns: str) -> DataFrame:
     """The matched rows, with ``columns`` of a table that has one row per rostered attacker."""
     defended = rows.where(has_possessions() & F.col("defense_player").isNotNull())
-    return attach_roster(defended, attackers, "offense_player", {name: name for name in columns})
+    return attach_player(defended, attackers, "offense_player", {name: name for name in columns})
 
 
 def band_totals(matched: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helpside.distributed.joins import lookup
 from helpside.functions.measures import total, total_poss
 from helpside.functions.parsing import is_clock
 from helpside.operators.tables import by_role
 from helpside.rules import MIN_FILE_ROWS
-from helpside.schemas import FILE_KEY, PLAYER_KEY
+from helpside.schemas import FILE_KEY, PAGE, PLAYER_KEY
+from helpside.workspace import pin
 
 _REQUIRED_MEASURES = ("poss", "pts", "ast", "tov", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
 
@@ -120,6 +122,27 @@ def short_files(raw_matchups: DataFrame, min_rows: int = MIN_FILE_ROWS) -> DataF
     return files.where(F.col("n_rows") < min_rows)
 
 
+def copied_files(raw_matchups: DataFrame, min_rows: int = 3) -> DataFrame:
+    """The files whose lines equal those of another defender's file of that season.
+
+    That happens when a browser still shows the previous player's page. Files with equal lines
+    share a ``group_slug``, their lowest. Very short files can be equal by chance and are left out.
+    """
+    # A sum of line hashes ignores their order and needs no file in one piece.
+    line = F.xxhash64(*PAGE, *map(F.isnull, PAGE)).cast("decimal(20,0)")
+    files = pin(
+        raw_matchups.groupBy(FILE_KEY)
+        .agg(F.count("*").alias("n_rows"), F.sum(line).alias("content"))
+        .where(F.col("n_rows") >= min_rows)
+    )
+    same_lines = ["season", "n_rows", "content"]
+    groups = files.groupBy(same_lines).agg(
+        F.min("defender_slug").alias("group_slug"), F.count("*").alias("n_files")
+    )
+    copies = lookup(files, groups.where(F.col("n_files") > 1), same_lines)
+    return copies.select(*FILE_KEY, "n_rows", "group_slug", "n_files")
+
+
 def completeness(
     raw_roster: DataFrame, raw_matchups: DataFrame, min_rows: int = MIN_FILE_ROWS
 ) -> DataFrame:

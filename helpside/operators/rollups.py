@@ -16,7 +16,7 @@ from helpside.functions.measures import (
 )
 from helpside.operators.league import League
 from helpside.operators.profiles import matched_rows
-from helpside.operators.tables import attach_roster, pair_totals
+from helpside.operators.tables import attach_player, pair_totals
 from helpside.schemas import DEFENDER_KEY
 from helpside.workspace import pin
 
@@ -44,7 +44,7 @@ def team_head_to_head(league: League) -> DataFrame:
     rows, teams = league.raw_matchups, league.roster.where(F.col("team").isNotNull())
     pairs = pair_totals(rows, "pts", "tov", "fgm", "fg3m", "fga")
     for side in ("offense", "defense"):
-        pairs = attach_roster(pairs, teams, f"{side}_player", {f"{side}_team": "team"}, rows)
+        pairs = attach_player(pairs, teams, f"{side}_player", {f"{side}_team": "team"}, rows)
     return pairs.groupBy("season", "defense_team", "offense_team").agg(
         F.count("*").alias("n_pairs"),
         total_poss().alias("poss"),

@@ -50,17 +50,21 @@ def between_two_players() -> Column:
     return F.col("defense_player") != F.col("offense_player")
 
 
-def attach_roster(
+def attach_player(
     rows: DataFrame,
     players: Measured,
     role: str,
     columns: Mapping[str, str],
     key_source: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Keep the rows whose player in column ``role`` is rostered, adding ``{result: source}``."""
+    """Add ``columns``, as ``{result: source}``, of the player whom the column ``role`` names.
+
+    ``players`` has one row per season and player. See ``lookup`` for the last two arguments.
+    """
     wanted = [F.col(source).alias(name) for name, source in columns.items()]
     table = players.select("season", F.col("player").alias(role), *wanted)
-    return lookup(rows, table, ["season", role], key_source=key_source)
+    return lookup(rows, table, ["season", role], how, key_source)
 
 
 def pair_totals(raw_matchups: DataFrame, *measures: str) -> DataFrame:

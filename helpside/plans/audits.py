@@ -24,6 +24,11 @@ def short_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.short_files(read_table(spark, data_dir, "raw_matchups"))
 
 
+def misfiled_defender_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored files that hold exactly the lines of another defender's file."""
+    return quality.copied_files(read_table(spark, data_dir, "raw_matchups"))
+
+
 def matchup_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return the rows that break a rule of the box score."""
     raw_matchups = read_table(spark, data_dir, "raw_matchups")

@@ -1,6 +1,7 @@
 """The results of the audit queries, in DuckDB SQL."""
 
 from helpside.plans.shared_sql import LINE_COLUMNS, SECS
+from helpside.schemas import PAGE
 
 _ROLES = """
 roles AS (
@@ -22,6 +23,15 @@ SELECT season, defender_slug, min(defense_player) AS defense_player, count(*) AS
        coalesce(sum(poss), 0)::DOUBLE AS poss_total, max(saved_at) AS saved_at
 FROM raw_matchups GROUP BY season, defender_slug HAVING count(*) < 50"""
 
+MISFILED_DEFENDER_FILES = f"""
+WITH files AS (
+    SELECT season, defender_slug, count(*) AS n_rows,
+           list_sort(list(struct_pack({", ".join(PAGE)}))) AS lines
+    FROM raw_matchups GROUP BY ALL HAVING count(*) >= 3)
+SELECT season, defender_slug, n_rows, min(defender_slug) OVER same AS group_slug,
+       count(*) OVER same AS n_files
+FROM files WINDOW same AS (PARTITION BY season, lines) QUALIFY n_files > 1"""
+
 MATCHUP_ROW_VALIDATION = f"""
 SELECT {LINE_COLUMNS}, concat_ws(',',
     CASE WHEN offense_player IS NULL OR defense_player IS NULL THEN 'no_name' END,

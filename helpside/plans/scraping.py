@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpside.functions.measures import total_poss
-from helpside.jobs.ingest import ingest, ingest_rosters, pages_to_tables, replay, write_work_list
+from helpside.jobs.ingest import (
+    ingest,
+    ingest_rosters,
+    pages_to_tables,
+    parse_rosters,
+    replay,
+    write_work_list,
+)
 from helpside.operators import pages
 from helpside.operators.captures import (
     fetch_outcomes,
@@ -17,7 +24,7 @@ from helpside.operators.logs import log_events, run_summary
 from helpside.schemas import DEFENDER_LINE, FILE_KEY
 from helpside.sources.inputs import read_documents, read_table
 from helpside.sources.warehouse import Warehouse
-from helpside.workspace import concurrently, pin
+from helpside.workspace import concurrently
 
 BASE_URL = "https://stats.example"
 
@@ -77,8 +84,8 @@ def refetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whom ingesting the saved roster pages would add, drop or change."""
-    records = pin(pages.roster_records(_captures(spark, data_dir), "fetched_at"))
-    return roster_changes(read_table(spark, data_dir, "raw_roster"), newest_rosters(records))
+    new_rosters = newest_rosters(parse_rosters(_captures(spark, data_dir)))
+    return roster_changes(read_table(spark, data_dir, "raw_roster"), new_rosters)
 
 
 def ingest_roster_pages(spark: SparkSession, data_dir: str) -> DataFrame:

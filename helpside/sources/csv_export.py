@@ -30,8 +30,7 @@ class CsvExport(SeasonTable):
 
     def contents(self) -> DataFrame:
         """Per season, from the files: the header line and the numbers of rows and empty fields."""
-        lines = self._read_csv(list(self.folders().values()), dict.fromkeys(self.schema, "string"))
-        is_header = F.col("season") == self.headers["season"]
+        lines, is_header = self._lines(list(self.folders().values())), F.col("is_header")
         n_empty = add_all(F.col(name).isNull().cast("int") for name in self.schema)
         per_line = lines.select(
             F.col(self.folder_key).alias("season"),
@@ -73,9 +72,12 @@ class CsvExport(SeasonTable):
         return F.hash(*values, *flags).cast("decimal(10,0)").alias("checksum")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self._read_csv(folders, self.schema, header=True).select(*self.schema)
-
-    def _read_csv(self, folders: Sequence[str], schema: dict, header: bool = False) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**schema, self.folder_key: "string"}))
-        reader = reader.options(basePath=self.path, header=header, multiLine=True, **_DIALECT)
-        return reader.csv(list(folders))
+        typed = [F.col(name).try_cast(dtype).alias(name) for name, dtype in self.schema.items()]
+        return self._lines(folders).where(~F.col("is_header")).select(typed)
+
+    def _lines(self, folders: Sequence[str]) -> DataFrame:
+        """Every line as text fields. Only a header line doesn't name the season of its folder."""
+        texts = ddl(dict.fromkeys([*self.schema, self.folder_key], "string"))
+        reader = self.spark.read.options(basePath=self.path, multiLine=True, **_DIALECT)
+        is_header = ~F.col("season").eqNullSafe(F.col(self.folder_key))
+        return reader.csv(list(folders), texts).withColumn("is_header", is_header)

@@ -1,4 +1,4 @@
-"""Listings and small files on whatever file system a path names. Nothing here removes data."""
+"""Listings and small files on whatever file system a path names."""
 
 import re
 from contextlib import closing
@@ -54,3 +54,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     with closing(filesystem.open(location)) as stream:
         return stream.readAllBytes().decode()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run has just created, once the application ends."""
+    filesystem, location = _locate(spark, own_folder)
+    filesystem.deleteOnExit(location)

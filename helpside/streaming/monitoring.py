@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helpside.distributed.joins import lookup
 from helpside.functions.times import seconds_between, time_slot, utc_date
-from helpside.operators.logs import parse_lines
+from helpside.operators.logs import saved_files
 from helpside.operators.pages import defender_pages, shows_table
 from helpside.sources.tables import AppendTable, KeyedTable
 from helpside.sources.warehouse import Warehouse
@@ -178,6 +178,5 @@ def watch_unconfirmed_pages(
         listed.upsert(checked.where(F.col("confirmed") == F.col("was_listed")), label)
 
     shown = defender_pages(captures).where(shows_table()).select(*_SHOWN_PAGE)
-    saved = parse_lines(logs).where(F.col("kind") == "saved").select(*_SAVES).dropna()
-    drain(shown.unionByName(saved, allowMissingColumns=True), folder, update)
+    drain(shown.unionByName(saved_files(logs), allowMissingColumns=True), folder, update)
     return still_open(listed.read())

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from helpside.sources import filesystem
+
 _SETUP = threading.Lock()
 
 
@@ -48,10 +50,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, but as Parquet: for wide or large results whose readers need a part each."""
+    """Like ``pin``, but as Parquet: for wide or large results whose readers need a part each.
+
+    The folder that this makes goes away when the application ends.
+    """
     spark = rows.sparkSession
     folder = fresh_dir(spark, "stage")
     rows.write.parquet(folder)
+    filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

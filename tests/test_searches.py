@@ -51,21 +51,15 @@ def test_similar_sets(spark, max_array_items):
     assert_rows(similar_sets(members, 0.3, 5, max_array_items), wanted)
 
 
-def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
-    chain = [("x", f"c{n}", f"c{n + 1}") for n in range(300)]
-    hub = [("x", "h0", f"h{n}") for n in range(1, 200)]
-    small = [("x", "s1", "s2"), ("x", "s2", "s1"), ("y", "c0", "h0")]
-    links = spark.createDataFrame(chain + hub + small, ["season", "a", "b"])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, either_join):
+    chain = [(n, n + 1) for n in range(299)]
+    hub = [(300, n) for n in range(301, 500)]
+    links = spark.createDataFrame([*chain, *hub, (500, 501), (501, 500)], ["a", "b"])
     found = {}
-    for season, node, component in connected_components(links, "season").collect():
-        found.setdefault((season, component), []).append(node)
-    assert all(component in nodes for (_, component), nodes in found.items())
-    assert sorted(map(sorted, found.values())) == [
-        sorted(f"c{n}" for n in range(301)),
-        ["c0", "h0"],
-        sorted(f"h{n}" for n in range(200)),
-        ["s1", "s2"],
-    ]
+    for node, component in connected_components(links).collect():
+        found.setdefault(component, []).append(node)
+    assert all(component in nodes for component, nodes in found.items())
+    assert sorted(map(sorted, found.values())) == [[*range(300)], [*range(300, 500)], [500, 501]]
 
 
 def edits(one: str, other: str) -> int:
