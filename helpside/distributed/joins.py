@@ -1,7 +1,7 @@
 """Joins of a large table, whose keys may be badly skewed, with a smaller one."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ _MIN_SAMPLED_ROWS = 20
 # A key is hot if it would fill this share of an average shuffle partition by itself.
 _HOT_SHARE = 0.1
 _MAX_HOT_KEYS = 1000
+# Salts land in partitions at random; several per partition even that out.
+_SALTS_PER_PARTITION = 4
+# A table with more than this per partition is sorted, which can spill, instead of hashed.
 _MAX_HASH_TABLE_BYTES = 64 << 20
 
 
@@ -37,9 +40,9 @@ class Measured:
         return replace(self, rows=self.rows.where(condition))
 
 
-def measure(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin) -> Measured:
-    """Pin or stage ``rows``, and count them and the bytes they take in memory."""
-    pinned = keep(rows)
+def measure(rows: DataFrame) -> Measured:
+    """Pin ``rows``, and count them and the bytes they take in memory."""
+    pinned = pin(rows)
     variable = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
@@ -96,9 +99,9 @@ def lookup(
         return facts.join(table.rows.hint(strategy), keys, how)
 
     # Salting by source partition also spreads identical rows, and a retried task repeats it.
-    hot = key_hash.isin(hot_hashes)
-    salt = F.when(hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot, partitions - 1).otherwise(0))
+    hot, n_salts = key_hash.isin(hot_hashes), _SALTS_PER_PARTITION * partitions
+    salt = F.when(hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0))
     copies = table.rows.withColumn("_salt", F.explode(every_salt)).hint(strategy)
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,6 +1,7 @@
 """Spelling-insensitive forms of player names."""
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,17 +29,32 @@ def fold_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(_without_accents(name)), " +", " "))
 
 
-def edit_signatures(text: Column) -> Column:
-    """Hashes of which two texts share one whenever they are at most one edit apart.
+def _per_position(text: Column, signatures: Callable[[Column, Column], list[Column]]) -> Column:
+    """``signatures`` of the two parts of ``text``, for every place at which it can be cut."""
 
-    Each stands for the text with a hole in it, either in place of a character or between two.
-    Only texts that differ in that hole share a signature, so no signature is common.
+    def at_cut(cut: Column) -> Column:
+        return F.array(*signatures(F.left(text, cut), F.substr(text, cut + 1)))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(text)), at_cut)))
+
+
+def _rest(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
+def filing_signatures(name: Column) -> Column:
+    """Hashes of ``name`` with each character in turn left open, and of the whole name.
+
+    Only names that differ in the open character share a signature, so no signature is common.
     """
-    length = F.length(text)
+    return _per_position(name, lambda head, tail: [F.xxhash64(head, _rest(tail))])
+
+
+def search_signatures(name: Column) -> Column:
+    """Hashes among which every name at most one edit away has one of its filing signatures."""
 
-    def signature(hole: Column) -> Column:
-        before = F.left(text, F.shiftright(hole, 1))
-        after = F.right(text, length - F.shiftright(hole + 1, 1))
-        return F.xxhash64(before, after)
+    def signatures(head: Column, tail: Column) -> list[Column]:
+        replaced, inserted = F.xxhash64(head, _rest(tail)), F.xxhash64(head, tail)
+        return [replaced, inserted, F.xxhash64(F.concat(head, _rest(tail)), F.lit(""))]
 
-    return F.transform(F.sequence(F.lit(0), 2 * length), signature)
+    return _per_position(name, signatures)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpside.distributed.joins import lookup
 from helpside.jobs.publish import publish_tables
 from helpside.operators.batches import file_rows
-from helpside.operators.captures import judge_pages, newest_rosters, plan_writes, work_list
+from helpside.operators.captures import assess_pages, newest_rosters, plan_writes, work_list
 from helpside.operators.pages import parse_defender_pages, roster_records
 from helpside.rules import DEFAULT_RULES, Rules
 from helpside.schemas import FILE_KEY, FILE_ORIGIN, with_origin
@@ -106,16 +106,16 @@ def _store_files(
 ) -> DataFrame:
     store = warehouse.defender_files
     # Pages are chosen by their few small columns, so their rows are moved only once.
-    judged = pin(judge_pages(pages, records))
+    assessed = pin(assess_pages(pages, records))
     usable = F.col("status") == "usable"
-    plan = pin(plan_writes(with_mode(judged.where(usable)), store.stored_keys(seasons)))
+    plan = pin(plan_writes(with_mode(assessed.where(usable)), store.stored_keys(seasons)))
     saved = plan.where(F.col("n_writes") > 0).withColumnRenamed("fetched_at", "saved_at")
     skipped = plan.where(F.col("n_writes") == 0).select(FILE_KEY)
     files = pages.select("capture_id", "entries").join(saved, "capture_id")
     concurrently(
         warehouse.spark,
         lambda: store.upsert(with_origin(file_rows(files, "capture_id"), FILE_ORIGIN)),
-        lambda: warehouse.save("quarantine/pages", judged.where(~usable), seasons),
+        lambda: warehouse.save("quarantine/pages", assessed.where(~usable), seasons),
         lambda: warehouse.save("reports/saved_pages", saved, seasons),
         lambda: warehouse.save("reports/skipped_defenders", skipped, seasons),
     )

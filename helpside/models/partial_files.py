@@ -1,4 +1,4 @@
-"""Whether a defender file was cut short, judged by its own lines.
+"""Whether a defender file was cut short, going by its own lines.
 
 Pages list the longest matchups first, so a complete file trails off into very short ones and a
 partly loaded file does not. That says much more than the number of rows.

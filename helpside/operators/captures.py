@@ -56,7 +56,7 @@ def newest_rosters(records: DataFrame) -> DataFrame:
     return good.where(F.col("page") == 1).select(*ROSTER_STORE)
 
 
-def judge_pages(
+def assess_pages(
     pages: DataFrame, records: DataFrame, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
     """Per run and page: ``status`` is ``usable``, or says why it cannot become a defender's file.
@@ -75,8 +75,8 @@ def judge_pages(
         .when(F.col("listed").isNull(), "not_on_roster")
         .otherwise("usable")
     )
-    judged = outcomes.join(names, RUN_PAGE_KEY, "left").withColumn("status", status)
-    return judged.withColumnRenamed("slug", "defender_slug").drop("listed")
+    assessed = outcomes.join(names, RUN_PAGE_KEY, "left").withColumn("status", status)
+    return assessed.withColumnRenamed("slug", "defender_slug").drop("listed")
 
 
 def plan_writes(usable: DataFrame, stored_files: DataFrame) -> DataFrame:

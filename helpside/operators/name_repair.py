@@ -1,11 +1,11 @@
 """Roster spellings for attacker names that match no roster entry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import lookup
 from helpside.distributed.ordering import first_per_group
-from helpside.functions.names import edit_signatures, fold_name
+from helpside.functions.names import filing_signatures, fold_name, search_signatures
 from helpside.schemas import ATTACKER_KEY, PLAYER_KEY
 from helpside.workspace import pin
 
@@ -45,20 +45,25 @@ def with_repaired_names(raw_roster: DataFrame, raw_matchups: DataFrame) -> DataF
 
 def _closest_spellings(unlisted: DataFrame, listed: DataFrame) -> DataFrame:
     """Per season and folded unlisted name: the least distance, and the roster names at it."""
-    wanted = unlisted.select("season", "folded").distinct()
-    offered = listed.groupBy("season", F.col("folded").alias("candidate")).agg(
-        F.count("*").alias("n_spellings"), F.min("player").alias("spelling")
-    )
-    meetings = wanted.withColumn("signature", F.explode(edit_signatures(F.col("folded")))).join(
-        offered.withColumn("signature", F.explode(edit_signatures(F.col("candidate")))),
-        ["season", "signature"],
+    offered = listed.select("season", "player", F.col("folded").alias("candidate"))
+
+    def signed(names: DataFrame, column: str, signatures: Column) -> DataFrame:
+        return names.select("season", column).distinct().withColumn("key", F.explode(signatures))
+
+    filed = signed(offered, "candidate", filing_signatures(F.col("candidate")))
+    # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
+    near = (
+        signed(unlisted, "folded", search_signatures(F.col("folded")))
+        .hint("merge")
+        .join(filed, ["key", "season"])
+        .select("season", "folded", "candidate")
+        .distinct()
+        .withColumn("distance", F.levenshtein("folded", "candidate"))
+        .where(F.col("distance") <= 1)
     )
     by_distance = (
-        meetings.drop("signature")
-        .distinct()
-        .withColumn("distance", F.levenshtein("folded", "candidate", 1))
-        .where(F.col("distance") >= 0)
+        lookup(offered, near, ["season", "candidate"])
         .groupBy("season", "folded", "distance")
-        .agg(F.sum("n_spellings").alias("n_candidates"), F.min("spelling").alias("spelling"))
+        .agg(F.count("*").alias("n_candidates"), F.min("player").alias("spelling"))
     )
     return first_per_group(by_distance, ["season", "folded"], ["distance"])

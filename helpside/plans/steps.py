@@ -68,8 +68,8 @@ def tag_defender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every usable page, with the name of the defender whose page it is."""
     saved = read_documents(spark, data_dir, "captures")
     parsed = stage(pages.parse_defender_pages(saved))
-    judged = captures.judge_pages(parsed, stage(pages.roster_records(saved, "run_id")))
-    usable = judged.where(F.col("status") == "usable")
+    assessed = captures.assess_pages(parsed, stage(pages.roster_records(saved, "run_id")))
+    usable = assessed.where(F.col("status") == "usable")
     tagged = lookup(pages.page_rows(parsed), usable, ["capture_id"])
     return tagged.select(*_PAGE_ROW, *DEFENDER_LINE)
 

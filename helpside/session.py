@@ -1,34 +1,39 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These have to be in place before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # A task writes to a handful of season folders at most, so it need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile longer methods, and jobs reuse more than the default 100 classes.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to whatever the cluster or the caller has set.
+TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # A task writes to a handful of season folders at most, so it need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM does not compile longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` win over ``DEFAULTS``.
-
-    Any other session works too: no result depends on these settings.
-    """
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    """Start a session, or return the running one. ``settings`` win over everything else."""
+    builder = SparkSession.builder.appName("helpside")
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("helpside").config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        if not given.contains(name):
+            spark.conf.set(name, (settings or {}).get(name, value))
+    return spark

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from helpside import schemas
 
-Seasons = Sequence[str] | None
+# One season, several, or None for all.
+Seasons = str | Sequence[str] | None
 
 INPUT_TABLES = {
     "raw_matchups": schemas.RAW_MATCHUPS,
@@ -78,9 +79,14 @@ def _as_csv_files(texts: DataFrame) -> DataFrame:
     )
 
 
+def season_list(seasons: Seasons) -> list[str]:
+    """The labels that ``seasons`` names explicitly."""
+    return [seasons] if isinstance(seasons, str) else list(seasons or ())
+
+
 def in_seasons(rows: DataFrame, seasons: Seasons) -> DataFrame:
-    """The rows of ``seasons``, where ``None`` means all."""
-    return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
+    """The rows of ``seasons``."""
+    return rows if seasons is None else rows.where(F.col("season").isin(season_list(seasons)))
 
 
 def seasons_of(rows: DataFrame) -> list[str]:

@@ -19,7 +19,7 @@ from helpside.distributed.joins import lookup
 from helpside.distributed.ordering import first_per_group
 from helpside.schemas import Schema, conform, ddl
 from helpside.sources import filesystem
-from helpside.sources.inputs import Seasons, in_seasons
+from helpside.sources.inputs import Seasons, in_seasons, season_list
 
 _SCHEMA_FILE = "_SCHEMA.json"
 _MARKER = re.compile(r"(?P<folder>.*/commit=(?P<number>\d+))/_DONE\.(?P<kind>\w+)\.(?P<label>.*)")
@@ -109,7 +109,7 @@ class Table:
             self.compact()
         number, folder = filesystem.next_numbered(self.spark, f"{self.path}/commit=")
         self._write(conform(rows, self.schema), folder)
-        for season in seasons or ():
+        for season in season_list(seasons):
             name = f"{self.folder_key}={quote(season, safe='')}"
             filesystem.make_folder(self.spark, f"{folder}/{name}")
         filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", json.dumps(self.schema))

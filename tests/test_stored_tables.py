@@ -104,7 +104,7 @@ def test_malformed_clocks_stay_and_are_reported_per_season(spark, warehouse):
     malformed = matchup("Ann", "Bo", matchup_min="DNP")
     rows = [malformed, {**malformed, "season": NEXT_SEASON}]
     publish_matchups(warehouse, table(spark, "raw_matchups", rows))
-    publish_matchups(warehouse, table(spark, "raw_matchups", [matchup("Ann", "Bo")]), [SEASON])
+    publish_matchups(warehouse, table(spark, "raw_matchups", [matchup("Ann", "Bo")]), SEASON)
     stored = warehouse.matchups.read().select("season", "secs")
     assert_rows(stored, [(SEASON, 60), (NEXT_SEASON, None)])
     reported = warehouse.load("reports/malformed_clocks").select("season", "matchup_min")

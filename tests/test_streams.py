@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpside.plans import catalog, streams, streams_sql
 from helpside.sources.inputs import stream_table
+from helpside.streaming.files import maintain_defender_files
 from helpside.streaming.pages import maintain_pages
 from tests.building import SEASON, at, batch, capture, defender_page, entry, land, log_line
 from tests.comparing import assert_matches_sql, assert_rows
@@ -58,6 +59,14 @@ def test_a_replaced_file_takes_its_attackers_with_it(deliver):
     assert_rows(deliver(job, matchup_batches=late), [(SEASON, "Ann", 1, 4.0, 6.0, 3.0)])
 
 
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, tmp_path, warehouse):
+    for batch_id in (2, 3, 1):
+        land(tmp_path / "in", matchup_batches=[batch(batch_id, 7, 10, [entry("Ann", batch_id)])])
+    batches = stream_table(spark, str(tmp_path / "in"), "matchup_batches", files_per_batch=1)
+    assert_rows(maintain_defender_files(warehouse, batches).select("batch_id"), [(3,)])
+    assert len(warehouse.defender_files.commits()) == 3
+
+
 def test_a_late_failure_joins_two_bursts(deliver):
     def failures(*times: int) -> list[dict]:
         return [capture(time, time % 2, None) for time in times]
