@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from helpside.jobs.aggregate import aggregate_folders
 from helpside.jobs.ingest import ingest, pages_to_tables, write_work_list
-from helpside.jobs.publish import publish_tables
+from helpside.jobs.publish import publish_stored
 from helpside.jobs.refresh import merge_batches, refresh_stats
 from helpside.plans import catalog, streams
 from helpside.session import build_session
@@ -52,8 +52,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Build players, matchups and stats from the raw stores."""
     warehouse = Warehouse(spark, args.warehouse, args.csv)
-    stored = warehouse.raw_roster(args.seasons), warehouse.defender_files.read(args.seasons)
-    publish_tables(warehouse, *stored, args.seasons)
+    publish_stored(warehouse, args.seasons)
     _print_published(warehouse)
 
 

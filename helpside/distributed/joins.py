@@ -31,6 +31,11 @@ class Measured:
     n_rows: int
     n_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are within the session's limit for a broadcast."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def select(self, *columns: Column | str) -> "Measured":
         """Keep or rename columns."""
         return replace(self, rows=self.rows.select(*columns))
@@ -71,6 +76,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    stable_order: bool = False,
 ) -> DataFrame:
     """Join ``facts`` with a ``table`` that has few rows per key, however skewed the facts are.
 
@@ -82,25 +88,28 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         key_source: rows whose keys are distributed like those of ``facts`` but that are cheaper
             to sample, such as the scan that the facts derive from.
+        stable_order: whether a retried task gets the facts in the same order, as from a file
+            scan. Hot keys are then spread row by row instead of partition by partition.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot do a {how} join.")
     if isinstance(table, DataFrame):
         table = measure(table)
-    spark, keys = table.rows.sparkSession, list(keys)
-    if table.n_bytes <= broadcast_limit(spark):
+    keys = list(keys)
+    if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), keys, how)
 
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(facts.sparkSession)
     strategy = "shuffle_hash" if table.n_bytes <= partitions * _MAX_HASH_TABLE_BYTES else "merge"
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     hot_hashes = hot_keys(facts if key_source is None else key_source, key_hash, partitions)
     if not hot_hashes:
         return facts.join(table.rows.hint(strategy), keys, how)
 
-    # Salting by source partition also spreads identical rows, and a retried task repeats it.
+    # Salting by position also spreads identical rows, and a retried task repeats it.
+    position = F.monotonically_increasing_id() if stable_order else F.spark_partition_id()
     hot, n_salts = key_hash.isin(hot_hashes), _SALTS_PER_PARTITION * partitions
-    salt = F.when(hot, F.spark_partition_id() % n_salts).otherwise(0)
+    salt = F.when(hot, position % n_salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0))
     copies = table.rows.withColumn("_salt", F.explode(every_salt)).hint(strategy)
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -63,7 +63,7 @@ class SparseMatrix:
 def fixed_point(
     constant: DataFrame,
     operator: Callable[[DataFrame], DataFrame],
-    tolerance: float,
+    tolerance: Column,
     steps_per_cycle: int = 8,
     max_cycles: int = 200,
 ) -> DataFrame:
@@ -76,29 +76,28 @@ def fixed_point(
     Args:
         constant: a vector with every node, and an ``importance`` by which its squared residual is
             weighted. The weights affect the speed only.
-        tolerance: the greatest residual allowed at any node, relative to 1 plus its value.
+        tolerance: the residual allowed at a node, in terms of its ``value`` and ``importance``.
     """
     state = constant.select(
         "node", "importance", F.lit(0.0).alias("value"), F.col("value").alias("r0")
     )
-    worst, n_steps = _worst_residual(state), steps_per_cycle
+
+    def worst_excess() -> float:
+        return state.agg(F.max(F.abs("r0") / tolerance)).first()[0] or 0.0
+
+    excess, n_steps = worst_excess(), steps_per_cycle
     for _ in range(max_cycles):
-        if worst <= tolerance:
+        if excess <= 1:
             return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
         state = _cycle(state, operator, n_steps)
-        before, worst = worst, _worst_residual(state)
-        n_steps = _steps_needed(before, worst, n_steps, tolerance, steps_per_cycle)
-    raise NotConverged(f"A residual of {worst} is left after {max_cycles} cycles.")
-
-
-def _worst_residual(state: DataFrame) -> float:
-    return state.agg(F.max(F.abs("r0") / (1 + F.abs("value")))).first()[0] or 0.0
+        before, excess = excess, worst_excess()
+        n_steps = _steps_needed(excess, (excess / before) ** (1 / n_steps), steps_per_cycle)
+    raise NotConverged(f"A residual of {excess:.3g} times the tolerance is left.")
 
 
-def _steps_needed(before: float, after: float, taken: int, tolerance: float, most: int) -> int:
-    """One step more than it takes to reach ``tolerance`` at the pace of the last cycle."""
-    pace = (after / before) ** (1 / taken)
-    return next((steps + 1 for steps in range(1, most) if after * pace**steps <= tolerance), most)
+def _steps_needed(excess: float, pace: float, at_most: int) -> int:
+    """One step more than it takes to get rid of ``excess`` at the pace of the last cycle."""
+    return next((steps + 1 for steps in range(1, at_most) if excess * pace**steps <= 1), at_most)
 
 
 def _cycle(state: DataFrame, operator: Callable[[DataFrame], DataFrame], n_steps: int) -> DataFrame:

@@ -105,7 +105,7 @@ def cell_texts(row: Column, tag: str = "td") -> Column:
 def first_href(cell: Column) -> Column:
     """The target of a cell's first link; null if it has no link or the link has no target."""
     link = F.regexp_extract(cell, _opening("a"), 0)
-    href = r'(?i)\A(?:[^"]|"[^"]*")*?\shref\s*=\s*"([^"]*)"'
+    href = r'(?i)\A(?:[^"]*+"[^"]*+")*?[^"]*\shref\s*=\s*"([^"]*)"'
     return decode_entities(F.get(F.regexp_extract_all(link, F.lit(href), 1), 0))
 
 

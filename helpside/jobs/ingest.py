@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import lookup
-from helpside.jobs.publish import publish_tables
+from helpside.jobs.publish import publish_stored
 from helpside.operators.batches import file_rows
 from helpside.operators.captures import assess_pages, newest_rosters, plan_writes, work_list
 from helpside.operators.pages import parse_defender_pages, roster_records
@@ -134,14 +134,9 @@ def pages_to_tables(
 
     Started again under the same ``run_name``, it goes on after the last stage that finished.
     """
-
-    def publish() -> None:
-        raw_matchups = warehouse.defender_files.read(seasons)
-        publish_tables(warehouse, warehouse.raw_roster(seasons), raw_matchups, seasons, rules)
-
     stages = {
         "ingested": lambda: ingest(warehouse, captures, seasons, from_scratch),
-        "published": publish,
+        "published": lambda: publish_stored(warehouse, seasons, rules),
     }
     for name, run in stages.items():
         marker = f"{warehouse.root}/runs/{run_name}/{name}"

@@ -47,5 +47,6 @@ def refresh_stats(
     seasons = sorted({season for commit in pending for season in store.season_folders(commit)})
     if seasons:
         label = f"{_BUILT_FROM}{pending[-1].number}"
-        publish_stats(warehouse, raw_roster, store.read(seasons), seasons, rules, label)
+        rows = warehouse.rows_to_publish(seasons)
+        publish_stats(warehouse, raw_roster, rows, seasons, rules, label)
     return seasons

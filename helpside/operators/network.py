@@ -29,7 +29,7 @@ def _numbered(players: DataFrame) -> Measured:
 
 
 def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> Measured:
-    """Each pair's ``poss``, with the ``node`` and ``load`` of its defender and its attacker."""
+    """Each pair's ``poss``, with both players' ``node`` and the ``load`` to divide it by."""
     edges = pair_totals(meetings)
     for side, nodes in (("defense", defenders), ("offense", attackers)):
         columns = {f"{side}_{name}": name for name in ("node", "load")}
@@ -71,7 +71,8 @@ def attention_rank(
         "node", F.lit(1 - damping).alias("value"), (1 / (1 + F.col("drawn"))).alias("importance")
     )
     with _matrix(edges, "defense", "offense", damping * share, players.n_rows) as flow:
-        scores = nodes.join(fixed_point(constant, flow.times, tolerance), "node")
+        relative = tolerance * (1 + F.abs("value"))
+        scores = nodes.join(fixed_point(constant, flow.times, relative, steps_per_cycle=12), "node")
     means = scores.groupBy("season").agg(F.avg("value").alias("mean"))
     return lookup(scores, means, ["season"], key_source=nodes).select(
         *PLAYER_KEY, (F.col("value") / F.col("mean")).alias("score"), "n_defenders"
@@ -79,29 +80,25 @@ def attention_rank(
 
 
 def adjusted_ratings(
-    raw_matchups: DataFrame, penalty: float = 100.0, tolerance: float = 1e-6
+    raw_matchups: DataFrame, penalty: float = 100.0, tolerance: float = 1e-5
 ) -> DataFrame:
     """Points per 100 possessions of each attacker and defender, adjusted for their opponents.
 
     This is a ridge regression with one effect per player and role. At its minimum, each effect is
     the player's surplus over the season mean, less what the opponents' effects explain, divided by
     possessions plus ``penalty``. Putting the attackers' equations into the defenders' leaves a
-    fixed-point problem in the defenders alone.
+    fixed-point problem in the defenders alone. No rating is off by more than ``tolerance``.
     """
     meetings = _meetings(raw_matchups).where(F.col("pts").isNotNull())
-    means = meetings.groupBy("season").agg(per_100(total("pts"), total_poss()).alias("mean"))
-    sums = (
+    sums = pin(
         by_role(meetings, "poss", "pts")
         .groupBy("season", "role", "player")
         .agg(total_poss().alias("poss"), total("pts").alias("pts"))
-        .withColumn("load", F.col("poss") + penalty)
-    )
-    surplus = 100 * F.col("pts") - F.col("mean") * F.col("poss")
-    players = _numbered(
-        lookup(sums, means, ["season"], key_source=meetings).withColumn(
-            "value", surplus / F.col("load")
-        )
     )
+    means = sums.groupBy("season").agg(per_100(total("pts"), total_poss()).alias("mean"))
+    surplus, load = 100 * F.col("pts") - F.col("mean") * F.col("poss"), F.col("poss") + penalty
+    unadjusted = {"load": load, "value": surplus / load}
+    players = _numbered(lookup(sums, means, ["season"]).withColumns(unadjusted))
     defenders = players.where(F.col("role") == "defender")
     attackers = players.where(F.col("role") == "attacker")
     edges = _edges(meetings, defenders, attackers)
@@ -115,9 +112,11 @@ def adjusted_ratings(
         value = (F.col("value") + F.col("correction")).alias("value")
         return pin(joined.select("node", value, F.col("load").alias("importance")))
 
+    # The equations are diagonally dominant by ``penalty``, which turns residuals into error bounds.
+    allowed = tolerance * penalty / F.col("importance")
     with explains("defense", "offense") as outward, explains("offense", "defense") as back:
         constant = corrected(defenders, back.times(attackers.rows))
-        defense = fixed_point(constant, lambda vector: back.times(outward.times(vector)), tolerance)
+        defense = fixed_point(constant, lambda vector: back.times(outward.times(vector)), allowed)
         offense = corrected(attackers, outward.times(defense)).select(defense.columns)
     effects = defense.union(offense).withColumnRenamed("value", "effect")
     return players.rows.join(effects, "node").select(

@@ -135,6 +135,8 @@ PAIR_KEY = ["season", "defense_player", "offense_player"]
 DEFENDER_LINE = {"season": "string", "defender_slug": "bigint", "defense_player": "string", **PAGE}
 
 RAW_MATCHUPS = {**DEFENDER_LINE, "saved_at": "timestamp"}
+# The raw columns that the published tables and their reports don't need.
+UNPUBLISHED = ("gp", "pts", "team_pts", "blk", "fg_pct", "fg3_pct", "sfl", "saved_at")
 RAW_ROSTER = {**ROSTER_LINE, "season": "string", "division_id": "bigint"}
 MATCHUP_BATCHES = {
     "batch_id": "bigint",

@@ -49,12 +49,13 @@ def stream_table(
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than that; leave others alone.
+    """Give every core a share of a small scan of few files; leave any other scan alone.
 
-    Text compresses so well that a single split can hold minutes of parsing.
+    Text compresses so well that a single row group can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() < 2 * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, key) if is_narrow else scan
 
 
 def read_raw_folders(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import lookup
+from helpside.distributed.joins import Measured, lookup, measure
 from helpside.distributed.ordering import first_per_group
 from helpside.schemas import Schema, conform, ddl
 from helpside.sources import filesystem
 from helpside.sources.inputs import Seasons, in_seasons, season_list
+from helpside.workspace import stage
 
 _SCHEMA_FILE = "_SCHEMA.json"
 _MARKER = re.compile(r"(?P<folder>.*/commit=(?P<number>\d+))/_DONE\.(?P<kind>\w+)\.(?P<label>.*)")
@@ -52,17 +53,11 @@ class Table:
 
     def read(self, seasons: Seasons = None) -> DataFrame:
         """The current rows, of all seasons or of some."""
-        live = self._live()
-        rows = in_seasons(self._scan_commits(live), seasons)
-        return self._current(rows, live).select(*self.schema)
+        return self._scan_live(seasons).select(*self.schema)
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that agree in ``keys`` with a row of ``wanted``."""
-        live = self._live()
-        rows = self._scan_commits(live)
-        if live:
-            rows = lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
-        return self._current(rows, live).select(*self.schema)
+        return self._scan_matching(wanted, keys).select(*self.schema)
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one write brought."""
@@ -94,10 +89,6 @@ class Table:
         live = self._live()
         return [commit.folder for commit in self.commits() if commit not in live]
 
-    def _current(self, rows: DataFrame, live: Sequence[Commit]) -> DataFrame:
-        """Of ``rows`` from the ``live`` commits, those that no later one has replaced."""
-        return rows
-
     def _live(self) -> list[Commit]:
         commits = self.commits()
         base = max((commit.number for commit in commits if commit.full), default=0)
@@ -119,6 +110,14 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy="season" if "season" in self.schema else None)
 
+    def _scan_live(self, seasons: Seasons = None) -> DataFrame:
+        return in_seasons(self._scan_commits(self._live()), seasons)
+
+    def _scan_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if not self.commits():
+            return self._scan([])
+        return lookup(self._scan_live(), wanted.select(*keys).distinct(), keys, "left_semi")
+
     def _scan_commits(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan([commit.folder for commit in commits])
 
@@ -150,24 +149,50 @@ class KeyedTable(Table):
         """Replace the rows of every key in ``rows`` and leave all other keys alone."""
         return self._commit(rows, label, full=False)
 
+    def read(self, seasons: Seasons = None) -> DataFrame:
+        """Each key's rows from the last write that held the key."""
+        rows = self._scan_live(seasons)
+        return self._without_replaced(rows, self._updates(rows), is_scan=True)
+
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in some or all of the keys."""
+        rows = self._scan_matching(wanted, keys)
+        return self._without_replaced(rows, self._updates(rows), is_scan=False)
+
+    def read_repeatedly(self, columns: Sequence[str], seasons: Seasons = None) -> DataFrame:
+        """Some columns of the current rows, for a job that makes several passes over them.
+
+        If leaving out the replaced rows takes a shuffle, it is done once and not in every pass.
+        """
+        rows = self._scan_live(seasons)
+        updates = self._updates(rows)
+        current = self._without_replaced(rows, updates, is_scan=True).select(*columns)
+        return current if updates is None or updates.fits_broadcast else stage(current)
+
     def stored_keys(self, seasons: Seasons = None) -> DataFrame:
         """The keys that have rows."""
-        return in_seasons(self._scan_commits(self._live()), seasons).select(self.keys).distinct()
+        return self._scan_live(seasons).select(self.keys).distinct()
 
     def summarize(self, *aggregates: Column, seasons: Seasons = None) -> DataFrame:
         """``aggregates`` over each key's current rows. Unlike ``read``, this needs no join."""
-        rows = in_seasons(self._scan_commits(self._live()), seasons)
-        versions = rows.groupBy(*self.keys, "commit").agg(*aggregates)
+        versions = self._scan_live(seasons).groupBy(*self.keys, "commit").agg(*aggregates)
         return first_per_group(versions, self.keys, [F.desc("commit")]).drop("commit")
 
-    def _current(self, rows: DataFrame, live: Sequence[Commit]) -> DataFrame:
-        """Each key's rows from the last write that held the key."""
+    def _updates(self, rows: DataFrame) -> Measured | None:
+        """The keys written since the first live commit, each with its ``latest`` one."""
+        live = self._live()
         if len(live) < 2:
-            return rows
-        updates = rows.where(F.col("commit") > live[0].number)
-        latest = updates.groupBy(self.keys).agg(F.max("commit").alias("latest"))
-        marked = lookup(rows, latest, self.keys, "left")
-        return marked.where(F.col("commit") == F.coalesce("latest", "commit"))
+            return None
+        later = rows.where(F.col("commit") > live[0].number)
+        return measure(later.groupBy(self.keys).agg(F.max("commit").alias("latest")))
+
+    def _without_replaced(
+        self, rows: DataFrame, updates: Measured | None, is_scan: bool
+    ) -> DataFrame:
+        if updates is not None:
+            marked = lookup(rows, updates, self.keys, "left", stable_order=is_scan)
+            rows = marked.where(F.col("commit") == F.coalesce("latest", "commit"))
+        return rows.select(*self.schema)
 
 
 class SeasonTable(Table):

@@ -59,7 +59,12 @@ class Warehouse:
 
     def raw_roster(self, seasons: Seasons = None) -> DataFrame:
         """The stored rosters without their origin, which must not make equal rows differ."""
-        return self.rosters.read(seasons).select(*schemas.RAW_ROSTER)
+        return self.rosters.read_repeatedly(list(schemas.RAW_ROSTER), seasons)
+
+    def rows_to_publish(self, seasons: Seasons = None) -> DataFrame:
+        """The stored matchup rows, with the columns that publishing needs."""
+        columns = [name for name in schemas.RAW_MATCHUPS if name not in schemas.UNPUBLISHED]
+        return self.defender_files.read_repeatedly(columns, seasons)
 
     def import_rosters(self, raw_roster: DataFrame) -> None:
         """Start the roster store from rows that were collected elsewhere."""

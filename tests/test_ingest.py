@@ -90,6 +90,13 @@ def test_defender_columns_are_found_by_header(spark):
     assert_rows(found, [(2, "Al", 2, None), (4, "Cy", None, None)])
 
 
+def test_a_very_long_page_is_read_to_its_end(spark):
+    rows = [[f'<a title="{"x" * 50}"><b>Player</b> {n}</a>', n] for n in range(20_000)]
+    html = f"<script>{'0, ' * 100_000}</script>{html_table(['MATCHUP', 'PTS'], rows)}"
+    found = page_rows(parse_defender_pages(table(spark, "captures", [capture(1, 1, html)])))
+    assert_rows(found.select("offense_player", "pts"), [(f"Player {n}", n) for _, n in rows])
+
+
 def test_a_full_refresh_replaces_files_and_keeps_those_whose_fetch_failed(spark, stocked):
     for _ in range(2):
         ingest(stocked, table(spark, "captures", CAPTURES), from_scratch=True)

@@ -40,14 +40,17 @@ def test_lookup_equals_a_plain_join(skewed, labels, either_join, how):
     assert_rows(lookup(skewed, labels, ["key"], how), skewed.join(labels, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, labels, no_broadcasts):
+@pytest.mark.parametrize("stable_order", [False, True])
+def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, labels, no_broadcasts, stable_order):
+    facts = skewed.coalesce(1) if stable_order else skewed
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = lookup(skewed, labels, ["key"], "left").withColumn("task", F.spark_partition_id())
-        largest = joined.groupBy("key", "task").count().agg(F.max("count")).first()[0]
+        joined = lookup(facts, labels, ["key"], "left", stable_order=stable_order)
+        per_task = joined.groupBy("key", "label", F.spark_partition_id()).count()
+        largest, n_rows = per_task.agg(F.max("count"), F.sum("count")).first()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert largest <= 10_000 / 2
+    assert largest <= 10_000 / 2 and n_rows == 30_000
 
 
 def test_lookup_broadcasts_by_measured_size_not_by_estimate(spark, skewed, labels, capsys):

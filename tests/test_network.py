@@ -20,15 +20,16 @@ UNUSABLE = [
 
 
 def meetings(season: str) -> list[dict]:
-    """A dense core, a star who never defends, and a chain that leads into the core."""
+    """A dense core with one enormous pairing, a star who never defends, and a chain."""
     dice = random.Random(season)
     pairs = [tuple(f"p{n}" for n in dice.sample(range(15), 2)) for _ in range(80)]
     pairs += [("star", f"p{n}") for n in range(15)]
     pairs += [(f"p{n}", f"p{n + 1}") for n in range(14, 19)]
-    return [
+    rows = [
         matchup(*pair, dice.uniform(0.1, 90), pts=dice.randrange(30), season=season)
         for pair in pairs
     ]
+    return [*rows, matchup("p3", "p4", 10_000_000, pts=3_000_000, season=season)]
 
 
 def solve_page_rank(season: str) -> list[tuple]:
@@ -83,4 +84,4 @@ def test_a_hub_that_is_split_up_reaches_each_target_once(spark, no_broadcasts):
 def test_an_unfinished_iteration_is_an_error(spark):
     constant = spark.sql("SELECT 1L AS node, 1D AS value, 1D AS importance")
     with pytest.raises(NotConverged):
-        fixed_point(constant, lambda vector: vector, 1e-9, steps_per_cycle=1, max_cycles=2)
+        fixed_point(constant, lambda vector: vector, F.lit(1e-9), steps_per_cycle=1, max_cycles=2)

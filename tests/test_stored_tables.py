@@ -26,7 +26,7 @@ def keyed(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["season", "key"])
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(keyed, frame):
+def test_an_upsert_replaces_all_rows_of_its_keys(keyed, frame, either_join):
     assert keyed.read().isEmpty()
     keyed.replace_all(frame(("a", 1, "old"), ("a", 1, "old"), ("a", 2, "kept"), ("b", 1, "kept")))
     keyed.upsert(frame(("a", 1, "newer"), ("a", 3, "added"), ("a", 3, "added")))
@@ -34,6 +34,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(keyed, frame):
     in_a = [("a", 1, "newest"), ("a", 2, "kept"), ("a", 3, "added"), ("a", 3, "added")]
     assert_rows(keyed.read(), [*in_a, ("b", 1, "kept")])
     assert_rows(keyed.read(["a"]), in_a)
+    assert_rows(keyed.read_repeatedly(list(SCHEMA), "a"), in_a)
     assert_rows(keyed.read_matching(frame(("a", 1, None)), keyed.keys), in_a[:1])
 
 
