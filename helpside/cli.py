@@ -2,13 +2,15 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from helpside.jobs.aggregate import aggregate_folders
-from helpside.jobs.ingest import ingest, pages_to_tables, write_work_list
+from helpside.jobs.ingest import ingest, pages_to_tables, replay, write_work_list
 from helpside.jobs.publish import publish_stored
 from helpside.jobs.refresh import merge_batches, refresh_stats
+from helpside.jobs.validate import validate_matchups
 from helpside.plans import catalog, streams
 from helpside.session import build_session
 from helpside.sources.inputs import read_documents, read_table, stream_raw_folders
@@ -49,6 +51,29 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest(Warehouse(spark, args.warehouse), captures, args.seasons, not args.resume)
 
 
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the pages of past runs, each in the mode that its run had."""
+    captures = read_documents(spark, args.data_dir, "captures")
+    runs = read_table(spark, args.data_dir, "scrape_runs")
+    replay(Warehouse(spark, args.warehouse), captures, runs, args.seasons)
+
+
+def _validate(spark: SparkSession, args: Arguments) -> None:
+    """Quarantine the stored rows that break a rule of the box score, and show the counts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    validate_matchups(warehouse, warehouse.defender_files.read(args.seasons), args.seasons)
+    for row in sorted(warehouse.load("reports/broken_rules").collect()):
+        print(*row, sep="\t")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite each raw store as one commit, and list the folders that are no longer needed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for store in (warehouse.rosters, warehouse.defender_files):
+        store.compact()
+        print(*store.superseded(), sep="\n")
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Build players, matchups and stats from the raw stores."""
     warehouse = Warehouse(spark, args.warehouse, args.csv)
@@ -91,7 +116,7 @@ def _print_published(warehouse: Warehouse) -> None:
             print(name, season, folder, sep="\t")
 
 
-def _name_of(*modules) -> dict:
+def _name_of(*modules: ModuleType) -> dict:
     return {"choices": list(catalog.queries_in(*modules)), "metavar": "name", "help": "%(choices)s"}
 
 
@@ -115,6 +140,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "import": (_import, ["data_dir", "warehouse"]),
     "work-list": (_work_list, ["warehouse", "base_url", "--season", "--resume"]),
     "ingest": (_ingest, ["data_dir", "warehouse", "--season", "--resume"]),
+    "replay": (_replay, ["data_dir", "warehouse", "--season"]),
+    "validate": (_validate, ["warehouse", "--season"]),
+    "compact": (_compact, ["warehouse"]),
     "publish": (_publish, ["warehouse", "--season", "--csv"]),
     "run": (_run, ["data_dir", "warehouse", "run_name", "--season", "--resume", "--csv"]),
     "refresh": (_refresh, ["data_dir", "warehouse", "--csv"]),

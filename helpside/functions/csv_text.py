@@ -35,6 +35,4 @@ def header_positions(header: Column, wanted: list[str]) -> Column:
 
 def names_each_once(header: Column, wanted: list[str]) -> Column:
     """Whether every ``wanted`` name occurs exactly once in ``header``."""
-    return F.forall(
-        F.lit(wanted), lambda name: F.size(header) - F.size(F.array_remove(header, name)) == 1
-    )
+    return F.sort_array(F.filter(header, lambda name: name.isin(wanted))) == F.lit(sorted(wanted))

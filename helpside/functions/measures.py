@@ -7,14 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from helpside.rules import (
-    BAND_FREQS,
-    BAND_POSS,
-    DEFAULT_RULES,
-    HEIGHT_BANDS,
-    SCORE_DECIMALS,
-    Rules,
-)
+from helpside.rules import BAND_FREQS, BAND_NAMES, BAND_POSS, DEFAULT_RULES, SCORE_DECIMALS, Rules
 
 
 def _column(value: Column | str) -> Column:
@@ -74,23 +67,22 @@ def adjusted_usage(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(poss > 0, plays(rules) / F.pow(poss, rules.usage_exponent))
 
 
-def _within(height: Column, shortest: int | None, tallest: int | None) -> Column:
-    if shortest is None:
-        return height <= tallest
-    return height >= shortest if tallest is None else height.between(shortest, tallest)
+def band_number(rules: Rules = DEFAULT_RULES) -> Column:
+    """The band of ``height_in``, counted from 0 for the shortest; null for an unknown height."""
+    return add_all((F.col("height_in") > limit).cast("int") for limit in rules.band_limits)
 
 
-def height_band(height: Column | str) -> Column:
-    """The name of the band that a height falls in; null for an unknown height."""
-    inches = _column(height)
-    return F.coalesce(*[F.when(_within(inches, *span), name) for name, *span in HEIGHT_BANDS])
+def height_band(rules: Rules = DEFAULT_RULES) -> Column:
+    """The name of the band of ``height_in``."""
+    return F.get(F.lit(list(BAND_NAMES)), band_number(rules))
 
 
-def band_possessions(height: str = "height_in", poss: Column | str = "poss") -> list[Column]:
-    """One sum of possessions per height band. An unknown height counts in none."""
+def band_possessions(poss: str = "poss", rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """One sum of possessions per band of ``height_in``. An unknown height counts in none."""
+    band = band_number(rules)
     return [
-        total_poss(F.when(_within(F.col(height), *span), _column(poss))).alias(column)
-        for column, (_, *span) in zip(BAND_POSS, HEIGHT_BANDS)
+        total_poss(F.when(band == number, F.col(poss))).alias(name)
+        for number, name in enumerate(BAND_POSS)
     ]
 
 

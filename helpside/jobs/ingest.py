@@ -10,7 +10,7 @@ from helpside.jobs.publish import publish_stored
 from helpside.operators.batches import file_rows
 from helpside.operators.captures import assess_pages, newest_rosters, plan_writes, work_list
 from helpside.operators.pages import parse_defender_pages, roster_records
-from helpside.rules import DEFAULT_RULES, Rules
+from helpside.rules import DEFAULT_RULES, MAX_ATTEMPTS, Rules
 from helpside.schemas import FILE_KEY, FILE_ORIGIN, with_origin
 from helpside.sources import filesystem
 from helpside.sources.inputs import Seasons, in_seasons
@@ -43,7 +43,11 @@ def ingest_rosters(warehouse: Warehouse, captures: DataFrame, seasons: Seasons =
 
 
 def ingest(
-    warehouse: Warehouse, captures: DataFrame, seasons: Seasons = None, from_scratch: bool = True
+    warehouse: Warehouse,
+    captures: DataFrame,
+    seasons: Seasons = None,
+    from_scratch: bool = True,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Bring the raw stores up to date with saved pages, and return what became of each file.
 
@@ -54,11 +58,15 @@ def ingest(
     def with_mode(pages: DataFrame) -> DataFrame:
         return pages.withColumn("from_scratch", F.lit(from_scratch))
 
-    return _ingest(warehouse, captures, seasons, with_mode)
+    return _ingest(warehouse, captures, seasons, with_mode, max_attempts)
 
 
 def replay(
-    warehouse: Warehouse, captures: DataFrame, runs: DataFrame, seasons: Seasons = None
+    warehouse: Warehouse,
+    captures: DataFrame,
+    runs: DataFrame,
+    seasons: Seasons = None,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Like ``ingest``, but each page is treated in its own run's mode. An unknown run resumes."""
 
@@ -66,7 +74,7 @@ def replay(
         modes = runs.select("run_id", "from_scratch")
         return lookup(pages, modes, ["run_id"], "left").fillna({"from_scratch": False})
 
-    return _ingest(warehouse, captures, seasons, with_mode)
+    return _ingest(warehouse, captures, seasons, with_mode, max_attempts)
 
 
 def _ingest(
@@ -74,6 +82,7 @@ def _ingest(
     captures: DataFrame,
     seasons: Seasons,
     with_mode: Callable[[DataFrame], DataFrame],
+    max_attempts: int,
 ) -> DataFrame:
     captures = in_seasons(captures, seasons)
     records, pages = concurrently(
@@ -84,7 +93,7 @@ def _ingest(
     _, plan = concurrently(
         warehouse.spark,
         lambda: _store_rosters(warehouse, records, seasons),
-        lambda: _store_files(warehouse, records, pages, seasons, with_mode),
+        lambda: _store_files(warehouse, records, pages, seasons, with_mode, max_attempts),
     )
     return plan
 
@@ -103,10 +112,11 @@ def _store_files(
     pages: DataFrame,
     seasons: Seasons,
     with_mode: Callable[[DataFrame], DataFrame],
+    max_attempts: int,
 ) -> DataFrame:
     store = warehouse.defender_files
     # Pages are chosen by their few small columns, so their rows are moved only once.
-    assessed = pin(assess_pages(pages, records))
+    assessed = pin(assess_pages(pages, records, max_attempts))
     usable = F.col("status") == "usable"
     plan = pin(plan_writes(with_mode(assessed.where(usable)), store.stored_keys(seasons)))
     saved = plan.where(F.col("n_writes") > 0).withColumnRenamed("fetched_at", "saved_at")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure, shuffle_partitions
 from helpside.distributed.replicates import rank_quantiles
-from helpside.functions.measures import height_band, qualifies, tenths
+from helpside.functions.measures import band_number, qualifies, tenths
 from helpside.operators.league import League
 from helpside.operators.profiles import matched_rows
 from helpside.rules import BAND_NAMES, SCORE_DECIMALS, Rules
@@ -57,7 +57,7 @@ def _chunks(league: League, ranked: Measured, seed: int) -> DataFrame:
     own number of rows, which at that size gives practically the same spread.
     """
     matched = matched_rows(league.raw_matchups, league.attackers, "adj_usg", "height_in")
-    band = F.zeroifnull(F.array_position(F.lit(list(BAND_NAMES)), height_band("height_in")))
+    band = F.coalesce(band_number(league.rules), F.lit(-1))
     row = ["tenths", "adj_usg", "band"]
     counted = matched.groupBy(
         *DEFENDER_KEY, tenths("poss").alias("tenths"), "adj_usg", band.alias("band")
@@ -81,7 +81,7 @@ def _redrawn_sums(chunks: DataFrame, replicates: int) -> DataFrame:
     @F.arrow_udf("array<double>")
     def redraw(seeds: pa.Array, rows: pa.Array) -> pa.Array:
         poss, usage, band, copies = (field.to_numpy() for field in rows.flatten().flatten())
-        in_band = band[:, None] == np.arange(1, n_bands + 1)
+        in_band = band[:, None] == np.arange(n_bands)
         figures = poss[:, None] * np.column_stack([np.ones_like(poss), usage, in_band])
         bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
         sums = []

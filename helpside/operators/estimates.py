@@ -57,7 +57,7 @@ def possession_quantiles(league: League) -> DataFrame:
     )
     return (
         attach_player(played, measured, "offense_player", {"height_in": "height_in"})
-        .groupBy("season", height_band("height_in").alias("height_band"))
+        .groupBy("season", height_band(league.rules).alias("height_band"))
         .agg(
             F.count("*").alias("n_rows"),
             *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],

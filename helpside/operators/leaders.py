@@ -19,7 +19,7 @@ def toughest_assignments(league: League, size: int = 10) -> DataFrame:
     defenders = (
         league.regulars(league.defenders)
         .where(F.col("height_in").isNotNull())
-        .withColumn("height_band", height_band("height_in"))
+        .withColumn("height_band", height_band(league.rules))
     )
     order = [comparable("opp_usage").desc(), "player"]
     return top_per_group(defenders, ["season", "height_band"], order, size).select(

@@ -64,7 +64,7 @@ class League:
     def height_mixes(self) -> DataFrame:
         """The height columns of ``defenders``. They need no usage, which saves a pass."""
         matched = profiles.matched_rows(self.raw_matchups, self.roster, "height_in")
-        return profiles.with_height_mix(profiles.band_totals(matched), self.rules)
+        return profiles.with_height_mix(profiles.band_totals(matched, self.rules), self.rules)
 
     @cached_property
     def ranked_defenders(self) -> DataFrame:

@@ -69,10 +69,12 @@ def attach_attackers(matchups: DataFrame, attackers: Measured, how: str = "inner
     return attach_player(matchups, attackers, "offense_player", profile, how=how)
 
 
-def enriched_matchups(matchups: DataFrame, attackers: Measured) -> DataFrame:
+def enriched_matchups(
+    matchups: DataFrame, attackers: Measured, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The rows with possessions and a rostered attacker, with that attacker's profile."""
     enriched = attach_attackers(matchups.where(has_possessions()), attackers)
-    band = height_band("height_in").alias("height_band")
+    band = height_band(rules).alias("height_band")
     return enriched.select(*MATCHUPS, "adj_usg", "height_in", "weight_lb", band)
 
 
@@ -82,10 +84,10 @@ def matched_rows(rows: DataFrame, attackers: Measured, *columns: str) -> DataFra
     return attach_player(defended, attackers, "offense_player", {name: name for name in columns})
 
 
-def band_totals(matched: DataFrame) -> DataFrame:
+def band_totals(matched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each defender's matched possessions, by the attacker's height band and in all."""
     return matched.groupBy(DEFENDER_KEY).agg(
-        *band_possessions(), total_poss().alias("poss_matched")
+        *band_possessions("poss", rules), total_poss().alias("poss_matched")
     )
 
 
@@ -109,7 +111,7 @@ def defender_metrics(
     sums = rows.groupBy(DEFENDER_KEY).agg(
         total_poss().alias("poss_total"),
         total_poss("matched").alias("poss_matched"),
-        *band_possessions(poss="matched"),
+        *band_possessions("matched", rules),
         weighted_mean("adj_usg", "matched").alias("opp_usage"),
         weighted_mean("height_in", "matched").alias("height"),
         weighted_mean("weight_lb", "matched").alias("weight"),

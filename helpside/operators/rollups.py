@@ -61,7 +61,7 @@ def height_band_cube(league: League) -> DataFrame:
     # The cube copies each row eight times, so it starts from four rows per defender.
     per_defender = (
         matched_rows(league.raw_matchups, measured, "height_in")
-        .groupBy(*DEFENDER_KEY, height_band("height_in").alias("attacker_band"))
+        .groupBy(*DEFENDER_KEY, height_band(league.rules).alias("attacker_band"))
         .agg(
             F.count("*").alias("n_rows"),
             total_poss().alias("poss"),
@@ -71,7 +71,7 @@ def height_band_cube(league: League) -> DataFrame:
     defenders = measured.rows.select(
         "season",
         F.col("player").alias("defense_player"),
-        height_band("height_in").alias("defender_band"),
+        height_band(league.rules).alias("defender_band"),
     )
     dimensions = ["season", "defender_band", "attacker_band"]
     return (
@@ -93,7 +93,7 @@ def defense_by_age(league: League) -> DataFrame:
     groups = ["age", "height_band"]
     defenders = league.regulars(league.ranked_defenders).select(
         "age",
-        height_band("height_in").alias("height_band"),
+        height_band(league.rules).alias("height_band"),
         F.col("adj_usg_rank").alias("usage_rank"),
         F.col("versatility_score_rank").alias("versatility_rank"),
     )

@@ -122,7 +122,7 @@ def filter_positive_poss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def height_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rostered player's height and its band."""
-    band = measures.height_band("height_in").alias("height_band")
+    band = measures.height_band().alias("height_band")
     return League.load(spark, data_dir).players.select(*PLAYER_KEY, "height_in", band)
 
 

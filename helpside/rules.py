@@ -2,14 +2,8 @@
 
 from dataclasses import dataclass
 
-# Height bands as (name, shortest, tallest) in inches. The names appear in published columns.
-HEIGHT_BANDS = (
-    ("lte75", None, 75),
-    ("lte78", 76, 78),
-    ("lte81", 79, 81),
-    ("gte82", 82, None),
-)
-BAND_NAMES = tuple(name for name, _, _ in HEIGHT_BANDS)
+# The height bands from shortest to tallest, named after their usual limits in inches.
+BAND_NAMES = ("lte75", "lte78", "lte81", "gte82")
 BAND_POSS = tuple(f"poss_{name}" for name in BAND_NAMES)
 BAND_FREQS = tuple(f"freq_{name}" for name in BAND_NAMES)
 
@@ -32,12 +26,15 @@ class Rules:
         usage_exponent: usage is plays divided by possessions to this power. 1 is the plain rate;
             the default also rewards volume.
         min_poss: matched possessions a defender needs in order to be ranked.
+        band_limits: the tallest height in inches of each band but the last. The bands keep their
+            names, and the published tables their columns, when the limits are changed.
         entropy_smoothing: added inside the logarithm, so that an empty band is harmless.
     """
 
     free_throw_weight: float = 0.44
     usage_exponent: float = 0.5
     min_poss: float = 100.0
+    band_limits: tuple[int, int, int] = (75, 78, 81)
     entropy_smoothing: float = 0.0001
 
 

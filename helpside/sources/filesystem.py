@@ -1,6 +1,7 @@
 """Listings and small files on whatever file system a path names."""
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Remove a scratch folder that this run has just created, once the application ends."""
-    filesystem, location = _locate(spark, own_folder)
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return folder

@@ -80,7 +80,8 @@ def maintain_band_possessions(
 
     # The join runs per micro-batch because a stream-static join cannot spread a star attacker.
     def update(arrived: DataFrame, label: str) -> None:
-        add_to_totals(totals, band_totals(matched_rows(arrived, roster, "height_in")), label)
+        matched = matched_rows(arrived, roster, "height_in")
+        add_to_totals(totals, band_totals(matched, rules), label)
 
     drain(rows.select(*PAIR_KEY, "poss"), folder, update)
     return totals.read().withColumn("qualified", qualifies(rules))

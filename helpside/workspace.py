@@ -50,14 +50,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, but as Parquet: for wide or large results whose readers need a part each.
-
-    The folder that this makes goes away when the application ends.
-    """
+    """Like ``pin``, but as Parquet: for wide or large results whose readers need a part each."""
     spark = rows.sparkSession
-    folder = fresh_dir(spark, "stage")
+    folder = f"{filesystem.new_scratch_folder(spark, shared_dir(spark))}/rows"
     rows.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

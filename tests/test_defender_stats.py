@@ -111,6 +111,12 @@ def test_rules_can_be_changed(spark):
     assert_rows(found, [(0.25, -0.693147, 1.0, 1.0)], 1e-6)
 
 
+def test_band_limits_can_be_moved(spark):
+    rows = [matchup(name, "Gus", 10) for name in ("Ann", "Ed", "Bo", "Flo", "Cy")]
+    stats = league(spark, ROSTER, rows, Rules(band_limits=(74, 76, 78))).stats
+    assert stats.select(*BAND_POSS).first() == (0, 20, 10, 20)
+
+
 def test_conflicting_names_are_left_out_and_reported_but_repeats_are_not(spark, warehouse):
     roster = table(spark, "raw_roster", [*ROSTER, ROSTER[0], listing("Bo", 99)])
     publish_stats(warehouse, roster, table(spark, "raw_matchups", ROWS))

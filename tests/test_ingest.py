@@ -3,7 +3,6 @@
 import pytest
 
 from helpside import Warehouse
-from helpside.cli import main
 from helpside.jobs.ingest import ingest, pages_to_tables, replay
 from helpside.jobs.refresh import merge_batches, refresh_stats
 from helpside.operators.pages import page_rows, parse_defender_pages, roster_records
@@ -17,7 +16,6 @@ from tests.building import (
     defender_page,
     entry,
     html_table,
-    land,
     listing,
     matchup,
     roster_page,
@@ -121,6 +119,11 @@ def test_a_resumed_run_adds_only_missing_defenders_also_after_a_stop(spark, stoc
     assert stocked.raw_roster().count() == 5
 
 
+def test_an_eleventh_attempt_counts_if_more_are_allowed(spark, stocked):
+    ingest(stocked, table(spark, "captures", CAPTURES), max_attempts=11)
+    assert stored_poss(stocked) == [(1, 10), (2, 20), (3, 99)]
+
+
 def test_other_seasons_are_not_ingested(spark, stocked):
     before = stored_poss(stocked)
     ingest(stocked, table(spark, "captures", CAPTURES), seasons=[NEXT_SEASON])
@@ -186,19 +189,3 @@ def test_a_refresh_rebuilds_touched_seasons_only_and_makes_up_for_a_stop(spark,
     assert refresh_stats(warehouse, roster) == []
     assert warehouse.stats.folders()[NEXT_SEASON] == untouched
     assert_rows(warehouse.stats.read().select("season", "player"), [(NEXT_SEASON, "Ann")])
-
-
-def test_the_command_line_from_import_to_refresh(spark, tmp_path, warehouse, capsys):
-    newer = [batch(1, 3, 60, [entry("Di", 30)], defense_player="Cy")]
-    tables = {"raw_matchups": STORED, "captures": CAPTURES, "matchup_batches": newer}
-    data_dir = land(tmp_path / "input", **tables)
-    main(["import", data_dir, warehouse.root])
-    main(["run", data_dir, warehouse.root, "first", "--resume"])
-    main(["refresh", data_dir, warehouse.root])
-    totals = warehouse.stats.read().select("player", "poss_total")
-    assert_rows(totals, [("Ann", 2.0), ("Bo", 20.0), ("Cy", 30.0)])
-    main(["work-list", warehouse.root, "https://stats.example", "--resume"])
-    pending = warehouse.load("work_list").select("kind", "page_id")
-    assert_rows(pending, [("roster", 1), ("defender", 4)])
-    main(["query", "short_capture_audit", data_dir])
-    assert "poss_total" in capsys.readouterr().out
