@@ -116,7 +116,13 @@ class Table:
     def _scan_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         if not self.commits():
             return self._scan([])
-        return lookup(self._scan_live(), wanted.select(*keys).distinct(), keys, "left_semi")
+        distinct = measure(wanted.select(*keys).distinct())
+        # New input is mostly about recent seasons and runs, so its ranges skip most old files.
+        ranges = distinct.rows.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
+        rows = self._scan_live()
+        for key, (low, high) in zip(keys, ranges):
+            rows = rows.where(F.col(key).between(low, high))
+        return lookup(rows, distinct, keys, "left_semi")
 
     def _scan_commits(self, commits: Sequence[Commit]) -> DataFrame:
         return self._scan([commit.folder for commit in commits])
@@ -155,7 +161,7 @@ class KeyedTable(Table):
         return self._without_replaced(rows, self._updates(rows), is_scan=True)
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in some or all of the keys."""
+        """As for any table, but ``keys`` must be columns that no upsert changes for a key."""
         rows = self._scan_matching(wanted, keys)
         return self._without_replaced(rows, self._updates(rows), is_scan=False)
 

@@ -1,7 +1,9 @@
 """Compare results as multisets of rows, with each other or with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -21,6 +23,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every step in the order they run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     columns = [column.to_pylist() for column in frame.toArrow().columns]
     return list(zip(*columns))

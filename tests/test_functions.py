@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,21 @@ def test_cell_text(check):
     check(markup.cell_text, cases | dict.fromkeys(["", " ", "&#32;<b>&nbsp;</b>"]))
 
 
+def test_cell_text_agrees_with_a_general_html_parser(check):
+    def parsed(cell: str) -> str | None:
+        parser, pieces = HTMLParser(), []
+        parser.handle_data = pieces.append
+        parser.feed(f"<td>{cell}</td>")
+        return " ".join(filter(None, map(str.strip, pieces))) or None
+
+    tags = ["<b>", "</b>", "<br>", '<SPAN class="c">']
+    blanks = [" ", "\n", "&nbsp;", "&#32;", "\N{NO-BREAK SPACE}", "\N{THIN SPACE}"]
+    texts = ["Al", "é", "7", "&amp;", "lt;", "#39;", "&lt;", "&gt;", "&#x416;"]
+    dice = random.Random(0)
+    cells = ["".join(dice.choices(tags + blanks + texts, k=dice.randrange(7))) for _ in range(1000)]
+    check(markup.cell_text, {cell: parsed(cell) for cell in cells})
+
+
 def test_first_link(check):
     cases = {
         '<a href="/1/">x</a><a href="/2/">y</a>': "/1/",

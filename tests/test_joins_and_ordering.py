@@ -14,12 +14,7 @@ from helpside.distributed.ordering import (
     running_max,
     top_per_group,
 )
-from tests.comparing import assert_rows
-
-
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain()
-    return capsys.readouterr().out
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -53,10 +48,10 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, labels, no_broadcast
     assert largest <= 10_000 / 2 and n_rows == 30_000
 
 
-def test_lookup_broadcasts_by_measured_size_not_by_estimate(spark, skewed, labels, capsys):
+def test_lookup_broadcasts_by_measured_size_not_by_estimate(spark, skewed, labels):
     wide = measure(labels.withColumn("label", F.repeat(F.lit("x"), 200_000)))
-    assert "Broadcast" in plan_of(lookup(skewed, labels, ["key"], "left"), capsys)
-    assert "Broadcast" not in plan_of(lookup(skewed, wide, ["key"], "left"), capsys)
+    assert "Broadcast" in plan_of(lookup(skewed, labels, ["key"], "left"))
+    assert "Broadcast" not in plan_of(lookup(skewed, wide, ["key"], "left"))
 
 
 def test_lookup_refuses_joins_that_copies_of_the_table_would_falsify(skewed, labels):
@@ -117,6 +112,6 @@ def test_running_max_carries_over_buckets(spark):
     assert_rows(found.select("at", "max_before"), enumerate([None, 3, 9, 9, 9, 12]))
 
 
-def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
-    plan = plan_of(top_per_group(skewed.withColumn("x", F.hash("key")), ["key"], ["x"], 3), capsys)
-    assert "Partial" in plan.split("Exchange")[-1]
+def test_top_rows_are_cut_before_the_shuffle(skewed):
+    plan = plan_of(top_per_group(skewed.withColumn("x", F.hash("key")), ["key"], ["x"], 3))
+    assert plan.index("Partial") < plan.rindex("Exchange")
