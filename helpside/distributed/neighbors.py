@@ -50,23 +50,31 @@ def _distance(coordinates: Sequence[str], other: Sequence[Column]) -> Column:
     return F.sqrt(add_all(gap * gap for gap in gaps))
 
 
-def _curve_position(coordinates: Sequence[str]) -> Column:
-    """The Z-order code. Reading binary digits in base ``2**n`` sets them ``n`` bits apart."""
+def _curve_position(coordinates: Sequence[str]) -> dict[str, Column]:
+    """The Z-order code as two numbers; the second orders points that lie very close together."""
     dimensions = len(coordinates)
-    steps = 2 ** (60 // dimensions) - 1
-    return add_all(
-        F.shiftleft(F.conv(F.bin(F.floor(F.col(axis) * steps)), 2**dimensions, 10).cast("long"), n)
-        for n, axis in enumerate(coordinates)
-    )
+    bits = 60 // dimensions
+    steps = [F.floor(F.col(axis) * (4**bits - 1)) for axis in coordinates]
+
+    def interleave(numbers: list[Column]) -> Column:
+        # Reading binary digits in base 2**n sets them n bits apart.
+        spaced = [F.conv(F.bin(number), 2**dimensions, 10).cast("long") for number in numbers]
+        return add_all(F.shiftleft(number, offset) for offset, number in enumerate(spaced))
+
+    return {
+        "coarse": interleave([F.shiftright(step, bits) for step in steps]),
+        "fine": interleave([step % 2**bits for step in steps]),
+    }
 
 
 def _with_search_radius(
     candidates: DataFrame, group: str, coordinates: Sequence[str], size: int
 ) -> DataFrame:
     """Add a ``radius`` that holds ``size`` others, and the ``level`` of the grid to search."""
-    order = ["curve", *coordinates]
+    curve = _curve_position(coordinates)
+    order = [*curve, *coordinates]
     stretches = (
-        candidates.withColumn("curve", _curve_position(coordinates))
+        candidates.withColumns(curve)
         .repartitionByRange(group, *order)
         .withColumn("stretch", F.spark_partition_id())
     )

@@ -23,9 +23,9 @@ _SKETCH_POINTS = 2**_SKETCH_BITS - 1
 _SKETCH_ACCURACY = 2000
 
 
-def score_bucket(score: Column, resolution: int = _BUCKETS_PER_LOG_UNIT) -> Column:
+def score_bucket(score: Column) -> Column:
     """A bucket that never decreases with ``score``; logarithmic, so that outliers add few."""
-    return F.floor(F.signum(score) * F.log1p(F.abs(score)) * resolution)
+    return F.floor(F.signum(score) * F.log1p(F.abs(score)) * _BUCKETS_PER_LOG_UNIT)
 
 
 def _running(
@@ -62,7 +62,8 @@ def running_sum(
 ) -> DataFrame:
     """Add ``sum_before``, the sum of ``value`` over a group's earlier rows, and ``sum_overall``.
 
-    ``order`` must be unique within a group, and ``bucket`` must never decrease along it.
+    ``order`` must be unique within a group, and ``bucket`` must never decrease along it. Groups and
+    buckets must not be null, and ``rows`` are read twice, so pin them if they are costly.
     """
     before = F.coalesce("_carried", F.lit(0)) + F.coalesce("_local", F.lit(0))
     return _running(rows, groups, order, bucket, value, F.sum).select(
@@ -83,9 +84,7 @@ def running_max(
     )
 
 
-def _tie_groups(
-    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], resolution: int
-) -> DataFrame:
+def _tie_groups(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, column number and distinct value: how many rows have it and how many are below.
 
     Counting first means that a value shared by any number of rows is a single row from here on.
@@ -96,27 +95,24 @@ def _tie_groups(
         .groupBy(*groups, "_column", "_value")
         .agg(F.count("*").alias("_ties"))
     )
-    bucket = score_bucket(F.col("_value"), resolution)
+    bucket = score_bucket(F.col("_value"))
     return running_sum(ties, [*groups, "_column"], ["_value"], bucket, F.col("_ties"))
 
 
 def percentile_ranks(
-    rows: DataFrame,
-    groups: Sequence[str],
-    scores: Mapping[str, Column],
-    resolution: int = _BUCKETS_PER_LOG_UNIT,
+    rows: DataFrame, groups: Sequence[str], scores: Mapping[str, Column]
 ) -> DataFrame:
     """Add one column per entry of ``scores``: the score's percentile within its group.
 
     The percentile is the ascending rank, ties sharing their mean rank, divided by the number of
     scores: 10, 20, 20 and 30 give 0.25, 0.625, 0.625 and 1. A null score has no rank and is not
-    counted. Lower ``resolution`` where many groups already spread the work.
+    counted.
     """
     rounded = {f"_{name}": comparable(score) for name, score in scores.items()}
     scored = pin(rows.withColumns(rounded))
     mean_rank = F.col("sum_before") + (F.col("_ties") + 1) / 2
     ranks = measure(
-        _tie_groups(scored, groups, list(rounded), resolution).select(
+        _tie_groups(scored, groups, list(rounded)).select(
             *groups, "_column", "_value", (mean_rank / F.col("sum_overall")).alias("_rank")
         )
     )
@@ -131,7 +127,7 @@ def percentile_ranks(
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """One row per group with the median of each of ``columns``, given as ``{result: source}``."""
-    ties = _tie_groups(rows, groups, list(columns.values()), _BUCKETS_PER_LOG_UNIT)
+    ties = _tie_groups(rows, groups, list(columns.values()))
     half = F.col("sum_overall") / 2
     middle = ties.where(half.between(F.col("sum_before"), F.col("sum_before") + F.col("_ties")))
     return middle.groupBy(*groups).agg(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.ordering import first_per_group, running_max, running_sum
+from helpside.functions.hashing import row_hash
 from helpside.functions.times import time_slot
 from helpside.schemas import FILE_KEY, PAGE, RAW_MATCHUPS
 from helpside.workspace import pin
@@ -66,8 +67,10 @@ def unapplied_batches(batches: DataFrame, applied: DataFrame) -> DataFrame:
 
 def version_history(batches: DataFrame) -> DataFrame:
     """Each file's versions with their validity periods; an unchanged batch opens no version."""
-    # Only a digest of the sorted lines is shuffled, not the lines.
-    content = F.sha2(F.to_json(F.sort_array("entries")), 256)
+    # Only a fingerprint is shuffled. It sorts the lines' hashes and not the lines, which Spark
+    # would read from the Parquet file on several threads at once in a long batch, and fail.
+    line_hashes = F.transform("entries", lambda entry: row_hash(entry[name] for name in PAGE))
+    content = F.xxhash64(F.sort_array(line_hashes))
     deliveries = with_entries(batches).select(
         *FILE_KEY,
         "batch_id",

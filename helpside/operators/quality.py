@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import lookup
+from helpside.functions.hashing import row_hash
 from helpside.functions.measures import total, total_poss
 from helpside.functions.parsing import is_clock
 from helpside.operators.tables import by_role
@@ -129,7 +130,7 @@ def copied_files(raw_matchups: DataFrame, min_rows: int = 3) -> DataFrame:
     share a ``group_slug``, their lowest. Very short files can be equal by chance and are left out.
     """
     # A sum of line hashes ignores their order and needs no file in one piece.
-    line = F.xxhash64(*PAGE, *map(F.isnull, PAGE)).cast("decimal(20,0)")
+    line = row_hash(PAGE).cast("decimal(20,0)")
     files = pin(
         raw_matchups.groupBy(FILE_KEY)
         .agg(F.count("*").alias("n_rows"), F.sum(line).alias("content"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helpside.functions.hashing import row_hash
 from helpside.functions.measures import add_all, total
 from helpside.schemas import Field, ddl, schema_of
 from helpside.sources import filesystem
@@ -63,13 +64,12 @@ class CsvExport(SeasonTable):
             raise ExportMismatch(f"The files in {folder} differ from the table.")
 
     def _checksum(self) -> Column:
-        # CSV cannot tell empty text from null. The flags keep a null from trading places.
+        # CSV cannot tell empty text from null.
         values = [
             F.nullif(F.col(name), F.lit("")) if dtype == "string" else F.col(name)
             for name, dtype in self.schema.items()
         ]
-        flags = [value.isNull() for value in values]
-        return F.hash(*values, *flags).cast("decimal(10,0)").alias("checksum")
+        return row_hash(values).cast("decimal(20,0)").alias("checksum")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         typed = [F.col(name).try_cast(dtype).alias(name) for name, dtype in self.schema.items()]

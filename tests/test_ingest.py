@@ -6,6 +6,7 @@ from helpside import Warehouse
 from helpside.jobs.ingest import ingest, pages_to_tables, replay
 from helpside.jobs.refresh import merge_batches, refresh_stats
 from helpside.operators.pages import page_rows, parse_defender_pages, roster_records
+from helpside.plans.refreshing import file_version_history
 from helpside.schemas import ROSTER_LINE
 from tests.building import (
     NEXT_SEASON,
@@ -16,6 +17,7 @@ from tests.building import (
     defender_page,
     entry,
     html_table,
+    land,
     listing,
     matchup,
     roster_page,
@@ -174,6 +176,15 @@ def test_only_newer_batches_replace_files_and_the_rest_are_reported(spark, stock
     assert stored_poss(stocked) == [(1, 10), (2, 20), (3, 3)]
 
 
+def test_a_long_file_gets_a_new_version_only_when_its_lines_change(spark, tmp_path):
+    lines = [entry(f"Player {n % 5000}", n % 7) for n in range(20_000)]
+    contents = [lines, lines[::-1], lines + lines[:1], lines]
+    batches = [batch(n, 1, 100 * n, entries) for n, entries in enumerate(contents)]
+    history = file_version_history(spark, land(tmp_path, matchup_batches=batches))
+    found = history.select("version_no", "batch_id", "n_batches", "valid_to")
+    assert_rows(found, [(1, 0, 2, at(200)), (2, 2, 1, at(300)), (3, 3, 1, None)])
+
+
 def test_a_refresh_rebuilds_touched_seasons_only_and_makes_up_for_a_stop(spark, warehouse):
     def in_both_seasons(name: str, rows: list[dict]):
         return table(spark, name, rows + [{**row, "season": NEXT_SEASON} for row in rows])

@@ -51,6 +51,14 @@ def test_similar_sets(spark, max_array_items):
     assert_rows(similar_sets(members, 0.3, 5, max_array_items), wanted)
 
 
+def test_sets_on_both_sides_of_the_array_limit_are_compared(spark):
+    sizes = {"a": 9000, "b": 10_000, "c": 10_001, "d": 30_000}
+    owners = spark.createDataFrame([(SEASON, *pair) for pair in sizes.items()], ["s", "o", "size"])
+    members = owners.selectExpr("s AS season", "o AS owner", "explode(sequence(1, size)) AS item")
+    wanted = [(SEASON, a, b, sizes[a], sizes[a] / sizes[b]) for a, b in combinations(sizes, 2)]
+    assert_rows(similar_sets(members, 0.3, 20), wanted)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, either_join):
     chain = [(n, n + 1) for n in range(299)]
     hub = [(300, n) for n in range(301, 500)]
