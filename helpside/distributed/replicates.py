@@ -16,8 +16,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About this many rows per group suggest where the bins' edges go; all rows are then counted.
-_EDGE_ROWS = 256
+# A sketch of this many rows per group places the bins' edges; all rows are then counted.
+_SKETCH_SLOTS = 512
 # Values between the same two edges count as tied, which moves a rank by about 0.002.
 _EDGES = 256
 
@@ -76,9 +76,10 @@ def rank_quantiles(rows: DataFrame, name: str, levels: Sequence[float]) -> DataF
 
 def _bin_edges(rows: DataFrame, name: str) -> dict[str, np.ndarray]:
     """Edges that split each group about evenly, and are the same however the rows are laid out."""
-    sized = rows.join(F.broadcast(rows.groupBy("group").count()), "group")
-    chosen = sized.where(F.pmod(F.xxhash64(name), F.col("count")) < _EDGE_ROWS)
-    pooled = chosen.groupBy("group").agg(F.sort_array(F.flatten(F.collect_list("values"))))
+    draw = F.xxhash64(name)
+    slots = rows.groupBy("group", F.pmod(draw, F.lit(_SKETCH_SLOTS)))
+    sketch = slots.agg(F.min_by("values", draw).alias("values"))
+    pooled = sketch.groupBy("group").agg(F.sort_array(F.flatten(F.collect_list("values"))))
     spacing = (F.size("values") - 1) / (_EDGES - 1)
     edges = F.transform(
         F.sequence(F.lit(0), F.lit(_EDGES - 1)),

@@ -122,11 +122,15 @@ def _store_files(
     saved = plan.where(F.col("n_writes") > 0).withColumnRenamed("fetched_at", "saved_at")
     skipped = plan.where(F.col("n_writes") == 0).select(FILE_KEY)
     files = pages.select("capture_id", "entries").join(saved, "capture_id")
+
+    def save_files() -> None:
+        store.upsert(with_origin(file_rows(files, "capture_id"), FILE_ORIGIN))
+        warehouse.save("reports/saved_pages", saved, seasons)
+
     concurrently(
         warehouse.spark,
-        lambda: store.upsert(with_origin(file_rows(files, "capture_id"), FILE_ORIGIN)),
+        save_files,
         lambda: warehouse.save("quarantine/pages", assessed.where(~usable), seasons),
-        lambda: warehouse.save("reports/saved_pages", saved, seasons),
         lambda: warehouse.save("reports/skipped_defenders", skipped, seasons),
     )
     return plan

@@ -19,14 +19,16 @@ from helpside.workspace import pin
 
 # A version counts as partial below this share of the rows of the file's longest version.
 _COMPLETE_PERCENT = 90
-_FEATURES = ("log_rows", "log_least_poss", "log_most_poss", "log_mean_poss")
+_FEATURES = ("log_rows", "log_least_poss", "log_most_poss", "log_mean_poss", "log_missing_tail")
 
 
 def examples(batches: DataFrame) -> DataFrame:
     """One row per distinct batch with entries; ``is_partial`` is null for a file's only batch."""
     n_rows = F.size("entries").cast("bigint")
     poss = F.col("entries.poss")
-    figures = (n_rows, F.array_min(poss), F.array_max(poss), entries_poss() / n_rows)
+    least, mean = F.array_min(poss), entries_poss() / n_rows
+    # The shortest of n matchups is usually about an n-th of their mean, unless the tail is gone.
+    figures = (n_rows, least, F.array_max(poss), mean, F.try_divide(n_rows * least, mean))
     features = [F.log1p(F.zeroifnull(value)).alias(name) for name, value in zip(_FEATURES, figures)]
     described = with_entries(batches).select(
         "batch_id", *FILE_KEY, n_rows.alias("n_rows"), *features

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import lookup
+from helpside.distributed.joins import lookup, shuffle_partitions
 from helpside.distributed.ordering import first_per_group
 from helpside.functions.names import filing_signatures, fold_name, search_signatures
 from helpside.schemas import ATTACKER_KEY, PLAYER_KEY
@@ -48,7 +48,10 @@ def _closest_spellings(unlisted: DataFrame, listed: DataFrame) -> DataFrame:
     offered = listed.select("season", "player", F.col("folded").alias("candidate"))
 
     def signed(names: DataFrame, column: str, signatures: Column) -> DataFrame:
-        return names.select("season", column).distinct().withColumn("key", F.explode(signatures))
+        # Each name becomes dozens of rows, so its few bytes must not be merged into few tasks.
+        tasks = shuffle_partitions(names.sparkSession)
+        distinct = names.select("season", column).repartition(tasks, "season", column).distinct()
+        return distinct.withColumn("key", F.explode(signatures))
 
     filed = signed(offered, "candidate", filing_signatures(F.col("candidate")))
     # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
