@@ -44,7 +44,7 @@ def refresh_stats(
     refreshes = warehouse.stats.commits(f"{_BUILT_FROM}*")
     taken_in = int(refreshes[-1].label.removeprefix(_BUILT_FROM)) if refreshes else 0
     pending = [commit for commit in store.commits() if commit.number > taken_in]
-    seasons = sorted({season for commit in pending for season in store.season_folders(commit)})
+    seasons = sorted(set().union(*(store.season_folders(commit.folder) for commit in pending)))
     if seasons:
         label = f"{_BUILT_FROM}{pending[-1].number}"
         rows = warehouse.rows_to_publish(seasons)

@@ -1,26 +1,38 @@
 """Published tables as CSV under their public headers."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from helpside.functions.hashing import row_hash
-from helpside.functions.measures import add_all, total
+from helpside.functions.measures import add_all
 from helpside.schemas import Field, ddl, schema_of
 from helpside.sources import filesystem
 from helpside.sources.tables import SeasonTable
+from helpside.workspace import concurrently
 
 # Standard quoting doubles an inner quote, and a name keeps the spaces around it.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_MANIFEST_FILE = "_MANIFEST.json"
+_MANIFEST = pa.schema(
+    {"season": pa.string(), "header": pa.string(), "n_rows": pa.int64(), "n_empty": pa.int64()}
+)
+
 
 class ExportMismatch(RuntimeError):
     """The files of an export don't hold the rows that were written."""
 
 
 class CsvExport(SeasonTable):
-    """One folder of CSV files per season. A write counts only after it has been read back."""
+    """One folder of CSV files per season.
+
+    A write counts only after its files have been read back and found to hold the rows. What was
+    found is left in each folder as a manifest.
+    """
 
     # The folders are named by a copy of the season, so that the season stays inside the files.
     folder_key = "for_season"
@@ -30,54 +42,63 @@ class CsvExport(SeasonTable):
         self.headers = {field.name: field.header for field in fields}
 
     def contents(self) -> DataFrame:
-        """Per season, from the files: the header line and the numbers of rows and empty fields."""
-        lines, is_header = self._lines(list(self.folders().values())), F.col("is_header")
-        n_empty = add_all(F.col(name).isNull().cast("int") for name in self.schema)
-        per_line = lines.select(
-            F.col(self.folder_key).alias("season"),
-            F.when(is_header, F.concat_ws(",", *self.schema)).alias("header"),
-            F.when(~is_header, n_empty).alias("n_empty"),
-        )
-        per_kind = per_line.groupBy("season", "header").agg(
-            F.count("n_empty").alias("n_rows"), total("n_empty").alias("n_empty")
-        )
-        return per_kind.groupBy("season").agg(
-            F.max("header").alias("header"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_empty").alias("n_empty"),
-        )
+        """Per season with rows: the files' header line and numbers of rows and empty fields."""
+        manifests = [
+            json.loads(filesystem.read_text(self.spark, path))
+            for folder in self.folders().values()
+            for path in filesystem.glob(self.spark, f"{folder}/{_MANIFEST_FILE}")
+        ]
+        return self.spark.createDataFrame(pa.Table.from_pylist(manifests, _MANIFEST))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         public = [F.col(name).alias(header) for name, header in self.headers.items()]
         files = rows.select(*public, F.col("season").alias(self.folder_key))
         files.write.partitionBy(self.folder_key).csv(folder, header=True, emptyValue="", **_DIALECT)
-        written = self._scan(filesystem.glob(self.spark, f"{folder}/{self.folder_key}=*"))
-        self._verify(rows, written, folder)
-
-    def _verify(self, rows: DataFrame, written: DataFrame, folder: str) -> None:
-        """Compare order-free checksums, which takes one scan of each side and moves no rows."""
-        signed = rows.select(self._checksum(), F.lit(1).alias("sign")).union(
-            written.select(self._checksum(), F.lit(-1))
+        folders = self.season_folders(folder)
+        for manifest in self._verify(rows, list(folders.values())):
+            path = f"{folders[manifest['season']]}/{_MANIFEST_FILE}"
+            filesystem.write_text(self.spark, path, json.dumps(manifest))
+
+    def _verify(self, rows: DataFrame, folders: Sequence[str]) -> list[dict]:
+        """Compare each season's checksums, in one scan of either side, and return the manifests."""
+        expected, found = concurrently(
+            self.spark,
+            lambda: self._summarize(rows.withColumn("header", F.lit(None)), "season"),
+            lambda: self._summarize(self._lines(folders), self.folder_key),
         )
-        balance = signed.agg(total("sign"), total(F.col("sign") * F.col("checksum")))
-        if any(balance.first()):
-            raise ExportMismatch(f"The files in {folder} differ from the table.")
+        data = [summary for summary in found if summary.header is None]
+        headers = {summary.header for summary in found} - {None}
+        if sorted(data) != sorted(expected) or headers - {",".join(self.headers.values())}:
+            raise ExportMismatch(f"The files written to {self.path} differ from the table.")
+        return [
+            {"season": row.label, "header": header, "n_rows": row.n_rows, "n_empty": row.n_empty}
+            for row in data
+            for header in headers
+        ]
 
-    def _checksum(self) -> Column:
+    def _summarize(self, rows: DataFrame, season: str) -> list[Row]:
         # CSV cannot tell empty text from null.
         values = [
             F.nullif(F.col(name), F.lit("")) if dtype == "string" else F.col(name)
             for name, dtype in self.schema.items()
         ]
-        return row_hash(values).cast("decimal(20,0)").alias("checksum")
+        summaries = rows.groupBy(F.col(season).alias("label"), "header").agg(
+            F.count("*").alias("n_rows"),
+            F.sum(add_all(value.isNull().cast("int") for value in values)).alias("n_empty"),
+            F.sum(row_hash(values).cast("decimal(20,0)")).alias("checksum"),
+        )
+        return summaries.collect()
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        typed = [F.col(name).try_cast(dtype).alias(name) for name, dtype in self.schema.items()]
-        return self._lines(folders).where(~F.col("is_header")).select(typed)
+        return self._lines(folders).where(F.col("header").isNull()).select(*self.schema)
 
     def _lines(self, folders: Sequence[str]) -> DataFrame:
-        """Every line as text fields. Only a header line doesn't name the season of its folder."""
+        """Every line of the files, typed; a header line has its text in ``header``."""
         texts = ddl(dict.fromkeys([*self.schema, self.folder_key], "string"))
         reader = self.spark.read.options(basePath=self.path, multiLine=True, **_DIALECT)
         is_header = ~F.col("season").eqNullSafe(F.col(self.folder_key))
-        return reader.csv(list(folders), texts).withColumn("is_header", is_header)
+        return reader.csv(list(folders), texts).select(
+            *[F.col(name).try_cast(dtype).alias(name) for name, dtype in self.schema.items()],
+            self.folder_key,
+            F.when(is_header, F.concat_ws(",", *self.schema)).alias("header"),
+        )

@@ -63,9 +63,9 @@ class Table:
         """The rows that one write brought."""
         return self._scan_commits([commit]).drop("commit")
 
-    def season_folders(self, commit: Commit) -> dict[str, str]:
+    def season_folders(self, commit_folder: str) -> dict[str, str]:
         """The seasons that one write covered, with their folders."""
-        folders = filesystem.glob(self.spark, f"{commit.folder}/{self.folder_key}=*")
+        folders = filesystem.glob(self.spark, f"{commit_folder}/{self.folder_key}=*")
         return {unquote(folder.rpartition("=")[2]): folder for folder in folders}
 
     def find(self, label: str) -> Commit | None:
@@ -219,7 +219,7 @@ class SeasonTable(Table):
         """For each season, its folder in the last of ``commits`` that covers it."""
         newest: dict[str, str] = {}
         for commit in commits:
-            newest |= self.season_folders(commit)
+            newest |= self.season_folders(commit.folder)
         return dict(sorted(newest.items()))
 
 
