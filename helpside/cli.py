@@ -41,7 +41,9 @@ def _work_list(spark: SparkSession, args: Arguments) -> None:
     """List the addresses that a fetcher has to save."""
     warehouse = Warehouse(spark, args.warehouse)
     stored = warehouse.raw_roster(), warehouse.defender_files.stored_keys()
-    table = write_work_list(warehouse, *stored, args.base_url, args.seasons, not args.resume)
+    table = write_work_list(
+        warehouse, *stored, args.base_url, args.seasons, not args.resume, args.division
+    )
     print(table.commits()[-1].folder)
 
 
@@ -129,6 +131,12 @@ _ARGUMENTS = {
     "query": _name_of(*catalog.MODULES),
     "stream": _name_of(streams),
     "--season": {"dest": "seasons", "action": "append", "help": "may be repeated; default: all"},
+    "--division": {
+        "type": int,
+        "action": "append",
+        "default": [],
+        "help": "also list this division's roster page for each --season; may be repeated",
+    },
     "--resume": {"action": "store_true", "help": "skip the defenders who already have a file"},
     "--csv": {"action": "store_true", "help": "publish as CSV instead of Parquet"},
     "--output": {"help": "new folder to write the result to, as Parquet"},
@@ -138,7 +146,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "aggregate": (_aggregate, ["raw_dir", "warehouse", "--season"]),
     "append": (_append, ["raw_dir", "warehouse"]),
     "import": (_import, ["data_dir", "warehouse"]),
-    "work-list": (_work_list, ["warehouse", "base_url", "--season", "--resume"]),
+    "work-list": (_work_list, ["warehouse", "base_url", "--season", "--division", "--resume"]),
     "ingest": (_ingest, ["data_dir", "warehouse", "--season", "--resume"]),
     "replay": (_replay, ["data_dir", "warehouse", "--season"]),
     "validate": (_validate, ["warehouse", "--season"]),

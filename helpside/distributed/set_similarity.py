@@ -41,6 +41,7 @@ def similar_sets(
 
     union_size = F.col("small_size") + F.col("large_size") - F.col("n_shared")
     similar = overlaps.withColumn("jaccard", F.col("n_shared") / union_size)
+    # Filtering before the pin would make Spark intersect the sets once more for the filter.
     pairs = pin(similar).where(F.col("jaccard") >= min_jaccard)
     named = lookup(pairs, _side(owners, "small", "id", "owner", "season"), ["small_id"])
     named = lookup(named, _side(owners, "large", "id", "owner"), ["large_id"], key_source=pairs)
@@ -53,7 +54,7 @@ def similar_sets(
     )
 
 
-def _side[Rows: (DataFrame, Measured)](rows: Rows, side: str, *columns: str) -> Rows:
+def _side(rows: Measured, side: str, *columns: str) -> Measured:
     return rows.select(*[F.col(name).alias(f"{side}_{name}") for name in columns])
 
 

@@ -1,6 +1,7 @@
 """From saved pages to the raw stores, and on to the published tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from helpside.operators.batches import file_rows
 from helpside.operators.captures import assess_pages, newest_rosters, plan_writes, work_list
 from helpside.operators.pages import parse_defender_pages, roster_records
 from helpside.rules import DEFAULT_RULES, MAX_ATTEMPTS, Rules
-from helpside.schemas import FILE_KEY, FILE_ORIGIN, with_origin
+from helpside.schemas import FILE_KEY, FILE_ORIGIN, ROSTER_KEY, with_origin
 from helpside.sources import filesystem
-from helpside.sources.inputs import Seasons, in_seasons
+from helpside.sources.inputs import Seasons, in_seasons, season_list
 from helpside.sources.tables import Table
 from helpside.sources.warehouse import Warehouse
 from helpside.workspace import concurrently, pin, stage
@@ -26,8 +27,15 @@ def write_work_list(
     base_url: str,
     seasons: Seasons = None,
     from_scratch: bool = False,
+    new_divisions: Sequence[int] = (),
 ) -> Table:
-    """Store the addresses that an outside fetcher has to save next."""
+    """Store the addresses that an outside fetcher has to save next.
+
+    To begin a season that has no roster yet, name it in ``seasons`` with its ``new_divisions``.
+    """
+    if new_rosters := list(product(season_list(seasons), new_divisions)):
+        unfetched = warehouse.spark.createDataFrame(new_rosters, ROSTER_KEY)
+        raw_roster = raw_roster.unionByName(unfetched, allowMissingColumns=True)
     addresses = work_list(raw_roster, raw_matchups, base_url, from_scratch)
     return warehouse.save("work_list", in_seasons(addresses, seasons))
 

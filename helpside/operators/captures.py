@@ -107,7 +107,7 @@ def pending_players(
     raw_roster: DataFrame, raw_matchups: DataFrame, from_scratch: bool = False
 ) -> DataFrame:
     """The season and slug of listed players without a stored file, or of all from scratch."""
-    listed = raw_roster.select("season", F.col("player_url").alias("slug")).distinct()
+    listed = raw_roster.select("season", F.col("player_url").alias("slug")).dropna().distinct()
     if from_scratch:
         return listed
     stored = raw_matchups.select("season", F.col("defender_slug").alias("slug")).distinct()

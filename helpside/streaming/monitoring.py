@@ -9,9 +9,16 @@ from helpside.operators.logs import saved_files
 from helpside.operators.pages import defender_pages, shows_table
 from helpside.sources.tables import AppendTable, KeyedTable
 from helpside.sources.warehouse import Warehouse
-from helpside.streaming.runner import drain, drain_aggregate
+from helpside.streaming.runner import add_to_totals, drain
 from helpside.workspace import pin
 
+_DAYS = {
+    "season": "string",
+    "saved_date": "date",
+    **dict.fromkeys(("n_batches", "n_empty", "n_late", "n_entries"), "bigint"),
+    "max_lag_secs": "double",
+}
+
 _SPAN = {"run_id": "bigint", "first_at": "timestamp", "last_at": "timestamp"}
 _FAILURES = {**_SPAN, "n_failures": "bigint", "slot": "bigint", "slug": "bigint"}
 _BURSTS = {**_SPAN, "n_failures": "bigint", "n_players": "bigint"}
@@ -46,7 +53,23 @@ def watch_fetch_health(
         (F.col("n_failed") - F.col("n_lost")).alias("n_no_table"),
         (F.col("n_failed") / F.col("n_captures")).alias("failure_rate"),
     )
-    return drain_aggregate(health, warehouse.stream_dir("fetch_health"), ["window_start", "season"])
+    folder, keys = warehouse.stream_dir("fetch_health"), ["window_start", "season"]
+    stored = KeyedTable(warehouse.spark, f"{folder}/windows", dict(health.dtypes), keys)
+    drain(health, folder, stored.upsert, "update")
+    return stored.read()
+
+
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it; for update mode.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before it shuffles them.
+    """
+    seen = (
+        deliveries.withColumn("micro_batch", F.current_timestamp())
+        .groupBy(deliveries.columns)
+        .agg((F.min("micro_batch") == F.max("micro_batch")).alias("is_new"))
+    )
+    return seen.where("is_new").drop("is_new")
 
 
 def watch_delivery_lag(
@@ -60,19 +83,21 @@ def watch_delivery_lag(
         F.size("entries").alias("size"),
         seconds_between("saved_at", "arrived_at").alias("lag"),
     )
-    keys = ["season", "saved_date"]
-    days = (
-        deliveries.dropDuplicates(["batch_id"])
-        .groupBy(keys)
-        .agg(
+    folder = warehouse.stream_dir("delivery_lag")
+    days = KeyedTable(warehouse.spark, f"{folder}/days", _DAYS, ["season", "saved_date"])
+
+    def update(arrived: DataFrame, label: str) -> None:
+        changes = arrived.groupBy(days.keys).agg(
             F.count("*").alias("n_batches"),
             F.count_if(F.col("size") == 0).alias("n_empty"),
             F.count_if(F.col("lag") > late_after_secs).alias("n_late"),
             F.sum("size").alias("n_entries"),
             F.max("lag").alias("max_lag_secs"),
         )
-    )
-    return drain_aggregate(days, warehouse.stream_dir("delivery_lag"), keys)
+        add_to_totals(days, changes, label, {"max_lag_secs": F.max})
+
+    drain(_first_deliveries(deliveries), folder, update, "update")
+    return days.read()
 
 
 def _bursts(failures: DataFrame, max_gap_secs: int) -> DataFrame:

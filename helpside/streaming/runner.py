@@ -1,10 +1,10 @@
 """What the streaming jobs share: how they run, and how they keep totals."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from helpside.functions.measures import total, total_poss
 from helpside.sources.tables import KeyedTable
 from helpside.workspace import pin
 
@@ -32,22 +32,21 @@ def drain(
         query.stop()
 
 
-def drain_aggregate(aggregate: DataFrame, folder: str, keys: list[str]) -> DataFrame:
-    """Keep a streaming aggregation in a table, writing only the groups that change."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/result", dict(aggregate.dtypes), keys)
-    drain(aggregate, folder, table.upsert, "update")
-    return table.read()
-
+def add_to_totals(
+    totals: KeyedTable,
+    changes: DataFrame,
+    label: str,
+    combine: Mapping[str, Callable[[str], Column]],
+) -> None:
+    """Merge ``changes`` into the stored totals, once per label.
 
-def add_to_totals(totals: KeyedTable, changes: DataFrame, label: str) -> None:
-    """Add ``changes`` to the stored totals, once per label. Doubles are taken for possessions."""
+    ``combine`` has the aggregate for each column that is not a plain sum.
+    """
+    # Even a replay that changes nothing has to be computed, or the stream's state would miss it.
+    changes = pin(changes)
     if totals.find(label):
         return
-    sums = [
-        (total_poss(name) if dtype == "double" else total(name)).alias(name)
-        for name, dtype in totals.schema.items()
-        if name not in totals.keys
-    ]
-    changes = pin(changes)
+    figures = [name for name in totals.schema if name not in totals.keys]
+    merged = [combine.get(name, F.sum)(name).alias(name) for name in figures]
     before = totals.read_matching(changes, totals.keys)
-    totals.upsert(before.unionByName(changes).groupBy(totals.keys).agg(*sums), label)
+    totals.upsert(before.unionByName(changes).groupBy(totals.keys).agg(*merged), label)

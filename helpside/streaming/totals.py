@@ -28,10 +28,8 @@ _USAGE_TOTALS = {
     "poss": "double",
     **dict.fromkeys(("n_files", *_PLAY_COUNTS), "bigint"),
 }
-_BAND_TOTALS = {
-    **dict.fromkeys(DEFENDER_KEY, "string"),
-    **dict.fromkeys((*BAND_POSS, "poss_matched"), "double"),
-}
+_BAND_FIGURES = (*BAND_POSS, "poss_matched")
+_BAND_TOTALS = {**dict.fromkeys(DEFENDER_KEY, "string"), **dict.fromkeys(_BAND_FIGURES, "double")}
 
 
 def _usage_contribution(file_rows: DataFrame, sign: int) -> DataFrame:
@@ -56,7 +54,7 @@ def maintain_attacker_usage(
         replaced = files.read_matching(added, FILE_KEY)
         changes = _usage_contribution(added, 1).unionByName(_usage_contribution(replaced, -1))
         # The totals go first: until they are stored, a replay must still find the old files.
-        add_to_totals(totals, changes, label)
+        add_to_totals(totals, changes, label, {"poss": total_poss})
         files.upsert(added, label)
 
     drain(batches, folder, update)
@@ -80,8 +78,8 @@ def maintain_band_possessions(
 
     # The join runs per micro-batch because a stream-static join cannot spread a star attacker.
     def update(arrived: DataFrame, label: str) -> None:
-        matched = matched_rows(arrived, roster, "height_in")
-        add_to_totals(totals, band_totals(matched, rules), label)
+        changes = band_totals(matched_rows(arrived, roster, "height_in"), rules)
+        add_to_totals(totals, changes, label, dict.fromkeys(_BAND_FIGURES, total_poss))
 
     drain(rows.select(*PAIR_KEY, "poss"), folder, update)
     return totals.read().withColumn("qualified", qualifies(rules))

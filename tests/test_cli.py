@@ -45,6 +45,12 @@ def test_import_resume_and_refresh(inputs, warehouse):
     assert_rows(pending, [("roster", 1), ("defender", 3)])
 
 
+def test_a_new_season_starts_with_its_roster_page(warehouse):
+    main(["work-list", warehouse.root, "https://a.example", "--season", SEASON, "--division", "7"])
+    page = f"/stats/players/bio/?Season={SEASON}&SeasonType=Regular%20Season&Division=7"
+    assert_rows(warehouse.load("work_list"), [("roster", SEASON, 7, f"https://a.example{page}")])
+
+
 def test_validate_ingest_compact_and_publish(spark, inputs, warehouse, capsys):
     main(["import", inputs, warehouse.root])
     main(["validate", warehouse.root])

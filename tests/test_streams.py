@@ -20,10 +20,10 @@ JOBS = {
     "stream_attacker_usage": (["matchup_batches"], "totals"),
     "stream_band_possessions": (["raw_matchups"], "totals"),
     "stream_page_ingest": (["captures"], "attempts"),
-    "stream_fetch_health": (["captures"], "result"),
+    "stream_fetch_health": (["captures"], "windows"),
     "stream_failure_bursts": (["captures"], "failures"),
     "stream_unconfirmed_pages": (["captures", "scrape_logs"], "pages"),
-    "stream_delivery_lag": (["matchup_batches"], "result"),
+    "stream_delivery_lag": (["matchup_batches"], "days"),
 }
 
 
@@ -67,6 +67,16 @@ def test_a_backlog_can_be_taken_a_file_at_a_time(spark, tmp_path, warehouse):
     assert len(warehouse.defender_files.commits()) == 3
 
 
+def test_a_batch_counts_once_even_if_it_first_came_in_a_replayed_run(deliver):
+    job = streams.stream_delivery_lag
+    late, prompt = batch(1, 7, 0, [], arrived_at=at(9000)), batch(2, 7, 0, [entry("Ann")])
+    with stopped_at("days", committed=True):
+        deliver(job, matchup_batches=[late] * 3)
+    deliver(job)
+    found = deliver(job, matchup_batches=[late, prompt])
+    assert_rows(found, [(SEASON, at(0).date(), 2, 1, 1, 1, 9000.0)])
+
+
 def test_a_late_failure_joins_two_bursts(deliver):
     def failures(*times: int) -> list[dict]:
         return [capture(time, time % 2, None) for time in times]
