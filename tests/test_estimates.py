@@ -35,7 +35,7 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark):
         assert found[season][0] == figures[0]
         assert found[season][1:] == pytest.approx(figures[1:], rel=0.03)
     repeated = distinct_counts(rows.union(rows).repartition(3))
-    assert_rows(repeated.drop("n_rows"), distinct_counts(rows).drop("n_rows"))
+    assert_rows(repeated.drop("n_rows"), distinct_counts(rows.coalesce(1)).drop("n_rows"))
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

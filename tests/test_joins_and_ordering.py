@@ -42,10 +42,11 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, labels, no_broadcast
     try:
         joined = lookup(facts, labels, ["key"], "left", stable_order=stable_order)
         per_task = joined.groupBy("key", "label", F.spark_partition_id()).count()
-        largest, n_rows = per_task.agg(F.max("count"), F.sum("count")).first()
+        largest = per_task.agg(F.max("count")).first()[0]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert largest <= 10_000 / 2 and n_rows == 30_000
+    assert largest <= 10_000 / 2
+    assert_rows(joined, facts.join(labels, "key", "left"))
 
 
 def test_lookup_broadcasts_by_measured_size_not_by_estimate(spark, skewed, labels):

@@ -54,7 +54,8 @@ def test_a_replaced_file_takes_its_attackers_with_it(deliver):
     job = streams.stream_attacker_usage
     old = batch(1, 7, 10, [entry("Gone", 4, fga=2), entry("Ann", 0.1, fga=9)])
     deliver(job, matchup_batches=[old])
-    deliver(job, matchup_batches=[batch(2, 7, 20, [entry("Ann", 2, fga=3)] * 2)])
+    with stopped_at("totals"):
+        deliver(job, matchup_batches=[batch(2, 7, 20, [entry("Ann", 2, fga=3)] * 2)])
     late = [old, batch(3, 7, 15, [entry("Late")]), batch(4, 7, 30, [])]
     assert_rows(deliver(job, matchup_batches=late), [(SEASON, "Ann", 1, 4.0, 6.0, 3.0)])
 
