@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once and not again for each element of a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start value to the finishing function, without copying it.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def index_range(start: Column, stop: Column) -> Column:

@@ -25,31 +25,32 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
         raise ValueError("The inner length must lie between 1 and k - 2.")
     last = k - s
 
-    def hash_inner_runs(words: Column) -> Column:
-        def run(word: Column, at: Column) -> Column:
-            return F.xxhash64(word, *[F.get(words, at + offset) for offset in range(1, s)])
-
-        return F.transform(words, run)
+    def hash_inner_runs(hashes: Column) -> Column:
+        runs = hashes
+        for offset in range(1, s):
+            runs = F.zip_with(runs, _shifted(hashes, offset), lambda a, b: F.xxhash64(a, b))
+        return runs
 
     def choose(inner: Column) -> Column:
-        def is_closed(at: Column) -> Column:
-            inside = F.array(*[F.get(inner, at + offset) for offset in range(1, last)])
-            return F.least(F.get(inner, at), F.get(inner, at + last)) <= F.array_min(inside)
-
         def anchor(at: Column) -> Column:
             covering = [F.get(inner, at + offset) for offset in (*range(0, last, s), last)]
             return F.struct((at - (k - 1)).alias("position"), F.xxhash64(*covering).alias("hash"))
 
         n_runs = F.when(F.size(inner) > 2 * (k - 1), F.size(inner) - (k - 1)).otherwise(0)
-        return F.transform(F.filter(index_range(F.lit(0), n_runs), is_closed), anchor)
+        runs = index_range(F.lit(0), n_runs)
+        at_edges, overall = _lesser(inner, last), _sliding_minima(inner, last + 1)
+        is_closed = F.zip_with(at_edges, overall, lambda a, b: a == b)
+        closed = let(is_closed, lambda flags: F.filter(runs, lambda at: F.get(flags, at)))
+        return F.transform(closed, anchor)
 
     padding = F.array_repeat(F.lit(" "), k - 1)
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
-    return let(let(F.concat(padding, words, padding), hash_inner_runs), choose)
+    hashes = F.transform(F.flatten(F.array(padding, words, padding)), lambda word: F.xxhash64(word))
+    return let(let(hashes, hash_inner_runs), choose)
 
 
 def fingerprint(text: Column, k: int = 8, s: int = 2) -> Column:
-    """The anchors of ``text`` as one string of hexadecimal numbers, separated by spaces.
+    """The anchors of ``text`` as a string of distinct hexadecimal numbers, separated by spaces.
 
     Each number is ``k`` times 36 bits of an anchor's hash, plus its distance from the anchor
     before. So it also says where the anchor stands, in a way that survives moving the passage.
@@ -58,21 +59,23 @@ def fingerprint(text: Column, k: int = 8, s: int = 2) -> Column:
     def spell(found: Column) -> Column:
         def number(anchor: Column, at: Column) -> Column:
             distance = anchor["position"] - F.coalesce(F.get(found, at - 1)["position"], F.lit(-k))
-            return F.hex(F.shiftrightunsigned(anchor["hash"], 28) * k + distance)
+            return F.shiftrightunsigned(anchor["hash"], 28) * k + distance
 
-        return F.array_join(F.transform(found, number), " ")
+        numbers = F.array_distinct(F.transform(found, number))
+        return F.array_join(F.transform(numbers, lambda each: F.hex(each)), " ")
 
     return let(anchors(text, k, s), spell)
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of two fingerprints' distinct anchors that match in content and in spacing.
+    """The share of two fingerprints' anchors that match in content and in spacing.
 
     It is 1 for equal fingerprints, also for two empty ones, and 0 if they have nothing in common.
     """
 
     def jaccard(both: Column) -> Column:
-        return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1]))
+        common, sizes = F.array_intersect(both[0], both[1]), F.size(both[0]) + F.size(both[1])
+        return let(F.size(common), lambda overlap: overlap / (sizes - overlap))
 
     return let(F.array(F.split(first, " "), F.split(second, " ")), jaccard)
 
@@ -84,3 +87,20 @@ def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
     whatever their ids; that of a null, empty or blank text is the empty string.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), k, s))
+
+
+def _shifted(values: Column, offset: int) -> Column:
+    return F.slice(values, offset + 1, F.size(values))
+
+
+def _lesser(values: Column, offset: int) -> Column:
+    """The smaller of each value and the one ``offset`` places on."""
+    return F.zip_with(values, _shifted(values, offset), lambda a, b: F.least(a, b))
+
+
+def _sliding_minima(values: Column, width: int) -> Column:
+    """The smallest of the ``width`` values from each place on, by doubling."""
+    if width == 1:
+        return values
+    halves = _sliding_minima(values, (width + 1) // 2)
+    return let(halves, lambda minima: _lesser(minima, width // 2))

@@ -1,3 +1,4 @@
+from functools import reduce
 from itertools import pairwise
 
 import pytest
@@ -16,7 +17,8 @@ def test_anchors_are_the_runs_whose_smallest_part_is_at_an_edge(spark, k, s):
     text = words(0, 200) + ["same"] * 12 + words(1, 20)
     padded = [" "] * (k - 1) + text + [" "] * (k - 1)
     runs = spark.createDataFrame([padded[at : at + s] for at in range(len(padded) - s + 1)])
-    inner = [row[0] for row in runs.select(F.xxhash64(*runs.columns)).collect()]
+    hashes = reduce(F.xxhash64, map(F.xxhash64, runs.columns))
+    inner = [row[0] for row in runs.select(hashes).collect()]
     expected = [
         at - (k - 1)
         for at in range(len(padded) - k + 1)
