@@ -1,10 +1,12 @@
 """How far each defender's ranks would move if the season were played again."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure, shuffle_partitions
@@ -34,7 +36,8 @@ def rank_intervals(
     n_chunks = F.ceil(F.col("poss_matched") / _POSS_PER_CHUNK).alias("n_chunks")
     qualified = league.ranked_defenders.where(qualifies(league.rules))
     ranked = measure(qualified.select(*DEFENDER_KEY, *_SCORES.values(), n_chunks))
-    sums = _redrawn_sums(_chunks(league, ranked, seed), replicates)
+    chunks = _with_quotas(_chunks(league, ranked, seed), ranked, replicates, seed)
+    sums = _redrawn_sums(chunks, replicates)
     both = F.posexplode(_scores(league.rules)).alias("score", "values")
     scores = sums.select(*DEFENDER_KEY, both)
     grouped = pin(scores.withColumn("group", F.concat_ws("/", "season", "score")))
@@ -53,8 +56,7 @@ def rank_intervals(
 def _chunks(league: League, ranked: Measured, seed: int) -> DataFrame:
     """The matched rows of ranked defenders as sorted arrays, each with a ``seed`` of its own.
 
-    Any real defender fits in one chunk. A larger one is split at random and each chunk redraws its
-    own number of rows, which at that size gives practically the same spread.
+    Any real defender fits in one chunk. A larger one is split, so that no task holds all its rows.
     """
     matched = matched_rows(league.raw_matchups, league.attackers, "adj_usg", "height_in")
     band = F.coalesce(band_number(league.rules), F.lit(-1))
@@ -64,14 +66,47 @@ def _chunks(league: League, ranked: Measured, seed: int) -> DataFrame:
     ).count()
     defenders = ranked.select(*DEFENDER_KEY, "n_chunks")
     chunk = F.pmod(F.xxhash64(*row), F.col("n_chunks"))
+    n_rows = F.sum("count").alias("n_rows")
     return (
         lookup(counted, defenders, DEFENDER_KEY, key_source=league.raw_matchups)
         .withColumn("seed", F.xxhash64(F.lit(seed), *DEFENDER_KEY, chunk))
         # Redrawing is far more work than the size of the rows suggests, so keep every task.
         .repartition(shuffle_partitions(matched.sparkSession), "seed")
         .groupBy("seed", *DEFENDER_KEY, "n_chunks")
-        .agg(F.sort_array(F.collect_list(F.struct(*row, "count"))).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct(*row, "count"))).alias("rows"), n_rows)
+    )
+
+
+def _with_quotas(chunks: DataFrame, ranked: Measured, replicates: int, seed: int) -> DataFrame:
+    """Add how many of a split defender's draws fall on each chunk in each replicate; else null.
+
+    These ``quotas`` are multinomial in the chunks' sizes, so drawing uniformly within the chunks
+    then equals drawing uniformly from all rows. Each chunk in turn takes a binomial share of the
+    draws that are left, for which only the sizes pass through a task.
+    """
+    is_split = F.col("n_chunks") > 1
+    if ranked.rows.where(is_split).isEmpty():
+        return chunks.withColumn("quotas", F.lit(None).cast("array<bigint>"))
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows_left = 0
+        for batch in batches:
+            quotas = []
+            for chunk in batch.to_pylist():
+                if not rows_left:
+                    random = np.random.default_rng(chunk["own_seed"] % 2**64)
+                    rows_left, draws_left = chunk["in_all"], np.full(replicates, chunk["in_all"])
+                quotas.append(random.binomial(draws_left, chunk["n_rows"] / rows_left))
+                rows_left, draws_left = rows_left - chunk["n_rows"], draws_left - quotas[-1]
+            yield pa.record_batch({"seed": batch["seed"], "quotas": pa.array(quotas)})
+
+    chunks = pin(chunks)
+    sizes = chunks.where(is_split).select(
+        "seed", "n_rows", F.xxhash64(F.lit(seed), *DEFENDER_KEY).alias("own_seed")
     )
+    totalled = sizes.withColumn("in_all", F.sum("n_rows").over(Window.partitionBy("own_seed")))
+    in_turn = totalled.sortWithinPartitions("own_seed", "seed")
+    return chunks.join(in_turn.mapInArrow(share_out, "seed long, quotas array<long>"), "seed", "left")
 
 
 def _redrawn_sums(chunks: DataFrame, replicates: int) -> DataFrame:
@@ -79,20 +114,20 @@ def _redrawn_sums(chunks: DataFrame, replicates: int) -> DataFrame:
     n_bands = len(BAND_NAMES)
 
     @F.arrow_udf("array<double>")
-    def redraw(seeds: pa.Array, rows: pa.Array) -> pa.Array:
+    def redraw(seeds: pa.Array, rows: pa.Array, quotas: pa.Array) -> pa.Array:
         poss, usage, band, copies = (field.to_numpy() for field in rows.flatten().flatten())
         in_band = band[:, None] == np.arange(n_bands)
         figures = poss[:, None] * np.column_stack([np.ones_like(poss), usage, in_band])
         bounds = rows.offsets.to_numpy() - rows.offsets[0].as_py()
-        sums = []
-        for seed, part in zip(seeds.to_numpy().view(np.uint64), map(slice, bounds, bounds[1:])):
+        sums, parts = [], map(slice, bounds, bounds[1:])
+        for seed, part, quota in zip(seeds.to_numpy().view(np.uint64), parts, quotas.to_pylist()):
             n_rows = copies[part].sum()
             random = np.random.default_rng(seed)
-            drawn = random.multinomial(n_rows, copies[part] / n_rows, replicates)
+            drawn = random.multinomial(quota or n_rows, copies[part] / n_rows, replicates)
             sums.append((drawn.astype(float) @ figures[part]).ravel())
         return pa.array(sums, pa.list_(pa.float64()))
 
-    drawn = chunks.select(*DEFENDER_KEY, "n_chunks", redraw("seed", "rows").alias("sums"))
+    drawn = chunks.select(*DEFENDER_KEY, "n_chunks", redraw("seed", "rows", "quotas").alias("sums"))
     added_up = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
     split = drawn.where(F.col("n_chunks") > 1).groupBy(DEFENDER_KEY).agg(added_up)
     return drawn.where(F.col("n_chunks") == 1).drop("n_chunks").union(split)

@@ -123,18 +123,18 @@ def short_files(raw_matchups: DataFrame, min_rows: int = MIN_FILE_ROWS) -> DataF
     return files.where(F.col("n_rows") < min_rows)
 
 
-def copied_files(raw_matchups: DataFrame, min_rows: int = 3) -> DataFrame:
+def copied_files(raw_matchups: DataFrame) -> DataFrame:
     """The files whose lines equal those of another defender's file of that season.
 
     That happens when a browser still shows the previous player's page. Files with equal lines
-    share a ``group_slug``, their lowest. Very short files can be equal by chance and are left out.
+    share a ``group_slug``, their lowest. ``n_rows`` shows which are short enough for a coincidence.
     """
     # A sum of line hashes ignores their order and needs no file in one piece.
     line = row_hash(PAGE).cast("decimal(20,0)")
     files = pin(
-        raw_matchups.groupBy(FILE_KEY)
-        .agg(F.count("*").alias("n_rows"), F.sum(line).alias("content"))
-        .where(F.col("n_rows") >= min_rows)
+        raw_matchups.groupBy(FILE_KEY).agg(
+            F.count("*").alias("n_rows"), F.sum(line).alias("content")
+        )
     )
     same_lines = ["season", "n_rows", "content"]
     groups = files.groupBy(same_lines).agg(

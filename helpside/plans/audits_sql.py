@@ -27,7 +27,7 @@ MISFILED_DEFENDER_FILES = f"""
 WITH files AS (
     SELECT season, defender_slug, count(*) AS n_rows,
            list_sort(list(struct_pack({", ".join(PAGE)}))) AS lines
-    FROM raw_matchups GROUP BY ALL HAVING count(*) >= 3)
+    FROM raw_matchups GROUP BY ALL)
 SELECT season, defender_slug, n_rows, min(defender_slug) OVER same AS group_slug,
        count(*) OVER same AS n_files
 FROM files WINDOW same AS (PARTITION BY season, lines) QUALIFY n_files > 1"""

@@ -106,6 +106,20 @@ def test_intervals_repeat_exactly_also_for_a_defender_in_many_chunks(spark):
     assert_rows(rank_intervals(shuffled), map(tuple, first), tolerance=0)
 
 
+@pytest.mark.parametrize("n_rows", [2, 30])
+def test_a_defender_in_many_chunks_is_redrawn_from_all_their_rows(spark, n_rows):
+    roster = [listing(f"p{n}", n) for n in range(41)]
+    rows = [matchup(f"p{n}", f"p{n}", 100, fga=10 * n) for n in range(1, 40)]
+    # The large defender faces attackers with a usage of about 0 and 40; all others lie in between.
+    shots = round(40 * (30_000 * n_rows / 2) ** 0.5 / (n_rows / 2))
+    rows += [matchup(f"p{n % 2 * 40}", "p0", 30_000 + n, fga=n % 2 * shots) for n in range(n_rows)]
+    season = league(spark, roster, rows)
+    found = rank_intervals(season, replicates=1000).where("player = 'p0'").first()
+    wanted = bootstrap_by_hand(enriched_matchups(season.matchups, season.attackers).toPandas())
+    assert [found[name] for name in BOUNDS] == pytest.approx(list(wanted.loc["p0"]), abs=0.05)
+    assert found.usage_high - found.usage_low > 0.2
+
+
 def test_defenders_with_a_single_row_keep_their_ranks(spark):
     roster = [listing(f"p{n}", n, None if n == 1 else 70 + n) for n in range(5)]
     rows = [matchup(f"p{n}", f"p{n - 1}", 100, fga=min(n, 3)) for n in range(1, 5)]

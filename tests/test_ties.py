@@ -70,3 +70,10 @@ def test_files_differ_when_a_null_and_a_value_trade_places(spark):
     rows = [matchup("Ann", "Bo", defender_slug=n, ast=a, tov=t) for n, (a, t) in figures.items()]
     found = copied_files(table(spark, "raw_matchups", rows * 3))
     assert_rows(found.select("defender_slug", "group_slug"), [(1, 1), (3, 1)])
+
+
+def test_files_of_one_or_two_lines_are_compared_too(spark):
+    files = {1: ["Ann"], 2: ["Ann"], 3: ["Ann", "Cy"], 4: ["Cy", "Ann"], 5: ["Ann", "Ann"]}
+    rows = [matchup(name, "Bo", defender_slug=slug) for slug in files for name in files[slug]]
+    found = copied_files(table(spark, "raw_matchups", rows)).drop("season")
+    assert_rows(found, [(1, 1, 1, 2), (2, 1, 1, 2), (3, 2, 3, 2), (4, 2, 3, 2)])
