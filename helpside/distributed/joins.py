@@ -4,7 +4,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -16,7 +17,6 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 # A key is hot if it would fill this share of an average shuffle partition by itself.
 _HOT_SHARE = 0.1
-_MAX_HOT_KEYS = 1000
 # Salts land in partitions at random; several per partition even that out.
 _SALTS_PER_PARTITION = 4
 # A table with more than this per partition is sorted, which can spill, instead of hashed.
@@ -46,16 +46,16 @@ class Measured:
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Pin ``rows``, and count them and the bytes they take in memory."""
-    pinned = pin(rows)
+    """Pin ``rows``, and count them and the bytes they take in memory on the way."""
     variable = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
     ]
     width = add_all([F.lit(8 * (len(rows.columns) + 1)), *variable])
-    [(n_rows, n_bytes)] = pinned.agg(F.count("*"), total(width)).collect()
-    return Measured(pinned, n_rows, n_bytes)
+    size = Observation()
+    pinned = pin(rows.observe(size, F.count("*").alias("n_rows"), total(width).alias("n_bytes")))
+    return Measured(pinned, **size.get)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -106,20 +106,24 @@ def lookup(
     if not hot_hashes:
         return facts.join(table.rows.hint(strategy), keys, how)
 
+    hot = facts.sparkSession.createDataFrame(pa.table({"_hot": hot_hashes}))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot")
+
     # Salting by position also spreads identical rows, and a retried task repeats it.
     position = F.monotonically_increasing_id() if stable_order else F.spark_partition_id()
-    hot, n_salts = key_hash.isin(hot_hashes), _SALTS_PER_PARTITION * partitions
-    salt = F.when(hot, position % n_salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot, n_salts - 1).otherwise(0))
-    copies = table.rows.withColumn("_salt", F.explode(every_salt)).hint(strategy)
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    n_salts = F.when(F.isnull("_hot"), 1).otherwise(_SALTS_PER_PARTITION * partitions)
+    copies = salted(table.rows, F.explode(F.sequence(F.lit(0), n_salts - 1))).hint(strategy)
+    return salted(facts, position % n_salts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: Column, partitions: int) -> list[int]:
-    """The heaviest values of a non-null key. Any beyond the limit holds under 0.1% of the rows."""
+    """All hot values of a non-null key. By their size there can be only a few per partition."""
     counts = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key")
     ranked = counts.count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    heaviest = ranked.limit(_MAX_HOT_KEYS + 1).collect()
+    heaviest = ranked.limit(round(partitions / _HOT_SHARE) + 1).collect()
     if not heaviest:
         return []
     (_, sampled), *keys = heaviest

@@ -42,12 +42,12 @@ class League:
     @cached_property
     def players(self) -> DataFrame:
         """One row per season and rostered name."""
-        return rostered_players(self.raw_roster)
+        return self.roster.rows
 
     @cached_property
     def roster(self) -> Measured:
-        """``players``, ready to be joined to matchup rows."""
-        return measure(self.players)
+        """``players``, computed once and ready to be joined to matchup rows."""
+        return measure(rostered_players(self.raw_roster))
 
     @cached_property
     def attackers(self) -> Measured:

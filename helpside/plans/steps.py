@@ -23,6 +23,11 @@ def _table_rows(spark: SparkSession, data_dir: str, column: str, name: str) -> D
     return exploded.where(F.col("position").isNotNull())
 
 
+def _opponent_mean(league: League, column: str, name: str) -> DataFrame:
+    matched = profiles.matched_rows(league.raw_matchups, league.roster, column)
+    return matched.groupBy(DEFENDER_KEY).agg(measures.weighted_mean(column).alias(name))
+
+
 def _roster_fields(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     texts = pages.roster_texts(read_documents(spark, data_dir, "captures"))
     numbers = pages.roster_numbers()
@@ -196,12 +201,12 @@ def weighted_opponent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_opponent_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """The possession-weighted mean height of every defender's opponents."""
-    return League.load(spark, data_dir).defenders.select(*DEFENDER_KEY, "height")
+    return _opponent_mean(League.load(spark, data_dir), "height_in", "height")
 
 
 def weighted_opponent_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The possession-weighted mean weight of every defender's opponents."""
-    return League.load(spark, data_dir).defenders.select(*DEFENDER_KEY, "weight")
+    return _opponent_mean(League.load(spark, data_dir), "weight_lb", "weight")
 
 
 def mask_small_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import lookup, measure
+from helpside.distributed.joins import hot_keys, lookup, measure
 from helpside.distributed.ordering import (
     approx_percentile_ranks,
     exact_medians,
@@ -49,10 +49,26 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, labels, no_broadcast
     assert_rows(joined, facts.join(labels, "key", "left"))
 
 
+def test_lookup_salts_every_one_of_over_a_thousand_hot_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "256")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = session.range(1100 * 7000, numPartitions=8).select((F.col("id") % 1100).alias("key"))
+    assert sorted(hot_keys(facts, F.col("key"), 256)) == list(range(1100))
+
+    few = session.range(1100 * 16, numPartitions=16).select((F.col("id") % 1100).alias("key"))
+    table = session.range(1100).select(F.col("id").alias("key"), F.hex("id").alias("label"))
+    joined = lookup(few, table, ["key"], key_source=facts)
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.groupby("key").task.nunique().min() > 1
+    assert_rows(placed[["key", "label"]].itertuples(index=False), few.join(table, "key"))
+
+
 def test_lookup_broadcasts_by_measured_size_not_by_estimate(spark, skewed, labels):
     wide = measure(labels.withColumn("label", F.repeat(F.lit("x"), 200_000)))
-    assert "Broadcast" in plan_of(lookup(skewed, labels, ["key"], "left"))
-    assert "Broadcast" not in plan_of(lookup(skewed, wide, ["key"], "left"))
+    broadcast_labels = re.compile(r"BroadcastExchange\nInput .*label")
+    assert broadcast_labels.search(plan_of(lookup(skewed, labels, ["key"], "left")))
+    assert not broadcast_labels.search(plan_of(lookup(skewed, wide, ["key"], "left")))
 
 
 def test_lookup_refuses_joins_that_copies_of_the_table_would_falsify(skewed, labels):
