@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 from helpside.distributed.joins import lookup
 from helpside.jobs.publish import publish_stored
 from helpside.operators.batches import file_rows
-from helpside.operators.captures import assess_pages, newest_rosters, plan_writes, work_list
+from helpside.operators.captures import (
+    assess_pages,
+    assess_roster_pages,
+    newest_rosters,
+    plan_writes,
+    roster_outcomes,
+    work_list,
+)
 from helpside.operators.pages import parse_defender_pages, roster_records
 from helpside.rules import DEFAULT_RULES, MAX_ATTEMPTS, Rules
 from helpside.schemas import FILE_KEY, FILE_ORIGIN, ROSTER_KEY, with_origin
@@ -20,6 +28,14 @@ from helpside.sources.warehouse import Warehouse
 from helpside.workspace import concurrently, pin, stage
 
 
+class _Mode(NamedTuple):
+    """How pages get their ``from_scratch``, and how the files that they give are stored."""
+
+    mark: Callable[[DataFrame], DataFrame]
+    write: Callable[[DataFrame], object]
+    max_attempts: int
+
+
 def write_work_list(
     warehouse: Warehouse,
     raw_roster: DataFrame,
@@ -46,8 +62,19 @@ def parse_rosters(captures: DataFrame) -> DataFrame:
 
 
 def ingest_rosters(warehouse: Warehouse, captures: DataFrame, seasons: Seasons = None) -> None:
-    """Replace each roster that has a good page, and quarantine the malformed rows."""
-    _store_rosters(warehouse, parse_rosters(in_seasons(captures, seasons)), seasons)
+    """Replace each roster that has a good page, and quarantine failed pages and malformed rows."""
+    captures = in_seasons(captures, seasons)
+    _store_rosters(warehouse, captures, parse_rosters(captures), seasons)
+
+
+def audit_roster_pages(
+    warehouse: Warehouse, captures: DataFrame, raw_roster: DataFrame, seasons: Seasons = None
+) -> DataFrame:
+    """Quarantine the roster pages without a record, and return what ingesting each would do."""
+    captures = in_seasons(captures, seasons)
+    assessed = pin(assess_roster_pages(captures, roster_records(captures)))
+    _quarantine_roster_pages(warehouse, assessed, seasons)
+    return roster_outcomes(assessed, raw_roster)
 
 
 def ingest(
@@ -66,7 +93,9 @@ def ingest(
     def with_mode(pages: DataFrame) -> DataFrame:
         return pages.withColumn("from_scratch", F.lit(from_scratch))
 
-    return _ingest(warehouse, captures, seasons, with_mode, max_attempts)
+    store = warehouse.defender_files
+    mode = _Mode(with_mode, store.upsert if from_scratch else store.insert, max_attempts)
+    return _ingest(warehouse, captures, seasons, mode)
 
 
 def replay(
@@ -82,16 +111,11 @@ def replay(
         modes = runs.select("run_id", "from_scratch")
         return lookup(pages, modes, ["run_id"], "left").fillna({"from_scratch": False})
 
-    return _ingest(warehouse, captures, seasons, with_mode, max_attempts)
+    mode = _Mode(with_mode, warehouse.defender_files.upsert, max_attempts)
+    return _ingest(warehouse, captures, seasons, mode)
 
 
-def _ingest(
-    warehouse: Warehouse,
-    captures: DataFrame,
-    seasons: Seasons,
-    with_mode: Callable[[DataFrame], DataFrame],
-    max_attempts: int,
-) -> DataFrame:
+def _ingest(warehouse: Warehouse, captures: DataFrame, seasons: Seasons, mode: _Mode) -> DataFrame:
     captures = in_seasons(captures, seasons)
     records, pages = concurrently(
         warehouse.spark,
@@ -100,39 +124,41 @@ def _ingest(
     )
     _, plan = concurrently(
         warehouse.spark,
-        lambda: _store_rosters(warehouse, records, seasons),
-        lambda: _store_files(warehouse, records, pages, seasons, with_mode, max_attempts),
+        lambda: _store_rosters(warehouse, captures, records, seasons),
+        lambda: _store_files(warehouse, records, pages, seasons, mode),
     )
     return plan
 
 
-def _store_rosters(warehouse: Warehouse, records: DataFrame, seasons: Seasons) -> None:
+def _store_rosters(
+    warehouse: Warehouse, captures: DataFrame, records: DataFrame, seasons: Seasons
+) -> None:
     malformed = records.where(F.col("status") != "ok").select(
         "season", "division_id", "capture_id", "row_no", "status", "bad_values"
     )
     warehouse.rosters.upsert(newest_rosters(records))
     warehouse.save("quarantine/roster_rows", malformed, seasons)
+    _quarantine_roster_pages(warehouse, assess_roster_pages(captures, records), seasons)
+
+
+def _quarantine_roster_pages(warehouse: Warehouse, assessed: DataFrame, seasons: Seasons) -> None:
+    warehouse.save("quarantine/roster_pages", assessed.where(F.col("status") != "ok"), seasons)
 
 
 def _store_files(
-    warehouse: Warehouse,
-    records: DataFrame,
-    pages: DataFrame,
-    seasons: Seasons,
-    with_mode: Callable[[DataFrame], DataFrame],
-    max_attempts: int,
+    warehouse: Warehouse, records: DataFrame, pages: DataFrame, seasons: Seasons, mode: _Mode
 ) -> DataFrame:
     store = warehouse.defender_files
     # Pages are chosen by their few small columns, so their rows are moved only once.
-    assessed = pin(assess_pages(pages, records, max_attempts))
+    assessed = pin(assess_pages(pages, records, mode.max_attempts))
     usable = F.col("status") == "usable"
-    plan = pin(plan_writes(with_mode(assessed.where(usable)), store.stored_keys(seasons)))
+    plan = pin(plan_writes(mode.mark(assessed.where(usable)), store.stored_keys(seasons)))
     saved = plan.where(F.col("n_writes") > 0).withColumnRenamed("fetched_at", "saved_at")
     skipped = plan.where(F.col("n_writes") == 0).select(FILE_KEY)
     files = pages.select("capture_id", "entries").join(saved, "capture_id")
 
     def save_files() -> None:
-        store.upsert(with_origin(file_rows(files, "capture_id"), FILE_ORIGIN))
+        mode.write(with_origin(file_rows(files, "capture_id"), FILE_ORIGIN))
         warehouse.save("reports/saved_pages", saved, seasons)
 
     concurrently(

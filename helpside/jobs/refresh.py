@@ -1,27 +1,40 @@
 """Merge newly fetched defender files into the store, and keep the stats in step with it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from helpside.distributed.joins import lookup
 from helpside.jobs.publish import publish_stats
-from helpside.operators.batches import (
-    file_rows,
-    newer_than_stored,
-    unapplied_batches,
-    version_columns,
-)
+from helpside.operators.batches import file_rows, newer_than_stored, unapplied_batches
 from helpside.rules import DEFAULT_RULES, Rules
-from helpside.schemas import FILE_ORIGIN, with_origin
+from helpside.schemas import FILE_KEY, FILE_ORIGIN, ROSTER_KEY, ROSTER_ORIGIN, with_origin
 from helpside.sources.inputs import seasons_of
-from helpside.sources.tables import KeyedTable
-from helpside.sources.warehouse import Warehouse
+from helpside.sources.tables import COMPACTION, KeyedTable
+from helpside.sources.warehouse import IMPORT, Warehouse
 
 # A stats commit is labelled with the last commit of the defender store that it has taken in.
 _BUILT_FROM = "files-"
 
 
+def adopt_tables(warehouse: Warehouse, raw_roster: DataFrame, raw_matchups: DataFrame) -> None:
+    """Import into each raw store that has had no import yet, whatever else was written to it.
+
+    What other jobs have stored stays: every roster, and every file saved later than the given one.
+    """
+    rosters, files = warehouse.rosters, warehouse.defender_files
+    if not rosters.find(IMPORT):
+        absent = lookup(raw_roster, rosters.stored_keys(), ROSTER_KEY, "left_anti")
+        rosters.insert(with_origin(absent, ROSTER_ORIGIN), IMPORT)
+    if not files.find(IMPORT):
+        given = raw_matchups.groupBy(FILE_KEY).agg(F.max("saved_at").alias("given_at"))
+        later = files.versions().join(given, FILE_KEY).where(F.col("saved_at") > F.col("given_at"))
+        adopted = lookup(raw_matchups, later.select(FILE_KEY), FILE_KEY, "left_anti")
+        files.upsert(with_origin(adopted, FILE_ORIGIN), IMPORT)
+
+
 def winning_rows(store: KeyedTable, batches: DataFrame) -> DataFrame:
     """The rows of the batches that are newer than the files in ``store``."""
-    versions = store.summarize(*version_columns(), seasons=seasons_of(batches))
+    versions = store.versions(seasons_of(batches))
     return with_origin(file_rows(newer_than_stored(batches, versions), "batch_id"), FILE_ORIGIN)
 
 
@@ -44,7 +57,13 @@ def refresh_stats(
     refreshes = warehouse.stats.commits(f"{_BUILT_FROM}*")
     taken_in = int(refreshes[-1].label.removeprefix(_BUILT_FROM)) if refreshes else 0
     pending = [commit for commit in store.commits() if commit.number > taken_in]
-    seasons = sorted(set().union(*(store.season_folders(commit.folder) for commit in pending)))
+    # A compaction changes nothing, unless it is all that is left of commits removed since.
+    changes = [
+        commit
+        for due, commit in enumerate(pending, taken_in + 1)
+        if commit.label != COMPACTION or commit.number != due
+    ]
+    seasons = sorted(set().union(*(store.season_folders(commit.folder) for commit in changes)))
     if seasons:
         label = f"{_BUILT_FROM}{pending[-1].number}"
         rows = warehouse.rows_to_publish(seasons)

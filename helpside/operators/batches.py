@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helpside.distributed.ordering import first_per_group, running_max, running_sum
 from helpside.functions.hashing import row_hash
 from helpside.functions.times import time_slot
-from helpside.schemas import FILE_KEY, PAGE, RAW_MATCHUPS
+from helpside.schemas import FILE_KEY, FILE_VERSION, PAGE, RAW_MATCHUPS
 from helpside.workspace import pin
 
 # A file's history is put in order one stretch of this many seconds at a time.
@@ -40,7 +40,7 @@ def archive(raw_matchups: DataFrame, batches: DataFrame) -> DataFrame:
 
 def version_columns() -> list[Column]:
     """Aggregates that give the version of a stored file from its rows."""
-    return [F.max("saved_at").alias("stored_at"), F.max("batch_id").alias("stored_batch_id")]
+    return [F.max(name).alias(name) for name in FILE_VERSION]
 
 
 def newer_than_stored(batches: DataFrame, stored_versions: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ def newer_than_stored(batches: DataFrame, stored_versions: DataFrame) -> DataFra
         | (F.col("saved_at") > F.col("stored_at"))
         | (same_time & (F.col("batch_id") > F.col("stored_batch_id")))
     )
-    compared = newest_batches(batches).join(stored_versions, FILE_KEY, "left")
+    names = {"saved_at": "stored_at", "batch_id": "stored_batch_id"}
+    stored = stored_versions.withColumnsRenamed(names)
+    compared = newest_batches(batches).join(stored, FILE_KEY, "left")
     return compared.where(newer).select(batches.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helpside.distributed.joins import lookup
 from helpside.distributed.ordering import first_per_group
 from helpside.functions.urls import defender_url, roster_url
-from helpside.operators.pages import count_body_rows, defender_pages, shows_table
+from helpside.operators.pages import count_body_rows, defender_pages, roster_pages, shows_table
 from helpside.rules import MAX_ATTEMPTS, MIN_FILE_ROWS
 from helpside.schemas import FILE_KEY, ROSTER_KEY, ROSTER_STORE
 from helpside.workspace import pin
@@ -56,6 +56,34 @@ def newest_rosters(records: DataFrame) -> DataFrame:
     return good.where(F.col("page") == 1).select(*ROSTER_STORE)
 
 
+def assess_roster_pages(captures: DataFrame, records: DataFrame) -> DataFrame:
+    """Per roster capture: its good and dropped records, and a ``status`` that says why it has none."""
+    is_good = F.col("status") == "ok"
+    counts = records.groupBy("capture_id").agg(
+        F.count_if(is_good).alias("n_records"), F.count_if(~is_good).alias("n_dropped")
+    )
+    failure = F.when(F.isnull("html"), "no_html").when(~shows_table(), "no_table")
+    pages = roster_pages(captures).select(
+        "capture_id", "run_id", *ROSTER_KEY, "fetched_at", failure.alias("status")
+    )
+    outcome = F.when(F.col("n_records") > 0, "ok").otherwise("no_records")
+    counted = pages.join(counts, "capture_id", "left").fillna(0, ["n_records", "n_dropped"])
+    return counted.withColumn("status", F.coalesce("status", outcome))
+
+
+def roster_outcomes(assessed: DataFrame, raw_roster: DataFrame) -> DataFrame:
+    """Add to assessed roster pages whether each ``is_applied``, and the ``roster_state`` after all."""
+    page = F.when(F.col("status") == "ok", F.struct("fetched_at", "capture_id"))
+    chosen = assessed.groupBy(ROSTER_KEY).agg(F.max(page)["capture_id"].alias("applied"))
+    stored = raw_roster.select(*ROSTER_KEY, F.lit(True).alias("is_stored")).distinct()
+    state = F.when(F.isnotnull("applied"), "refreshed").when(F.col("is_stored"), "kept")
+    return lookup(assessed, chosen.join(stored, ROSTER_KEY, "left"), ROSTER_KEY).select(
+        *assessed.drop("fetched_at").columns,
+        F.col("applied").eqNullSafe(F.col("capture_id")).alias("is_applied"),
+        state.otherwise("missing").alias("roster_state"),
+    )
+
+
 def assess_pages(
     pages: DataFrame, records: DataFrame, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:

@@ -68,6 +68,7 @@ def _check_headers(classified: DataFrame) -> DataFrame:
     ).withColumn("header", csv_fields(F.get("lines", 0)))
     status = (
         F.when(F.col("kind") == STRAY, "ignored")
+        .when(F.isnull("file_text"), "hidden")
         .when(header.isNull(), "empty")
         .when(_per_kind(lambda wanted: names_each_once(header, wanted)), "ok")
         .otherwise("bad_header")

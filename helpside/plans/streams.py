@@ -1,12 +1,14 @@
 """The streaming jobs, run over everything that the input tables hold so far.
 
-Given the same ``output_dir`` again, a job handles only the files that have landed since.
+Given the same ``output_dir`` again, a job handles only the files that have landed since. It takes
+them ``files_per_batch`` at a time, so a failure loses no more than that much work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helpside.jobs.refresh import adopt_tables
 from helpside.schemas import DEFENDER_LINE
-from helpside.sources.inputs import read_table, stream_table
+from helpside.sources.inputs import FILES_PER_BATCH, read_table, stream_table
 from helpside.sources.warehouse import Warehouse
 from helpside.streaming import files, monitoring, pages, totals
 
@@ -16,86 +18,116 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
 
 
 def incremental_matchup_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The matchups table that results from converting each arriving defender CSV once."""
-    arriving = stream_table(spark, data_dir, "csv_files")
+    arriving = stream_table(spark, data_dir, "csv_files", files_per_batch)
     return files.append_csv_files(_warehouse(spark, output_dir), arriving)
 
 
 def stream_replace_defender_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The newest version of every defender file that has been delivered."""
-    batches = stream_table(spark, data_dir, "matchup_batches")
+    batches = stream_table(spark, data_dir, "matchup_batches", files_per_batch)
     store = files.maintain_defender_files(_warehouse(spark, output_dir), batches)
     return store.select(*DEFENDER_LINE, "entry_no", "batch_id")
 
 
 def stream_defender_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The stats table, kept current while refreshed defender files stream in."""
     warehouse = _warehouse(spark, output_dir)
-    if not warehouse.defender_files.commits():
-        warehouse.import_defender_files(read_table(spark, data_dir, "raw_matchups"))
-    batches = stream_table(spark, data_dir, "matchup_batches")
-    return files.maintain_stats(warehouse, batches, read_table(spark, data_dir, "raw_roster"))
+    raw_roster = read_table(spark, data_dir, "raw_roster")
+    adopt_tables(warehouse, raw_roster, read_table(spark, data_dir, "raw_matchups"))
+    batches = stream_table(spark, data_dir, "matchup_batches", files_per_batch)
+    return files.maintain_stats(warehouse, batches)
 
 
 def stream_attacker_usage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Attackers' adjusted usage over the current version of every delivered file."""
-    batches = stream_table(spark, data_dir, "matchup_batches")
+    batches = stream_table(spark, data_dir, "matchup_batches", files_per_batch)
     return totals.maintain_attacker_usage(_warehouse(spark, output_dir), batches)
 
 
 def stream_band_possessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each defender's running possessions per height band."""
-    rows = stream_table(spark, data_dir, "raw_matchups")
+    rows = stream_table(spark, data_dir, "raw_matchups", files_per_batch)
     raw_roster = read_table(spark, data_dir, "raw_roster")
     return totals.maintain_band_possessions(_warehouse(spark, output_dir), rows, raw_roster)
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The current good copy of each defender page, and how often the page was tried."""
-    captures = stream_table(spark, data_dir, "captures")
+    captures = stream_table(spark, data_dir, "captures", files_per_batch)
     return pages.maintain_pages(_warehouse(spark, output_dir), captures).drop("entries")
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Fetch volume and failure rate in sliding one-hour windows."""
-    captures = stream_table(spark, data_dir, "captures")
+    captures = stream_table(spark, data_dir, "captures", files_per_batch)
     return monitoring.watch_fetch_health(_warehouse(spark, output_dir), captures)
 
 
 def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The stretches in which a scraper run kept failing."""
-    captures = stream_table(spark, data_dir, "captures")
+    captures = stream_table(spark, data_dir, "captures", files_per_batch)
     return monitoring.watch_failure_bursts(_warehouse(spark, output_dir), captures)
 
 
 def stream_unconfirmed_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The pages that showed a table but were never logged as saved."""
-    captures = stream_table(spark, data_dir, "captures")
-    logs = stream_table(spark, data_dir, "scrape_logs")
+    captures = stream_table(spark, data_dir, "captures", files_per_batch)
+    logs = stream_table(spark, data_dir, "scrape_logs", files_per_batch)
     return monitoring.watch_unconfirmed_pages(_warehouse(spark, output_dir), captures, logs)
 
 
 def stream_delivery_lag(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per season and day, how many files were delivered and how late."""
-    batches = stream_table(spark, data_dir, "matchup_batches")
+    batches = stream_table(spark, data_dir, "matchup_batches", files_per_batch)
     return monitoring.watch_delivery_lag(_warehouse(spark, output_dir), batches)

@@ -75,6 +75,14 @@ ROSTER_FILE_FIELDS = (
     Field("weight", "int", "weight"),
 )
 
+# All defender files of a season in one, so each line also says whose file it is from.
+RAW_EXPORT_FIELDS = (
+    *PAGE_FIELDS,
+    Field("defense_player", "string", "DEF_PLAYER"),
+    Field("season", "string", "SEASON"),
+    Field("defender_slug", "bigint", "DEF_SLUG"),
+)
+
 # The three published tables.
 PLAYERS_FIELDS = (
     Field("player", "string", "player"),
@@ -173,3 +181,10 @@ ROSTER_ORIGIN = {"capture_id": "bigint"}
 FILE_ORIGIN = {"capture_id": "bigint", "batch_id": "bigint", "entry_no": "int"}
 ROSTER_STORE = {**RAW_ROSTER, **ROSTER_ORIGIN}
 DEFENDER_STORE = {**RAW_MATCHUPS, **FILE_ORIGIN}
+FILE_VERSION = ["saved_at", "batch_id"]
+
+# Defender files from all sources together, where ``origin`` names the copy within its source.
+CONSOLIDATED = {**RAW_MATCHUPS, "source": "string", "origin": "string"}
+COPY_VERSION = ["saved_at", "source", "origin"]
+
+LOG_FILE_KEY = ["season", "file_path"]

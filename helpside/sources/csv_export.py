@@ -4,15 +4,14 @@ import json
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from helpside.functions.hashing import row_hash
-from helpside.functions.measures import add_all
+from helpside.functions.measures import add_all, total
 from helpside.schemas import Field, ddl, schema_of
 from helpside.sources import filesystem
 from helpside.sources.tables import SeasonTable
-from helpside.workspace import concurrently
 
 # Standard quoting doubles an inner quote, and a name keeps the spaces around it.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,9 +36,15 @@ class CsvExport(SeasonTable):
     # The folders are named by a copy of the season, so that the season stays inside the files.
     folder_key = "for_season"
 
-    def __init__(self, spark: SparkSession, path: str, fields: tuple[Field, ...]):
-        super().__init__(spark, path, schema_of(fields))
-        self.headers = {field.name: field.header for field in fields}
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Sequence[str]]):
+        self.fields = tuple(map(Field._make, fields))
+        self.headers = {field.name: field.header for field in self.fields}
+        super().__init__(spark, path, {**schema_of(self.fields), "season": "string"})
+
+    @property
+    def definition(self) -> dict:
+        """The fields of the files. If the season is not among them, the folders tell it."""
+        return {"fields": self.fields}
 
     def contents(self) -> DataFrame:
         """Per season with rows: the files' header line and numbers of rows and empty fields."""
@@ -51,24 +56,24 @@ class CsvExport(SeasonTable):
         return self.spark.createDataFrame(pa.Table.from_pylist(manifests, _MANIFEST))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        written = Observation()
+        watched = rows.withColumn(self.folder_key, F.col("season")).observe(written, *self._sums())
         public = [F.col(name).alias(header) for name, header in self.headers.items()]
-        files = rows.select(*public, F.col("season").alias(self.folder_key))
+        files = watched.select(*public, self.folder_key)
         files.write.partitionBy(self.folder_key).csv(folder, header=True, emptyValue="", **_DIALECT)
         folders = self.season_folders(folder)
-        for manifest in self._verify(rows, list(folders.values())):
+        for manifest in self._verify(written.get, list(folders.values())):
             path = f"{folders[manifest['season']]}/{_MANIFEST_FILE}"
             filesystem.write_text(self.spark, path, json.dumps(manifest))
 
-    def _verify(self, rows: DataFrame, folders: Sequence[str]) -> list[dict]:
-        """Compare each season's checksums, in one scan of either side, and return the manifests."""
-        expected, found = concurrently(
-            self.spark,
-            lambda: self._summarize(rows.withColumn("header", F.lit(None)), "season"),
-            lambda: self._summarize(self._lines(folders), self.folder_key),
-        )
+    def _verify(self, expected: dict, folders: Sequence[str]) -> list[dict]:
+        """Compare the files with the sums taken while writing them, and return the manifests."""
+        lines = self._lines(folders).groupBy(F.col(self.folder_key).alias("label"), "header")
+        found = lines.agg(*self._sums()).collect()
         data = [summary for summary in found if summary.header is None]
         headers = {summary.header for summary in found} - {None}
-        if sorted(data) != sorted(expected) or headers - {",".join(self.headers.values())}:
+        differ = any(sum(int(row[name]) for row in data) != expected[name] for name in expected)
+        if differ or headers - {",".join(self.headers.values())}:
             raise ExportMismatch(f"The files written to {self.path} differ from the table.")
         return [
             {"season": row.label, "header": header, "n_rows": row.n_rows, "n_empty": row.n_empty}
@@ -76,29 +81,28 @@ class CsvExport(SeasonTable):
             for header in headers
         ]
 
-    def _summarize(self, rows: DataFrame, season: str) -> list[Row]:
+    def _sums(self) -> list[Column]:
         # CSV cannot tell empty text from null.
         values = [
             F.nullif(F.col(name), F.lit("")) if dtype == "string" else F.col(name)
-            for name, dtype in self.schema.items()
+            for name, dtype, _ in self.fields
         ]
-        summaries = rows.groupBy(F.col(season).alias("label"), "header").agg(
+        return [
             F.count("*").alias("n_rows"),
-            F.sum(add_all(value.isNull().cast("int") for value in values)).alias("n_empty"),
-            F.sum(row_hash(values).cast("decimal(20,0)")).alias("checksum"),
-        )
-        return summaries.collect()
+            total(add_all(value.isNull().cast("int") for value in values)).alias("n_empty"),
+            total(row_hash([*values, self.folder_key]).cast("decimal(20,0)")).alias("checksum"),
+        ]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._lines(folders).where(F.col("header").isNull()).select(*self.schema)
 
     def _lines(self, folders: Sequence[str]) -> DataFrame:
         """Every line of the files, typed; a header line has its text in ``header``."""
-        texts = ddl(dict.fromkeys([*self.schema, self.folder_key], "string"))
+        texts = ddl(dict.fromkeys([*self.headers, self.folder_key], "string"))
         reader = self.spark.read.options(basePath=self.path, multiLine=True, **_DIALECT)
-        is_header = ~F.col("season").eqNullSafe(F.col(self.folder_key))
-        return reader.csv(list(folders), texts).select(
-            *[F.col(name).try_cast(dtype).alias(name) for name, dtype in self.schema.items()],
-            self.folder_key,
-            F.when(is_header, F.concat_ws(",", *self.schema)).alias("header"),
-        )
+        number = next(field for field in self.fields if field.dtype != "string")
+        is_header = F.col(number.name) == number.header
+        values = {name: F.col(name).try_cast(dtype) for name, dtype, _ in self.fields}
+        header = F.when(is_header, F.concat_ws(",", *self.headers))
+        lines = reader.csv(list(folders), texts)
+        return lines.withColumns({"season": F.col(self.folder_key), **values, "header": header})

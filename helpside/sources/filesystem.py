@@ -2,10 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
+_LINES_PER_WRITE = 10_000
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,6 +22,34 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, from the scheme on."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def empty_or_hidden_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, bool]]:
+    """Each file below ``pattern`` that is empty or hidden, and whether it is hidden.
+
+    A name that starts with ``_`` or ``.`` hides a file, or everything in a folder.
+    """
+    filesystem, location = _locate(spark, pattern)
+
+    def walk(folder, in_hiding: bool) -> Iterator[tuple[str, bool]]:
+        entries = filesystem.listStatusIterator(folder)
+        while entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath()
+            is_hidden = in_hiding or path.getName().startswith(("_", "."))
+            if entry.isDirectory():
+                yield from walk(path, is_hidden)
+            elif is_hidden or not entry.getLen():
+                yield path.toUri().toString(), is_hidden
+
+    for root in filesystem.globStatus(location) or []:
+        yield from walk(root.getPath(), False)
+
+
 def next_numbered(spark: SparkSession, prefix: str) -> tuple[int, str]:
     """The number after the highest that follows ``prefix`` in a path so far, and its path."""
     taken = [int(re.search(r"\d+$", path)[0]) for path in glob(spark, f"{prefix}*[0-9]")]
@@ -50,6 +82,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create a new file from any number of ``lines``."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        for some in batched(lines, _LINES_PER_WRITE):
+            stream.write("".join(f"{line}\n" for line in some).encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     filesystem, location = _locate(spark, path)

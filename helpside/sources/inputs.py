@@ -1,11 +1,14 @@
 """Readers for the input tables and for raw CSV folders, as batches or as streams."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpside import schemas
+from helpside.sources import filesystem
+from helpside.workspace import shared_dir
 
 # One season, several, or None for all.
 Seasons = str | Sequence[str] | None
@@ -20,6 +23,10 @@ INPUT_TABLES = {
     "scrape_logs": schemas.SCRAPE_LOGS,
 }
 
+# How many files a micro-batch takes at most: large Parquet files, or small raw ones.
+FILES_PER_BATCH = 1000
+RAW_FILES_PER_BATCH = 200_000
+
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -38,12 +45,11 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The input table ``name`` as a stream of the Parquet files that land in it."""
     reader = spark.readStream.schema(schemas.ddl(INPUT_TABLES[name])).options(**_ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only as a pattern, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -59,16 +65,43 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def read_raw_folders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every file below ``input_dir``, in the shape of ``csv_files``.
+    """Every file below ``input_dir``, in the shape of ``csv_files``. A hidden one has no text."""
+    read = _as_csv_files(spark.read.text(input_dir, wholetext=True, recursiveFileLookup=True))
+    text = F.when(~F.col("is_hidden"), "").alias("file_text")
+    unread = unread_files(spark, input_dir).select("file_path", text)
+    return read.unionByName(unread, allowMissingColumns=True)
+
+
+def unread_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ``file_path`` of all that Spark's readers pass over: empty, or else ``is_hidden``.
 
-    Spark does not list files of zero bytes or whose name starts with ``_`` or ``.``.
+    The listing is streamed into shared storage, so the paths are never held in memory together.
     """
-    return _as_csv_files(spark.read.text(input_dir, wholetext=True, recursiveFileLookup=True))
+    listing = f"{filesystem.new_scratch_folder(spark, shared_dir(spark))}/files.json"
+    found = filesystem.empty_or_hidden_files(spark, input_dir)
+    records = (json.dumps({"file_path": path, "is_hidden": hidden}) for path, hidden in found)
+    filesystem.write_lines(spark, listing, records)
+    return spark.read.json(listing, "file_path string, is_hidden boolean")
 
 
-def stream_raw_folders(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every ``line`` of the files below ``input_dir``, however large those are.
+
+    A file is read in blocks. The lines of a ``block`` have consecutive values of ``serial``.
+    """
+    return spark.read.text(input_dir, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+    )
+
+
+def stream_raw_folders(
+    spark: SparkSession, input_dir: str, files_per_batch: int = RAW_FILES_PER_BATCH
+) -> DataFrame:
     """``read_raw_folders`` as a stream in which each path appears once, however old its file."""
-    reader = spark.readStream.options(**_ANY_FILE_AGE)
+    reader = spark.readStream.options(**_ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
     return _as_csv_files(reader.text(input_dir, wholetext=True, recursiveFileLookup=True))
 
 

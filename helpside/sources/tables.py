@@ -23,23 +23,38 @@ from helpside.sources.inputs import Seasons, in_seasons, season_list
 from helpside.workspace import stage
 
 _SCHEMA_FILE = "_SCHEMA.json"
+_INDEX_FOLDER = "_index/keys"
 _MARKER = re.compile(r"(?P<folder>.*/commit=(?P<number>\d+))/_DONE\.(?P<kind>\w+)\.(?P<label>.*)")
 
+# The label of a write that only rearranges rows.
+COMPACTION = "compaction"
+
 
 class Commit(NamedTuple):
-    """A finished write. A ``full`` one holds the whole table and supersedes all before it."""
+    """A finished write.
+
+    Its ``kind`` is ``full`` for the whole table, ``part`` for a change, ``new`` for a change that
+    replaces nothing, or ``fromN`` for a merger of all commits from number N on.
+    """
 
     number: int
     folder: str
-    full: bool
+    kind: str
     label: str
 
+    @property
+    def since(self) -> int:
+        """The first number of those that this commit stands for."""
+        if self.kind.startswith("from"):
+            return int(self.kind.removeprefix("from"))
+        return 0 if self.kind == "full" else self.number
+
 
 class Table:
     """Parquet rows, divided by season if they have one, that are replaced as a whole."""
 
     folder_key = "season"
-    # A table that has to be pieced together from this many commits is compacted before the next.
+    # When a table has to be pieced together from this many commits, the recent ones are merged.
     max_live_commits = 100
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
@@ -47,17 +62,22 @@ class Table:
         self.path = path
         self.schema = schema
 
+    @property
+    def definition(self) -> dict:
+        """The arguments that open this table again. They are stored with every write."""
+        return {"schema": self.schema}
+
     def replace_all(self, rows: DataFrame, label: str = "run") -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, label, full=True)
+        self._commit(rows, label, "full")
 
     def read(self, seasons: Seasons = None) -> DataFrame:
         """The current rows, of all seasons or of some."""
-        return self._scan_live(seasons).select(*self.schema)
+        return self._current(self._live(), seasons)
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that agree in ``keys`` with a row of ``wanted``."""
-        return self._scan_matching(wanted, keys).select(*self.schema)
+        return self._matching(self._scan_live(), wanted, keys).select(*self.schema)
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one write brought."""
@@ -76,13 +96,13 @@ class Table:
         """The finished writes whose label matches a glob pattern, oldest first."""
         markers = filesystem.glob(self.spark, f"{self.path}/commit=*/_DONE.*.{label}")
         return sorted(
-            Commit(int(found["number"]), found["folder"], found["kind"] == "full", found["label"])
+            Commit(int(found["number"]), found["folder"], found["kind"], found["label"])
             for found in map(_MARKER.match, markers)
         )
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit, which makes reading them a plain scan again."""
-        self.replace_all(self.read(), "compaction")
+        self.replace_all(self.read(), COMPACTION)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need and that a retention policy may remove."""
@@ -90,22 +110,38 @@ class Table:
         return [commit.folder for commit in self.commits() if commit not in live]
 
     def _live(self) -> list[Commit]:
-        commits = self.commits()
-        base = max((commit.number for commit in commits if commit.full), default=0)
-        return [commit for commit in commits if commit.number >= base]
+        live: list[Commit] = []
+        for commit in self.commits():
+            live = [earlier for earlier in live if earlier.number < commit.since] + [commit]
+        return live
 
-    def _commit(self, rows: DataFrame, label: str, full: bool, seasons: Seasons = None) -> Commit:
+    def _commit(self, rows: DataFrame, label: str, kind: str, seasons: Seasons = None) -> Commit:
         """Write ``rows`` to a new folder, in which ``seasons`` are present even without rows."""
-        if not full and len(self._live()) >= self.max_live_commits:
-            self.compact()
+        if kind in ("part", "new") and len(live := self._live()) >= self.max_live_commits:
+            self._merge_recent(live)
         number, folder = filesystem.next_numbered(self.spark, f"{self.path}/commit=")
         self._write(conform(rows, self.schema), folder)
         for season in season_list(seasons):
             name = f"{self.folder_key}={quote(season, safe='')}"
             filesystem.make_folder(self.spark, f"{folder}/{name}")
-        filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", json.dumps(self.schema))
-        filesystem.touch(self.spark, f"{folder}/_DONE.{'full' if full else 'part'}.{label}")
-        return Commit(number, folder, full, label)
+        described = json.dumps({"kind": type(self).__name__, **self.definition})
+        filesystem.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", described)
+        filesystem.touch(self.spark, f"{folder}/_DONE.{kind}.{label}")
+        return Commit(number, folder, kind, label)
+
+    def _merge_recent(self, live: Sequence[Commit]) -> None:
+        """Rewrite the latest commits as one. The first, which holds the bulk, is never among them.
+
+        An earlier merger joins in only once as many commits have followed it as it stands for, so
+        a row is rewritten a logarithmic number of times however long the history grows.
+        """
+        recent = list(live[1:][-2:])
+        for commit in reversed(live[1:-2]):
+            if commit.number - commit.since > live[-1].number - recent[0].since:
+                break
+            recent.insert(0, commit)
+        seasons = sorted(set().union(*(self.season_folders(commit.folder) for commit in recent)))
+        self._commit(self._current(recent), COMPACTION, f"from{recent[0].since}", seasons)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy="season" if "season" in self.schema else None)
@@ -113,13 +149,15 @@ class Table:
     def _scan_live(self, seasons: Seasons = None) -> DataFrame:
         return in_seasons(self._scan_commits(self._live()), seasons)
 
-    def _scan_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _current(self, commits: Sequence[Commit], seasons: Seasons = None) -> DataFrame:
+        return in_seasons(self._scan_commits(commits), seasons).select(*self.schema)
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         if not self.commits():
-            return self._scan([])
+            return rows
         distinct = measure(wanted.select(*keys).distinct())
         # New input is mostly about recent seasons and runs, so its ranges skip most old files.
         ranges = distinct.rows.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
-        rows = self._scan_live()
         for key, (low, high) in zip(keys, ranges):
             rows = rows.where(F.col(key).between(low, high))
         return lookup(rows, distinct, keys, "left_semi")
@@ -141,64 +179,121 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, label: str) -> Commit:
         """Add ``rows``, unless a write with that label has already done so."""
-        return self.find(label) or self._commit(rows, label, full=False)
+        return self.find(label) or self._commit(rows, label, "new")
 
 
 class KeyedTable(Table):
-    """A table in which a write replaces all rows of the keys that it holds."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
+    """A table in which a write replaces all rows of the keys that it holds.
+
+    With ``versioned_by``, every write also leaves an index: one row per key, with the greatest
+    value of each of those columns. Questions about keys and versions then read no other rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        versioned_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.versioned_by = list(versioned_by)
+
+    @property
+    def definition(self) -> dict:
+        """As for any table, with the keys and the indexed columns."""
+        return {"schema": self.schema, "keys": self.keys, "versioned_by": self.versioned_by}
 
     def upsert(self, rows: DataFrame, label: str = "run") -> Commit:
         """Replace the rows of every key in ``rows`` and leave all other keys alone."""
-        return self._commit(rows, label, full=False)
+        return self._commit(rows, label, "part")
 
-    def read(self, seasons: Seasons = None) -> DataFrame:
-        """Each key's rows from the last write that held the key."""
-        rows = self._scan_live(seasons)
-        return self._without_replaced(rows, self._updates(rows), is_scan=True)
+    def insert(self, rows: DataFrame, label: str = "run") -> Commit:
+        """Add rows whose keys are known to be absent. Unlike an upsert, it costs readers no join."""
+        return self._commit(rows, label, "new")
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """As for any table, but ``keys`` must be columns that no upsert changes for a key."""
-        rows = self._scan_matching(wanted, keys)
-        return self._without_replaced(rows, self._updates(rows), is_scan=False)
+        live = self._live()
+        rows = self._scan_commits(live)
+        if self.versioned_by and set(keys) <= set(self.keys):
+            homes = self._latest(self._matching(self._key_rows(live), wanted, keys))
+            homes = homes.withColumnRenamed("latest", "commit")
+            return self._matching(rows, homes, homes.columns).select(*self.schema)
+        rows = self._matching(rows, wanted, keys)
+        if replacing := _replacing(live):
+            later = rows.where(F.col("commit") >= replacing[0].number)
+            rows = self._without_replaced(rows, measure(self._latest(later)), is_scan=False)
+        return rows.select(*self.schema)
 
     def read_repeatedly(self, columns: Sequence[str], seasons: Seasons = None) -> DataFrame:
         """Some columns of the current rows, for a job that makes several passes over them.
 
         If leaving out the replaced rows takes a shuffle, it is done once and not in every pass.
         """
-        rows = self._scan_live(seasons)
-        updates = self._updates(rows)
-        current = self._without_replaced(rows, updates, is_scan=True).select(*columns)
-        return current if updates is None or updates.fits_broadcast else stage(current)
+        current, is_shuffled = self._resolve(self._live(), seasons)
+        return stage(current.select(*columns)) if is_shuffled else current.select(*columns)
 
     def stored_keys(self, seasons: Seasons = None) -> DataFrame:
         """The keys that have rows."""
-        return self._scan_live(seasons).select(self.keys).distinct()
+        return self._key_rows(self._live(), seasons).select(self.keys).distinct()
+
+    def versions(self, seasons: Seasons = None) -> DataFrame:
+        """For each key, the greatest current value of every column in ``versioned_by``."""
+        indexed = self._key_rows(self._live(), seasons)
+        newest = first_per_group(indexed, self.keys, [F.desc("commit")])
+        return newest.select(*self.keys, *self.versioned_by)
 
     def summarize(self, *aggregates: Column, seasons: Seasons = None) -> DataFrame:
         """``aggregates`` over each key's current rows. Unlike ``read``, this needs no join."""
         versions = self._scan_live(seasons).groupBy(*self.keys, "commit").agg(*aggregates)
         return first_per_group(versions, self.keys, [F.desc("commit")]).drop("commit")
 
-    def _updates(self, rows: DataFrame) -> Measured | None:
-        """The keys written since the first live commit, each with its ``latest`` one."""
-        live = self._live()
-        if len(live) < 2:
-            return None
-        later = rows.where(F.col("commit") > live[0].number)
-        return measure(later.groupBy(self.keys).agg(F.max("commit").alias("latest")))
-
-    def _without_replaced(
-        self, rows: DataFrame, updates: Measured | None, is_scan: bool
-    ) -> DataFrame:
-        if updates is not None:
-            marked = lookup(rows, updates, self.keys, "left", stable_order=is_scan)
-            rows = marked.where(F.col("commit") == F.coalesce("latest", "commit"))
-        return rows.select(*self.schema)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        super()._write(rows, folder)
+        if self.versioned_by:
+            greatest = [F.max(name).alias(name) for name in self.versioned_by]
+            index = self._scan([folder]).groupBy(*self.keys, "commit").agg(*greatest)
+            index.write.parquet(f"{folder}/{_INDEX_FOLDER}")
+
+    def _key_rows(self, commits: Sequence[Commit], seasons: Seasons = None) -> DataFrame:
+        """The cheapest rows that tell which keys each of ``commits`` holds."""
+        if not (self.versioned_by and commits):
+            return in_seasons(self._scan_commits(commits), seasons)
+        columns = {name: self.schema[name] for name in (*self.keys, *self.versioned_by)}
+        reader = self.spark.read.schema(ddl({**columns, "commit": "int"}))
+        folders = [f"{commit.folder}/{_INDEX_FOLDER}" for commit in commits]
+        return in_seasons(reader.parquet(*folders), seasons)
+
+    def _current(self, commits: Sequence[Commit], seasons: Seasons = None) -> DataFrame:
+        return self._resolve(commits, seasons)[0]
+
+    def _resolve(self, commits: Sequence[Commit], seasons: Seasons) -> tuple[DataFrame, bool]:
+        """Each key's rows from the last commit that holds it, and whether that takes a shuffle."""
+        replacing = _replacing(commits)
+        if not replacing:
+            return super()._current(commits, seasons), False
+        # Nothing has replaced the rows of the last upsert or of later inserts.
+        last = commits.index(replacing[-1])
+        updates = measure(self._latest(self._key_rows(replacing, seasons)))
+        older = in_seasons(self._scan_commits(commits[:last]), seasons)
+        surviving = self._without_replaced(older, updates, is_scan=True).select(*self.schema)
+        current = surviving.union(super()._current(commits[last:], seasons))
+        return current, not updates.fits_broadcast
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(F.max("commit").alias("latest"))
+
+    def _without_replaced(self, rows: DataFrame, updates: Measured, is_scan: bool) -> DataFrame:
+        marked = lookup(rows, updates, self.keys, "left", stable_order=is_scan)
+        return marked.where(F.col("commit") == F.coalesce("latest", "commit"))
+
+
+def _replacing(commits: Sequence[Commit]) -> list[Commit]:
+    """Those of ``commits`` that may replace rows of an earlier one."""
+    return [commit for commit in commits[1:] if commit.kind != "new"]
 
 
 class SeasonTable(Table):
@@ -206,7 +301,8 @@ class SeasonTable(Table):
 
     def replace(self, rows: DataFrame, seasons: Seasons = None, label: str = "run") -> None:
         """Replace ``seasons``, or all, with their ``rows``. A season without rows becomes empty."""
-        self._commit(in_seasons(rows, seasons), label, seasons is None, seasons)
+        kind = "full" if seasons is None else "part"
+        self._commit(in_seasons(rows, seasons), label, kind, seasons)
 
     def folders(self) -> dict[str, str]:
         """The folder that holds each season's current files, for readers outside this library."""
@@ -223,8 +319,8 @@ class SeasonTable(Table):
         return dict(sorted(newest.items()))
 
 
-def stored_schema(spark: SparkSession, path: str) -> Schema:
-    """The columns of the table at ``path`` as last written, which is known even without rows."""
+def stored_definition(spark: SparkSession, path: str) -> dict:
+    """The ``kind`` of the table at ``path`` and its ``definition``, as last written."""
     commits = Table(spark, path, schema={}).commits()
     if not commits:
         raise FileNotFoundError(f"Nothing has been written to {path}.")

@@ -7,9 +7,14 @@ from helpside.schemas import with_origin
 from helpside.sources import filesystem
 from helpside.sources.csv_export import CsvExport
 from helpside.sources.inputs import Seasons
-from helpside.sources.tables import KeyedTable, SeasonTable, Table, stored_schema
+from helpside.sources.tables import AppendTable, KeyedTable, SeasonTable, Table, stored_definition
 from helpside.workspace import fresh_dir
 
+# The label of the write that brings in rows collected elsewhere.
+IMPORT = "import"
+
+_KINDS = {kind.__name__: kind for kind in (Table, AppendTable, KeyedTable, SeasonTable, CsvExport)}
+
 
 class Warehouse:
     """Everything that the jobs keep under one root folder.
@@ -17,6 +22,7 @@ class Warehouse:
     Attributes:
         rosters: the raw rosters, replaced a season and division at a time.
         defender_files: the raw matchup rows, replaced a season and defender at a time.
+        consolidated: the newest copy of each defender file from any source, with its origin.
         players, matchups, stats: the published tables; Parquet, or CSV with ``as_csv``.
     """
 
@@ -27,7 +33,18 @@ class Warehouse:
             spark, f"{root}/raw/rosters", schemas.ROSTER_STORE, schemas.ROSTER_KEY
         )
         self.defender_files = KeyedTable(
-            spark, f"{root}/raw/defender_files", schemas.DEFENDER_STORE, schemas.FILE_KEY
+            spark,
+            f"{root}/raw/defender_files",
+            schemas.DEFENDER_STORE,
+            schemas.FILE_KEY,
+            schemas.FILE_VERSION,
+        )
+        self.consolidated = KeyedTable(
+            spark,
+            f"{root}/raw/consolidated",
+            schemas.CONSOLIDATED,
+            schemas.FILE_KEY,
+            schemas.COPY_VERSION,
         )
 
         def published(name: str, fields: tuple[schemas.Field, ...]) -> SeasonTable:
@@ -68,15 +85,16 @@ class Warehouse:
 
     def import_rosters(self, raw_roster: DataFrame) -> None:
         """Start the roster store from rows that were collected elsewhere."""
-        self.rosters.replace_all(with_origin(raw_roster, schemas.ROSTER_ORIGIN), "import")
+        self.rosters.replace_all(with_origin(raw_roster, schemas.ROSTER_ORIGIN), IMPORT)
 
     def import_defender_files(self, raw_matchups: DataFrame) -> None:
         """Start the defender store from rows that were collected elsewhere."""
-        self.defender_files.replace_all(with_origin(raw_matchups, schemas.FILE_ORIGIN), "import")
+        self.defender_files.replace_all(with_origin(raw_matchups, schemas.FILE_ORIGIN), IMPORT)
 
     def save(self, name: str, rows: DataFrame, seasons: Seasons = None) -> Table:
         """Store a report or a side table at ``name``, replacing ``seasons`` or all of it."""
-        table = self._side_table(name, dict(rows.dtypes))
+        kind = SeasonTable if "season" in rows.columns else Table
+        table = kind(self.spark, f"{self.root}/{name}", dict(rows.dtypes))
         if seasons is None:
             table.replace_all(rows)
         else:
@@ -84,9 +102,7 @@ class Warehouse:
         return table
 
     def load(self, name: str) -> DataFrame:
-        """The current rows of what was saved at ``name``."""
-        return self._side_table(name, stored_schema(self.spark, f"{self.root}/{name}")).read()
-
-    def _side_table(self, name: str, schema: schemas.Schema) -> Table:
-        kind = SeasonTable if "season" in schema else Table
-        return kind(self.spark, f"{self.root}/{name}", schema)
+        """The current rows of the table at ``name``, whichever job has written it."""
+        path = f"{self.root}/{name}"
+        definition = stored_definition(self.spark, path)
+        return _KINDS[definition.pop("kind")](self.spark, path, **definition).read()

@@ -34,26 +34,26 @@ def append_csv_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def maintain_defender_files(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Keep the newest version of every file in the defender store, and return the store."""
-    store = warehouse.defender_files
-
-    def merge(arrived: DataFrame, label: str) -> None:
-        store.upsert(winning_rows(store, arrived), label)
-
-    drain(batches, warehouse.stream_dir("defender_files"), merge)
-    return store.read()
+    _merge_arrivals(warehouse, batches, "defender_files")
+    return warehouse.defender_files.read()
 
 
 def maintain_stats(
-    warehouse: Warehouse, batches: DataFrame, raw_roster: DataFrame, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse, batches: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge arriving files into the store, republish the seasons they touch, return the stats."""
+    """Merge arriving files into the store, republish the seasons they touch, return the stats.
+
+    Ranks need a whole season, so they are rebuilt once all that has arrived is stored.
+    """
+    _merge_arrivals(warehouse, batches, "stats")
+    refresh_stats(warehouse, warehouse.raw_roster(), rules)
+    return warehouse.stats.read()
+
+
+def _merge_arrivals(warehouse: Warehouse, batches: DataFrame, name: str) -> None:
     store = warehouse.defender_files
 
-    def merge_and_publish(arrived: DataFrame, label: str) -> None:
+    def merge(arrived: DataFrame, label: str) -> None:
         store.upsert(winning_rows(store, arrived), label)
-        refresh_stats(warehouse, raw_roster, rules)
 
-    drain(batches, warehouse.stream_dir("stats"), merge_and_publish)
-    # Files that were stored before the stream began are published even if nothing has arrived.
-    refresh_stats(warehouse, raw_roster, rules)
-    return warehouse.stats.read()
+    drain(batches, warehouse.stream_dir(name), merge)

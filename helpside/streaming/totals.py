@@ -16,7 +16,14 @@ from helpside.jobs.refresh import winning_rows
 from helpside.operators.profiles import band_totals, matched_rows
 from helpside.operators.tables import rostered_players
 from helpside.rules import BAND_POSS, DEFAULT_RULES, Rules
-from helpside.schemas import ATTACKER_KEY, DEFENDER_KEY, DEFENDER_STORE, FILE_KEY, PAIR_KEY
+from helpside.schemas import (
+    ATTACKER_KEY,
+    DEFENDER_KEY,
+    DEFENDER_STORE,
+    FILE_KEY,
+    FILE_VERSION,
+    PAIR_KEY,
+)
 from helpside.sources.tables import KeyedTable
 from helpside.sources.warehouse import Warehouse
 from helpside.streaming.runner import add_to_totals, drain
@@ -46,7 +53,7 @@ def maintain_attacker_usage(
 ) -> DataFrame:
     """Keep attackers' usage current: add each new file and take back the version it replaces."""
     spark, folder = warehouse.spark, warehouse.stream_dir("attacker_usage")
-    files = KeyedTable(spark, f"{folder}/files", DEFENDER_STORE, FILE_KEY)
+    files = KeyedTable(spark, f"{folder}/files", DEFENDER_STORE, FILE_KEY, FILE_VERSION)
     totals = KeyedTable(spark, f"{folder}/totals", _USAGE_TOTALS, ATTACKER_KEY)
 
     def update(arrived: DataFrame, label: str) -> None:

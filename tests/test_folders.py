@@ -49,6 +49,10 @@ def test_what_cannot_be_loaded_is_quarantined_with_a_reason(spark, raw, warehous
         "2.csv": csv_text(DEFENDER_FILE_FIELDS[:-1], [matchup("Ann", "Bo, Jr.")]),
         "3.csv": "\r\n",
         "1_copy.csv": guarding(50),
+        "4.csv": "",
+        "_2.csv": guarding(50),
+        ".2.csv.bak": guarding(50),
+        "_old/5.csv": guarding(50),
     }
     published = aggregate_folders(spark, write(raw / SEASON, files), warehouse.root)
     assert_rows(published.stats.read().select("player", "poss_total"), [("Ann", 4.0)])
@@ -60,6 +64,10 @@ def test_what_cannot_be_loaded_is_quarantined_with_a_reason(spark, raw, warehous
         ("2.csv", None, "bad_header"),
         ("3.csv", None, "empty"),
         ("1_copy.csv", None, "stray_file"),
+        ("4.csv", None, "empty"),
+        ("_2.csv", None, "stray_file"),
+        (".2.csv.bak", None, "stray_file"),
+        ("5.csv", None, "hidden"),
     }
 
 
@@ -93,3 +101,5 @@ def test_each_arriving_file_is_converted_once_however_old_it_is(spark, raw, ware
     with stopped_at("quarantine"):
         run()
     assert run() == run() == [1, 1, 2]
+    assert warehouse.load("streams/csv_files/matchups").count() == 3
+    assert warehouse.load("streams/csv_files/quarantine").count() == 1

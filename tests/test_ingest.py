@@ -4,7 +4,7 @@ import pytest
 
 from helpside import Warehouse
 from helpside.jobs.ingest import ingest, pages_to_tables, replay
-from helpside.jobs.refresh import merge_batches, refresh_stats
+from helpside.jobs.refresh import merge_batches, refresh_stats, winning_rows
 from helpside.operators.pages import page_rows, parse_defender_pages, roster_records
 from helpside.plans.refreshing import file_version_history
 from helpside.schemas import ROSTER_LINE
@@ -23,7 +23,7 @@ from tests.building import (
     roster_page,
     table,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.stopping import stopped_at
 
 PLAYERS = [listing(name, slug) for slug, name in enumerate(["Ann", "Bo", "Cy", "Di"], start=1)]
@@ -106,6 +106,8 @@ def test_a_full_refresh_replaces_files_and_keeps_those_whose_fetch_failed(spark,
     unusable = stocked.load("quarantine/pages").select("defender_slug", "status")
     assert_rows(unusable, [(3, "gave_up"), (4, "no_rows"), (5, "not_on_roster")])
     assert_rows(stocked.load("quarantine/roster_rows").select("status"), [("bad_weight",)])
+    failed = stocked.load("quarantine/roster_pages").select("capture_id", "status")
+    assert_rows(failed, [(2, "no_table")])
     saved = stocked.load("reports/saved_pages").select("capture_id", "n_rows")
     assert_rows(saved, [(4, 1), (6, 1)])
 
@@ -121,6 +123,17 @@ def test_a_resumed_run_adds_only_missing_defenders_also_after_a_stop(spark, stoc
     assert stocked.raw_roster().count() == 5
 
 
+def test_a_resumed_run_leaves_a_store_that_is_read_without_a_shuffle(spark, stocked, no_broadcasts):
+    ingest(stocked, table(spark, "captures", CAPTURES), from_scratch=False)
+    assert "Exchange" not in plan_of(stocked.defender_files.read())
+
+
+def test_batches_are_compared_with_the_index_and_not_with_stored_rows(spark, stocked):
+    delivered = table(spark, "matchup_batches", [batch(1, 1, 5, [entry("Di")])])
+    files = winning_rows(stocked.defender_files, delivered).inputFiles()
+    assert files and all("/_index/" in path for path in files)
+
+
 def test_an_eleventh_attempt_counts_if_more_are_allowed(spark, stocked):
     ingest(stocked, table(spark, "captures", CAPTURES), max_attempts=11)
     assert stored_poss(stocked) == [(1, 10), (2, 20), (3, 99)]

@@ -54,12 +54,34 @@ def test_a_reader_keeps_the_state_it_started_from(keyed, frame):
     assert_rows(before, [("a", 1, "old")])
 
 
-def test_many_commits_are_compacted_without_changing_the_rows(keyed, frame):
-    keyed.max_live_commits = 3
-    for number in range(4):
+def test_many_commits_are_merged_without_changing_the_rows_or_the_first(keyed, frame):
+    keyed.max_live_commits = 4
+    keyed.replace_all(frame(("a", 0, "old"), ("a", 9, "kept")))
+    for number in range(6):
         keyed.upsert(frame(("a", number % 2, f"version {number}")))
-    assert_rows(keyed.read(), [("a", 0, "version 2"), ("a", 1, "version 3")])
-    assert keyed.superseded() == [commit.folder for commit in keyed.commits()[:3]]
+    assert_rows(keyed.read(), [("a", 0, "version 4"), ("a", 1, "version 5"), ("a", 9, "kept")])
+    live = [commit.kind for commit in keyed.commits() if commit.folder not in keyed.superseded()]
+    assert live == ["full", "from2", "from6", "part"]
+
+
+def test_a_merger_keeps_an_emptied_season_empty(spark, tmp_path, frame):
+    seasons = SeasonTable(spark, str(tmp_path / "seasons"), SCHEMA)
+    seasons.max_live_commits = 3
+    seasons.replace(frame(("a", 1, "old"), ("b", 1, "old")))
+    for season in "abb":
+        seasons.replace(frame(("b", 1, "new")), season)
+    assert_rows(seasons.read(), [("b", 1, "new")])
+
+
+def test_the_warehouse_loads_each_table_as_the_kind_it_was_written(spark, tmp_path, keyed, frame):
+    log = AppendTable(spark, str(tmp_path / "log"), SCHEMA)
+    first, second = [("a", 1, "old"), ("a", 2, "kept")], [("a", 1, "new")]
+    for label, rows in (("first", first), ("second", second)):
+        log.append(frame(*rows), label)
+        keyed.upsert(frame(*rows))
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert_rows(warehouse.load("log"), first + second)
+    assert_rows(warehouse.load("keyed"), first[1:] + second)
 
 
 def test_an_append_with_a_known_label_is_skipped(spark, tmp_path, frame):

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from helpside import Warehouse
 from helpside.plans import catalog, streams, streams_sql
 from helpside.sources.inputs import stream_table
+from helpside.sources.tables import Table
 from helpside.streaming.files import maintain_defender_files
 from helpside.streaming.pages import maintain_pages
 from tests.building import SEASON, at, batch, capture, defender_page, entry, land, log_line
@@ -68,6 +70,21 @@ def test_a_backlog_can_be_taken_a_file_at_a_time(spark, tmp_path, warehouse):
     assert len(warehouse.defender_files.commits()) == 3
 
 
+def test_many_small_batches_leave_the_import_alone_and_publish_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "max_live_commits", 3)
+    tables = odd_tables(seed=1)
+    batches = tables.pop("matchup_batches")
+    data_dir = land(tmp_path / "in", **tables)
+    for part in range(4):
+        land(tmp_path / "in", matchup_batches=batches[part::4])
+    stats = streams.stream_defender_stats(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
+    assert_matches_sql(stats, streams_sql.STREAM_DEFENDER_STATS, data_dir)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    store = warehouse.defender_files
+    assert store.superseded() and store.commits()[0].folder not in store.superseded()
+    assert len(warehouse.stats.commits()) == 1
+
+
 def test_a_batch_counts_once_even_if_it_first_came_in_a_replayed_run(deliver):
     job = streams.stream_delivery_lag
     late, prompt = batch(1, 7, 0, [], arrived_at=at(9000)), batch(2, 7, 0, [entry("Ann")])
