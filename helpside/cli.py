@@ -7,13 +7,15 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from helpside.jobs.aggregate import aggregate_folders
+from helpside.jobs.consolidate import SOURCES, consolidate
 from helpside.jobs.ingest import ingest, pages_to_tables, replay, write_work_list
-from helpside.jobs.publish import publish_stored
+from helpside.jobs.logs import ingest_logs
+from helpside.jobs.publish import publish_rank_history, publish_raw_csv, publish_stored
 from helpside.jobs.refresh import merge_batches, refresh_stats
 from helpside.jobs.validate import validate_matchups
 from helpside.plans import catalog, streams
 from helpside.session import build_session
-from helpside.sources.inputs import read_documents, read_table, stream_raw_folders
+from helpside.sources.inputs import FILES_PER_BATCH, read_documents, read_table, stream_raw_folders
 from helpside.sources.warehouse import Warehouse
 from helpside.streaming.files import append_csv_files
 
@@ -98,9 +100,35 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     print("Rebuilt:", ", ".join(refresh_stats(warehouse, warehouse.raw_roster())) or "nothing")
 
 
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Keep the newest copy of each defender file from any source in one store, with its origin."""
+    consolidate(Warehouse(spark, args.warehouse), args.data_dir, args.sources or SOURCES)
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Backfill the defenders' ranks as they stood at the end of each day."""
+    names = ("raw_roster", "raw_matchups", "matchup_batches")
+    inputs = [read_table(spark, args.data_dir, name) for name in names]
+    publish_rank_history(Warehouse(spark, args.warehouse), *inputs, args.seasons)
+
+
+def _export_raw(spark: SparkSession, args: Arguments) -> None:
+    """Write the raw stores as CSV, with all their columns."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = warehouse.rosters.read(args.seasons), warehouse.defender_files.read(args.seasons)
+    for table in publish_raw_csv(warehouse, *stored, args.seasons):
+        print(*table.folders().values(), sep="\n")
+
+
+def _logs(spark: SparkSession, args: Arguments) -> None:
+    """Load the fetcher's log files into a table of typed events."""
+    ingest_logs(Warehouse(spark, args.warehouse), args.log_dir)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over what has arrived since its last run."""
-    catalog.queries_in(streams)[args.stream](spark, args.data_dir, args.warehouse).show()
+    job = catalog.queries_in(streams)[args.stream]
+    job(spark, args.data_dir, args.warehouse, args.files_per_batch).show()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -125,6 +153,7 @@ def _name_of(*modules: ModuleType) -> dict:
 _ARGUMENTS = {
     "raw_dir": {"help": "folder that holds the raw season folders, at any depth"},
     "data_dir": {"help": "folder that holds the input tables as NAME.parquet"},
+    "log_dir": {"help": "folder that holds dDIVISION/logs/SEASON_DATE_TIME.log"},
     "warehouse": {"help": "folder for everything that the jobs store"},
     "run_name": {"help": "a new name for each run; repeat it to go on after a stop"},
     "base_url": {"help": "scheme and host of the site"},
@@ -139,6 +168,17 @@ _ARGUMENTS = {
     },
     "--resume": {"action": "store_true", "help": "skip the defenders who already have a file"},
     "--csv": {"action": "store_true", "help": "publish as CSV instead of Parquet"},
+    "--source": {
+        "dest": "sources",
+        "action": "append",
+        "choices": SOURCES,
+        "help": "may be repeated; default: all",
+    },
+    "--files-per-batch": {
+        "type": int,
+        "default": FILES_PER_BATCH,
+        "help": "the most input files in a micro-batch; default: %(default)s",
+    },
     "--output": {"help": "new folder to write the result to, as Parquet"},
 }
 
@@ -154,7 +194,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "publish": (_publish, ["warehouse", "--season", "--csv"]),
     "run": (_run, ["data_dir", "warehouse", "run_name", "--season", "--resume", "--csv"]),
     "refresh": (_refresh, ["data_dir", "warehouse", "--csv"]),
-    "stream": (_stream, ["stream", "data_dir", "warehouse"]),
+    "consolidate": (_consolidate, ["data_dir", "warehouse", "--source"]),
+    "history": (_history, ["data_dir", "warehouse", "--season"]),
+    "export-raw": (_export_raw, ["warehouse", "--season"]),
+    "logs": (_logs, ["log_dir", "warehouse"]),
+    "stream": (_stream, ["stream", "data_dir", "warehouse", "--files-per-batch"]),
     "query": (_query, ["query", "data_dir", "--output"]),
 }
 

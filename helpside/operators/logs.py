@@ -2,18 +2,26 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpside.distributed.joins import lookup
+from helpside.distributed.ordering import running_max
 from helpside.functions.measures import total
 from helpside.functions.parsing import typed
-from helpside.functions.times import seconds_between
+from helpside.functions.times import seconds_between, utc_date
+from helpside.workspace import stage
 
 _LINE = r"(?s)\A(INFO|ERROR) : (\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) : (.*)\z"
 _LEVEL, _TIME, _MESSAGE = 1, 2, 3
 _NUMBER = r"(\d{1,18})"
 _SHAPE = rf"\({_NUMBER}, \d{{1,18}}\)"
 
+# Division, season, date and the three parts of the time, in a path below the folder of all logs.
+_LOG_FILE = r"\Ad(\d{1,18})/logs/([^/]+)_(\d{4}-\d\d-\d\d)_(\d\d)(\d\d)(\d\d)\.log\z"
+# A run's lines are put in order this many at a time.
+_LINES_PER_BUCKET = 4096
+
 
 class _Message(NamedTuple):
     """A form of message; ``fields`` names the groups of its pattern."""
@@ -81,19 +89,39 @@ def _logged_at() -> Column:
     return utc_time.try_cast("timestamp").alias("logged_at")
 
 
-def log_events(logs: DataFrame) -> DataFrame:
-    """One event per line; a line that was shipped twice counts once."""
+def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """The event that each ``log_line`` stands for, after the ``carried`` columns."""
     timed = F.col("logged_at").isNotNull()
     events = (
-        logs.distinct()
-        .withColumn("logged_at", _logged_at())
+        lines.withColumn("logged_at", _logged_at())
         .withColumn("level", F.when(timed, _part(_LEVEL)))
         .withColumn("message", F.when(timed, _part(_MESSAGE)))
         .withColumn("kind", _kind())
         .withColumns({name: _field(name) for name in _FIELD_TYPES})
     )
     fields = [typed(F.col(name), dtype).alias(name) for name, dtype in _FIELD_TYPES.items()]
-    return events.select("run_id", "line_no", "level", "logged_at", "kind", *fields)
+    return events.select(*carried, "level", "logged_at", "kind", *fields)
+
+
+def log_events(logs: DataFrame) -> DataFrame:
+    """One event per line; a line that was shipped twice counts once."""
+    return parse_lines(logs.distinct(), "run_id", "line_no")
+
+
+def log_file_columns() -> dict[str, Column]:
+    """What the ``file_path`` of a log tells. ``started_at`` is null for any other file."""
+    division, season, date, *time = (F.regexp_extract("file_path", _LOG_FILE, n) for n in range(1, 7))
+    started_at = F.format_string("%s %s:%s:%sZ", date, *time).try_cast("timestamp")
+    return {"division_id": division.try_cast("bigint"), "season": season, "started_at": started_at}
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``line_no`` within its file, from 1, to stored rows of ``read_lines``."""
+    block = ["file_path", "block"]
+    sizes = lines.groupBy(block).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    through = F.sum("n").over(Window.partitionBy("file_path").orderBy("block"))
+    shifted = lookup(lines, sizes.select(*block, (through - F.col("last")).alias("shift")), block)
+    return shifted.withColumn("line_no", (F.col("serial") + F.col("shift")).cast("int"))
 
 
 def saved_files(logs: DataFrame) -> DataFrame:
@@ -129,3 +157,56 @@ def run_summary(runs: DataFrame, events: DataFrame) -> DataFrame:
             F.try_divide("rows_saved", "elapsed_secs").alias("rows_per_sec"),
         )
     )
+
+
+def error_causes(logs: DataFrame) -> DataFrame:
+    """Errors by day and cause, with the time they cost and how many a later try made up for.
+
+    A cause is the whole text of an error, which may run over several lines, with ``#`` for every
+    number. An error costs the time since the run last logged anything.
+    """
+    events = stage(parse_lines(logs.distinct(), "run_id", "line_no", "log_line"))
+    timed = _with_last_before(events, F.isnotnull("logged_at"), "logged_at")
+    errors = timed.where(F.col("kind") == "error")
+    whole = errors.join(_continuations(events), ["run_id", "line_no"], "left")
+    saves = events.where(F.col("kind") == "saved").groupBy("run_id", "player")
+    last_saves = saves.agg(F.max("line_no").alias("last_save"))
+
+    pieces = F.array_prepend(F.coalesce("more", F.array()), F.col("detail"))
+    text = F.array_join(F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), ""), " ")
+    micros = F.unix_micros("logged_at") - F.unix_micros("max_before.logged_at")
+    return (
+        lookup(whole, last_saves, ["run_id", "player"], "left", key_source=events)
+        .groupBy(
+            utc_date("logged_at").alias("error_date"),
+            F.regexp_replace(text, "[0-9]+", "#").alias("cause"),
+        )
+        .agg(
+            F.count("*").alias("n_errors"),
+            F.countDistinct("run_id").alias("n_runs"),
+            F.count_if(F.col("last_save") > F.col("line_no")).alias("n_recovered"),
+            (F.sum(F.greatest(micros, F.lit(0))) / 1e6).alias("lost_secs"),
+        )
+    )
+
+
+def _with_last_before(events: DataFrame, condition: Column, column: str) -> DataFrame:
+    """Add ``max_before``: number and ``column`` of the run's last earlier line that qualifies."""
+    bucket = F.floor(F.col("line_no") / _LINES_PER_BUCKET)
+    value = F.when(condition, F.struct("line_no", column))
+    return running_max(events, ["run_id"], ["line_no"], bucket, value)
+
+
+def _continuations(events: DataFrame) -> DataFrame:
+    """For an error's line, the ``more`` lines up to the next message or the first lost line."""
+    opens = F.col("log_line").rlike(r"\A(?:INFO|ERROR)")
+    following = _with_last_before(events, opens, "kind").where(
+        ~opens & (F.col("max_before.kind") == "error")
+    )
+    distance = (F.col("line_no") - F.col("max_before.line_no")).alias("distance")
+    pieces = following.select(
+        "run_id", "max_before.line_no", F.struct(distance, "log_line").alias("piece")
+    )
+    in_order = F.sort_array(F.collect_list("piece"))
+    unbroken = F.filter(in_order, lambda piece, index: piece["distance"] == index + 1)
+    return pieces.groupBy("run_id", "line_no").agg(unbroken["log_line"].alias("more"))

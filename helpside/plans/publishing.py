@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpside.jobs.aggregate import aggregate_files, load_files
-from helpside.jobs.publish import publish_matchups, publish_players, publish_stats, publish_tables
+from helpside.jobs.publish import (
+    publish_matchups,
+    publish_players,
+    publish_raw_csv,
+    publish_stats,
+    publish_tables,
+)
 from helpside.operators.csv_files import DEFENDER, ROSTER, STRAY, audit_files
+from helpside.schemas import PAGE
 from helpside.sources.inputs import read_documents, read_table
 from helpside.sources.warehouse import Warehouse
 
@@ -46,6 +53,20 @@ def export_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, contents)
 
 
+def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both raw tables as CSV and return the rows that the files of either kind hold."""
+    raw = [read_table(spark, data_dir, name) for name in ("raw_roster", "raw_matchups")]
+    rosters, files = publish_raw_csv(Warehouse.scratch(spark), *raw)
+
+    def tagged(rows: DataFrame, kind: str, slug: str, player: str, *others: str) -> DataFrame:
+        owner = F.col(slug).alias("slug"), F.col(player).alias("player")
+        return rows.select(F.lit(kind).alias("kind"), "season", *owner, *others)
+
+    listings = tagged(rosters.read(), "roster", *rosters.headers)
+    lines = tagged(files.read(), "defender", "defender_slug", "defense_player", *PAGE)
+    return listings.unionByName(lines, allowMissingColumns=True)
+
+
 def sink_season_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the players table as CSV and return the rows that its files hold."""
     warehouse = Warehouse.scratch(spark, as_csv=True)

@@ -63,3 +63,13 @@ SELECT file_path, season, kind,
        count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT good) AS bad_lines
 FROM files LEFT JOIN checked USING (file_path) LEFT JOIN data_lines USING (file_path)
 GROUP BY ALL"""
+
+EXPORT_RAW_CSV = """
+SELECT 'roster' AS kind, season, player_url AS slug, nullif(player, '') AS player,
+       nullif(team, '') AS team, age, height, weight
+FROM raw_roster
+UNION ALL BY NAME
+SELECT 'defender' AS kind, season, defender_slug AS slug, nullif(defense_player, '') AS player,
+       nullif(offense_player, '') AS offense_player, gp, nullif(matchup_min, '') AS matchup_min,
+       poss, pts, team_pts, ast, tov, blk, fgm, fga, fg_pct, fg3m, fg3a, fg3_pct, ftm, fta, sfl
+FROM raw_matchups"""

@@ -1,6 +1,13 @@
 """The results of the refreshing queries, in DuckDB SQL."""
 
-from helpside.plans.shared_sql import DELIVERIES, LEAGUE, league
+from helpside.plans.shared_sql import (
+    CSV_FOLDERS,
+    DELIVERIES,
+    LEAGUE,
+    LINE_COLUMNS,
+    SAVED_PAGES,
+    league,
+)
 
 UNION_MATCHUP_BATCHES = f"""
 WITH {DELIVERIES}
@@ -59,3 +66,43 @@ SELECT season, defender_slug, version_no, batch_id, saved_at AS valid_from,
        lead(saved_at) OVER (PARTITION BY season, defender_slug ORDER BY version_no) AS valid_to,
        len(entries) AS n_rows, n_batches
 FROM openers"""
+
+DEFENDER_RANK_HISTORY = f"""
+WITH {DELIVERIES},
+copies AS (
+    SELECT *, epoch_ms(epoch_us(saved_at) // 1000)::DATE AS saved_on FROM (
+        SELECT * EXCLUDE (entry_no) FROM batch_lines UNION ALL BY NAME
+        SELECT * REPLACE (max(saved_at) OVER (PARTITION BY season, defender_slug) AS saved_at)
+        FROM raw_matchups)),
+dates AS (SELECT DISTINCT season, saved_on AS as_of, season || saved_on AS state FROM copies),
+listed AS (
+    SELECT r.* REPLACE (state AS season) FROM raw_roster r JOIN dates d ON d.season = r.season),
+stores AS (
+    SELECT c.* REPLACE (state AS season)
+    FROM copies c JOIN dates d ON d.season = c.season AND saved_on <= as_of
+    QUALIFY rank() OVER (
+        PARTITION BY state, defender_slug ORDER BY saved_at DESC, batch_id DESC NULLS FIRST) = 1),
+{league("listed", "stores")}
+SELECT d.season, as_of, player, poss_matched, adj_usg_rank, versatility_score_rank
+FROM stats JOIN dates d ON state = stats.season"""
+
+CONSOLIDATE_DEFENDER_FILES = f"""
+WITH copies AS (
+    SELECT {LINE_COLUMNS}, max(saved_at) OVER (PARTITION BY season, defender_slug) AS saved_at,
+           'store' AS source, NULL::VARCHAR AS origin
+    FROM raw_matchups
+    UNION ALL (
+        WITH {CSV_FOLDERS}
+        SELECT {LINE_COLUMNS}, f.modified_at, 'csv', file_path
+        FROM defender_lines JOIN csv_files f USING (file_path) WHERE good)
+    UNION ALL (
+        WITH {DELIVERIES}
+        SELECT {LINE_COLUMNS}, saved_at, 'batch', batch_id::VARCHAR FROM batch_lines)
+    UNION ALL (
+        WITH {SAVED_PAGES}
+        SELECT {LINE_COLUMNS}, fetched_at, 'page', capture_id::VARCHAR
+        FROM usable JOIN page_lines USING (capture_id, season)))
+SELECT * FROM copies QUALIFY rank() OVER (
+    PARTITION BY season, defender_slug
+    ORDER BY saved_at DESC, list_position(['store', 'csv', 'batch', 'page'], source),
+             try_cast(origin AS BIGINT) DESC, origin DESC) = 1"""

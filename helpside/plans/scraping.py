@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpside.functions.measures import total_poss
 from helpside.jobs.ingest import (
+    audit_roster_pages,
     ingest,
     ingest_rosters,
     pages_to_tables,
@@ -20,7 +21,7 @@ from helpside.operators.captures import (
     refetch_list,
 )
 from helpside.operators.changes import roster_changes
-from helpside.operators.logs import log_events, run_summary
+from helpside.operators.logs import error_causes, log_events, run_summary
 from helpside.schemas import DEFENDER_LINE, FILE_KEY
 from helpside.sources.inputs import read_documents, read_table
 from helpside.sources.warehouse import Warehouse
@@ -96,6 +97,12 @@ def ingest_roster_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rosters.read()
 
 
+def roster_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every roster fetch: how many players it gave or why it failed, and its roster's fate."""
+    raw_roster = read_table(spark, data_dir, "raw_roster")
+    return audit_roster_pages(Warehouse.scratch(spark), _captures(spark, data_dir), raw_roster)
+
+
 def sink_raw_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster store that the saved roster pages give when nothing is stored yet."""
     warehouse = Warehouse.scratch(spark)
@@ -159,3 +166,8 @@ def scrape_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress, failures and throughput of each scraper run."""
     runs = read_table(spark, data_dir, "scrape_runs")
     return run_summary(runs, parse_scrape_logs(spark, data_dir))
+
+
+def scrape_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraper's errors by day and cause, with their cost and how often a retry helped."""
+    return error_causes(read_table(spark, data_dir, "scrape_logs"))

@@ -162,3 +162,42 @@ SELECT run_id, season, from_scratch,
        (epoch_ms(max(logged_at)) - epoch_ms(min(logged_at))) / 1000 AS elapsed_secs,
        rows_saved / nullif(elapsed_secs, 0) AS rows_per_sec
 FROM scrape_runs LEFT JOIN log_events USING (run_id) GROUP BY run_id, season, from_scratch"""
+
+ROSTER_PAGE_AUDIT = f"""
+WITH {SAVED_PAGES},
+counted AS (
+    SELECT *, (SELECT count(*) FROM records r WHERE r.capture_id = c.capture_id) AS n_records,
+           (SELECT count(*) FROM roster_fields r WHERE r.capture_id = c.capture_id) AS n_rows
+    FROM captures c WHERE slug IS NULL)
+SELECT capture_id, run_id, season, division_id,
+       CASE WHEN html IS NULL THEN 'no_html' WHEN NOT {HAS_TABLE} THEN 'no_table'
+            WHEN n_records = 0 THEN 'no_records' ELSE 'ok' END AS status,
+       n_records, n_rows - n_records AS n_dropped,
+       capture_id IN (SELECT capture_id FROM new_rosters) AS is_applied,
+       CASE WHEN bool_or(n_records > 0) OVER (PARTITION BY season, division_id) THEN 'refreshed'
+            WHEN is_stored THEN 'kept' ELSE 'missing' END AS roster_state
+FROM counted LEFT JOIN (SELECT DISTINCT season, division_id, true AS is_stored FROM raw_roster)
+    USING (season, division_id)"""
+
+SCRAPE_ERROR_CAUSES = f"""
+WITH RECURSIVE {LOG_EVENTS},
+pieces(run_id, line_no, piece_no, piece) AS (
+    SELECT run_id, line_no, line_no, trim(detail, ' ') FROM log_events WHERE kind = 'error'
+    UNION
+    SELECT p.run_id, p.line_no, l.line_no, trim(log_line, ' ')
+    FROM pieces p JOIN scrape_logs l ON l.run_id = p.run_id AND l.line_no = piece_no + 1
+    WHERE NOT regexp_matches(log_line, '^(INFO|ERROR)')),
+texts AS (
+    SELECT run_id, line_no,
+           coalesce(string_agg(nullif(piece, ''), ' ' ORDER BY piece_no), '') AS whole
+    FROM pieces GROUP BY ALL),
+costed AS (
+    SELECT *, epoch_ms(logged_at) - lag(epoch_ms(logged_at) IGNORE NULLS) OVER (
+                  PARTITION BY run_id ORDER BY line_no) AS cost_ms,
+           max(line_no) FILTER (kind = 'saved') OVER (PARTITION BY run_id, player) AS last_save
+    FROM log_events)
+SELECT epoch_ms(epoch_ms(logged_at))::DATE AS error_date,
+       regexp_replace(whole, '[0-9]+', '#', 'g') AS cause, count(*) AS n_errors,
+       count(DISTINCT run_id) AS n_runs, count(*) FILTER (last_save > line_no) AS n_recovered,
+       sum(greatest(cost_ms, 0)) / 1000 AS lost_secs
+FROM costed JOIN texts USING (run_id, line_no) GROUP BY error_date, cause"""

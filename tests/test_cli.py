@@ -1,5 +1,7 @@
 """The commands, run one after another on one warehouse as a user would."""
 
+from pathlib import Path
+
 import pytest
 
 from helpside import Warehouse
@@ -45,6 +47,37 @@ def test_import_resume_and_refresh(inputs, warehouse):
     assert_rows(pending, [("roster", 1), ("defender", 3)])
 
 
+def test_no_command_loses_a_defender_and_compaction_republishes_nothing(inputs, warehouse, capsys):
+    main(["import", inputs, warehouse.root])
+    main(["run", inputs, warehouse.root, "first"])
+    main(["stream", "stream_defender_stats", inputs, warehouse.root, "--files-per-batch", "1"])
+    assert totals(warehouse) == {"Ann": 10, "Bo": 30}
+    published = warehouse.stats.folders()
+    main(["compact", warehouse.root])
+    main(["refresh", inputs, warehouse.root])
+    assert capsys.readouterr().out.endswith("Rebuilt: nothing\n")
+    assert warehouse.stats.folders() == published
+
+
+def test_the_stats_stream_imports_even_if_another_job_wrote_first(inputs, warehouse):
+    main(["stream", "stream_replace_defender_files", inputs, warehouse.root])
+    main(["stream", "stream_defender_stats", inputs, warehouse.root])
+    origins = warehouse.defender_files.read().select("defender_slug", "batch_id")
+    assert_rows(origins, [(1, None), (2, 1)])
+
+
+def test_the_raw_stores_are_exported_under_their_raw_headers(inputs, warehouse, capsys):
+    main(["import", inputs, warehouse.root])
+    main(["export-raw", warehouse.root, "--season", SEASON])
+    [file] = Path(capsys.readouterr().out.split()[-1].removeprefix("file:")).glob("*.csv")
+    assert file.read_text().splitlines() == [
+        "OFF_PLAYER,GP,MATCHUP MIN,PARTIAL  POSS,PTS,TEAMPTS,AST,TOV,BLK,FGM,FGA,FG%,3PM,3PA,3P%,"
+        "FTM,FTA,SFL,DEF_PLAYER,SEASON,DEF_SLUG",
+        f"Cy,0,1:00,1.0,5,0,0,0,0,0,0,0.0,0,0,0.0,0,0,0,Ann,{SEASON},1",
+    ]
+    assert_rows(warehouse.load("csv/raw_matchups").select("season", "pts"), [(SEASON, 5)])
+
+
 def test_a_new_season_starts_with_its_roster_page(warehouse):
     main(["work-list", warehouse.root, "https://a.example", "--season", SEASON, "--division", "7"])
     page = f"/stats/players/bio/?Season={SEASON}&SeasonType=Regular%20Season&Division=7"
