@@ -52,10 +52,10 @@ def log_loss(
     agreements = np.count_nonzero(labels[left] == labels[left + 1])
 
     ahead, behind = forward[left], backward[left + 1]
-    log_partition = np.logaddexp(chain.coupling, ahead).sum() + np.logaddexp(0, forward[lasts]).sum()
+    log_total = np.logaddexp(chain.coupling, ahead).sum() + np.logaddexp(0, forward[lasts]).sum()
     agreeing = chain.coupling + np.logaddexp(0, ahead + behind) - np.logaddexp(ahead, behind)
     errors = _sigmoid(forward + backward - evidence) - labels
-    loss = log_partition - evidence @ labels - chain.coupling * agreements
+    loss = log_total - evidence @ labels - chain.coupling * agreements
     return loss, np.append(errors @ features, _sigmoid(agreeing).sum() - agreements)
 
 

@@ -62,7 +62,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 
 
 def misra_gries(entries: DataFrame, n_rows: int, counters: int) -> DataFrame:
-    """At most ``counters`` values of ``digest``, among them all with over 1 / (counters + 1) of rows.
+    """At most ``counters`` digests, among them all with over 1 / (counters + 1) of the rows.
 
     Blocks of rows, consecutive by ``serial``, are summarised and the summaries merged in a tree, as
     in Agarwal and others, "Mergeable summaries" (2012). A merge adds up the counters, lowers them
@@ -97,7 +97,7 @@ def _merit() -> Column:
 
 
 def _stored_entries(docs: DataFrame) -> DataFrame:
-    """Each row's ``digest`` and its ``claim`` to stay. Storing fixes the serial that breaks ties."""
+    """Each row's ``digest`` and its ``claim`` to stay. Storing fixes its serial."""
     claim = F.struct(_merit(), F.monotonically_increasing_id().alias("serial"))
     return store(docs.select(_digest(), claim.alias("claim")))
 

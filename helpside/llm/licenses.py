@@ -61,7 +61,7 @@ class Automaton:
         final = len(self.expected)
         states, longest = {self.mandatory[0]}, 0
         for count, word in enumerate(words, 1):
-            moved = [state + 1 for state in states - {final} if self.expected[state] in (word, None)]
+            moved = [at + 1 for at in states - {final} if self.expected[at] in (word, None)]
             if not moved:
                 break
             states = set().union(*(self.reachable[state] for state in moved))
@@ -100,7 +100,9 @@ class Scanner:
     def __init__(self, templates: Sequence[Template]):
         self.templates = list(templates)
         self.automata = [Automaton(template.markup) for template in templates]
-        self.openings = [Words(pa.array(each.opening), _SEPARATORS).hashes for each in self.automata]
+        self.openings = [
+            Words(pa.array(automaton.opening), _SEPARATORS).hashes for automaton in self.automata
+        ]
         self.first_words = np.unique(np.array([each[0] for each in self.openings], np.uint64))
 
     def scan(self, texts: pa.Array) -> pa.StructArray:

@@ -41,7 +41,7 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """``docs`` without the lines of ``find_repeated_runs``, plus ``removed_runs`` and ``removed_lines``.
+    """``docs`` without their repeated runs of lines, plus ``removed_runs`` and ``removed_lines``.
 
     Every row stays, however long or empty its text is or becomes. Rows with a null text or id are
     left alone. Rows equal in id and text are one document and get the same result; different texts
@@ -89,7 +89,8 @@ def _winnow(lines: Column, window: int) -> Column:
     def fingerprint(at: Column) -> Column:
         around = F.array(*[F.get(lines, at + offset) for offset in range(1 - window, window)])
         own = F.get(lines, at)
-        return F.struct(own["hash"].alias("hash"), own["line"].alias("line"), around.alias("around"))
+        place = [own[name].alias(name) for name in ("hash", "line")]
+        return F.struct(*place, around.alias("around"))
 
     starts = index_range(F.lit(0), F.size(lines) - window + 1)
     return F.transform(F.array_distinct(F.transform(starts, smallest)), fingerprint)
@@ -113,7 +114,8 @@ def _extend_matches(positions: DataFrame, window: int) -> DataFrame:
         return count
 
     later = joined.where(position["place"] > F.col("first.place"))
-    return later.select(*KEY, "hash", "around", agreeing(-1).alias("before"), agreeing(1).alias("after"))
+    extents = agreeing(-1).alias("before"), agreeing(1).alias("after")
+    return later.select(*KEY, "hash", "around", *extents)
 
 
 def _match_other_windows(matches: DataFrame, window: int) -> DataFrame:
@@ -126,7 +128,8 @@ def _match_other_windows(matches: DataFrame, window: int) -> DataFrame:
         return F.when(~is_matched & is_whole & (F.array_min(lines["hash"]) == F.col("hash")), lines)
 
     spread = matches.select(*KEY, F.explode(F.array(*map(unmatched, range(window)))).alias("lines"))
-    ends = [F.col("lines.line")[0].alias("first_line"), F.array_max("lines.line").alias("last_line")]
+    numbers = F.col("lines.line")
+    ends = numbers[0].alias("first_line"), numbers[window - 1].alias("last_line")
     windows = spread.where(F.col("lines").isNotNull()).select(
         F.xxhash64("lines.hash").alias("content"), F.struct(*KEY, *ends).alias("place")
     )

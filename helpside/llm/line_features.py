@@ -66,6 +66,7 @@ def describe_lines(texts: pa.Array) -> Lines:
 
     kind_shares = np.sqrt(_count_kinds(kinds, starts) / lengths[:, None])
     stutters = (words.hashes[1:] == words.hashes[:-1]) & (line_of[1:] == line_of[:-1])
+    in_line = salted(words.hashes, line_of)
     phrases, whole = salted(hash_runs(words.hashes, 3), owners(words.bounds)), words.room() >= 3
     contents = salted(hash_spans(words.raw, starts, ends), owners(bounds))
     _, content, copies = np.unique(contents, return_inverse=True, return_counts=True)
@@ -80,7 +81,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         "short_words": word_share(line_of[words.ends - words.starts <= 3]),
         "words_starting_oddly": word_share(line_of[kinds[words.starts] >= _PAUSE]),
         "words_ending_oddly": word_share(line_of[kinds[words.ends - 1] >= _EMPHASIS]),
-        "words_repeated_in_line": word_share(_lines_of_repeats(salted(words.hashes, line_of), line_of)),
+        "words_repeated_in_line": word_share(_lines_of_repeats(in_line, line_of)),
         "words_repeated_at_once": word_share(line_of[1:][stutters]),
         "phrases_repeated_in_text": word_share(_lines_of_repeats(phrases[whole], line_of[whole])),
         "log_copies_in_text": np.log(copies[content]),

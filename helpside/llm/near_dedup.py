@@ -184,7 +184,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _post_prefixes(signatures: DataFrame, nearness: Nearness) -> DataFrame:
     """The entries of the posting lists of prefixes, each with its list's ``length`` and ``hub``."""
     in_prefix = F.col("remaining") > nearness.collisions - _PREFIX_COLLISIONS
-    entries = store(_rarest_first(signatures).where(in_prefix).select("token", "typicality", "node"))
+    prefixes = _rarest_first(signatures).where(in_prefix)
+    entries = store(prefixes.select("token", "typicality", "node"))
     lists = entries.groupBy("token").agg(
         F.count("*").alias("length"), F.max(F.struct("typicality", "node")).alias("hub")
     )
@@ -218,7 +219,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``overlap`` and summed ``sizes`` of pairs. Hubs are in ``b``, so no shuffle copies them."""
+    """The ``overlap`` and summed ``sizes`` of pairs. Hubs are in ``b``, which is joined last."""
     for end in "ab":
         pairs = pairs.join(sets.toDF(end, f"tokens_{end}").hint("merge"), end)
     return pairs.select(
@@ -256,8 +257,9 @@ def _pairs_across_clans(clans: DataFrame, sets: DataFrame, nearness: Nearness) -
         F.max("reach").alias("farthest"),
     )
     can_match = (F.col("reach") >= F.col("smallest")) & (size <= F.col("farthest"))
-    entry = F.struct("node", "clan", size, "reach", (F.col("clan") == F.col("main")).alias("is_main"))
-    viable = store(join_summary(entries, lists, "token").where(can_match).select("token", entry.alias("b")))
+    is_main = (F.col("clan") == F.col("main")).alias("is_main")
+    entry = F.struct("node", "clan", size, "reach", is_main).alias("b")
+    viable = store(join_summary(entries, lists, "token").where(can_match).select("token", entry))
 
     outsiders = viable.where(~F.col("b.is_main")).withColumnRenamed("b", "a")
     pairs = outsiders.join(viable.hint("merge"), "token").where(

@@ -219,6 +219,7 @@ def _number_sequences(levels: list[DataFrame]) -> DataFrame:
     marked = (windows.withColumn("level", F.lit(level)) for level, windows in enumerate(levels))
     sequences = reduce(DataFrame.union, marked)
     through = F.sum("count").over(Window.orderBy("level", "packer"))
-    firsts = sequences.groupBy("level", "packer").count().withColumn("first", through - F.col("count"))
+    sizes = sequences.groupBy("level", "packer").count()
+    firsts = sizes.withColumn("first", through - F.col("count"))
     numbered = sequences.join(F.broadcast(firsts), ["level", "packer"])
     return numbered.select((F.col("first") + F.col("number")).alias("sequence_id"), "pieces", "ids")

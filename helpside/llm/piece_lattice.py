@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from helpside.distributed.joins import shuffle_partitions
-from helpside.llm.batches import bounds_of, chunks, list_array
+from helpside.llm.batches import as_bytes, bounds_of, chunks, list_array
 from helpside.llm.expressions import let
 from helpside.llm.piece_model import PieceModel
 from helpside.llm.scratch import store, store_bucketed
@@ -88,7 +88,8 @@ def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("wo
         F.sort_array(F.collect_list(F.struct(end, length, "id", "cost"))).alias("edges"),
         *[F.first(name, ignorenulls=True).alias(name) for name in others],
     )
-    return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
+    ids = _viterbi(F.col("word"), F.col("edges"), model)
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -160,7 +161,7 @@ def _safe_cuts(model: PieceModel) -> np.ndarray:
     may_cut = np.ones((256, 256), bool)
     may_cut[:, 0x80:0xC0] = False
     # No UTF-8 text has the byte 0xFF, so it can keep the pieces apart.
-    pieces = np.frombuffer(b"\xff".join(map(str.encode, model.pieces["piece"].to_pylist())), np.uint8)
+    pieces = np.frombuffer(b"\xff".join(as_bytes(model.pieces["piece"])), np.uint8)
     may_cut[pieces[:-1], pieces[1:]] = False
     return may_cut
 
@@ -200,6 +201,7 @@ def _spell_blocks(blocks: DataFrame, answers: DataFrame) -> DataFrame:
             spelled.append(spell_out(entries, np.frombuffer(b"".join(texts), np.int32), bounds))
         return pa.table({"kept": block["kept"], "ids": pa.chunked_array(spelled, entries.type)})
 
-    paired = blocks.select("block", "kept", "codes").groupBy("block").cogroup(answers.groupBy("block"))
+    waiting = blocks.select("block", "kept", "codes").groupBy("block")
+    paired = waiting.cogroup(answers.groupBy("block"))
     schema = StructType([blocks.schema["kept"], answers.schema["ids"]])
     return paired.applyInArrow(spell, schema).select("kept.*", "ids")

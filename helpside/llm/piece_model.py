@@ -31,12 +31,12 @@ class PieceModel:
 
 
 def load_piece_model(path: str) -> PieceModel:
-    """Read a unigram or BPE model that is lossless: with byte fallback and without normalisation."""
+    """Read a lossless unigram or BPE model: with byte fallback and without normalisation."""
     processor = sentencepiece.SentencePieceProcessor(model_file=path)
     first_byte_id = processor.piece_to_id("<0x00>")
     unchanged = f" {_NORMALIZER_PROBE}".replace(" ", _SPACE_MARK)
     if not processor.is_byte(first_byte_id) or processor.normalize(_NORMALIZER_PROBE) != unchanged:
-        raise ValueError(f"{path} must have byte fallback, and change a text only by a leading space.")
+        raise ValueError(f"{path} must have byte fallback, and add only a leading space to a text.")
 
     surfaces, ids = [], {}
     for number in range(processor.get_piece_size()):

@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in shards of equal row counts, with the size and checksum found there."""
+    """Every document's place in shards of equal row counts, with its size and checksum."""
     return assign_shards(read_corpus(spark, data_dir), N_SHARDS).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),

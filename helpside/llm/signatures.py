@@ -48,7 +48,7 @@ def minhash(shingles: np.ndarray, bounds: np.ndarray, coordinates: int) -> np.nd
     """A row for each set, whose numbers each stand for a coordinate together with its value."""
     multipliers = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
     minima = [reduce_sets(np.minimum, shingles * factor, bounds) for factor in multipliers]
-    return np.column_stack(minima) * np.uint64(coordinates) + np.arange(coordinates, dtype=np.uint64)
+    return np.column_stack(minima) * coordinates + np.arange(coordinates, dtype=np.uint64)
 
 
 def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> int:

@@ -101,7 +101,9 @@ class Dictionary(NamedTuple):
     bounds: np.ndarray
 
 
-def build_dictionary(texts: pa.Array, may_cut: np.ndarray, longest: int | None = None) -> Dictionary:
+def build_dictionary(
+    texts: pa.Array, may_cut: np.ndarray, longest: int | None = None
+) -> Dictionary:
     """Cut texts into words that together hold all their bytes, and number the distinct ones.
 
     Args:

@@ -54,7 +54,8 @@ def test_likeness_follows_the_shared_part(spark):
 def test_awkward_rows_and_an_empty_table(spark):
     printed = fingerprint_documents(corpus(spark, AWKWARD))
     rows = printed.collect()
-    assert len(rows) == len(AWKWARD) and extras_survive(rows, "fingerprint") and not runs_python(printed)
+    assert len(rows) == len(AWKWARD) and extras_survive(rows, "fingerprint")
+    assert not runs_python(printed)
     pairs = {((row.text or "").strip(), row.fingerprint) for row in rows}
     assert ("", "") in pairs and len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert fingerprint_documents(corpus(spark, [])).collect() == []

@@ -39,14 +39,16 @@ def test_an_automaton_equals_the_regular_expression_of_its_template():
         "a <<beginOptional>> b <<beginOptional>> c <<endOptional>> a <<endOptional>>"
         "<<var;name=any;words=1-3>> c <<var;words=0-1>> b <<beginOptional>> a a <<endOptional>>"
     )
-    draw = random.Random(0)
+    draw, pattern = random.Random(0), re.compile("a(bc?a)?.{1,3}c.?b(aa)?")
     for _ in range(3000):
         text = "".join(draw.choices("abc", k=draw.randint(0, 13)))
-        ends = [n for n in range(len(text) + 1) if re.fullmatch("a(bc?a)?.{1,3}c.?b(aa)?", text[:n])]
+        ends = [n for n in range(len(text) + 1) if pattern.fullmatch(text[:n])]
         assert automaton.longest_match(map(str.encode, text)) == max(ends, default=0)
 
 
-@pytest.mark.parametrize("markup", ["<<var>>", "a <<beginOptional>>", "a <<endOptional>>", "a <<b>>"])
+@pytest.mark.parametrize(
+    "markup", ["<<var>>", "a <<beginOptional>>", "a <<endOptional>>", "a <<b>>"]
+)
 def test_bad_markup_is_refused(markup):
     with pytest.raises(ValueError):
         Automaton(markup)
@@ -74,7 +76,9 @@ def test_only_regions_may_vary(text, expected):
 def test_names_equal_a_search_by_hand(spark, tmp_path):
     draw = random.Random(0)
     parts = [*PHRASES, "CC", "By", "MIT", "license", "GNU general", "licenseé", "4", "apache_"]
-    texts = ["".join(p + draw.choice(" -\n.") for p in draw.choices(parts, k=n % 9)) for n in range(300)]
+    texts = [
+        "".join(p + draw.choice(" -\n.") for p in draw.choices(parts, k=n % 9)) for n in range(300)
+    ]
     rows = [*enumerate(texts), *AWKWARD]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 

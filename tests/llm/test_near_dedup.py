@@ -28,7 +28,8 @@ def group_by_hand(rows: Rows, percent: int) -> Counter:
                 groups[member] = merged
     heads = [min(rows[member][0] for member in group) for group in groups]
     return Counter(
-        (doc_id, len(own), head, doc_id == head) for (doc_id, _), own, head in zip(rows, sets, heads)
+        (doc_id, len(own), head, doc_id == head)
+        for (doc_id, _), own, head in zip(rows, sets, heads)
     )
 
 
@@ -71,7 +72,8 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
 
 
 def test_collisions_estimate_the_similarity():
-    signatures = minhash(*shingle_sets(pa.array([prose(0, 204), prose(0, 104), prose(1, 99)]), 5), 4096)
+    texts = pa.array([prose(0, 204), prose(0, 104), prose(1, 99)])
+    signatures = minhash(*shingle_sets(texts, 5), 4096)
     assert np.mean(signatures[0] == signatures[1]) == pytest.approx(0.5, abs=0.03)
     assert not np.isin(signatures[0], signatures[2]).any()
 
@@ -88,7 +90,8 @@ def test_the_match_threshold_keeps_the_miss_rate():
 def test_merging_with_skips_equals_counting(threshold):
     draw = random.Random(threshold)
     for _ in range(200):
-        lists = [sorted(draw.sample(range(30), draw.randint(0, 20))) for _ in range(draw.randint(0, 9))]
+        sizes = [draw.randint(0, 20) for _ in range(draw.randint(0, 9))]
+        lists = [sorted(draw.sample(range(30), size)) for size in sizes]
         counts = Counter(value for values in lists for value in values)
         assert merge_skip(lists, threshold) == sorted(v for v in counts if counts[v] >= threshold)
 

@@ -6,7 +6,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from helpside.llm.packing import Packing, Piece, merge_leftovers, pack_documents, pack_online, pieces_of
+from helpside.llm.packing import (
+    Packing,
+    Piece,
+    merge_leftovers,
+    pack_documents,
+    pack_online,
+    pieces_of,
+)
 from helpside.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from helpside.llm.tokenizing import TOKEN, tokenize
 from tests.llm.corpora import AWKWARD, corpus, prose
@@ -24,7 +31,8 @@ def layout(windows) -> list[list[int]]:
 def test_ids_equal_those_for_whole_texts(name):
     draw, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    parts = [*"ab1.,'!éß漢🙂\x00", " ", " ", " ", "  ", "\n", "'s", "the", "<|endoftext|>"] * 3 + spaces
+    parts = [*"ab1.,'!éß漢🙂\x00", " ", " ", " ", "  ", "\n", "'s", "the", "<|endoftext|>"]
+    parts = 3 * parts + spaces
     texts = ["".join(draw.choices(parts, k=length % 40)) for length in range(5000)]
     expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in tokenize(pa.array(texts), tokenizer)] == expected

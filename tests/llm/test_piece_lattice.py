@@ -54,7 +54,7 @@ def test_ids_equal_those_of_the_library_for_a_bpe_model(spark, model, library):
     draw, pieces = random.Random(0), model.pieces["piece"].to_pylist()
     texts = ["".join(draw.choices(pieces, k=12)) for _ in range(400)]
     texts += ["".join(draw.choices("aaeeltn  .-=\n", k=60)) for _ in range(300)]
-    texts += [f"a{filler * length}{end}" for filler in " =a" for length in range(40) for end in ("", "b")]
+    texts += [f"a{filler * n}{end}" for filler in " =a" for n in range(40) for end in ("", "b")]
     for row in round_trip(spark, [*enumerate(texts), *AWKWARD, (-1, "a▁b")], model):
         assert row.ids == library.encode(row.text or "") or "▁" in row.text
 
@@ -62,7 +62,8 @@ def test_ids_equal_those_of_the_library_for_a_bpe_model(spark, model, library):
 def test_ids_equal_those_of_the_library_for_a_unigram_model(spark, tmp_path):
     draw = random.Random(0)
     pieces = {*"abc▁", *("".join(draw.choices("abc▁", k=draw.randint(2, 5))) for _ in range(90))}
-    path = unigram_file(tmp_path / "model", {piece: -draw.uniform(1, 9) for piece in sorted(pieces)})
+    scores = {piece: -draw.uniform(1, 9) for piece in sorted(pieces)}
+    path = unigram_file(tmp_path / "model", scores)
     library = sentencepiece.SentencePieceProcessor(path)
     texts = ["".join(draw.choices("aabbcc  é", k=length % 50)) for length in range(300)]
     for row in round_trip(spark, list(enumerate(texts)), load_piece_model(path)):
@@ -84,7 +85,8 @@ def test_decoding_odd_ids(spark, model, library):
 def test_the_sample_documents_get_the_ids_of_the_library(spark, data_dir, library):
     texts = dict(queries.read_corpus(spark, data_dir)["doc_id", "text"].collect())
     rows = queries.sentencepiece_ids(spark, data_dir).collect()
-    assert {row.doc_id: row.ids for row in rows} == {key: library.encode(texts[key]) for key in texts}
+    expected = {doc_id: library.encode(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.ids for row in rows} == expected
     assert all(row.round_trip for row in rows)
 
 

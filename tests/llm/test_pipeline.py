@@ -17,7 +17,8 @@ def folder(tmp_path, data_dir) -> str:
 
 def test_each_stage_removes_its_own_kind_of_waste(spark, data_dir):
     sample = queries.read_corpus(spark, data_dir)
-    good = sample.join(spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    good = sample.join(labels.where("quality = 1"), "doc_id")
     longest = good.orderBy(F.desc("n_chars"), "doc_id").first().text.split()
     # Made up for the test: new prose, from the words of a good document in reverse order.
     first, second = (" ".join(longest[at + 400 : at : -1]).rstrip(".,") + "." for at in (0, 400))

@@ -53,7 +53,8 @@ def test_marginals_loss_and_gradient_equal_those_by_enumeration():
     loss, gradient = log_loss(chain, features, labels, bounds)
     chances = [table[tuple(labels[a:b])] for table, (a, b) in zip(tables, pairwise(bounds))]
     assert loss == pytest.approx(-np.log(chances).sum())
-    moved = [log_loss(Chain(p[:3], p[3]), features, labels, bounds)[0] for p in point + 1e-7 * np.eye(4)]
+    nearby = [Chain(each[:3], each[3]) for each in point + 1e-7 * np.eye(4)]
+    moved = [log_loss(each, features, labels, bounds)[0] for each in nearby]
     assert gradient == pytest.approx((np.array(moved) - loss) / 1e-7, abs=1e-4)
 
 
@@ -105,4 +106,5 @@ def test_held_out_accuracy(spark, data_dir):
     learned = {row.doc_id for row in queries.read_training_labels(spark, data_dir).collect()}
     assert learned == set(labels) - {row.doc_id for row in tested}
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in tested if labels[row.doc_id] == label]) > 0.9
+        hits = [row.predicted == label for row in tested if labels[row.doc_id] == label]
+        assert np.mean(hits) > 0.9

@@ -23,7 +23,8 @@ def test_the_permutation_is_one(spark, size):
 
 def test_the_permutation_is_exact_for_huge_tables(spark):
     size = 2**60 + 3
-    images = {row[0] for row in spark.range(size - 99, size).select(permute(F.col("id"), size)).collect()}
+    permuted = spark.range(size - 99, size).select(permute(F.col("id"), size))
+    images = {row[0] for row in permuted.collect()}
     assert len(images) == 99 and 0 <= min(images) < size // 4 and max(images) < size
 
 
