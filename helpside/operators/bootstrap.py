@@ -106,7 +106,8 @@ def _with_quotas(chunks: DataFrame, ranked: Measured, replicates: int, seed: int
     )
     totalled = sizes.withColumn("in_all", F.sum("n_rows").over(Window.partitionBy("own_seed")))
     in_turn = totalled.sortWithinPartitions("own_seed", "seed")
-    return chunks.join(in_turn.mapInArrow(share_out, "seed long, quotas array<long>"), "seed", "left")
+    shared_out = in_turn.mapInArrow(share_out, "seed long, quotas array<long>")
+    return chunks.join(shared_out, "seed", "left")
 
 
 def _redrawn_sums(chunks: DataFrame, replicates: int) -> DataFrame:

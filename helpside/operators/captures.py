@@ -57,7 +57,7 @@ def newest_rosters(records: DataFrame) -> DataFrame:
 
 
 def assess_roster_pages(captures: DataFrame, records: DataFrame) -> DataFrame:
-    """Per roster capture: its good and dropped records, and a ``status`` that says why it has none."""
+    """Per roster capture: its good and dropped records, and as ``status`` why none is good."""
     is_good = F.col("status") == "ok"
     counts = records.groupBy("capture_id").agg(
         F.count_if(is_good).alias("n_records"), F.count_if(~is_good).alias("n_dropped")
@@ -72,7 +72,7 @@ def assess_roster_pages(captures: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def roster_outcomes(assessed: DataFrame, raw_roster: DataFrame) -> DataFrame:
-    """Add to assessed roster pages whether each ``is_applied``, and the ``roster_state`` after all."""
+    """Add to assessed roster pages whether each ``is_applied``, and the final ``roster_state``."""
     page = F.when(F.col("status") == "ok", F.struct("fetched_at", "capture_id"))
     chosen = assessed.groupBy(ROSTER_KEY).agg(F.max(page)["capture_id"].alias("applied"))
     stored = raw_roster.select(*ROSTER_KEY, F.lit(True).alias("is_stored")).distinct()

@@ -110,7 +110,8 @@ def log_events(logs: DataFrame) -> DataFrame:
 
 def log_file_columns() -> dict[str, Column]:
     """What the ``file_path`` of a log tells. ``started_at`` is null for any other file."""
-    division, season, date, *time = (F.regexp_extract("file_path", _LOG_FILE, n) for n in range(1, 7))
+    parts = [F.regexp_extract("file_path", _LOG_FILE, group) for group in range(1, 7)]
+    division, season, date, *time = parts
     started_at = F.format_string("%s %s:%s:%sZ", date, *time).try_cast("timestamp")
     return {"division_id": division.try_cast("bigint"), "season": season, "started_at": started_at}
 

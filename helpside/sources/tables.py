@@ -211,7 +211,7 @@ class KeyedTable(Table):
         return self._commit(rows, label, "part")
 
     def insert(self, rows: DataFrame, label: str = "run") -> Commit:
-        """Add rows whose keys are known to be absent. Unlike an upsert, it costs readers no join."""
+        """Add rows whose keys are known to be absent. Unlike an upsert, it costs no join."""
         return self._commit(rows, label, "new")
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -99,5 +99,6 @@ def test_a_log_that_is_read_in_many_blocks_is_numbered_without_gaps(spark, tmp_p
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     text = "\n".join(log_line(n, n, f"Bio = ({n}, 6)")["log_line"] for n in range(1, 301))
-    table = ingest_logs(Warehouse(session, str(tmp_path / "out")), write(tmp_path / "in", {LOG: text}))
+    warehouse = Warehouse(session, str(tmp_path / "out"))
+    table = ingest_logs(warehouse, write(tmp_path / "in", {LOG: text}))
     assert_rows(table.read().select("line_no", "n_rows"), [(n, n) for n in range(1, 301)])

@@ -145,7 +145,8 @@ def test_an_even_count_of_ranks_has_the_mean_of_the_middle_as_median(run):
 
 
 def test_seasons_are_linked_by_slug_and_not_across_a_gap(run):
-    roster = [listing("Anna", 1, 70, season=NEXT_SEASON, team="CCC"), listing("Bo", 2, season="2003-04")]
+    roster = [listing("Anna", 1, 70, season=NEXT_SEASON, team="CCC")]
+    roster.append(listing("Bo", 2, season="2003-04"))
     rows = [matchup("Anna", "Anna", 5, season=NEXT_SEASON), matchup("Bo", "Bo", season="2003-04")]
     wanted = [(1, NEXT_SEASON, "Anna", True, 5.0, 200.0, None, 1 / 3, None, 2 / 3, 70.0, 80.0)]
     assert_rows(run(analysis.season_over_season, ROSTER + roster, ROWS + rows), wanted)

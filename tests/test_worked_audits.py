@@ -51,7 +51,8 @@ def test_every_roster_page_is_accounted_for(run):
         capture(4, None, "<p>No table today</p>", division_id=2),
         capture(5, None, None, division_id=3),
     ]
-    found = run(scraping.roster_page_audit, captures=captures, raw_roster=[{**ANN, "division_id": 2}])
+    stored = [{**ANN, "division_id": 2}]
+    found = run(scraping.roster_page_audit, captures=captures, raw_roster=stored)
     wanted = [
         (1, "ok", 1, 0, False, "refreshed"),
         (2, "ok", 2, 1, True, "refreshed"),
@@ -63,7 +64,8 @@ def test_every_roster_page_is_accounted_for(run):
 
 
 def test_a_roster_refresh_adds_drops_and_changes_players(run):
-    stored = [ANN, ANN, listing("Bo", 2, age=None), listing("Cy", 3), listing("Far", 9, division_id=2)]
+    stored = [ANN, ANN, listing("Bo", 2, age=None), listing("Cy", 3)]
+    stored.append(listing("Far", 9, division_id=2))
     page = roster_page(ANN, listing("Bo", 2, team="BBB"), listing("Di", 4))
     found = run(scraping.roster_change_feed, raw_roster=stored, captures=[capture(1, None, page)])
     wanted = [(2, "update", "team,age"), (3, "delete", None), (4, "insert", None)]
@@ -72,7 +74,8 @@ def test_a_roster_refresh_adds_drops_and_changes_players(run):
 
 def test_a_refresh_adds_removes_and_corrects_lines(run):
     stored = [matchup(name, "Bo", 2, pts=1) for name in ("Same", "Split", "Gone")]
-    lines = [entry("Same", 2, pts=1), entry("Split", 1, pts=1), entry("Split", 1), entry("New", None)]
+    lines = [entry("Same", 2, pts=1), entry("Split", 1, pts=1), entry("Split", 1)]
+    lines.append(entry("New", None))
     found = run(
         refreshing.refresh_change_feed,
         raw_matchups=[*stored, matchup("Kept", "Cy", defender_slug=2)],
@@ -96,7 +99,8 @@ def test_the_archive_keeps_repeated_lines_but_not_repeated_deliveries(run):
 
 def test_each_day_is_ranked_by_the_files_saved_until_then(run):
     roster = [listing(name, slug) for slug, name in enumerate(["Defender 1", "Bo", "Cy", "Di"], 1)]
-    stored = [matchup("Cy", "Defender 1", 100, fga=1), matchup("Di", "Bo", 100, fga=2, defender_slug=2)]
+    stored = [matchup("Cy", "Defender 1", 100, fga=1)]
+    stored.append(matchup("Di", "Bo", 100, fga=2, defender_slug=2))
     batches = [
         batch(1, 1, 0, [entry("Cy", 7)]),
         batch(2, 1, 2 * DAY, [entry("Cy", 8)]),
@@ -129,9 +133,14 @@ def test_the_newest_copy_wins_whatever_the_order_of_loading(tmp_path, warehouse)
     with stopped_at("consolidated"):
         consolidate(warehouse, data_dir, ["batch"])
     consolidate(warehouse, data_dir, [*SOURCES[::-1], "batch"])
-    found = warehouse.load("raw/consolidated").select("defender_slug", "source", "origin", "saved_at")
-    wanted = [(2, "csv", f"d5/{SEASON}/2.csv", at(0)), (3, "batch", "10", at(0)), (4, "page", "4", at(1))]
-    assert_rows(found, [(1, "store", None, at(0))] * 2 + wanted)
+    wanted = [
+        *[(1, "store", None, at(0))] * 2,
+        (2, "csv", f"d5/{SEASON}/2.csv", at(0)),
+        (3, "batch", "10", at(0)),
+        (4, "page", "4", at(1)),
+    ]
+    stored = warehouse.load("raw/consolidated")
+    assert_rows(stored.select("defender_slug", "source", "origin", "saved_at"), wanted)
 
 
 def test_row_counts_take_in_repeats_and_nulls(run):
@@ -141,10 +150,14 @@ def test_row_counts_take_in_repeats_and_nulls(run):
 
 
 def test_conflicting_names_with_the_play_that_they_affect(run):
-    roster = [ANN, ANN, listing("Bo", 2), listing("Bo", 3), listing("Cy", 4), listing("Cy", 4, None)]
+    roster = [ANN, ANN, listing("Bo", 2), listing("Bo", 3)]
+    roster += [listing("Cy", 4), listing("Cy", 4, None)]
     rows = [matchup("Bo", "Ann", 1.5)] * 2 + [matchup("Ann", "Bo", None)]
     found = run(audits.roster_name_conflicts, raw_roster=roster, raw_matchups=rows)
-    wanted = [("Bo", "namesakes", 2, 2, 2, 1, 3.0, 0.0), ("Cy", "same_player", 2, 1, 0, 0, 0.0, 0.0)]
+    wanted = [
+        ("Bo", "namesakes", 2, 2, 2, 1, 3.0, 0.0),
+        ("Cy", "same_player", 2, 1, 0, 0, 0.0, 0.0),
+    ]
     assert_rows(found.drop("season"), wanted)
 
 
@@ -152,7 +165,10 @@ def test_an_unrostered_name_shows_only_an_earlier_listing(run):
     roster = [ANN, listing("Bo", 2, season=NEXT_SEASON), listing("Bo", 3, season=NEXT_SEASON)]
     rows = [matchup("Ann", "Bo", 2, season=season) for season in (SEASON, NEXT_SEASON, NEXT_SEASON)]
     found = run(audits.unrostered_players, raw_roster=roster, raw_matchups=rows)
-    wanted = [(SEASON, "defender", "Bo", 1, 2.0, None), (NEXT_SEASON, "attacker", "Ann", 2, 4.0, SEASON)]
+    wanted = [
+        (SEASON, "defender", "Bo", 1, 2.0, None),
+        (NEXT_SEASON, "attacker", "Ann", 2, 4.0, SEASON),
+    ]
     assert_rows(found, wanted)
 
 
