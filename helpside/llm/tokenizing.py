@@ -5,23 +5,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from helpside.llm.batches import bounds_of, chunks, list_array
+from helpside.llm.batches import as_bytes, bounds_of, chunks, list_array
 from helpside.llm.words import build_dictionary, spell_out
 
 TOKEN = np.dtype("<u4")
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 200
 
 
 def tokenize(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[np.ndarray]:
     """The ids that ``tokenizer`` gives each text when it adds no special tokens."""
     if not _works_word_by_word(tokenizer):
-        for chunk in chunks(texts):
-            encodings = tokenizer.encode_batch_fast(texts[chunk].to_pylist(), add_special_tokens=False)
-            yield from (np.array(encoding.ids, TOKEN) for encoding in encodings)
+        yield from (_encode(text.as_py(), tokenizer) for text in texts)
         return
 
     words, codes, bounds = build_dictionary(texts, _safe_cuts())
@@ -40,13 +38,15 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(
-            added.lstrip or added.rstrip or added.single_word or set(added.content) & set(" .,")
-            for added in tokenizer.get_added_tokens_decoder().values()
-        )
+        and all(map(_is_plain, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
+def _is_plain(added: AddedToken) -> bool:
+    looks_around = added.lstrip or added.rstrip or added.single_word
+    return not looks_around and added.content.isascii() and set(added.content).isdisjoint(" .,")
+
+
 def _safe_cuts() -> np.ndarray:
     """Pairs of bytes between which the byte-level pattern splits in any context."""
     may_cut = np.zeros((256, 256), bool)
@@ -58,11 +58,24 @@ def _safe_cuts() -> np.ndarray:
     return may_cut
 
 
+def _encode(text: str, tokenizer: Tokenizer) -> np.ndarray:
+    # Unlike a single call, this does not track the offsets of the tokens.
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN)
+
+
 def _tokenize_words(words: pa.StringArray, tokenizer: Tokenizer) -> pa.ListArray:
-    ids, counts = [np.zeros(0, TOKEN)], [np.zeros(0, np.int64)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, TOKEN))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    return list_array(bounds_of(np.concatenate(counts)), np.concatenate(ids))
+    """Words with safe cuts between them go as one text, and the tokens' lengths part them again."""
+    encoded = as_bytes(words)
+    raw, bounds = b"".join(encoded), bounds_of([len(word) for word in encoded])
+    data, inner = np.frombuffer(raw, np.uint8), bounds[1:-1]
+    unsafe = inner[~_safe_cuts()[data[inner - 1], data[inner]]]
+    breaks = np.union1d([*bounds[::_WORDS_PER_CALL], len(raw)], unsafe).tolist()
+    parts = [_encode(raw[start:end].decode(), tokenizer) for start, end in pairwise(breaks)]
+    ids = np.concatenate([np.zeros(0, TOKEN), *parts])
+
+    # A byte-level token is spelled with one character for each of its bytes.
+    used = np.flatnonzero(np.bincount(ids))
+    n_bytes = np.zeros(ids.max(initial=0) + 1, np.int64)
+    n_bytes[used] = [len(tokenizer.id_to_token(number)) for number in used.tolist()]
+    return list_array(np.searchsorted(bounds_of(n_bytes[ids]), bounds), ids)
