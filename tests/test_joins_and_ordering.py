@@ -1,5 +1,7 @@
 """The distributed joins and rankings agree with their plain counterparts, and stay balanced."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
