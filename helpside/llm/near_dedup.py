@@ -6,12 +6,13 @@
    are merged, skipping entries that cannot occur often enough.
 3. The collisions of the pairs so found are counted on their signatures. Pairs that reach the match
    threshold are confirmed on their full shingle sets.
-4. A list too long to merge is a *crowd*. Its members are compared only with its most typical one,
-   the *hub*. What links they have besides is found exactly, from prefixes of their full sets, and
-   only between members that do not already hang on the same hub.
-5. The links are closed into connected components.
+4. A list too long to merge is a *crowd*, and its most typical member is its *hub*. A node is
+   compared with the most typical of its hubs, and failing that with the one it collides with most.
+5. The links so far are closed into *clans*. What links crowded nodes have besides is found exactly,
+   from prefixes of their full sets, and only between different clans, which they then unite.
 
-So a family of near copies costs work in proportion to its size, not to its number of pairs.
+So a family of near copies costs work in proportion to its size, not to its number of pairs, even if
+it shares most of its text with other families.
 """
 
 from dataclasses import dataclass
@@ -97,7 +98,7 @@ def group_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> D
         .agg(F.min(F.struct(*KEY, "n_shingles", "tokens")).alias("first"))
         .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    components = connected_components(store(_find_links(docs, nodes, nearness)))
+    components = _find_components(docs, nodes, nearness)
     members = store(
         nodes.join(components, "node", "left").select(
             "digest", F.struct(*KEY).alias("own"), F.coalesce("component", "node").alias("group")
@@ -138,8 +139,8 @@ def _sketch(docs: DataFrame, nearness: Nearness) -> DataFrame:
     return map_chunks(docs.select(*key_columns(), whole_text()), sketch, _SKETCHES)
 
 
-def _find_links(docs: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
-    """Enough links between nodes ``a`` and ``b`` to connect all that are similar."""
+def _find_components(docs: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
+    """The ``component`` of every ``node`` that is similar to another."""
     signatures = nodes.select("node", "tokens")
     postings = store(_post_prefixes(signatures, nearness))
     is_crowd = F.col("length") >= nearness.crowd
@@ -154,12 +155,29 @@ def _find_links(docs: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFr
     sets = store(_full_sets(docs, needed, nearness.shingle_words))
     links = store(_confirm(retained, sets, nearness))
     if crowded.isEmpty():
-        return links
+        return connected_components(links)
 
-    attached = links.select(F.col("a").alias("node"), F.col("b").alias("hub"), "b")
-    clans = crowded.join(attached, ["node", "hub"], "left").join(nodes, "node")
-    clans = store(clans.select("node", "n_shingles", F.coalesce("b", "node").alias("clan")))
-    return links.union(_confirm(store(_pairs_across_clans(clans, sets, nearness)), sets, nearness))
+    refused = spokes.join(links, ["a", "b"], "left_anti")
+    retried = store(_closest_hubs(refused, postings.where(is_crowd), signatures, nearness))
+    known = store(connected_components(store(links.union(_confirm(retried, sets, nearness)))))
+    clans = crowded.join(known, "node", "left").join(nodes, "node")
+    clans = store(clans.select("node", "n_shingles", F.coalesce("component", "node").alias("clan")))
+    bridges = store(_confirm(store(_pairs_across_clans(clans, sets, nearness)), sets, nearness))
+    return known if bridges.isEmpty() else connected_components(bridges.union(known))
+
+
+def _closest_hubs(
+    refused: DataFrame, crowds: DataFrame, signatures: DataFrame, nearness: Nearness
+) -> DataFrame:
+    """For nodes ``a`` that are unlike their hub ``b``: the other hub that they collide with most.
+
+    A hub is more typical than its crowd, so within a family these steps all lead to one member.
+    """
+    offers = crowds.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a != b")
+    others = offers.join(refused.toDF("a", "tried"), "a").where("b != tried").drop("tried")
+    colliding = _overlaps(store(others.distinct()), signatures)
+    retained = colliding.where(F.col("overlap") >= nearness.collisions)
+    return retained.groupBy("a").agg(F.max(F.struct("overlap", "b"))["b"].alias("b"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -237,7 +255,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame
 
 
 def _pairs_across_clans(clans: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame:
-    """Every pair of crowded nodes that may be similar and is not yet linked through a hub.
+    """Every pair of crowded nodes that may be similar and is not yet in one clan.
 
     This is the prefix and position filter of Xiao and others, "Efficient similarity joins for near
     duplicate detection" (2008). An entry's ``reach`` is the largest set that it could be similar

@@ -57,7 +57,23 @@ def test_equals_brute_force_however_many_lists_are_crowds(spark, crowd):
     assert bag(grouped, "doc_id", "n_shingles", "component_id", "kept") == group_by_hand(rows, 85)
 
 
-def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+def pages_of_one_template(*family_sizes: int) -> list[str]:
+    """Families that share four fifths of their words, which is too little to link them."""
+    draw, texts = random.Random(0), []
+    for number, size in enumerate(family_sizes):
+        for _ in range(size):
+            text = words("template", 240) + words(("body", number), 60)
+            text[draw.randrange(len(text))] = f"edit{len(texts)}"
+            texts.append(" ".join(text))
+    return texts
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [family(4, 600, False), pages_of_one_template(300, 200, 150, 100)],
+    ids=["one family", "families of one template"],
+)
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, texts):
     compared, confirm = [], near_dedup._confirm
 
     def counting(pairs, *others):
@@ -65,7 +81,7 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirm", counting)
-    rows = list(enumerate(family(4, 600, False)))
+    rows = list(enumerate(texts))
     grouped = group_near_duplicates(corpus(spark, rows)).collect()
     assert bag(grouped, "doc_id", "n_shingles", "component_id", "kept") == group_by_hand(rows, 80)
     assert sum(compared) < 20 * len(rows)
