@@ -1,6 +1,7 @@
 """All pairs of sets that overlap enough, found exactly by prefix filtering.
 
-See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008), and
+for the longer prefixes Wang, Li and Feng, "Can we beat the prefix filtering?" (2012).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from helpside.workspace import pin
 
 # Larger sets are never gathered into one row.
 _MAX_ARRAY_ITEMS = 10_000
+# Prefixes are made long enough for similar sets to share this many items in them.
+_PREFIX_HITS = 4
 
 
 def similar_sets(
@@ -74,8 +77,8 @@ def _at_least(amount: Column) -> Column:
 def _overlaps_by_prefix(items: DataFrame, min_jaccard: float) -> DataFrame:
     """The exact overlap of every pair that could be similar.
 
-    With each set ordered from its rarest item to its most common, similar sets must share one of
-    their first items. An item that nearly every set holds comes last and so pairs up nobody.
+    With each set ordered from its rarest item to its most common, similar sets must share several
+    of their first items. An item that nearly every set holds comes last and so pairs up nobody.
     """
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
@@ -84,7 +87,7 @@ def _overlaps_by_prefix(items: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
     def prefixes(side: str, shared_part: float) -> DataFrame:
-        length = (F.col("size") - _at_least(shared_part * F.col("size")) + 1).cast("int")
+        length = (F.col("size") - _at_least(shared_part * F.col("size")) + _PREFIX_HITS).cast("int")
         heads = sets.rows.select("*", F.posexplode(F.slice("items", 1, length)).alias("at", "item"))
         return heads.select(
             "item",
@@ -95,11 +98,15 @@ def _overlaps_by_prefix(items: DataFrame, min_jaccard: float) -> DataFrame:
 
     part_of_both = min_jaccard / (1 + min_jaccard)
     needed = _at_least(part_of_both * (F.col("small_size") + F.col("large_size")))
+    # Each of the first shared items must leave room in both sets for the others that are needed.
+    leaves_room = F.least("small_left", "large_left") > needed - _PREFIX_HITS
     candidates = pin(
         lookup(prefixes("large", min_jaccard), prefixes("small", 2 * part_of_both), ["item"])
-        .where(_in_order() & (F.least("small_left", "large_left") >= needed))
+        .where(_in_order() & (F.col("small_size") >= needed) & leaves_room)
+        .groupBy("small_id", "large_id", F.least(needed, F.lit(_PREFIX_HITS)).alias("wanted"))
+        .count()
+        .where(F.col("count") >= F.col("wanted"))
         .select("small_id", "large_id")
-        .distinct()
     )
     pairs = candidates
     for side in ("small", "large"):
