@@ -6,12 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 # The working arrays of a chunk are some thirty times as large, and should stay near the CPU.
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 8 << 20
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts in batches of ``BATCH_BYTES``, unless the session names a size.
+
+    A batch lies outside the heap several times over, in the JVM's buffers and in the worker's, and
+    both keep that room after the task. A text that is longer than a batch still arrives whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -51,6 +64,7 @@ def map_chunks(
             for chunk in chunks(batch["text"]):
                 yield pa.RecordBatch.from_pydict(function(batch[chunk]), schema)
 
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(convert, from_arrow_schema(schema))
 
 
@@ -61,4 +75,5 @@ def chunked_udf(function: Callable[..., pa.Array], result: pa.DataType) -> Calla
         parts = [function(*(column[chunk] for column in columns)) for chunk in chunks(columns[0])]
         return pa.chunked_array(parts, result).combine_chunks()
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result))
