@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpside.llm import queries
+from helpside.llm.batches import bound_batches
 from helpside.llm.exact_dedup import drop_exact_duplicates
 from helpside.llm.near_dedup import drop_near_duplicates
 from helpside.llm.packing import pack_documents
@@ -47,6 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack the documents. Each row is a piece of a sequence, with its ids."""
+    # The shuffles before have filled the executors' heaps, which leaves the workers less room.
+    bound_batches(spark)
     tokenizer = queries.tokenizer_file(queries.PACKING_TOKENIZER)
     return queries.checksummed_pieces(pack_documents(docs, tokenizer))
 

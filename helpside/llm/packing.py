@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from helpside.llm.batches import bound_batches
 from helpside.llm.documents import whole_text
 from helpside.llm.expressions import quotient
 from helpside.llm.scratch import store
@@ -161,7 +160,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
         windows = pack_online(whole_documents(batches), packing)
         return _as_batches(windows, TaskContext.get().partitionId())
 
-    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     windows = store(texts.mapInArrow(pack, from_arrow_schema(_WINDOWS)))
     last_packer = windows.agg(F.max("packer")).first()[0] or 1
