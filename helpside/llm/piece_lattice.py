@@ -36,7 +36,14 @@ LONGEST_WORD_BYTES = 512
 _BATCH_BITS = 24
 # The blocks of 2**10 tasks share their words, which bounds the list of a word's uses.
 _REGION_BITS = _BATCH_BITS + 10
-_NO_MORE_MERGES = 2**62
+# By this many last characters, the longest piece that can end at a position is looked up.
+_ENDING = 3
+_ENDINGS = pa.schema({"ending": pa.string(), "longest": pa.int32()})
+
+# A path names each piece by a *mark* of its end and id. Marks sort by place, and after all merges.
+_FIRST_MARK = 2**62
+_ID_BITS = 32
+_NO_PIECE = 2**_ID_BITS - 1
 
 
 def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -70,22 +77,18 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
 def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("word",)) -> DataFrame:
     """``words``, whose rows differ in ``key``, with the ``ids`` of each non-empty ``word``."""
     pieces = words.sparkSession.createDataFrame(model.pieces)
-    longest = max(map(len, model.pieces["piece"].to_pylist()))
     end, length = F.col("end"), F.col("length")
-    substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
-        .withColumn("piece", F.substring("word", end - length + 1, length))
-    )
     # The broadcast is the model's vocabulary. A character without a piece is spelled in bytes.
-    edges = substrings.join(F.broadcast(pieces), "piece", "left")
+    edges = _substrings(words, model).join(F.broadcast(pieces), "piece", "left")
     edges = edges.where(F.col("id").isNotNull() | (length == 1))
 
     # The other columns ride on a word's first edge only.
     others = [name for name in words.columns if name not in key]
     edges = edges.withColumns({name: F.when(end == 1, F.col(name)) for name in others})
+    place = F.shiftleft(end.cast("long"), _ID_BITS)
+    mark = (_FIRST_MARK + place + F.coalesce("id", F.lit(_NO_PIECE))).alias("mark")
     lattices = edges.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(end, length, "id", "cost"))).alias("edges"),
+        F.sort_array(F.collect_list(F.struct(end, length, mark, "cost"))).alias("edges"),
         *[F.first(name, ignorenulls=True).alias(name) for name in others],
     )
     ids = _viterbi(F.col("word"), F.col("edges"), model)
@@ -111,41 +114,85 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
+def _substrings(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Each ``piece`` that a word may hold, with its ``end`` and ``length`` in characters.
+
+    No substring is longer than the longest piece with its ending, which spares most of them. The
+    table of endings is no larger than the vocabulary.
+    """
+    by_length = sorted(model.pieces["piece"].to_pylist(), key=len)
+    longest = {piece[-_ENDING:]: len(piece) for piece in by_length if len(piece) >= _ENDING}
+    table = pa.table([list(longest), list(longest.values())], schema=_ENDINGS)
+    endings = words.sparkSession.createDataFrame(table)
+    end, length = F.col("end"), F.col("length")
+    most = F.least(end, F.coalesce("longest", F.lit(_ENDING - 1)))
+    return (
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("ending", F.substring("word", end - _ENDING + 1, _ENDING))
+        .join(F.broadcast(endings), "ending", "left")
+        .withColumn("length", F.explode(F.sequence(F.lit(1), most)))
+        .withColumn("piece", F.substring("word", end - length + 1, length))
+    )
+
+
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
     """Fold edges, sorted by end and length, into the ids of the cheapest path.
 
-    The state holds the ``settled`` path to each earlier position, and the ``best`` so far to the
-    current one. Every position begins with an edge of length 1.
+    Each step settles one position. Spark copies the state at every step, so that holds only the
+    paths that an edge can still reach back to, the latest first.
     """
+    no_marks = F.array().cast("array<long>")
+    if model.is_unigram:
+        empty, extend = F.struct(F.lit(0.0).alias("cost"), no_marks.alias("marks")), _add_score
+    else:
+        empty, extend = no_marks, _add_merges
+
+    def cheapest(reach: Column) -> Column:
+        def settle(paths: Column, arriving: Column) -> Column:
+            rivals = F.transform(arriving, lambda edge: extend(paths[edge["length"] - 1], edge))
+            return F.slice(F.array_prepend(paths, F.array_min(rivals)), 1, reach)
+
+        return F.aggregate(_by_end(edges), F.array(empty), settle)[0]
+
+    def ids_of(mark: Column) -> Column:
+        number = mark.bitwiseAND(_NO_PIECE)
+        end = F.shiftright(mark - _FIRST_MARK, _ID_BITS).cast("int")
+        in_bytes = _byte_ids(F.substring(word, end, 1), model.first_byte_id)
+        return F.when(number == _NO_PIECE, in_bytes).otherwise(F.array(number.cast("int")))
+
+    path = let(F.array_max(edges["length"]), cheapest)
+    marks = path["marks"] if model.is_unigram else F.filter(path, lambda item: item >= _FIRST_MARK)
+    return F.flatten(F.transform(marks, ids_of))
+
+
+def _by_end(edges: Column) -> Column:
+    """The edges that arrive at each position. Every position begins with an edge of length 1."""
+
+    def divide(firsts: Column) -> Column:
+        def arriving(first: Column, position: Column) -> Column:
+            stop = F.coalesce(F.get(firsts, position + 1), F.size(edges))
+            return F.slice(edges, first + 1, stop - first)
+
+        return F.transform(firsts, arriving)
+
+    numbers = F.sequence(F.lit(0), F.size(edges) - 1)
+    return let(F.filter(numbers, lambda number: edges[number]["length"] == 1), divide)
+
+
+def _add_score(path: Column, edge: Column) -> Column:
+    """A unigram path is its summed ``cost`` and its pieces' ``marks``."""
+    cost = path["cost"] + F.coalesce(edge["cost"], F.lit(0.0))
+    marks = F.array_append(path["marks"], edge["mark"])
+    return F.struct(cost.alias("cost"), marks.alias("marks"))
+
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
-
-    def state(settled: Column, best: Column) -> Column:
-        return F.struct(settled.alias("settled"), best.alias("best"))
-
-    def extend(before: Column, edge: Column) -> Column:
-        if model.is_unigram:
-            cost = before["cost"] + edge["cost"]
-        else:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["end"] - edge["length"])
-            merged = F.sort_array(F.concat(before["cost"], merges))
-            cost = F.when(edge["length"] == 1, before["cost"]).otherwise(merged)
-        in_bytes = _byte_ids(F.substring(word, edge["end"], 1), model.first_byte_id)
-        return F.when(
-            edge["id"].isNull(), path(before["cost"], F.concat(before["ids"], in_bytes))
-        ).otherwise(path(cost, F.concat(before["ids"], F.array(edge["id"]))))
-
-    def relax(so_far: Column, edge: Column) -> Column:
-        settled, best = so_far["settled"], so_far["best"]
-        rival = extend(F.get(settled, edge["end"] - edge["length"]), edge)
-        return F.when(
-            edge["length"] == 1, state(F.concat(settled, F.array(best)), extend(best, edge))
-        ).otherwise(state(settled, F.least(best, rival)))
-
-    no_cost = F.lit(0.0) if model.is_unigram else F.array(F.lit(_NO_MORE_MERGES))
-    start = path(no_cost, F.array().cast("array<int>"))
-    return F.aggregate(edges, state(F.array_repeat(start, 0), start), relax)["best"]["ids"]
+def _add_merges(path: Column, edge: Column) -> Column:
+    """A BPE path is one sorted list: its merges, and behind them its pieces' marks."""
+    marked = F.array_append(path, edge["mark"])
+    merges = F.transform(edge["cost"], lambda merge: merge + edge["end"] - edge["length"])
+    # Inside a lambda, where Spark generates no code, flattening is far quicker than ``concat``.
+    merged = F.sort_array(F.flatten(F.array(merges, marked)))
+    return F.when(edge["length"] == 1, marked).otherwise(merged)
 
 
 def _byte_ids(character: Column, first_byte_id: int) -> Column:
