@@ -1,5 +1,7 @@
 """Typed values from text. Text that doesn't parse gives null and never fails a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ _NUMBER_FORMS = {
     "decimal(12,1)": r"[0-9]*\.[0-9]0*|[0-9]+\.?",
     "double": r"[0-9]{0,308}\.[0-9]+|[0-9]{1,308}\.?",
 }
+# The usual ones of those forms, and the empty text. A bare cast reads them as ``typed`` does.
+_CASTABLE_FORMS = {
+    "string": r"[^\n]*+",
+    "int": r"[0-9]*+",
+    "bigint": r"[0-9]*+",
+    "decimal(12,1)": r"[0-9]*+(?:\.[0-9])?",
+    "double": r"[0-9]{0,308}+(?:\.[0-9]++)?",
+}
 
 
 def typed(text: Column, dtype: str) -> Column:
@@ -23,6 +33,12 @@ def typed(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(rf"\A *[+-]?(?:{form}) *\z"), number.try_cast(dtype))
 
 
+def all_castable(texts: Column, dtypes: Sequence[str]) -> Column:
+    """Whether ``try_cast`` gives what ``typed`` would for each of ``texts``, by a single match."""
+    forms = r"\n".join(_CASTABLE_FORMS[dtype] for dtype in dtypes)
+    return F.array_join(texts, "\n", "").rlike(rf"\A{forms}\z")
+
+
 def digits(text: Column, at_most: int, dtype: str = "int") -> Column:
     """An unsigned number of up to ``at_most`` digits; spaces around it are ignored."""
     return F.when(text.rlike(rf"\A *[0-9]{{1,{at_most}}} *\z"), text.try_cast(dtype))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.functions.csv_text import csv_fields, csv_lines, header_positions, names_each_once
-from helpside.functions.parsing import path_piece, typed
+from helpside.functions.parsing import all_castable, path_piece, typed
 from helpside.schemas import DEFENDER_FILE_FIELDS, DEFENDER_LINE, ROSTER_FILE_FIELDS, ROSTER_LINE
 from helpside.sources.inputs import Seasons, in_seasons
 from helpside.workspace import stage
@@ -83,14 +83,21 @@ def _check_headers(classified: DataFrame) -> DataFrame:
 
 
 def _typed_line(kind: str) -> Column:
-    """The typed fields of a line, if its file is of that kind."""
+    """The typed fields of a line, if its file is of that kind.
 
-    def parse(texts: Column) -> Column:
-        values = [typed(texts[n], f.dtype).alias(f.name) for n, f in enumerate(_FIELDS[kind])]
+    One match clears nearly every line for plain casts. Only the rest are checked field by field.
+    """
+    fields = _FIELDS[kind]
+
+    def convert(texts: Column, parse: Callable[[Column, str], Column]) -> Column:
+        values = [parse(F.get(texts, n), f.dtype).alias(f.name) for n, f in enumerate(fields)]
         return F.struct(*values)
 
+    is_usual = all_castable(F.col("texts"), [field.dtype for field in fields])
+    cast = convert(F.col("texts"), lambda text, dtype: text.try_cast(dtype))
     # Inside a lambda, these checks stay out of one generated method too long for the JIT compiler.
-    return F.when(F.col("kind") == kind, F.transform(F.array("texts"), parse)[0])
+    checked = F.transform(F.array("texts"), lambda texts: convert(texts, typed))[0]
+    return F.when(F.col("kind") == kind, F.when(is_usual, cast).otherwise(checked))
 
 
 def parse_files(classified: DataFrame) -> DataFrame:

@@ -55,6 +55,20 @@ def test_numbers_must_be_plain_and_fit(check, dtype, good, bad):
     check(lambda text: parsing.typed(text, dtype), good | dict.fromkeys(bad))
 
 
+@pytest.mark.parametrize("dtype", ["int", "bigint", "decimal(12,1)", "double"])
+def test_a_line_is_cleared_for_casts_only_if_they_lose_nothing(spark, dtype):
+    draw = random.Random(0)
+    texts = {"".join(draw.choices("0159. -e\n", k=draw.randint(0, 5))) for _ in range(3000)}
+    texts |= {"7", "9" * 12, "9" * 20, "9" * 308, "9" * 400, "NaN", None}
+    text = F.col("text")
+    cleared = spark.createDataFrame(zip(texts), "text string").where(
+        parsing.all_castable(F.array(F.lit("Al, Jr."), text), ["string", dtype])
+    )
+    rows = cleared.select(text, text.try_cast(dtype), parsing.typed(text, dtype)).collect()
+    assert {"7", None} < {row[0] for row in rows}
+    assert all(cast == checked for _, cast, checked in rows)
+
+
 def test_cell_text(check):
     cases = {
         "Al  Dea": "Al  Dea",
