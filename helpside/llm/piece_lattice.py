@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from helpside.distributed.joins import shuffle_partitions
-from helpside.llm.batches import as_bytes, bounds_of, chunks, list_array
+from helpside.llm.batches import as_bytes, bound_batches, bounds_of, chunks, list_array
 from helpside.llm.expressions import let
 from helpside.llm.piece_model import PieceModel
 from helpside.llm.scratch import store, store_bucketed
@@ -32,10 +32,13 @@ from helpside.llm.words import build_dictionary, spell_out
 # The fold is quadratic in a word's length, so a longer stretch without a safe cut is cut anyway.
 LONGEST_WORD_BYTES = 512
 
-# A block is one Arrow batch of documents, numbered by its task and then by its place there.
-_BATCH_BITS = 24
+# A block is consecutive documents that share a dictionary and later return to one task together.
+BLOCK_BYTES = 32 << 20
+
+# Blocks are numbered by their task and then by their place there.
+_PLACE_BITS = 24
 # The blocks of 2**10 tasks share their words, which bounds the list of a word's uses.
-_REGION_BITS = _BATCH_BITS + 10
+_REGION_BITS = _PLACE_BITS + 10
 # By this many last characters, the longest piece that can end at a position is looked up.
 _ENDING = 3
 _ENDINGS = pa.schema({"ending": pa.string(), "longest": pa.int32()})
@@ -46,7 +49,12 @@ _ID_BITS = 32
 _NO_PIECE = 2**_ID_BITS - 1
 
 
-def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    model: PieceModel,
+    keep: Sequence[str] = ("doc_id",),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """For every row, the columns in ``keep`` and the ``ids`` of its whole text.
 
     The ids are those of the SentencePiece library, with two exceptions that both still decode to
@@ -55,11 +63,14 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
 
     A null or empty text has no ids. Null ids and repeated rows change nothing, an empty table
     stays empty, and a kept column named ``ids`` is replaced.
+
+    Args:
+        block_bytes: larger blocks shuffle fewer words and take more memory. The ids are the same.
     """
     keep = [name for name in keep if name.lower() != "ids"]
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), F.make_valid_utf8("text")))
     rows = docs.select(F.struct(*keep).alias("kept"), spaced.otherwise("").alias("text"))
-    blocks = store_bucketed(_code_blocks(rows, model), "block")
+    blocks = store_bucketed(_code_blocks(rows, model, block_bytes), "block")
 
     words = blocks.select("block", "first_code", F.posexplode("new_words").alias("rank", "word"))
     use = F.struct("block", (F.col("first_code") + F.col("rank")).alias("code"))
@@ -213,25 +224,48 @@ def _safe_cuts(model: PieceModel) -> np.ndarray:
     return may_cut
 
 
-def _code_blocks(rows: DataFrame, model: PieceModel) -> DataFrame:
-    """Each text as ``codes`` of its block's words, with the ``new_words`` that it brings in."""
+class _Block:
+    """The dictionary of a block. It grows batch by batch, so no text waits in memory."""
+
+    def __init__(self, number: int):
+        self.number = number
+        self.n_bytes = 0
+        self.words = pa.array([], pa.string())
+
+    def add(self, batch: pa.RecordBatch, may_cut: np.ndarray) -> pa.RecordBatch:
+        """Each text as ``codes`` of the block's words, with the ``new_words`` that it brings in."""
+        words, own_codes, bounds = build_dictionary(batch["text"], may_cut, LONGEST_WORD_BYTES)
+        n_earlier = len(self.words)
+        united = pa.concat_arrays([self.words, words]).dictionary_encode()
+        self.words = united.dictionary
+        self.n_bytes += batch.nbytes
+
+        codes = united.indices.to_numpy()[n_earlier:][own_codes]
+        known = np.maximum.accumulate(np.insert(codes, 0, n_earlier - 1))[bounds] + 1
+        buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(codes)]
+        return pa.record_batch(
+            {
+                "kept": batch["kept"],
+                "block": np.full(len(batch), self.number),
+                "codes": pa.Array.from_buffers(pa.binary(), len(batch), buffers),
+                "first_code": known[:-1],
+                "new_words": list_array(known - n_earlier, self.words[n_earlier:]),
+            }
+        )
+
+
+def _code_blocks(rows: DataFrame, model: PieceModel, block_bytes: int) -> DataFrame:
+    """Divide each task's texts into blocks, and replace their words by codes."""
     may_cut = _safe_cuts(model)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in enumerate(batches, TaskContext.get().partitionId() << _BATCH_BITS):
-            words, codes, bounds = build_dictionary(batch["text"], may_cut, LONGEST_WORD_BYTES)
-            known = np.insert(np.maximum.accumulate(codes), 0, -1)[bounds] + 1
-            buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(codes)]
-            yield pa.record_batch(
-                {
-                    "kept": batch["kept"],
-                    "block": np.full(len(batch), block),
-                    "codes": pa.Array.from_buffers(pa.binary(), len(batch), buffers),
-                    "first_code": known[:-1],
-                    "new_words": list_array(known, words),
-                }
-            )
+        block = _Block(TaskContext.get().partitionId() << _PLACE_BITS)
+        for batch in batches:
+            if block.n_bytes + batch.nbytes > block_bytes:
+                block = _Block(block.number + 1)
+            yield block.add(batch, may_cut)
 
+    bound_batches(rows.sparkSession)
     added = StructType.fromDDL("block long, codes binary, first_code int, new_words array<string>")
     return rows.mapInArrow(code, StructType([rows.schema["kept"], *added]))
 

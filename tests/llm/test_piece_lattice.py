@@ -7,9 +7,10 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from helpside.llm import queries
+from helpside.llm.batches import BATCH_BYTES_SETTING
 from helpside.llm.piece_lattice import decode, encode
 from helpside.llm.piece_model import load_piece_model
-from tests.llm.corpora import AWKWARD, bag, corpus
+from tests.llm.corpora import AWKWARD, bag, corpus, words
 
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
@@ -42,8 +43,18 @@ def unigram_file(path, scores: dict[str, float], squeezes_spaces: bool = False)
     return str(path)
 
 
-def round_trip(spark, rows, model) -> list:
-    encoded = encode(corpus(spark, rows), model, keep=["doc_id", "text", "block", "ids"])
+@pytest.fixture
+def small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 7)
+    spark.conf.set(BATCH_BYTES_SETTING, 1000)
+    yield
+    spark.conf.unset(setting)
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+def round_trip(spark, rows, model, **options) -> list:
+    encoded = encode(corpus(spark, rows), model, ["doc_id", "text", "block", "ids"], **options)
     found = encoded.withColumn("decoded", decode(F.col("ids"), model)).collect()
     assert bag(found, "doc_id", "text") == Counter(rows)
     assert all(row.decoded == (row.text or "") and row.block == "extra" for row in found)
@@ -71,6 +82,13 @@ def test_ids_equal_those_of_the_library_for_a_unigram_model(spark, tmp_path):
         assert sorted(row.ids) == sorted(library.encode(row.text))
 
 
+def test_blocks_of_several_batches_give_the_same_ids(spark, model, library, small_batches):
+    draw, vocabulary = random.Random(0), words(0, 300)
+    texts = [" ".join(draw.choices(vocabulary, k=draw.choice([0, 0, 1, 40]))) for _ in range(600)]
+    for row in round_trip(spark, list(enumerate(texts)), model, block_bytes=5000):
+        assert row.ids == library.encode(row.text)
+
+
 def test_a_model_that_loses_text_is_refused(tmp_path):
     with pytest.raises(ValueError):
         load_piece_model(unigram_file(tmp_path / "model", {"a": -1}, squeezes_spaces=True))
