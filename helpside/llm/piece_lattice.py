@@ -33,7 +33,7 @@ from helpside.llm.words import build_dictionary, spell_out
 LONGEST_WORD_BYTES = 512
 
 # A block is consecutive documents that share a dictionary and later return to one task together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 48 << 20
 
 # Blocks are numbered by their task and then by their place there.
 _PLACE_BITS = 24
