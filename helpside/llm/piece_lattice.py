@@ -25,12 +25,13 @@ from pyspark.sql.types import StructType
 from helpside.distributed.joins import shuffle_partitions
 from helpside.llm.batches import as_bytes, bound_batches, bounds_of, chunks, list_array
 from helpside.llm.expressions import let
+from helpside.llm.long_words import long_word_ids
 from helpside.llm.piece_model import PieceModel
 from helpside.llm.scratch import store, store_bucketed
 from helpside.llm.words import build_dictionary, spell_out
 
-# The fold is quadratic in a word's length, so a longer stretch without a safe cut is cut anyway.
-LONGEST_WORD_BYTES = 512
+# The fold is quadratic in a word's length, so longer words are searched with back pointers.
+LONGEST_FOLDED_BYTES = 512
 
 # A block is consecutive documents that share a dictionary and later return to one task together.
 BLOCK_BYTES = 48 << 20
@@ -57,9 +58,8 @@ def encode(
 ) -> DataFrame:
     """For every row, the columns in ``keep`` and the ``ids`` of its whole text.
 
-    The ids are those of the SentencePiece library, with two exceptions that both still decode to
-    the text. A literal U+2581 is spelled in bytes instead of being mistaken for a space, and no
-    piece crosses the cuts in a stretch of over ``LONGEST_WORD_BYTES`` that has no safe one.
+    The ids are those of the SentencePiece library, except that a literal U+2581 is spelled in
+    bytes instead of being mistaken for a space, so that it still decodes to the text.
 
     A null or empty text has no ids. Null ids and repeated rows change nothing, an empty table
     stays empty, and a kept column named ``ids`` is replaced.
@@ -87,6 +87,12 @@ def encode(
 
 def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("word",)) -> DataFrame:
     """``words``, whose rows differ in ``key``, with the ``ids`` of each non-empty ``word``."""
+    is_long = F.octet_length("word") > LONGEST_FOLDED_BYTES
+    searched = words.where(is_long).withColumn("ids", long_word_ids(F.col("word"), model))
+    return _fold_words(words.where(~is_long), model, key).unionByName(searched)
+
+
+def _fold_words(words: DataFrame, model: PieceModel, key: Sequence[str]) -> DataFrame:
     pieces = words.sparkSession.createDataFrame(model.pieces)
     end, length = F.col("end"), F.col("length")
     # The broadcast is the model's vocabulary. A character without a piece is spelled in bytes.
@@ -234,7 +240,7 @@ class _Block:
 
     def add(self, batch: pa.RecordBatch, may_cut: np.ndarray) -> pa.RecordBatch:
         """Each text as ``codes`` of the block's words, with the ``new_words`` that it brings in."""
-        words, own_codes, bounds = build_dictionary(batch["text"], may_cut, LONGEST_WORD_BYTES)
+        words, own_codes, bounds = build_dictionary(batch["text"], may_cut)
         n_earlier = len(self.words)
         united = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.words = united.dictionary

@@ -7,7 +7,7 @@ import pyarrow as pa
 import sentencepiece
 
 # A merge is written as its rank times this, plus the position of the boundary that it removes.
-MERGE_POSITIONS = 1 << 12
+MERGE_POSITIONS = 1 << 32
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _NORMALIZER_PROBE = "A  \N{LATIN SMALL LIGATURE FI}\t"

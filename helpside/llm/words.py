@@ -101,14 +101,11 @@ class Dictionary(NamedTuple):
     bounds: np.ndarray
 
 
-def build_dictionary(
-    texts: pa.Array, may_cut: np.ndarray, longest: int | None = None
-) -> Dictionary:
+def build_dictionary(texts: pa.Array, may_cut: np.ndarray) -> Dictionary:
     """Cut texts into words that together hold all their bytes, and number the distinct ones.
 
     Args:
         may_cut: whether to cut between two bytes, indexed by the first and then the second.
-        longest: words with more bytes are also cut about that often, between two characters.
     """
     by_pair = may_cut.T.ravel()
     parts, counts = [], [np.zeros(0, np.int64)]
@@ -118,8 +115,6 @@ def build_dictionary(
         cuts = by_pair[np.ndarray(len(raw) + 1, "<u2", b"\0" + raw + b"\0", strides=(1,))]
         cuts[bounds] = True
         offsets = np.flatnonzero(cuts)
-        if longest:
-            offsets = _cut_long_words(raw, offsets, longest)
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)]
         parts.append(pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers))
         counts.append(np.diff(np.searchsorted(offsets, bounds)))
@@ -127,14 +122,6 @@ def build_dictionary(
     return Dictionary(coded.dictionary, coded.indices.to_numpy(), bounds_of(np.concatenate(counts)))
 
 
-def _cut_long_words(raw: bytes, offsets: np.ndarray, longest: int) -> np.ndarray:
-    extra = []
-    for word in np.flatnonzero(np.diff(offsets) > longest):
-        for at in range(offsets[word] + longest, offsets[word + 1], longest):
-            extra.append(next(cut for cut in range(at, -1, -1) if raw[cut] & 0xC0 != 0x80))
-    return np.union1d(offsets, extra) if extra else offsets
-
-
 def spell_out(entries: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """For each stretch of ``codes`` between ``bounds``, their ``entries`` joined into one list."""
     chosen = entries.take(codes[bounds[0] : bounds[-1]])

@@ -82,6 +82,24 @@ def test_ids_equal_those_of_the_library_for_a_unigram_model(spark, tmp_path):
         assert sorted(row.ids) == sorted(library.encode(row.text))
 
 
+def test_long_stretches_without_a_safe_cut_get_the_ids_of_the_library(spark, model, library):
+    # The rules and letter strings are made up for the test.
+    draw = random.Random(0)
+    texts = [filler * n for filler in "=-. a" for n in (511, 512, 513, 600, 5001)]
+    texts += ["".join(draw.choices(few, k=n)) for few in ("acgt", "enä") for n in (2000, 50_000)]
+    for row in round_trip(spark, list(enumerate(texts)), model):
+        assert row.ids == library.encode(row.text)
+
+
+def test_long_stretches_are_solved_whole_for_a_unigram_model(spark, tmp_path):
+    scores = {"▁": -1, "a": -4, "b": -4, "aba": -2.5, "bab": -2.25, "aéa": -1, "aaaaaaa": -3}
+    path = unigram_file(tmp_path / "model", scores)
+    library = sentencepiece.SentencePieceProcessor(path)
+    texts = ["ab" * 900, "a" * 7000, "aé" * 400]
+    for row in round_trip(spark, list(enumerate(texts)), load_piece_model(path)):
+        assert sorted(row.ids) == sorted(library.encode(row.text))
+
+
 def test_blocks_of_several_batches_give_the_same_ids(spark, model, library, small_batches):
     draw, vocabulary = random.Random(0), words(0, 300)
     texts = [" ".join(draw.choices(vocabulary, k=draw.choice([0, 0, 1, 40]))) for _ in range(600)]
