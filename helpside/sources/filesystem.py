@@ -2,13 +2,19 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from itertools import batched
+from string import punctuation
+from urllib.parse import quote
 
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
 _LINES_PER_WRITE = 10_000
+_HIDING = ("_", ".")
+# The characters that Hadoop escapes in the URI of a path.
+_ESCAPED = re.compile(r"[^\w\-!.~'()*,;:$&+=@\xa1-\U0010ffff]|\s")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,26 +34,65 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def empty_or_hidden_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, bool]]:
-    """Each file below ``pattern`` that is empty or hidden, and whether it is hidden.
+def start_listing(spark: SparkSession, pattern: str) -> Iterator[tuple[str, bool, bool]]:
+    """The empty or hidden files in ``pattern``, and the folders that are left to a ``walker``.
 
-    A name that starts with ``_`` or ``.`` hides a file, or everything in a folder.
+    Each URI comes with whether it is hidden and whether it is a folder. A folder that only Hadoop
+    can open is walked here, since a Python task has no way to it.
     """
     filesystem, location = _locate(spark, pattern)
 
-    def walk(folder, in_hiding: bool) -> Iterator[tuple[str, bool]]:
+    def walk(folder, in_hiding: bool, is_top: bool) -> Iterator[tuple[str, bool, bool]]:
         entries = filesystem.listStatusIterator(folder)
         while entries.hasNext():
             entry = entries.next()
             path = entry.getPath()
-            is_hidden = in_hiding or path.getName().startswith(("_", "."))
-            if entry.isDirectory():
-                yield from walk(path, is_hidden)
-            elif is_hidden or not entry.getLen():
-                yield path.toUri().toString(), is_hidden
+            is_hidden = in_hiding or path.getName().startswith(_HIDING)
+            if not entry.isDirectory():
+                if is_hidden or not entry.getLen():
+                    yield path.toUri().toString(), is_hidden, False
+            elif is_top and _opens_in_arrow(uri := path.toUri().toString()):
+                yield uri, is_hidden, True
+            else:
+                yield from walk(path, is_hidden, False)
 
     for root in filesystem.globStatus(location) or []:
-        yield from walk(root.getPath(), False)
+        yield from walk(root.getPath(), False, True)
+
+
+def walker() -> Callable[[str, bool], Iterator[tuple[str, bool]]]:
+    """A function that gives each empty or hidden file below a folder, and whether it is hidden.
+
+    A name that starts with ``_`` or ``.`` hides a file, or everything in a folder. The function is
+    sent to tasks by value, so executors do not need this package.
+    """
+
+    def walk(folder_uri: str, in_hiding: bool) -> Iterator[tuple[str, bool]]:
+        filesystem, folder = fs.FileSystem.from_uri(quote(folder_uri, safe=punctuation))
+        for entry in filesystem.get_file_info(fs.FileSelector(folder)):
+            name = entry.base_name
+            # Hadoop keeps checksums beside local files, and does not count them as files.
+            if filesystem.type_name == "local" and name.startswith(".") and name.endswith(".crc"):
+                continue
+            uri = f"{folder_uri}/{_ESCAPED.sub(lambda match: quote(match[0]), name)}"
+            is_hidden = in_hiding or name.startswith(_HIDING)
+            if entry.type == fs.FileType.Directory:
+                yield from walk(uri, is_hidden)
+            elif entry.is_file and (is_hidden or not entry.size):
+                yield uri, is_hidden
+
+    return walk
+
+
+def _opens_in_arrow(folder_uri: str) -> bool:
+    """Other stores take their mounts, endpoints or credentials from the session's settings."""
+    if not folder_uri.startswith(("file:", "hdfs:")):
+        return False
+    try:
+        filesystem, folder = fs.FileSystem.from_uri(quote(folder_uri, safe=punctuation))
+        return filesystem.get_file_info(folder).type == fs.FileType.Directory
+    except (ArrowException, OSError):
+        return False
 
 
 def next_numbered(spark: SparkSession, prefix: str) -> tuple[int, str]:

@@ -1,14 +1,16 @@
 """Readers for the input tables and for raw CSV folders, as batches or as streams."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpside import schemas
 from helpside.sources import filesystem
-from helpside.workspace import shared_dir
+from helpside.workspace import shared_dir, stage
 
 # One season, several, or None for all.
 Seasons = str | Sequence[str] | None
@@ -30,6 +32,9 @@ RAW_FILES_PER_BATCH = 200_000
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_UNREAD = "file_path string, is_hidden boolean"
+_PATHS_PER_BATCH = 10_000
+
 # Tables of whole documents, with their unique column.
 _DOCUMENT_IDS = {"captures": "capture_id", "csv_files": "file_path"}
 
@@ -75,13 +80,26 @@ def read_raw_folders(spark: SparkSession, input_dir: str) -> DataFrame:
 def unread_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ``file_path`` of all that Spark's readers pass over: empty, or else ``is_hidden``.
 
-    The listing is streamed into shared storage, so the paths are never held in memory together.
+    Tasks walk the folders in ``input_dir``, and the paths are never held in memory together.
     """
+    files_below = filesystem.walker()
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            found = files_below(folder["file_path"], folder["is_hidden"])
+            for some in batched(found, _PATHS_PER_BATCH):
+                yield pa.record_batch(list(map(pa.array, zip(*some))), ["file_path", "is_hidden"])
+
     listing = f"{filesystem.new_scratch_folder(spark, shared_dir(spark))}/files.json"
-    found = filesystem.empty_or_hidden_files(spark, input_dir)
-    records = (json.dumps({"file_path": path, "is_hidden": hidden}) for path, hidden in found)
+    records = (
+        json.dumps({"file_path": path, "is_hidden": is_hidden, "is_folder": is_folder})
+        for path, is_hidden, is_folder in filesystem.start_listing(spark, input_dir)
+    )
     filesystem.write_lines(spark, listing, records)
-    return spark.read.json(listing, "file_path string, is_hidden boolean")
+    top = spark.read.json(listing, f"{_UNREAD}, is_folder boolean")
+    folders = top.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+    below = stage(folders.mapInArrow(walk, _UNREAD))
+    return top.where("NOT is_folder").drop("is_folder").union(below)
 
 
 def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
