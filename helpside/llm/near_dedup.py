@@ -27,7 +27,7 @@ from helpside.distributed.components import connected_components
 from helpside.llm.batches import list_array, map_chunks
 from helpside.llm.documents import KEY, beside, join_by_key, key_columns, keyed_texts, whole_text
 from helpside.llm.expressions import quotient
-from helpside.llm.scratch import join_summary, store
+from helpside.llm.scratch import join_summary, store, stores_result
 from helpside.llm.signatures import match_threshold, merge_skip, minhash, set_digests, shingle_sets
 
 # Prefixes are made long enough for a similar pair to collide this often in them.
@@ -79,6 +79,7 @@ class Nearness:
         return quotient(overlap.cast("long") * ratio.denominator, ratio.numerator)
 
 
+@stores_result
 def group_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """For every row: its key, ``n_shingles``, ``component_id`` and ``kept``.
 

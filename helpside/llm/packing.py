@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from helpside.llm.batches import release_memory
 from helpside.llm.documents import whole_text
 from helpside.llm.expressions import quotient
 from helpside.llm.scratch import store
@@ -158,7 +159,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = pack_online(whole_documents(batches), packing)
-        return _as_batches(windows, TaskContext.get().partitionId())
+        yield from _as_batches(windows, TaskContext.get().partitionId())
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     windows = store(texts.mapInArrow(pack, from_arrow_schema(_WINDOWS)))

@@ -1,4 +1,5 @@
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +54,16 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, data_dir):
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_only_the_last_result_stays_on_disk(spark, folder, monkeypatch):
+    def copy(spark, docs, folder):
+        return store(docs)
+
+    corpus(spark, [(1, "text")]).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 3)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/scratch-*"))
+    result = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.glob("*/scratch-*")) - before) == 1
+    assert result.collect() == queries.read_corpus(spark, folder).collect()
