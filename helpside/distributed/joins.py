@@ -21,6 +21,8 @@ _HOT_SHARE = 0.1
 _SALTS_PER_PARTITION = 4
 # A table with more than this per partition is sorted, which can spill, instead of hashed.
 _MAX_HASH_TABLE_BYTES = 64 << 20
+# How many rows a task is given to aggregate, so that its hash table stays small.
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -119,13 +121,38 @@ def lookup(
     return salted(facts, position % n_salts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def gather(
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Group a scan by ``keys`` and ``within``, where most groups have a single row.
+
+    Aggregating before the shuffle would fill each task's memory and save nothing. So the rows are
+    first dealt by ``keys`` to as many tasks as they need, those of a hot key by ``within`` too.
+    They compress well that way, and stay together for whatever is next done by ``keys``.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    n_rows, hot_hashes = _sample_keys(rows, key_hash, shuffle_partitions(spark))
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+    if hot_hashes:
+        rows = rows.withColumn("_salt", F.when(key_hash.isin(hot_hashes), F.hash(*within)))
+        keys = [*keys, "_salt"]
+    groups = rows.repartition(n_tasks, *keys).groupBy(*keys, *within)
+    return groups.agg(F.count("*").alias("_rows"), *aggregates).drop("_salt", "_rows")
+
+
 def hot_keys(rows: DataFrame, key: Column, partitions: int) -> list[int]:
     """All hot values of a non-null key. By their size there can be only a few per partition."""
+    return _sample_keys(rows, key, partitions)[1]
+
+
+def _sample_keys(rows: DataFrame, key: Column, partitions: int) -> tuple[int, list[int]]:
+    """About how many rows there are, and the hot values of their key."""
     counts = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key")
     ranked = counts.count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
     heaviest = ranked.limit(round(partitions / _HOT_SHARE) + 1).collect()
     if not heaviest:
-        return []
+        return 0, []
     (_, sampled), *keys = heaviest
     threshold = max(_MIN_SAMPLED_ROWS, _HOT_SHARE * sampled / partitions)
-    return [value for value, count in keys if count >= threshold]
+    hot = [value for value, count in keys if count >= threshold]
+    return round(sampled / _SAMPLE_FRACTION), hot

@@ -43,7 +43,7 @@ def team_head_to_head(league: League) -> DataFrame:
     """Scoring and shooting of each team against each other team that it met."""
     rows, teams = league.raw_matchups, league.roster.where(F.col("team").isNotNull())
     pairs = pair_totals(rows, "pts", "tov", "fgm", "fg3m", "fga")
-    for side in ("offense", "defense"):
+    for side in ("defense", "offense"):
         pairs = attach_player(pairs, teams, f"{side}_player", {f"{side}_team": "team"}, rows)
     return pairs.groupBy("season", "defense_team", "offense_team").agg(
         F.count("*").alias("n_pairs"),

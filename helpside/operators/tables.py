@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import Measured, lookup
+from helpside.distributed.joins import Measured, gather, lookup
 from helpside.functions.measures import total, total_poss, two_point_split
 from helpside.functions.parsing import clock_to_seconds
-from helpside.schemas import MATCHUPS, PAIR_KEY, PLAYER_KEY, PLAYERS
+from helpside.schemas import DEFENDER_KEY, MATCHUPS, PAIR_KEY, PLAYER_KEY, PLAYERS
 
 PLAYER_COLUMN_NAMES = {"player_url": "slug", "height": "height_in", "weight": "weight_lb"}
 
@@ -68,11 +68,13 @@ def attach_player(
 
 
 def pair_totals(raw_matchups: DataFrame, *measures: str) -> DataFrame:
-    """Per season, defender and attacker: ``poss`` and ``measures`` over rows with possessions."""
+    """Per season, defender and attacker: ``poss`` and ``measures`` over rows with possessions.
+
+    The pairs come grouped by defender, so attach the defender before the attacker.
+    """
     played = raw_matchups.where(has_possessions()).dropna(subset=PAIR_KEY)
-    return played.groupBy(PAIR_KEY).agg(
-        total_poss().alias("poss"), *[total(name).alias(name) for name in measures]
-    )
+    sums = [total_poss().alias("poss"), *[total(name).alias(name) for name in measures]]
+    return gather(played, DEFENDER_KEY, ["offense_player"], *sums)
 
 
 def by_role(rows: DataFrame, *columns: Column | str) -> DataFrame:

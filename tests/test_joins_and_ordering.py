@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import hot_keys, lookup, measure
+from helpside.distributed.joins import gather, hot_keys, lookup, measure
 from helpside.distributed.ordering import (
     approx_percentile_ranks,
     exact_medians,
@@ -134,3 +134,14 @@ def test_running_max_carries_over_buckets(spark):
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed.withColumn("x", F.hash("key")), ["key"], ["x"], 3))
     assert plan.index("Partial") < plan.rindex("Exchange")
+
+
+def test_gather_aggregates_after_its_one_shuffle_and_spreads_a_hot_key(spark):
+    key = F.when(F.col("id") % 2 == 0, F.col("id") % 1000).alias("key")
+    rows = spark.range(40_000).select("id", key, (F.col("id") % 7001).alias("item"))
+    gathered = gather(rows, ["key"], ["item"], F.sum("id"))
+    steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan_of(gathered), re.MULTILINE)
+    assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert_rows(gathered, rows.groupBy("key", "item").sum("id"))
+    tasks = gathered.select("key", F.spark_partition_id()).where("key IS NULL").distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
