@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from helpside import League
+from helpside.models import points
 from helpside.operators.history import rank_history
 from tests.building import at, listing, matchup, table
 from tests.metering import metered
@@ -28,3 +29,10 @@ def test_the_history_does_not_shuffle_a_row_for_each_of_its_days(spark, no_broad
         history = rank_history(league, table(spark, "matchup_batches", [])).collect()
     assert len(history) == sum(4 * day for day in range(1, 31))
     assert max(stage.shuffleWriteRecords() for stage in stages) < 1.1 * 120**2
+
+
+def test_training_shuffles_the_pairs_once(spark, no_broadcasts, tmp_path):
+    examples = points.examples(all_against_all(spark, 60)).localCheckpoint()
+    with metered(spark) as stages:
+        points.train(examples, str(tmp_path))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 60**2
