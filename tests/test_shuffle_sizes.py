@@ -36,3 +36,10 @@ def test_training_shuffles_the_pairs_once(spark, no_broadcasts, tmp_path):
     with metered(spark) as stages:
         points.train(examples, str(tmp_path))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 60**2
+
+
+def test_attaching_the_defender_to_pairs_takes_no_shuffle_of_its_own(spark, no_broadcasts):
+    league = all_against_all(spark, 60)
+    with metered(spark) as stages:
+        assert len(points.examples(league).collect()) == 60**2
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 60**2
