@@ -13,12 +13,14 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 # These give way to whatever the cluster or the caller has set.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # A task writes to a handful of season folders at most, so it need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_WRITERS: "8",
     # The JVM does not compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -37,3 +39,12 @@ def build_session(
         if not given.contains(name):
             spark.conf.set(name, (settings or {}).get(name, value))
     return spark
+
+
+def write_unsorted(spark: SparkSession) -> None:
+    """Let a task fill several folders at once, unless the session names a number for that.
+
+    A session from elsewhere would have each task sort all its rows by folder, in memory or on disk.
+    """
+    if spark.conf.get(_OPEN_WRITERS, None) is None:
+        spark.conf.set(_OPEN_WRITERS, TUNING[_OPEN_WRITERS])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from helpside.distributed.joins import Measured, lookup, measure
 from helpside.distributed.ordering import first_per_group
 from helpside.schemas import Schema, conform, ddl
+from helpside.session import write_unsorted
 from helpside.sources import filesystem
 from helpside.sources.inputs import Seasons, in_seasons, season_list
 from helpside.workspace import stage
@@ -120,6 +121,7 @@ class Table:
         if kind in ("part", "new") and len(live := self._live()) >= self.max_live_commits:
             self._merge_recent(live)
         number, folder = filesystem.next_numbered(self.spark, f"{self.path}/commit=")
+        write_unsorted(self.spark)
         self._write(conform(rows, self.schema), folder)
         for season in season_list(seasons):
             name = f"{self.folder_key}={quote(season, safe='')}"

@@ -11,6 +11,7 @@ from helpside.sources import csv_export
 from helpside.sources.tables import AppendTable, KeyedTable, SeasonTable
 from tests.building import NEXT_SEASON, SEASON, listing, matchup, table
 from tests.comparing import assert_rows
+from tests.metering import metered
 from tests.stopping import stopped_at
 
 SCHEMA = {"season": "string", "key": "int", "text": "string"}
@@ -143,3 +144,13 @@ def test_validation_splits_the_rows_and_counts_each_rule(spark, warehouse):
     assert warehouse.load("tables/valid_matchups").count() == 2
     counts = dict(warehouse.load("reports/broken_rules").select("rule", "n_rows").collect())
     assert counts["self_pair"] == 2 and counts["no_value"] == 1 and len(counts) == 5
+
+
+def test_a_plain_session_writes_season_folders_without_sorting(spark, tmp_path):
+    plain = spark.newSession()
+    rows = plain.range(1000).selectExpr("string(id % 5) AS season", "int(id) AS key", "'' AS text")
+    stored = SeasonTable(plain, str(tmp_path), SCHEMA)
+    with metered(plain) as stages:
+        stored.replace(rows)
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert_rows(stored.read(), rows)
