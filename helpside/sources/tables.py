@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure
 from helpside.distributed.ordering import first_per_group
+from helpside.distributed.sieve import sift
 from helpside.schemas import Schema, conform, ddl
 from helpside.session import write_unsorted
 from helpside.sources import filesystem
@@ -281,7 +282,12 @@ class KeyedTable(Table):
         last = commits.index(replacing[-1])
         updates = measure(self._latest(self._key_rows(replacing, seasons)))
         older = in_seasons(self._scan_commits(commits[:last]), seasons)
-        surviving = self._without_replaced(older, updates, is_scan=True).select(*self.schema)
+        if updates.fits_broadcast:
+            surviving = self._without_replaced(older, updates, is_scan=True).select(*self.schema)
+        else:
+            doubtful, untouched = sift(older, updates, self.keys)
+            cleared = self._without_replaced(doubtful, updates, is_scan=True)
+            surviving = cleared.select(*self.schema).union(untouched.select(*self.schema))
         current = surviving.union(super()._current(commits[last:], seasons))
         return current, not updates.fits_broadcast
 

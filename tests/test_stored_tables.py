@@ -11,7 +11,7 @@ from helpside.sources import csv_export
 from helpside.sources.tables import AppendTable, KeyedTable, SeasonTable
 from tests.building import NEXT_SEASON, SEASON, listing, matchup, table
 from tests.comparing import assert_rows
-from tests.metering import metered
+from tests.metering import metered, with_settings
 from tests.stopping import stopped_at
 
 SCHEMA = {"season": "string", "key": "int", "text": "string"}
@@ -154,3 +154,17 @@ def test_a_plain_session_writes_season_folders_without_sorting(spark, tmp_path):
         stored.replace(rows)
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     assert_rows(stored.read(), rows)
+
+
+def test_rows_that_no_update_touches_are_not_shuffled(spark, tmp_path):
+    def rows(n_rows: int, key: str, text: str):
+        return spark.range(n_rows).selectExpr(f"'{SEASON}' season", f"{key} key", f"'{text}' text")
+
+    old, new = rows(50_000, "nullif(int(id % 5000), 7)", "old"), rows(500, "int(id * 10)", "new")
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["season", "key"])
+    stored.replace_all(old)
+    stored.upsert(new)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        with metered(spark) as stages:
+            assert_rows(stored.read(), old.where("key IS NULL OR key % 10 != 0").union(new))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
