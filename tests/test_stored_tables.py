@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from helpside import Warehouse
-from helpside.jobs.publish import publish_matchups, publish_players
+from helpside.jobs.publish import publish_matchups, publish_players, publish_raw_csv
 from helpside.jobs.validate import validate_matchups
 from helpside.sources import csv_export
 from helpside.sources.tables import AppendTable, KeyedTable, SeasonTable
@@ -168,3 +168,18 @@ def test_rows_that_no_update_touches_are_not_shuffled(spark, tmp_path):
         with metered(spark) as stages:
             assert_rows(stored.read(), old.where("key IS NULL OR key % 10 != 0").union(new))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
+
+
+def memory_of_writing(stages: list) -> int:
+    """The memory taken by the stages that write rows straight from a scan."""
+    writing = [stage for stage in stages if stage.outputBytes() and not stage.shuffleReadBytes()]
+    return max(stage.peakExecutionMemory() for stage in writing)
+
+
+def test_a_plain_session_exports_raw_rows_without_sorting(spark, tmp_path):
+    plain = spark.newSession()
+    roster = table(plain, "raw_roster", [listing("Ann", 1)])
+    rows = table(plain, "raw_matchups", [matchup("Bo", "Ann")])
+    with metered(plain) as stages:
+        publish_raw_csv(Warehouse(plain, str(tmp_path)), roster, rows)
+    assert memory_of_writing(stages) == 0
