@@ -183,3 +183,11 @@ def test_a_plain_session_exports_raw_rows_without_sorting(spark, tmp_path):
     with metered(plain) as stages:
         publish_raw_csv(Warehouse(plain, str(tmp_path)), roster, rows)
     assert memory_of_writing(stages) == 0
+
+
+def test_a_plain_session_stores_validated_rows_without_sorting(spark, tmp_path):
+    plain = spark.newSession()
+    rows = table(plain, "raw_matchups", [matchup("Bo", "Ann"), matchup(None, "Ann")])
+    with metered(plain) as stages:
+        validate_matchups(Warehouse(plain, str(tmp_path)), rows)
+    assert memory_of_writing(stages) == 0
