@@ -7,7 +7,7 @@ for the longer prefixes Wang, Li and Feng, "Can we beat the prefix filtering?" (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import Measured, lookup, measure
+from helpside.distributed.joins import Measured, gather, lookup, measure
 from helpside.workspace import pin
 
 # Larger sets are never gathered into one row.
@@ -29,7 +29,7 @@ def similar_sets(
         ``season``, ``owner_a``, ``owner_b`` (the greater), ``n_shared`` and ``jaccard``.
     """
     item = F.xxhash64("season", "item").alias("item")
-    distinct = pin(members.select("season", "owner", item).distinct())
+    distinct = pin(gather(members.select("season", "owner", item), ["season", "owner"], ["item"]))
     sizes = distinct.groupBy("season", "owner").agg(F.count("*").alias("size"))
     owners = measure(
         sizes.where(F.col("size") >= min_size).withColumn("id", F.monotonically_increasing_id())

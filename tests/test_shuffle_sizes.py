@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from helpside import League
+from helpside.distributed import set_similarity
 from helpside.models import points
 from helpside.operators.history import rank_history
 from tests.building import at, listing, matchup, table
@@ -43,3 +44,17 @@ def test_attaching_the_defender_to_pairs_takes_no_shuffle_of_its_own(spark, no_b
     with metered(spark) as stages:
         assert len(points.examples(league).collect()) == 60**2
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 60**2
+
+
+def test_the_members_of_a_set_are_made_distinct_in_one_task(spark, monkeypatch):
+    pinned, pin = [], set_similarity.pin
+
+    def recording(rows):
+        pinned.append(pin(rows))
+        return pinned[-1]
+
+    monkeypatch.setattr(set_similarity, "pin", recording)
+    members = spark.range(600).selectExpr("'' AS season", "id % 3 AS owner", "id % 100 AS item")
+    with metered(spark):
+        assert set_similarity.similar_sets(members, 0.3, 20).count() == 3
+    assert pinned[0].select("owner", F.spark_partition_id()).distinct().count() == 3
