@@ -55,6 +55,8 @@ def test_the_members_of_a_set_are_made_distinct_in_one_task(spark, monkeypatch):
 
     monkeypatch.setattr(set_similarity, "pin", recording)
     members = spark.range(600).selectExpr("'' AS season", "id % 3 AS owner", "id % 100 AS item")
+    # As in a stored table, the season must be a column and not a constant that Spark folds away.
+    members = members.localCheckpoint()
     with metered(spark):
         assert set_similarity.similar_sets(members, 0.3, 20).count() == 3
     assert pinned[0].select("owner", F.spark_partition_id()).distinct().count() == 3
