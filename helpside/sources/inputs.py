@@ -99,7 +99,9 @@ def unread_files(spark: SparkSession, input_dir: str) -> DataFrame:
     top = spark.read.json(listing, f"{_UNREAD}, is_folder boolean")
     folders = top.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
     below = stage(folders.mapInArrow(walk, _UNREAD))
-    return top.where("NOT is_folder").drop("is_folder").union(below)
+    unread = top.where("NOT is_folder").drop("is_folder").union(below)
+    # Mostly there are none, and then no later scan needs tasks for these listings.
+    return unread.limit(0) if unread.isEmpty() else unread
 
 
 def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
