@@ -20,7 +20,7 @@ _HOT_SHARE = 0.1
 # Salts land in partitions at random; several per partition even that out.
 _SALTS_PER_PARTITION = 4
 # A table with more than this per partition is sorted, which can spill, instead of hashed.
-_MAX_HASH_TABLE_BYTES = 64 << 20
+MAX_HASH_TABLE_BYTES = 64 << 20
 # How many rows a task is given to aggregate, so that its hash table stays small.
 _ROWS_PER_TASK = 250_000
 
@@ -102,7 +102,7 @@ def lookup(
         return facts.join(F.broadcast(table.rows), keys, how)
 
     partitions = shuffle_partitions(facts.sparkSession)
-    strategy = "shuffle_hash" if table.n_bytes <= partitions * _MAX_HASH_TABLE_BYTES else "merge"
+    strategy = "shuffle_hash" if table.n_bytes <= partitions * MAX_HASH_TABLE_BYTES else "merge"
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     hot_hashes = hot_keys(facts if key_source is None else key_source, key_hash, partitions)
     if not hot_hashes:

@@ -8,12 +8,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import broadcast_limit, hot_keys, shuffle_partitions
+from helpside.distributed.tiles import Grid, Parts
 from helpside.functions.measures import add_all, total
 from helpside.workspace import pin
 
 _BYTES_PER_VALUE = 24
-_ENTRIES_PER_PARTITION = 50_000
 
 
 class NotConverged(RuntimeError):
@@ -23,22 +22,20 @@ class NotConverged(RuntimeError):
 class SparseMatrix:
     """Entries of ``source``, ``target`` and ``weight``, laid out once for repeated products.
 
-    A product never moves the entries. If a vector of ``n_nodes`` values may be broadcast, they are
-    grouped by target and nothing is shuffled. Otherwise they are grouped by source, with the
-    entries of a hub spread over all partitions. Use it in a ``with`` block to free its cache.
+    A product never moves the entries, which lie in tiles, and shuffles only a few rows per node.
+    Use it in a ``with`` block to free its cache.
+
+    Args:
+        parts: a node's part is its number modulo their count. No entry may link two parts.
     """
 
-    def __init__(self, entries: DataFrame, n_nodes: int, n_entries: int):
-        spark = entries.sparkSession
-        self._partitions = min(shuffle_partitions(spark), n_entries // _ENTRIES_PER_PARTITION + 1)
-        self._broadcasts = n_nodes * _BYTES_PER_VALUE <= broadcast_limit(spark)
-        if self._broadcasts:
-            self._entries = entries.repartition(self._partitions, "target").persist()
-        else:
-            hubs = hot_keys(entries, F.col("source"), self._partitions)
-            self._n_shards = F.when(F.col("source").isin(hubs), self._partitions).otherwise(1)
-            sharded = entries.withColumn("shard", F.pmod(F.xxhash64("target"), self._n_shards))
-            self._entries = sharded.repartition(self._partitions, "source", "shard").persist()
+    def __init__(self, entries: DataFrame, n_nodes: int, n_entries: int, parts: Parts = Parts()):
+        self._grid = Grid(entries.sparkSession, parts, n_nodes * _BYTES_PER_VALUE)
+        self._part = F.pmod("source", F.lit(parts.count))
+        self._entries = self._grid.lay_out(entries, self._part, "source", "target").persist()
+        if n_entries:
+            # Until the cache is filled, Spark doesn't know its layout and would shuffle it again.
+            self._entries.count()
 
     def __enter__(self) -> "SparseMatrix":
         return self
@@ -49,15 +46,11 @@ class SparseMatrix:
     def times(self, vector: DataFrame) -> DataFrame:
         """Per target, the sum of its entries' weights times their sources' values."""
         values = vector.select(F.col("node").alias("source"), "value")
-        if self._broadcasts:
-            terms = self._entries.join(F.broadcast(values), "source")
-        else:
-            shards = F.sequence(F.lit(0).cast("bigint"), self._n_shards - 1)
-            copies = values.withColumn("shard", F.explode(shards)).hint("shuffle_hash")
-            terms = self._entries.join(copies, ["source", "shard"])
-        return terms.groupBy(F.col("target").alias("node")).agg(
-            F.sum(F.col("weight") * F.col("value")).alias("value")
-        )
+        terms = self._grid.join(self._entries, values, self._part, ["source"], "inner")
+        # With a single column, all terms of a target are in one tile already.
+        home = ["_tile"] if self._grid.n_columns == 1 else []
+        sums = terms.groupBy(*home, F.col("target").alias("node"))
+        return sums.agg(F.sum(F.col("weight") * F.col("value")).alias("value")).drop("_tile")
 
 
 def fixed_point(

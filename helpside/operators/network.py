@@ -7,6 +7,7 @@ from helpside.distributed.components import connected_components
 from helpside.distributed.joins import Measured, lookup, measure
 from helpside.distributed.linear import SparseMatrix, fixed_point
 from helpside.distributed.set_similarity import similar_sets
+from helpside.distributed.tiles import Parts
 from helpside.functions.measures import per_100, total, total_poss
 from helpside.operators.tables import (
     attach_player,
@@ -28,6 +29,14 @@ def _numbered(players: DataFrame) -> Measured:
     return measure(players.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _numbered_by_season(players: DataFrame) -> tuple[Measured, Parts]:
+    """Like ``_numbered``, with numbers that tell the seasons apart as the parts of a matrix."""
+    numbered = _numbered(players)
+    parts = Parts.of(numbered.rows, "season")
+    node = F.col("node") * parts.count + parts.number("season")
+    return numbered.select(*players.columns, node.alias("node")), parts
+
+
 def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> Measured:
     """Each pair's ``poss``, with both players' ``node`` and the ``load`` to divide it by."""
     edges = pair_totals(meetings)
@@ -38,14 +47,14 @@ def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> Mea
 
 
 def _matrix(
-    edges: Measured, source: str, target: str, weight: Column, n_nodes: int
+    edges: Measured, source: str, target: str, weight: Column, n_nodes: int, parts: Parts
 ) -> SparseMatrix:
     entries = edges.rows.select(
         F.col(f"{source}_node").alias("source"),
         F.col(f"{target}_node").alias("target"),
         weight.alias("weight"),
     )
-    return SparseMatrix(entries, n_nodes, edges.n_rows)
+    return SparseMatrix(entries, n_nodes, edges.n_rows, parts)
 
 
 def attention_rank(
@@ -58,7 +67,7 @@ def attention_rank(
     """
     meetings = _meetings(raw_matchups)
     defended = F.when(F.col("role") == "defender", F.col("poss"))
-    players = _numbered(
+    players, parts = _numbered_by_season(
         by_role(meetings, "poss").groupBy(PLAYER_KEY).agg(total_poss(defended).alias("load"))
     )
     edges = _edges(meetings, players, players)
@@ -70,7 +79,7 @@ def attention_rank(
     constant = nodes.select(
         "node", F.lit(1 - damping).alias("value"), (1 / (1 + F.col("drawn"))).alias("importance")
     )
-    with _matrix(edges, "defense", "offense", damping * share, players.n_rows) as flow:
+    with _matrix(edges, "defense", "offense", damping * share, players.n_rows, parts) as flow:
         relative = tolerance * (1 + F.abs("value"))
         scores = nodes.join(fixed_point(constant, flow.times, relative, steps_per_cycle=12), "node")
     means = scores.groupBy("season").agg(F.avg("value").alias("mean"))
@@ -98,14 +107,14 @@ def adjusted_ratings(
     means = sums.groupBy("season").agg(per_100(total("pts"), total_poss()).alias("mean"))
     surplus, load = 100 * F.col("pts") - F.col("mean") * F.col("poss"), F.col("poss") + penalty
     unadjusted = {"load": load, "value": surplus / load}
-    players = _numbered(lookup(sums, means, ["season"]).withColumns(unadjusted))
+    players, parts = _numbered_by_season(lookup(sums, means, ["season"]).withColumns(unadjusted))
     defenders = players.where(F.col("role") == "defender")
     attackers = players.where(F.col("role") == "attacker")
     edges = _edges(meetings, defenders, attackers)
 
     def explains(source: str, target: str) -> SparseMatrix:
         weight = -F.col("poss") / F.col(f"{target}_load")
-        return _matrix(edges, source, target, weight, players.n_rows)
+        return _matrix(edges, source, target, weight, players.n_rows, parts)
 
     def corrected(side: Measured, correction: DataFrame) -> DataFrame:
         joined = side.rows.join(correction.withColumnRenamed("value", "correction"), "node")
