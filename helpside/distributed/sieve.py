@@ -1,12 +1,12 @@
 """Set aside the rows that cannot match a table, so that a join need not shuffle them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import Measured, broadcast_limit
+from helpside.distributed.joins import Measured, broadcast_limit, lookup, measure
 from helpside.workspace import pin
 
 _KEYS_PER_WORD = 4
@@ -20,10 +20,41 @@ def sift(rows: DataFrame, table: Measured, keys: Sequence[str]) -> tuple[DataFra
     The keys, of equal types on both sides, set a few bits in one 64-bit word each. This Bloom
     filter stays within the limit for a broadcast; more keys only make the first part larger.
     """
-    fitting = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    return _sieve(table, keys)(rows)
+
+
+def sparse_lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
+    """``lookup`` for a scan of which few rows have a match. The others are never shuffled."""
+    if table.fits_broadcast:
+        return lookup(rows, table, keys, how)
+    possible, absent = sift(rows, table, keys)
+    joined = lookup(possible, table, keys, how)
+    keeps_absent = how in ("left", "left_anti")
+    return joined.unionByName(absent, allowMissingColumns=True) if keeps_absent else joined
+
+
+def leave_out(
+    rows: DataFrame, dropped: Measured, kept: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """``rows`` without those of the ``dropped`` keys. All their other non-null keys are ``kept``.
+
+    Knowing both kinds tells which few keys the sieve takes for dropped ones. Only their rows have
+    to be won back, so neither the dropped rows nor the kept ones are shuffled.
+    """
+    sieve = _sieve(dropped, keys)
+    doubtful, clear = sieve(rows)
+    mistaken = measure(sieve(kept)[0])
+    return clear.unionByName(sparse_lookup(doubtful, mistaken, keys, "left_semi"))
+
+
+def _sieve(
+    table: Measured, keys: Sequence[str]
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    has_key = reduce(lambda some, more: some & more, map(F.isnotnull, keys))
+    fitting = broadcast_limit(table.rows.sparkSession) // _BYTES_PER_WORD
     n_words = min(table.n_rows // _KEYS_PER_WORD + 1, fitting)
     if n_words < 1:
-        return rows, rows.limit(0)
+        return lambda rows: (rows.where(has_key), rows.where(~has_key))
 
     def bit(number: int) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*keys, F.lit(number)))
@@ -31,7 +62,11 @@ def sift(rows: DataFrame, table: Measured, keys: Sequence[str]) -> tuple[DataFra
     word = F.pmod(F.xxhash64(*keys), F.lit(n_words)).alias("_word")
     bits = reduce(lambda some, more: some.bitwiseOR(more), map(bit, range(_BITS_PER_KEY)))
     words = pin(table.rows.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
-    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    possible, absent = (marked.where(side).select(rows.columns) for side in (may_match, ~may_match))
-    return possible, absent
+    may_match = has_key & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+    def divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+        possible, absent = marked.where(may_match), marked.where(~may_match)
+        return possible.select(rows.columns), absent.select(rows.columns)
+
+    return divide

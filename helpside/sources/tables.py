@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured, lookup, measure
 from helpside.distributed.ordering import first_per_group
-from helpside.distributed.sieve import sift
+from helpside.distributed.sieve import leave_out, sift
 from helpside.schemas import Schema, conform, ddl
 from helpside.session import write_unsorted
 from helpside.sources import filesystem
 from helpside.sources.inputs import Seasons, in_seasons, season_list
-from helpside.workspace import stage
+from helpside.workspace import pin, stage
 
 _SCHEMA_FILE = "_SCHEMA.json"
 _INDEX_FOLDER = "_index/keys"
@@ -234,10 +234,10 @@ class KeyedTable(Table):
     def read_repeatedly(self, columns: Sequence[str], seasons: Seasons = None) -> DataFrame:
         """Some columns of the current rows, for a job that makes several passes over them.
 
-        If leaving out the replaced rows takes a shuffle, it is done once and not in every pass.
+        If the replaced keys are too many to broadcast, their rows are left out once for all passes.
         """
-        current, is_shuffled = self._resolve(self._live(), seasons)
-        return stage(current.select(*columns)) if is_shuffled else current.select(*columns)
+        current, is_costly = self._resolve(self._live(), seasons)
+        return stage(current.select(*columns)) if is_costly else current.select(*columns)
 
     def stored_keys(self, seasons: Seasons = None) -> DataFrame:
         """The keys that have rows."""
@@ -274,7 +274,7 @@ class KeyedTable(Table):
         return self._resolve(commits, seasons)[0]
 
     def _resolve(self, commits: Sequence[Commit], seasons: Seasons) -> tuple[DataFrame, bool]:
-        """Each key's rows from the last commit that holds it, and whether that takes a shuffle."""
+        """Each key's rows from the last commit that holds it, and whether that is costly."""
         replacing = _replacing(commits)
         if not replacing:
             return super()._current(commits, seasons), False
@@ -284,6 +284,9 @@ class KeyedTable(Table):
         older = in_seasons(self._scan_commits(commits[:last]), seasons)
         if updates.fits_broadcast:
             surviving = self._without_replaced(older, updates, is_scan=True).select(*self.schema)
+        elif self.versioned_by:
+            indexed = self._key_rows(commits[:last], seasons)
+            surviving = self._without_replaced_by_index(older, indexed, updates)
         else:
             doubtful, untouched = sift(older, updates, self.keys)
             cleared = self._without_replaced(doubtful, updates, is_scan=True)
@@ -298,6 +301,17 @@ class KeyedTable(Table):
         marked = lookup(rows, updates, self.keys, "left", stable_order=is_scan)
         return marked.where(F.col("commit") == F.coalesce("latest", "commit"))
 
+    def _without_replaced_by_index(
+        self, rows: DataFrame, indexed: DataFrame, updates: Measured
+    ) -> DataFrame:
+        """Decide on the index, which has a row per key, so that ``rows`` stay where they are."""
+        version = [*self.keys, "commit"]
+        judged = pin(indexed.select(version).join(updates.rows, self.keys, "left"))
+        is_current = F.col("commit") == F.coalesce("latest", "commit")
+        replaced = measure(judged.where(~is_current).select(version))
+        current = judged.where(is_current).select(version)
+        return leave_out(rows, replaced, current, version).select(*self.schema)
+
 
 def _replacing(commits: Sequence[Commit]) -> list[Commit]:
     """Those of ``commits`` that may replace rows of an earlier one."""
