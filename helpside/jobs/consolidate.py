@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import lookup
+from helpside.distributed.joins import lookup, measure
 from helpside.distributed.ordering import first_per_group
+from helpside.distributed.sieve import leave_out, sparse_lookup
 from helpside.jobs.ingest import parse_rosters
 from helpside.operators.batches import file_rows, with_entries
 from helpside.operators.captures import assess_pages
@@ -20,7 +21,7 @@ from helpside.schemas import FILE_KEY
 from helpside.sources.inputs import read_documents, read_table
 from helpside.sources.tables import KeyedTable
 from helpside.sources.warehouse import Warehouse
-from helpside.workspace import stage
+from helpside.workspace import pin, stage
 
 # Of copies saved at the same time, that from the source named first wins.
 SOURCES = ("store", "csv", "batch", "page")
@@ -40,10 +41,30 @@ def consolidate(warehouse: Warehouse, data_dir: str, sources: Sequence[str] = SO
 
 
 def load_stored_rows(store: KeyedTable, raw_matchups: DataFrame) -> None:
-    """Take in typed rows. A file is as recent as its latest row."""
-    copies = raw_matchups.groupBy(FILE_KEY).agg(F.max("saved_at").alias("saved_at"))
-    winners = _winners(store, copies, "store", F.lit(None))
-    store.upsert(lookup(raw_matchups.drop("saved_at"), winners, FILE_KEY), "store")
+    """Take in typed rows. A file is as recent as its latest row.
+
+    Only a file whose rows differ in their time needs a join to give them all the latest.
+    """
+    earliest = F.when(F.count("saved_at") == F.count("*"), F.min("saved_at"))
+    files = raw_matchups.dropna(subset=FILE_KEY)
+    copies = pin(
+        files.groupBy(FILE_KEY).agg(
+            F.max("saved_at").alias("saved_at"),
+            F.max("saved_at").eqNullSafe(earliest).alias("is_dated"),
+        )
+    )
+    winners = measure(_winners(store, copies, "store", F.lit(None)))
+    undated = files.drop("saved_at")
+    if winners.fits_broadcast:
+        rows = lookup(undated, winners, FILE_KEY)
+    else:
+        dated = winners.rows.where("is_dated").select(FILE_KEY)
+        others = measure(copies.select(FILE_KEY).join(dated, FILE_KEY, "left_anti"))
+        unchanged = leave_out(files, others, dated, FILE_KEY).withColumn("source", F.lit("store"))
+        mixed = measure(winners.rows.where(~F.col("is_dated")))
+        redated = sparse_lookup(undated, mixed, FILE_KEY, "inner")
+        rows = redated.unionByName(unchanged, allowMissingColumns=True)
+    store.upsert(rows, "store")
 
 
 def load_csv_files(store: KeyedTable, files: DataFrame) -> None:
