@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpside.distributed.joins import Measured
 from helpside.distributed.ordering import percentile_ranks
+from helpside.distributed.tiles import lookup_for_sums
 from helpside.functions.measures import (
     adjusted_usage,
     band_frequencies,
@@ -26,6 +27,7 @@ from helpside.rules import DEFAULT_RULES, Rules
 from helpside.schemas import ATTACKER_KEY, DEFENDER_KEY, MATCHUPS, PAIR_KEY, PLAYER_KEY
 
 _MEASURES = [name for name in MATCHUPS if name not in PAIR_KEY]
+_PROFILE = ("adj_usg", "height_in", "weight_lb")
 
 # Each published rank and the score that it ranks.
 RANKED_SCORES = {"adj_usg_rank": "opp_usage", "versatility_score_rank": "entropy"}
@@ -63,10 +65,10 @@ def attacker_profiles(
     )
 
 
-def attach_attackers(matchups: DataFrame, attackers: Measured, how: str = "inner") -> DataFrame:
+def attach_attackers(matchups: DataFrame, attackers: Measured) -> DataFrame:
     """Add the attacker's season usage and size to each row."""
-    profile = {name: name for name in ("adj_usg", "height_in", "weight_lb")}
-    return attach_player(matchups, attackers, "offense_player", profile, how=how)
+    profile = {name: name for name in _PROFILE}
+    return attach_player(matchups, attackers, "offense_player", profile)
 
 
 def enriched_matchups(
@@ -104,8 +106,9 @@ def defender_metrics(
 ) -> DataFrame:
     """All unranked metrics of every named defender; ``poss_matched`` is 0 without matched rows."""
     named = matchups.where(F.col("defense_player").isNotNull())
+    faced = attackers.select("season", F.col("player").alias("offense_player"), *_PROFILE)
     # A left join lets the total over all rows come out of the same pass as the matched sums.
-    rows = attach_attackers(named, attackers, "left").withColumn(
+    rows = lookup_for_sums(named, faced, *ATTACKER_KEY, "defense_player", "left").withColumn(
         "matched", F.when(has_possessions() & F.col("adj_usg").isNotNull(), F.col("poss"))
     )
     sums = rows.groupBy(DEFENDER_KEY).agg(
