@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import lookup, shuffle_partitions
+from helpside.distributed.joins import lookup, measure, shuffle_partitions
 from helpside.distributed.ordering import first_per_group
+from helpside.distributed.sieve import sparse_lookup
 from helpside.functions.names import filing_signatures, fold_name, search_signatures
 from helpside.schemas import ATTACKER_KEY, PLAYER_KEY
 from helpside.workspace import pin
@@ -36,8 +37,8 @@ def repair_attacker_names(raw_roster: DataFrame, raw_matchups: DataFrame) -> Dat
 def with_repaired_names(raw_roster: DataFrame, raw_matchups: DataFrame) -> DataFrame:
     """``raw_matchups`` with the roster's spelling wherever an attacker has exactly one match."""
     repairs = repair_attacker_names(raw_roster, raw_matchups)
-    spellings = repairs.select(*ATTACKER_KEY, "matched_player").dropna()
-    repaired = lookup(raw_matchups, spellings, ATTACKER_KEY, "left").withColumn(
+    spellings = measure(repairs.select(*ATTACKER_KEY, "matched_player").dropna())
+    repaired = sparse_lookup(raw_matchups, spellings, ATTACKER_KEY, "left").withColumn(
         "offense_player", F.coalesce("matched_player", "offense_player")
     )
     return repaired.select(raw_matchups.columns)
