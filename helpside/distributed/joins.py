@@ -72,6 +72,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks can aggregate so many rows in memory, even if nearly all of them differ."""
+    return max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+
+
 def lookup(
     facts: DataFrame,
     table: Measured | DataFrame,
@@ -132,7 +137,7 @@ def gather(
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
     n_rows, hot_hashes = _sample_keys(rows, key_hash, shuffle_partitions(spark))
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+    n_tasks = tasks_for(spark, n_rows)
     if hot_hashes:
         rows = rows.withColumn("_salt", F.when(key_hash.isin(hot_hashes), F.hash(*within)))
         keys = [*keys, "_salt"]

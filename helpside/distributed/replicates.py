@@ -43,15 +43,20 @@ def rank_quantiles(rows: DataFrame, name: str, levels: Sequence[float]) -> DataF
             yield group, members, 2 * below + (known.take(below, mode="clip") == own)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for group, _, bins in binned(*batch.columns):
                 n_bins = 2 * len(edges.value[group]) + 1
-                counts = [np.bincount(column, minlength=n_bins).astype(float) for column in bins.T]
-                columns = [[group] * len(counts), np.arange(len(counts)), counts]
-                yield pa.record_batch(columns, ["group", "replicate", "counts"])
+                counts = [np.bincount(column, minlength=n_bins) for column in bins.T]
+                totals[group] = totals.get(group, 0.0) + np.array(counts)
+        for group, counts in totals.items():
+            columns = [[group] * len(counts), np.arange(len(counts)), list(counts)]
+            yield pa.record_batch(columns, ["group", "replicate", "counts"])
 
+    # A task's histograms are equally large however few rows it has, so there is one per core.
     histograms = (
         rows.select("group", "values")
+        .coalesce(context.defaultParallelism)
         .mapInArrow(count, "group string, replicate bigint, counts array<double>")
         .groupBy("group", "replicate")
         .agg(Summarizer.sum(array_to_vector(F.col("counts"))).alias("counts"))
@@ -76,9 +81,11 @@ def rank_quantiles(rows: DataFrame, name: str, levels: Sequence[float]) -> DataF
 
 def _bin_edges(rows: DataFrame, name: str) -> dict[str, np.ndarray]:
     """Edges that split each group about evenly, and are the same however the rows are laid out."""
-    draw = F.xxhash64(name)
-    slots = rows.groupBy("group", F.pmod(draw, F.lit(_SKETCH_SLOTS)))
-    sketch = slots.agg(F.min_by("values", draw).alias("values"))
+    drawn = rows.withColumn("draw", F.xxhash64(name))
+    # The rows are chosen by their draws alone, so only the chosen ones' values are moved.
+    slots = drawn.groupBy("group", F.pmod("draw", F.lit(_SKETCH_SLOTS)))
+    chosen = slots.agg(F.min("draw").alias("draw")).select("group", "draw")
+    sketch = drawn.join(F.broadcast(chosen), ["group", "draw"], "left_semi")
     pooled = sketch.groupBy("group").agg(F.sort_array(F.flatten(F.collect_list("values"))))
     spacing = (F.size("values") - 1) / (_EDGES - 1)
     edges = F.transform(

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import Measured, lookup, measure, shuffle_partitions
+from helpside.distributed.joins import Measured, lookup, measure, shuffle_partitions, tasks_for
 from helpside.distributed.replicates import rank_quantiles
 from helpside.functions.measures import band_number, qualifies, tenths
 from helpside.operators.league import League
@@ -61,19 +61,29 @@ def _chunks(league: League, ranked: Measured, seed: int) -> DataFrame:
     matched = matched_rows(league.raw_matchups, league.attackers, "adj_usg", "height_in")
     band = F.coalesce(band_number(league.rules), F.lit(-1))
     row = ["tenths", "adj_usg", "band"]
-    counted = matched.groupBy(
+    narrow = matched.select(
         *DEFENDER_KEY, tenths("poss").alias("tenths"), "adj_usg", band.alias("band")
-    ).count()
-    defenders = ranked.select(*DEFENDER_KEY, "n_chunks")
-    chunk = F.pmod(F.xxhash64(*row), F.col("n_chunks"))
+    )
+    defenders = ranked.rows.select(*DEFENDER_KEY, "n_chunks")
+    split = defenders.where(F.col("n_chunks") > 1)
+    chunk = F.pmod(F.xxhash64(*row), F.coalesce("n_chunks", F.lit(1))).alias("chunk")
+    place = [*DEFENDER_KEY, "chunk"]
+    places = defenders.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+    # Redrawing is far more work than the size of the rows suggests, so keep every task.
+    spark = matched.sparkSession
+    n_tasks = max(shuffle_partitions(spark), tasks_for(spark, league.raw_matchups.count()))
     n_rows = F.sum("count").alias("n_rows")
     return (
-        lookup(counted, defenders, DEFENDER_KEY, key_source=league.raw_matchups)
-        .withColumn("seed", F.xxhash64(F.lit(seed), *DEFENDER_KEY, chunk))
-        # Redrawing is far more work than the size of the rows suggests, so keep every task.
-        .repartition(shuffle_partitions(matched.sparkSession), "seed")
-        .groupBy("seed", *DEFENDER_KEY, "n_chunks")
+        lookup(narrow, split, DEFENDER_KEY, "left", key_source=league.raw_matchups)
+        .select(*DEFENDER_KEY, chunk, *row)
+        .repartition(n_tasks, *place)
+        .join(places.repartition(n_tasks, *place).hint("shuffle_hash"), place)
+        .groupBy(*place, "n_chunks", *row)
+        .count()
+        .groupBy(*place, "n_chunks")
         .agg(F.sort_array(F.collect_list(F.struct(*row, "count"))).alias("rows"), n_rows)
+        .withColumn("seed", F.xxhash64(F.lit(seed), *place))
+        .drop("chunk")
     )
 
 
@@ -126,7 +136,7 @@ def _redrawn_sums(chunks: DataFrame, replicates: int) -> DataFrame:
             random = np.random.default_rng(seed)
             drawn = random.multinomial(quota or n_rows, copies[part] / n_rows, replicates)
             sums.append((drawn.astype(float) @ figures[part]).ravel())
-        return pa.array(sums, pa.list_(pa.float64()))
+        return _as_lists(np.array(sums))
 
     drawn = chunks.select(*DEFENDER_KEY, "n_chunks", redraw("seed", "rows", "quotas").alias("sums"))
     added_up = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
@@ -144,6 +154,14 @@ def _scores(rules: Rules) -> Column:
         means = sums[..., 1:] / sums[..., :1]
         usage, shares = means[..., 0], means[..., 1:]
         entropy = -(shares * np.log(shares + smoothing)).sum(axis=-1)
-        return pa.array(zip(usage.round(SCORE_DECIMALS), entropy.round(SCORE_DECIMALS)))
+        return _as_lists(np.stack([usage, entropy], axis=1).round(SCORE_DECIMALS))
 
     return scores("sums")
+
+
+def _as_lists(values: np.ndarray) -> pa.Array:
+    """Nested lists along all axes but the first, without a Python object for each number."""
+    lists = pa.array(values.ravel())
+    for length in reversed(values.shape[1:]):
+        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, length), lists)
+    return lists
