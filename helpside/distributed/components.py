@@ -3,8 +3,11 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,30 +16,48 @@ from helpside.workspace import pin, stage
 
 # How often a node's leader is replaced by that leader's own, which saves whole passes.
 _SHORTCUTS = 2
+# So few links, 1.6 MB of them, are not worth further passes of a dozen shuffles each.
+_LAST_LINKS = 100_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_links: int = _LAST_LINKS) -> DataFrame:
     """A ``component`` label for every ``node`` of undirected links between numbers ``a`` and ``b``.
 
     Each pass merges every node into a pseudo-random node nearby. The graph shrinks by a constant
-    factor each time, so even a long chain takes only logarithmically many passes. A label is one
-    of the component's nodes.
+    factor each time, so even a long chain takes only logarithmically many passes. Once at most
+    ``last_links`` are left, a task merges those. A label is one of the component's nodes.
     """
     merges: list[Measured] = []
     remaining = pin(links.select("a", "b"))
-    while not merges or not remaining.isEmpty():
+    while remaining.count() > last_links:
         merges.append(_choose_leaders(remaining, seed=len(merges)))
         # A checkpoint would inherit the size estimate of its joins, whose digits then multiply
         # with every pass until planning stalls. A written table starts again from its real size.
         remaining = stage(_contract(remaining, merges[-1]))
 
     # Going backwards, each step joins only as many rows as its pass had nodes.
-    labels = merges.pop()
+    last = remaining.dropna().repartition(1).mapInArrow(_merge_all, "node long, component long")
+    labels = measure(last)
     for merge in reversed(merges):
         labels = replace(merge, rows=_follow(merge.rows, labels, merge.rows))
     return labels.rows
 
 
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root to the smallest root that it is linked with, until all links are inside."""
+    links = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    if not links:
+        return
+    nodes, ends = np.unique(np.concatenate(links).astype(np.int64), return_inverse=True)
+    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
 def _choose_leaders(links: DataFrame, seed: int) -> Measured:
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)

@@ -8,6 +8,8 @@
    threshold are confirmed on their full shingle sets.
 4. A list too long to merge is a *crowd*, and its most typical member is its *hub*. A node is
    compared with the most typical of its hubs, and failing that with the one it collides with most.
+   Signatures cannot tell which member is nearest to a family's common text, so it is also compared
+   with those that the full sets show to be.
 5. The links so far are closed into *clans*. What links crowded nodes have besides is found exactly,
    from prefixes of their full sets, and only between different clans, which they then unite.
 
@@ -159,11 +161,11 @@ def _find_components(docs: DataFrame, nodes: DataFrame, nearness: Nearness) -> D
         return connected_components(links)
 
     refused = spokes.join(links, ["a", "b"], "left_anti")
-    retried = store(_closest_hubs(refused, postings.where(is_crowd), signatures, nearness))
-    known = store(connected_components(store(links.union(_confirm(retried, sets, nearness)))))
-    clans = crowded.join(known, "node", "left").join(nodes, "node")
-    clans = store(clans.select("node", "n_shingles", F.coalesce("component", "node").alias("clan")))
-    bridges = store(_confirm(store(_pairs_across_clans(clans, sets, nearness)), sets, nearness))
+    retried = _closest_hubs(refused, postings.where(is_crowd), signatures, nearness)
+    entries = store(_post_full_prefixes(sets.join(crowded, "node", "left_semi"), nearness))
+    further = store(retried.union(_central_members(entries)).distinct())
+    known = store(connected_components(links.union(_confirm(further, sets, nearness))))
+    bridges = store(_confirm(store(_pairs_across_clans(entries, known)), sets, nearness))
     return known if bridges.isEmpty() else connected_components(bridges.union(known))
 
 
@@ -255,21 +257,38 @@ def _confirm(pairs: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame
     return _overlaps(pairs, sets).where(is_similar).select("a", "b")
 
 
-def _pairs_across_clans(clans: DataFrame, sets: DataFrame, nearness: Nearness) -> DataFrame:
-    """Every pair of crowded nodes that may be similar and is not yet in one clan.
+def _post_full_prefixes(sets: DataFrame, nearness: Nearness) -> DataFrame:
+    """The entries of lists in one of which any two similar ``sets`` meet.
 
     This is the prefix and position filter of Xiao and others, "Efficient similarity joins for near
     duplicate detection" (2008). An entry's ``reach`` is the largest set that it could be similar
-    to. Each list is probed only by members from outside the clan of its most typical member.
+    to.
     """
     size, remaining = F.col("n_shingles"), F.col("remaining")
     union = nearness.largest_union(remaining)
-    ranked = _rarest_first(sets.join(clans, "node", "left_semi")).join(clans, "node")
-    entries = store(
-        ranked.where(size <= union).select(
-            "token", "node", "clan", "typicality", size, (union + remaining - size).alias("reach")
-        )
-    )
+    sizes = sets.select("node", F.size("tokens").alias("n_shingles"))
+    prefixes = _rarest_first(sets).join(sizes, "node").where(size <= union)
+    reach = (union + remaining - size).alias("reach")
+    return prefixes.select("token", "node", "typicality", size, reach)
+
+
+def _central_members(entries: DataFrame) -> DataFrame:
+    """Nodes ``a`` with, from each of their lists, the member ``b`` of the most common shingles."""
+    size = F.col("n_shingles")
+    member = F.struct((F.col("typicality") / size).alias("centrality"), "node", size, "reach")
+    centres = entries.groupBy("token").agg(F.max(member).alias("centre"))
+    can_match = (size <= F.col("centre.reach")) & (F.col("centre.n_shingles") <= F.col("reach"))
+    offers = join_summary(entries, centres, "token").where(can_match)
+    return offers.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).where("a != b")
+
+
+def _pairs_across_clans(prefixes: DataFrame, known: DataFrame) -> DataFrame:
+    """Every pair of crowded nodes that may be similar and is not yet in one ``known`` component.
+
+    Each list is probed only by members from outside the clan of its most typical member.
+    """
+    size, clan = F.col("n_shingles"), F.coalesce("component", "node").alias("clan")
+    entries = store(prefixes.join(known, "node", "left").select(*prefixes.columns, clan))
     lists = entries.groupBy("token").agg(
         F.max_by("clan", "typicality").alias("main"),
         F.min(size).alias("smallest"),

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from helpside.llm import near_dedup, queries, queries_sql
 from helpside.llm.near_dedup import Nearness, group_near_duplicates
@@ -87,6 +88,34 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, texts):
     assert sum(compared) < 20 * len(rows)
 
 
+def test_a_family_is_linked_through_its_most_central_member(spark, monkeypatch):
+    # The edits are made up for the test. Two of them link a text with the original alone.
+    draw, texts = random.Random(0), []
+    for number in range(200):
+        text = words("original", 150)
+        for at in (draw.randrange(5, 70), draw.randrange(80, 145)):
+            text[at] = f"edit{number}"
+        texts.append(" ".join(text))
+    rows = list(enumerate([*texts, " ".join(words("original", 150))]))
+    post, search, left = near_dedup._post_prefixes, near_dedup._pairs_across_clans, []
+
+    def with_poor_hubs(signatures, nearness):
+        postings = post(signatures, nearness)
+        best = postings.agg(F.max("hub")["node"]).first()[0]
+        other = signatures.where(F.col("node") != best).first().node
+        return postings.withColumn("hub", F.col("hub").withField("node", F.lit(other).cast("long")))
+
+    def counting(*arguments):
+        left.append(search(*arguments).localCheckpoint())
+        return left[-1]
+
+    monkeypatch.setattr(near_dedup, "_post_prefixes", with_poor_hubs)
+    monkeypatch.setattr(near_dedup, "_pairs_across_clans", counting)
+    grouped = group_near_duplicates(corpus(spark, rows), Nearness(0.85)).collect()
+    assert bag(grouped, "doc_id", "n_shingles", "component_id", "kept") == group_by_hand(rows, 85)
+    assert left[0].count() < len(rows)
+
+
 def test_collisions_estimate_the_similarity():
     texts = pa.array([prose(0, 204), prose(0, 104), prose(1, 99)])
     signatures = minhash(*shingle_sets(texts, 5), 4096)
