@@ -1,7 +1,7 @@
 """Joins of a large table, whose keys may be badly skewed, with a smaller one."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -145,6 +145,20 @@ def gather(
     return groups.agg(F.count("*").alias("_rows"), *aggregates).drop("_salt", "_rows")
 
 
+def short_key(table: DataFrame, groups: Sequence[str], name: str) -> Callable[[str], Column]:
+    """What to shuffle and join in place of a column of names that are all in ``table``.
+
+    That is their 64-bit hash, once it is known to tell the rows of each group apart, and otherwise
+    the name itself. Either way a join within ``groups`` is exact, and null stays null.
+    """
+
+    def hashed(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+    sharing = table.groupBy(*groups, hashed(name)).count()
+    return hashed if sharing.where(F.col("count") > 1).isEmpty() else F.col
+
+
 def hot_keys(rows: DataFrame, key: Column, partitions: int) -> list[int]:
     """All hot values of a non-null key. By their size there can be only a few per partition."""
     return _sample_keys(rows, key, partitions)[1]

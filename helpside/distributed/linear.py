@@ -1,6 +1,7 @@
 """Large sparse linear systems. A vector is a DataFrame of ``node`` and ``value``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement, pairwise
 
@@ -12,27 +13,86 @@ from helpside.distributed.tiles import Grid, Parts
 from helpside.functions.measures import add_all, total
 from helpside.workspace import pin
 
-_BYTES_PER_VALUE = 24
+_BYTES_PER_VALUE = 8
+_BYTES_PER_BLOCK = 16
 
 
 class NotConverged(RuntimeError):
     """An iteration ran out of steps before it reached its tolerance."""
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """The *packed* form of vectors: a row per ``block`` of ``2 ** bits`` consecutive nodes.
+
+    Every other column is an array, with null for an absent node. If the nodes are numbered without
+    gaps, a value then takes little more than its eight bytes in a shuffle or a hash table.
+    """
+
+    bits: int = 0
+
+    @property
+    def size(self) -> int:
+        """How many nodes a block holds."""
+        return 1 << self.bits
+
+    def number(self, node: str) -> Column:
+        """The block of the column ``node``."""
+        return F.shiftright(F.col(node).cast("long"), self.bits)
+
+    def slot(self, node: str) -> Column:
+        """The place of the column ``node`` within its block."""
+        return F.col(node).bitwiseAND(self.size - 1).cast("int")
+
+    def sums(self, node: str, value: str) -> Column:
+        """Aggregates the rows of a block to the array of each node's sum."""
+        slot = f"({node} & {self.size - 1})"
+        sums = [f"sum(if({slot} = {place}, {value}, NULL))" for place in range(self.size)]
+        return F.expr(f"array({', '.join(sums)})")
+
+    def pack(self, vector: DataFrame) -> DataFrame:
+        """The packed form of all columns. Rows of the same node add up."""
+        arrays = [self.sums("node", name).alias(name) for name in vector.columns if name != "node"]
+        return vector.groupBy(self.number("node").alias("block")).agg(*arrays)
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """A row for each node that has a ``value``."""
+        names = [name for name in packed.columns if name != "block"]
+        slots = packed.select("block", F.posexplode(F.arrays_zip(*names)).alias("slot", "cells"))
+        node = (F.col("block") * self.size + F.col("slot")).alias("node")
+        return slots.select(node, "cells.*").where(F.col("value").isNotNull())
+
+
 class SparseMatrix:
     """Entries of ``source``, ``target`` and ``weight``, laid out once for repeated products.
 
-    A product never moves the entries, which lie in tiles, and shuffles only a few rows per node.
-    Use it in a ``with`` block to free its cache.
+    A product, in either direction, never moves the entries, which lie in tiles, and shuffles only
+    a few rows per block. Use it in a ``with`` block to free its cache.
 
     Args:
-        parts: a node's part is its number modulo their count. No entry may link two parts.
+        n_entries: about how many there are, and 0 only if there are none.
+        parts: a block's part is its number modulo their count. No entry may link two parts.
+        scales: for ``source`` or ``target``, a vector whose value at that end multiplies each
+            weight. That is done in the tiles, so the entries need not carry it there.
     """
 
-    def __init__(self, entries: DataFrame, n_nodes: int, n_entries: int, parts: Parts = Parts()):
-        self._grid = Grid(entries.sparkSession, parts, n_nodes * _BYTES_PER_VALUE)
-        self._part = F.pmod("source", F.lit(parts.count))
-        self._entries = self._grid.lay_out(entries, self._part, "source", "target").persist()
+    def __init__(
+        self,
+        entries: DataFrame,
+        n_nodes: int,
+        n_entries: int,
+        parts: Parts = Parts(),
+        blocks: Blocks = Blocks(),
+        scales: Mapping[str, DataFrame] | None = None,
+    ):
+        n_bytes = n_nodes * _BYTES_PER_VALUE + n_nodes // blocks.size * _BYTES_PER_BLOCK
+        self._grid = Grid(entries.sparkSession, parts, n_bytes, both_ends=True)
+        self._blocks, self._n_parts = blocks, F.lit(parts.count)
+        source, target = blocks.number("source"), blocks.number("target")
+        tiled = self._grid.lay_out(entries, F.pmod(source, self._n_parts), source, target)
+        for end, scale in (scales or {}).items():
+            tiled = self._terms(tiled, blocks.pack(scale), end)
+        self._entries = tiled.persist()
         if n_entries:
             # Until the cache is filled, Spark doesn't know its layout and would shuffle it again.
             self._entries.count()
@@ -45,12 +105,31 @@ class SparseMatrix:
 
     def times(self, vector: DataFrame) -> DataFrame:
         """Per target, the sum of its entries' weights times their sources' values."""
-        values = vector.select(F.col("node").alias("source"), "value")
-        terms = self._grid.join(self._entries, values, self._part, ["source"], "inner")
-        # With a single column, all terms of a target are in one tile already.
-        home = ["_tile"] if self._grid.n_columns == 1 else []
-        sums = terms.groupBy(*home, F.col("target").alias("node"))
-        return sums.agg(F.sum(F.col("weight") * F.col("value")).alias("value")).drop("_tile")
+        return self._blocks.unpack(self.forward(self._blocks.pack(vector.select("node", "value"))))
+
+    def forward(self, packed: DataFrame) -> DataFrame:
+        """``times``, from and to the packed form."""
+        terms = self._terms(self._entries, packed, "source")
+        return self._sums(terms, "target", self._grid.n_columns)
+
+    def backward(self, packed: DataFrame) -> DataFrame:
+        """``forward`` for the transposed matrix: from the targets' values to the sources' sums."""
+        terms = self._terms(self._entries, packed, "target")
+        return self._sums(terms, "source", self._grid.n_rows)
+
+    def _terms(self, tiled: DataFrame, packed: DataFrame, end: str) -> DataFrame:
+        """The entries, each with its weight multiplied by the value at its ``end``."""
+        join = self._grid.join if end == "source" else self._grid.join_across
+        keyed = tiled.withColumn("block", self._blocks.number(end))
+        joined = join(keyed, packed, F.pmod("block", self._n_parts), ["block"], "inner")
+        term = F.col("weight") * F.get("value", self._blocks.slot(end))
+        return joined.select("_tile", "source", "target", term.alias("weight"))
+
+    def _sums(self, terms: DataFrame, end: str, n_pieces: int) -> DataFrame:
+        # With a single piece, all terms of a block are in one tile already.
+        home = ["_tile"] if n_pieces == 1 else []
+        groups = terms.groupBy(*home, self._blocks.number(end).alias("block"))
+        return groups.agg(self._blocks.sums(end, "weight").alias("value")).drop("_tile")
 
 
 def fixed_point(
@@ -59,6 +138,7 @@ def fixed_point(
     tolerance: Column,
     steps_per_cycle: int = 8,
     max_cycles: int = 200,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """The vector ``x`` with ``x = constant + operator(x)``, for a linear, contracting operator.
 
@@ -68,21 +148,23 @@ def fixed_point(
 
     Args:
         constant: a vector with every node, and an ``importance`` by which its squared residual is
-            weighted. The weights affect the speed only.
-        tolerance: the residual allowed at a node, in terms of its ``value`` and ``importance``.
+            weighted. The weights affect the speed only. Rows of the same node add up.
+        operator: takes and gives vectors that are packed in ``blocks``.
+        tolerance: the residual allowed at a node, in terms of its ``value`` and of the other
+            columns of ``constant``.
     """
-    state = constant.select(
-        "node", "importance", F.lit(0.0).alias("value"), F.col("value").alias("r0")
-    )
+    start = constant.withColumn("r0", F.col("value")).withColumn("value", F.lit(0.0))
+    state = pin(blocks.pack(start))
 
     def worst_excess() -> float:
-        return state.agg(F.max(F.abs("r0") / tolerance)).first()[0] or 0.0
+        return blocks.unpack(state).agg(F.max(F.abs("r0") / tolerance)).first()[0] or 0.0
 
     excess, n_steps = worst_excess(), steps_per_cycle
     for _ in range(max_cycles):
         if excess <= 1:
-            return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
-        state = _cycle(state, operator, n_steps)
+            solution = (F.col("value") + F.col("r0")).alias("value")
+            return blocks.unpack(state).select("node", solution)
+        state = _cycle(state, operator, n_steps, blocks)
         before, excess = excess, worst_excess()
         n_steps = _steps_needed(excess, (excess / before) ** (1 / n_steps), steps_per_cycle)
     raise NotConverged(f"A residual of {excess:.3g} times the tolerance is left.")
@@ -93,30 +175,42 @@ def _steps_needed(excess: float, pace: float, at_most: int) -> int:
     return next((steps + 1 for steps in range(1, at_most) if excess * pace**steps <= 1), at_most)
 
 
-def _cycle(state: DataFrame, operator: Callable[[DataFrame], DataFrame], n_steps: int) -> DataFrame:
+def _cycle(
+    state: DataFrame, operator: Callable[[DataFrame], DataFrame], n_steps: int, blocks: Blocks
+) -> DataFrame:
     """The next ``value`` of every node and its residual ``r0``."""
     steps = _take_steps(state, operator, n_steps)
-    residuals = [F.col(f"r{step}") for step in range(n_steps + 1)]
-    drops = [before - after for before, after in pairwise(residuals)]
-    mix = _best_mix(_gram_matrix(steps, [residuals[0], *drops]))
-    progress = add_all(share * residual for share, residual in zip(mix, residuals))
-    left = residuals[0] - add_all(share * drop for share, drop in zip(mix, drops))
-    return steps.select(
-        "node", "importance", (F.col("value") + progress).alias("value"), left.alias("r0")
-    )
+    names = [f"r{step}" for step in range(n_steps + 1)]
+    residuals = [F.zeroifnull(name) for name in names]
+    mix = _best_mix(_gram_matrix(blocks.unpack(steps), [residuals[0], *_drops(residuals)]))
+
+    def at(slot: Column) -> list[Column]:
+        return [F.coalesce(F.get(name, slot), F.lit(0.0)) for name in names]
+
+    def mixed(terms: list[Column]) -> Column:
+        return add_all(share * term for share, term in zip(mix, terms))
+
+    reached = F.transform("value", lambda value, slot: value + mixed(at(slot)))
+    left = F.transform("r0", lambda residual, slot: residual - mixed(_drops(at(slot))))
+    return steps.withColumns({"value": reached, "r0": left}).drop(*names[1:])
+
+
+def _drops(residuals: list[Column]) -> list[Column]:
+    return [before - after for before, after in pairwise(residuals)]
 
 
 def _take_steps(
     state: DataFrame, operator: Callable[[DataFrame], DataFrame], n_steps: int
 ) -> DataFrame:
     """Add ``r1``, ``r2`` and so on: the residual ``r0`` after that many plain iterations."""
-    parts, residual = [state], state.select("node", F.col("r0").alias("value"))
+    parts, residual = [state], state.select("block", F.col("r0").alias("value"))
     for step in range(1, n_steps + 1):
         residual = pin(operator(residual))
         parts.append(residual.withColumnRenamed("value", f"r{step}"))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    sums = [total(name).alias(name) for name in stacked.columns if name != "node"]
-    return pin(stacked.groupBy("node").agg(*sums))
+    names = [name for name in stacked.columns if name != "block"]
+    arrays = [F.first(name, ignorenulls=True).alias(name) for name in names]
+    return pin(stacked.groupBy("block").agg(*arrays))
 
 
 def _gram_matrix(rows: DataFrame, vectors: list[Column]) -> np.ndarray:

@@ -45,33 +45,58 @@ class Parts:
 
 
 class Grid:
-    """Tiles for about every core, and so many that none is joined with too much of a table."""
+    """Tiles for about every core, and so many that none is joined with too much of a table.
 
-    def __init__(self, spark: SparkSession, parts: Parts, table_bytes: int):
+    Args:
+        both_ends: whether such a table is also joined to the summed end.
+    """
+
+    def __init__(
+        self, spark: SparkSession, parts: Parts, table_bytes: int, both_ends: bool = False
+    ):
         wanted = max(2, round(spark.sparkContext.defaultParallelism / parts.count))
         needed = ceil(table_bytes * parts.largest_share / MAX_HASH_TABLE_BYTES)
+        rows_needed = needed if both_ends else min(needed, _MOST_ROWS_FOR_MEMORY)
         self.n_columns = max(isqrt(wanted), needed)
-        self.n_rows = max(ceil(wanted / self.n_columns), min(needed, _MOST_ROWS_FOR_MEMORY))
+        self.n_rows = max(ceil(wanted / self.n_columns), rows_needed)
         self._n_tiles = parts.count * self.n_columns * self.n_rows
 
-    def lay_out(self, pairs: DataFrame, part: Column, joined: str, summed: str) -> DataFrame:
+    def lay_out(
+        self, pairs: DataFrame, part: Column, joined: Column | str, summed: Column | str
+    ) -> DataFrame:
         """``pairs`` with their ``_tile``, one partition for each."""
-        row = F.pmod(F.hash(summed), F.lit(self.n_rows))
-        tiled = pairs.withColumn("_tile", self._first_tile(part, joined) + row)
-        return tiled.repartitionById(self._n_tiles, "_tile")
+        tile = self._tile(part, self._column(joined), self._row(summed))
+        return pairs.withColumn("_tile", tile).repartitionById(self._n_tiles, "_tile")
 
     def join(
         self, tiled: DataFrame, table: DataFrame, part: Column, keys: Sequence[str], how: str
     ) -> DataFrame:
         """Join pairs that were laid out, without moving them. The joined end is the last key."""
-        first = self._first_tile(part, keys[-1])
-        copies = table.withColumn("_tile", F.explode(F.sequence(first, first + self.n_rows - 1)))
-        placed = copies.repartitionById(self._n_tiles, "_tile").hint("shuffle_hash")
-        return tiled.join(placed, ["_tile", *keys], how)
-
-    def _first_tile(self, part: Column, joined: str) -> Column:
-        column = F.pmod(F.xxhash64(joined), F.lit(self.n_columns))
-        return ((part * self.n_columns + column) * self.n_rows).cast("int")
+        copies = self._copies(table, self.n_rows, part, self._column(keys[-1]), F.col("_copy"))
+        return tiled.join(copies, ["_tile", *keys], how)
+
+    def join_across(
+        self, tiled: DataFrame, table: DataFrame, part: Column, keys: Sequence[str], how: str
+    ) -> DataFrame:
+        """Like ``join``, with the summed end as the last key."""
+        copies = self._copies(table, self.n_columns, part, F.col("_copy"), self._row(keys[-1]))
+        return tiled.join(copies, ["_tile", *keys], how)
+
+    def _copies(
+        self, table: DataFrame, count: int, part: Column, column: Column, row: Column
+    ) -> DataFrame:
+        copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        placed = copies.withColumn("_tile", self._tile(part, column, row)).drop("_copy")
+        return placed.repartitionById(self._n_tiles, "_tile").hint("shuffle_hash")
+
+    def _column(self, joined: Column | str) -> Column:
+        return F.pmod(F.xxhash64(joined), F.lit(self.n_columns))
+
+    def _row(self, summed: Column | str) -> Column:
+        return F.pmod(F.hash(summed), F.lit(self.n_rows))
+
+    def _tile(self, part: Column, column: Column, row: Column) -> Column:
+        return ((part * self.n_columns + column) * self.n_rows + row).cast("int")
 
 
 def lookup_for_sums(

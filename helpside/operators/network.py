@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpside.distributed.components import connected_components
-from helpside.distributed.joins import Measured, lookup, measure
-from helpside.distributed.linear import SparseMatrix, fixed_point
+from helpside.distributed.joins import Measured, lookup, measure, short_key
+from helpside.distributed.linear import Blocks, SparseMatrix, fixed_point
 from helpside.distributed.set_similarity import similar_sets
 from helpside.distributed.tiles import Parts
 from helpside.functions.measures import per_100, total, total_poss
@@ -19,6 +19,8 @@ from helpside.operators.tables import (
 from helpside.schemas import PLAYER_KEY
 from helpside.workspace import concurrently, pin
 
+_BLOCKS = Blocks(bits=3)
+
 
 def _meetings(raw_matchups: DataFrame) -> DataFrame:
     return raw_matchups.where(has_possessions() & between_two_players())
@@ -29,32 +31,31 @@ def _numbered(players: DataFrame) -> Measured:
     return measure(players.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _numbered_by_season(players: DataFrame) -> tuple[Measured, Parts]:
-    """Like ``_numbered``, with numbers that tell the seasons apart as the parts of a matrix."""
-    numbered = _numbered(players)
+def _numbered_by_season(players: DataFrame, *within: str) -> tuple[Measured, Parts]:
+    """Like ``_numbered``, in blocks that tell the seasons apart as the parts of a matrix.
+
+    Players who also agree in ``within`` get consecutive numbers, so that they fill their blocks.
+    """
+    numbered = _numbered(players.sortWithinPartitions("season", *within))
     parts = Parts.of(numbered.rows, "season")
-    node = F.col("node") * parts.count + parts.number("season")
+    block = _BLOCKS.number("node") * parts.count + parts.number("season")
+    node = block * _BLOCKS.size + _BLOCKS.slot("node")
     return numbered.select(*players.columns, node.alias("node")), parts
 
 
-def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> Measured:
-    """Each pair's ``poss``, with both players' ``node`` and the ``load`` to divide it by."""
+def _edges(meetings: DataFrame, defenders: Measured, attackers: Measured) -> DataFrame:
+    """Each pair's possessions, as the ``weight`` from the defender's node to the attacker's."""
+    key = short_key(attackers.rows, ["season"], "player")
+    meetings = meetings.withColumn("offense_player", key("offense_player"))
+    attackers = attackers.select("season", key("player").alias("player"), "node")
     edges = pair_totals(meetings)
-    for side, nodes in (("defense", defenders), ("offense", attackers)):
-        columns = {f"{side}_{name}": name for name in ("node", "load")}
-        edges = attach_player(edges, nodes, f"{side}_player", columns, meetings)
-    return measure(edges.drop("season", "defense_player", "offense_player"))
-
-
-def _matrix(
-    edges: Measured, source: str, target: str, weight: Column, n_nodes: int, parts: Parts
-) -> SparseMatrix:
-    entries = edges.rows.select(
-        F.col(f"{source}_node").alias("source"),
-        F.col(f"{target}_node").alias("target"),
-        weight.alias("weight"),
-    )
-    return SparseMatrix(entries, n_nodes, edges.n_rows, parts)
+    edges = attach_player(edges, defenders, "defense_player", {"source": "node"}, meetings)
+    edges = attach_player(edges, attackers, "offense_player", {"target": "node"}, meetings)
+    return edges.select("source", "target", F.col("poss").alias("weight"))
+
+
+def _vector(players: Measured, value: Column) -> DataFrame:
+    return players.rows.select("node", value.alias("value"))
 
 
 def attention_rank(
@@ -70,18 +71,20 @@ def attention_rank(
     players, parts = _numbered_by_season(
         by_role(meetings, "poss").groupBy(PLAYER_KEY).agg(total_poss(defended).alias("load"))
     )
-    edges = _edges(meetings, players, players)
-    share = F.col("poss") / F.col("defense_load")
-    incoming = edges.rows.groupBy(F.col("offense_node").alias("node")).agg(
-        F.count("*").alias("n_defenders"), F.sum(share).alias("drawn")
+    edges = measure(_edges(meetings, players, players))
+    incoming = edges.rows.groupBy(F.col("target").alias("node")).agg(
+        F.count("*").alias("n_defenders")
     )
-    nodes = pin(players.rows.join(incoming, "node", "left").fillna(0))
-    constant = nodes.select(
-        "node", F.lit(1 - damping).alias("value"), (1 / (1 + F.col("drawn"))).alias("importance")
-    )
-    with _matrix(edges, "defense", "offense", damping * share, players.n_rows, parts) as flow:
+    scales = {"source": _vector(players, F.try_divide(F.lit(damping), "load"))}
+    with SparseMatrix(edges.rows, players.n_rows, edges.n_rows, parts, _BLOCKS, scales) as flow:
+        shares = flow.times(_vector(players, F.try_divide(F.lit(1.0), F.lit(damping))))
+        inflow = incoming.join(shares.withColumnRenamed("value", "drawn"), "node", "left")
+        nodes = pin(players.rows.join(inflow, "node", "left").fillna(0))
+        importance = (1 / (1 + F.col("drawn"))).alias("importance")
+        constant = nodes.select("node", F.lit(1 - damping).alias("value"), importance)
         relative = tolerance * (1 + F.abs("value"))
-        scores = nodes.join(fixed_point(constant, flow.times, relative, steps_per_cycle=12), "node")
+        solution = fixed_point(constant, flow.forward, relative, steps_per_cycle=12, blocks=_BLOCKS)
+    scores = nodes.join(solution, "node")
     means = scores.groupBy("season").agg(F.avg("value").alias("mean"))
     return lookup(scores, means, ["season"], key_source=nodes).select(
         *PLAYER_KEY, (F.col("value") / F.col("mean")).alias("score"), "n_defenders"
@@ -105,31 +108,34 @@ def adjusted_ratings(
         .agg(total_poss().alias("poss"), total("pts").alias("pts"))
     )
     means = sums.groupBy("season").agg(per_100(total("pts"), total_poss()).alias("mean"))
-    surplus, load = 100 * F.col("pts") - F.col("mean") * F.col("poss"), F.col("poss") + penalty
-    unadjusted = {"load": load, "value": surplus / load}
-    players, parts = _numbered_by_season(lookup(sums, means, ["season"]).withColumns(unadjusted))
+    # With each effect counted in its player's ``unit``, one matrix serves both directions.
+    surplus = 100 * F.col("pts") - F.col("mean") * F.col("poss")
+    unit = 1 / F.sqrt(F.col("poss") + penalty)
+    players, parts = _numbered_by_season(lookup(sums, means, ["season"]), "role")
     defenders = players.where(F.col("role") == "defender")
     attackers = players.where(F.col("role") == "attacker")
     edges = _edges(meetings, defenders, attackers)
-
-    def explains(source: str, target: str) -> SparseMatrix:
-        weight = -F.col("poss") / F.col(f"{target}_load")
-        return _matrix(edges, source, target, weight, players.n_rows, parts)
-
-    def corrected(side: Measured, correction: DataFrame) -> DataFrame:
-        joined = side.rows.join(correction.withColumnRenamed("value", "correction"), "node")
-        value = (F.col("value") + F.col("correction")).alias("value")
-        return pin(joined.select("node", value, F.col("load").alias("importance")))
-
+    scales = {"source": _vector(defenders, unit), "target": _vector(attackers, -unit)}
     # The equations are diagonally dominant by ``penalty``, which turns residuals into error bounds.
-    allowed = tolerance * penalty / F.col("importance")
-    with explains("defense", "offense") as outward, explains("offense", "defense") as back:
-        constant = corrected(defenders, back.times(attackers.rows))
-        defense = fixed_point(constant, lambda vector: back.times(outward.times(vector)), allowed)
-        offense = corrected(attackers, outward.times(defense)).select(defense.columns)
-    effects = defense.union(offense).withColumnRenamed("value", "effect")
-    return players.rows.join(effects, "node").select(
-        "season", "role", "player", "poss", (F.col("mean") + F.col("effect")).alias("rating")
+    unadjusted = defenders.rows.select(
+        "node",
+        (surplus * unit).alias("value"),
+        F.lit(1.0).alias("importance"),
+        (tolerance * penalty * unit).alias("allowed"),
+    )
+    with SparseMatrix(edges, players.n_rows, players.n_rows, parts, _BLOCKS, scales) as explains:
+        correction = explains.backward(_BLOCKS.pack(_vector(attackers, surplus * unit)))
+        defense = fixed_point(
+            unadjusted.unionByName(_BLOCKS.unpack(correction), allowMissingColumns=True),
+            lambda packed: explains.backward(explains.forward(packed)),
+            F.col("allowed"),
+            blocks=_BLOCKS,
+        )
+        offense_correction = pin(explains.times(defense))
+    own_share = F.when(F.col("role") == "attacker", surplus * unit).otherwise(0)
+    rating = F.col("mean") + (own_share + F.col("value")) * unit
+    return players.rows.join(defense.union(offense_correction), "node").select(
+        "season", "role", "player", "poss", rating.alias("rating")
     )
 
 

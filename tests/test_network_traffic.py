@@ -1,11 +1,14 @@
 """What the iterative ratings shuffle."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpside.distributed import tiles
-from helpside.distributed.linear import SparseMatrix
+from helpside.distributed.linear import Blocks, SparseMatrix
+from helpside.operators.network import adjusted_ratings
 from tests.comparing import assert_rows
 from tests.metering import metered
+from tests.test_shuffle_sizes import all_against_all
 
 N_NODES = 300
 
@@ -28,3 +31,25 @@ def test_a_product_shuffles_a_few_rows_per_node(spark, no_broadcasts):
 def test_a_vector_too_large_for_a_task_is_cut_into_more_columns(spark, monkeypatch):
     monkeypatch.setattr(tiles, "MAX_HASH_TABLE_BYTES", 1000)
     assert 8 * N_NODES < shuffled_by_a_product(spark) < 25 * N_NODES
+
+
+def test_the_ratings_lay_their_pairs_out_once_for_both_directions(spark, no_broadcasts):
+    rows = all_against_all(spark, 120).raw_matchups
+    with metered(spark) as stages:
+        assert len(adjusted_ratings(rows).collect()) == 2 * 120
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3.25 * 120**2
+
+
+@pytest.mark.parametrize("table_bytes", [1000, 1 << 20])
+def test_packed_products_shuffle_less_than_a_row_per_node(spark, monkeypatch, table_bytes):
+    monkeypatch.setattr(tiles, "MAX_HASH_TABLE_BYTES", table_bytes)
+    ends = f"id % {N_NODES} AS source", f"id DIV {N_NODES} AS target"
+    entries = spark.range(N_NODES**2).selectExpr(*ends).withColumn("weight", F.col("target") / 2)
+    blocks, nodes = Blocks(bits=5), range(N_NODES)
+    packed = blocks.pack(spark.range(N_NODES).selectExpr("id AS node", "double(id) AS value"))
+    with SparseMatrix(entries, N_NODES, N_NODES**2, blocks=blocks) as matrix:
+        forward, backward = map(blocks.unpack, (matrix.forward(packed), matrix.backward(packed)))
+        with metered(spark) as stages:
+            assert_rows(forward, [(node, node / 2 * sum(nodes)) for node in nodes])
+            assert_rows(backward, [(node, sum(n * n / 2 for n in nodes)) for node in nodes])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * N_NODES
