@@ -13,7 +13,7 @@ from math import ceil, isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpside.distributed.joins import MAX_HASH_TABLE_BYTES, Measured, lookup
+from helpside.distributed.joins import MAX_HASH_TABLE_BYTES, Measured, lookup, measure, short_key
 
 # More rows leave a task fewer sums to hold, but each of them costs a copy of the table.
 _MOST_ROWS_FOR_MEMORY = 4
@@ -102,10 +102,19 @@ class Grid:
 def lookup_for_sums(
     pairs: DataFrame, table: Measured, group: str, joined: str, summed: str, how: str = "inner"
 ) -> DataFrame:
-    """``lookup`` by ``group`` and ``joined``, for rows next aggregated by it and ``summed``."""
+    """``lookup`` by ``group`` and ``joined``, for rows next aggregated by it and ``summed``.
+
+    ``table`` has one row for every name that a group's pairs have as ``joined``. So the names can
+    travel as short keys, which also lets a tile take more of the table. The result is without them.
+    """
     if table.fits_broadcast:
-        return lookup(pairs, table, [group, joined], how)
+        return lookup(pairs, table, [group, joined], how).drop(joined)
+    key = short_key(table.rows, [group], joined)(joined)
+    table = measure(table.rows.withColumn(joined, key))
+    # Neighbouring rows mostly differ only from the key on, so in this order they compress best.
+    others = [name for name in pairs.columns if name not in (group, summed, joined)]
+    pairs = pairs.select(group, summed, key.alias(joined), *others)
     parts = Parts.of(table.rows, group)
     grid, part = Grid(pairs.sparkSession, parts, table.n_bytes), parts.number(group)
     tiled = grid.lay_out(pairs, part, joined, summed)
-    return grid.join(tiled, table.rows, part, [group, joined], how).drop("_tile")
+    return grid.join(tiled, table.rows, part, [group, joined], how).drop("_tile", joined)

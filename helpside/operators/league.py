@@ -49,15 +49,20 @@ class League:
         """``players``, computed once and ready to be joined to matchup rows."""
         return measure(rostered_players(self.raw_roster))
 
+    @cached_property
+    def named_attackers(self) -> Measured:
+        """All attackers who have a name, rostered or not."""
+        return measure(profiles.named_attackers(self.matchups, self.players, self.rules))
+
     @cached_property
     def attackers(self) -> Measured:
         """Usage and size of the rostered attackers, ready to be joined to matchup rows."""
-        return measure(profiles.attacker_profiles(self.matchups, self.players, self.rules))
+        return measure(profiles.only_rostered(self.named_attackers.rows))
 
     @cached_property
     def defenders(self) -> DataFrame:
         """Unranked metrics of all defenders with matched rows, rostered or not."""
-        metrics = profiles.defender_metrics(self.matchups, self.attackers, self.rules)
+        metrics = profiles.defender_metrics(self.matchups, self.named_attackers, self.rules)
         return metrics.where(F.col("poss_matched") > 0)
 
     @cached_property

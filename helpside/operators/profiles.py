@@ -45,26 +45,42 @@ def defense_possessions(matchups: DataFrame) -> DataFrame:
     return named.groupBy(DEFENDER_KEY).agg(total_poss().alias("poss_total"))
 
 
-def on_roster(per_player: DataFrame, players: DataFrame, role: str) -> DataFrame:
+def on_roster(
+    per_player: DataFrame, players: DataFrame, role: str, how: str = "inner"
+) -> DataFrame:
     """Join rows that are unique per season and ``role`` to that player's roster entry."""
-    return per_player.withColumnRenamed(role, "player").join(players, PLAYER_KEY)
+    return per_player.withColumnRenamed(role, "player").join(players, PLAYER_KEY, how)
 
 
-def attacker_profiles(
+def named_attackers(
     matchups: DataFrame, players: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Usage and size of every rostered attacker."""
-    return on_roster(offense_totals(matchups), players, "offense_player").select(
+    """Every attacker who has a name. Only those who are ``rostered`` have a usage and a size."""
+    listed = players.withColumn("rostered", F.lit(True))
+    return on_roster(offense_totals(matchups), listed, "offense_player", "left").select(
         *PLAYER_KEY,
         "team",
         "poss",
         plays(rules).alias("plays"),
-        adjusted_usage(rules).alias("adj_usg"),
+        F.when(F.col("rostered"), adjusted_usage(rules)).alias("adj_usg"),
         "height_in",
         "weight_lb",
+        "rostered",
     )
 
 
+def only_rostered(attackers: DataFrame) -> DataFrame:
+    """The rostered ones of ``named_attackers``."""
+    return attackers.where("rostered").drop("rostered")
+
+
+def attacker_profiles(
+    matchups: DataFrame, players: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Usage and size of every rostered attacker."""
+    return only_rostered(named_attackers(matchups, players, rules))
+
+
 def attach_attackers(matchups: DataFrame, attackers: Measured) -> DataFrame:
     """Add the attacker's season usage and size to each row."""
     profile = {name: name for name in _PROFILE}
@@ -104,7 +120,10 @@ def with_height_mix(
 def defender_metrics(
     matchups: DataFrame, attackers: Measured, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """All unranked metrics of every named defender; ``poss_matched`` is 0 without matched rows."""
+    """All unranked metrics of every named defender; ``poss_matched`` is 0 without matched rows.
+
+    ``attackers`` are the ``named_attackers`` of ``matchups``.
+    """
     named = matchups.where(F.col("defense_player").isNotNull())
     faced = attackers.select("season", F.col("player").alias("offense_player"), *_PROFILE)
     # A left join lets the total over all rows come out of the same pass as the matched sums.

@@ -1,5 +1,9 @@
 """What the defender stats shuffle when the attackers are too many to broadcast."""
 
+from pyspark.sql import functions as F
+
+from helpside import League
+from helpside.distributed import tiles
 from tests.metering import metered
 from tests.test_shuffle_sizes import all_against_all
 
@@ -9,3 +13,22 @@ def test_a_defenders_sums_come_in_few_pieces(spark, no_broadcasts):
     with metered(spark, partitions=100) as stages:
         assert len(league.defenders.collect()) == 150
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.25 * 150**2
+
+
+def test_the_pairs_are_shuffled_without_the_attackers_names(spark, no_broadcasts):
+    league = all_against_all(spark, 400)
+    # Made up for the test: digests serve as long names that don't compress.
+    roster = league.raw_roster.withColumn("player", F.sha2("player", 512))
+    rows = league.raw_matchups.withColumn("offense_player", F.sha2("offense_player", 512))
+    with metered(spark) as stages:
+        assert len(League(roster, rows).defenders.collect()) == 400
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 20 * 400**2
+
+
+def test_only_what_is_joined_of_the_attackers_widens_the_grid(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_HASH_TABLE_BYTES", 1000)
+    league = all_against_all(spark, 150)
+    with metered(spark) as stages:
+        assert len(league.defenders.collect()) == 150
+    *_, sums, pairs = sorted(stage.shuffleWriteRecords() for stage in stages)
+    assert pairs == 150**2 and sums <= 9 * 150
